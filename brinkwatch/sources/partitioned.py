@@ -1,0 +1,143 @@
+"""Parquet tables that are updated in place, by rewriting only the partitions that a change touches."""
+
+import json
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from brinkwatch.functions.sql import literal
+from brinkwatch.runtime import empty_table
+from brinkwatch.schemas import Schema, ddl
+from brinkwatch.sources import files
+from brinkwatch.sources.tables import IncompleteTableError
+
+_LONGEST_PERIOD_DAYS = 91
+_FEWEST_BUCKETS = 8
+
+
+def by_ticker(spark: SparkSession) -> str:
+    """Partition by hash buckets of the ticker, one per core. A folder per ticker would mean millions of tiny files."""
+    return f"int(pmod(xxhash64(ticker), {max(_FEWEST_BUCKETS, spark.sparkContext.defaultParallelism)}))"
+
+
+def by_period(spark: SparkSession, day: str = "date") -> str:
+    """Partition by stretches of ``day``: a quarter each on one machine, down to a single day on a large cluster."""
+    days = _LONGEST_PERIOD_DAYS * _FEWEST_BUCKETS // max(_FEWEST_BUCKETS, spark.sparkContext.defaultParallelism)
+    return f"int(floor(unix_date({day}) / {max(days, 1)}))"
+
+
+class PartitionedTable:
+    """A Parquet table whose rows lie in ``part=<n>`` folders chosen by an expression over their columns.
+
+    The expression is recorded with the table, so that a session of another size still finds its rows.
+    Overwriting several partitions is not atomic. Their new content is therefore written aside first,
+    and an overwrite that was cut short is repeated from there before the table is used again.
+    A table has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, partition: str, order: Sequence[str]) -> None:
+        """``partition`` applies when the table is written anew; ``order`` sorts the rows of each file."""
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.order = list(order)
+        self._new_partition = partition
+        self._layout_marker = f"{path}/_LAYOUT"
+        self._pending_rows = f"{path}/_pending/rows"
+        self._pending_marker = f"{path}/_pending/partitions"
+
+    def finished_at(self) -> int | None:
+        """When the last write or update finished, or ``None`` if the table is missing or half-written."""
+        if not self.exists():
+            return None
+        self._publish_pending()
+        return max(files.modified_at(self.spark, marker) or 0 for marker in (self._layout_marker, self._pending_marker))
+
+    def exists(self) -> bool:
+        """Whether the table has been written in full."""
+        return bool(files.read_marker(self.spark, self._layout_marker))
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        if not self.exists():
+            raise IncompleteTableError(self.path)
+        self._publish_pending()
+        rows = self._scan(self.path)
+        if partitions is not None:
+            rows = rows.where(f"part IN ({', '.join(map(str, sorted(partitions)))})" if partitions else "false")
+        return rows.drop("part")
+
+    def read_or_empty(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """Like ``read``, but a table that does not exist yet has no rows."""
+        return self.read(partitions) if self.exists() else empty_table(self.spark, self.schema)
+
+    def lookup(self, column: str, value: str) -> DataFrame:
+        """The rows with one value of the column that the table is partitioned by. Only its partition is scanned."""
+        key = self.spark.sql(f"SELECT {literal(value)} AS {column}")
+        return self.read(self.partitions_of(key)).where(f"{column} = {literal(value)}")
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` belong in: at most one per bucket or day."""
+        return set(rows.selectExpr(f"collect_set({self._partition()})").first()[0])
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._save(self._arranged(rows, self._new_partition), "overwrite", partitionOverwriteMode="static")
+        files.write_marker(self.spark, self._layout_marker, self._new_partition)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without reading the stored ones. Repeating the call adds them again."""
+        if self.exists():
+            self._publish_pending()
+            self._save(self._arranged(rows, self._partition()), "append")
+        else:
+            self.write(rows)
+
+    def replace_partitions(self, partitions: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows``, which must all belong there, the whole content of ``partitions``."""
+        if not self.exists():
+            self.write(rows)
+        elif partitions:
+            self._publish_pending()
+            self._arranged(rows, self._partition()).write.parquet(self._pending_rows, mode="overwrite")
+            files.write_marker(self.spark, self._pending_marker, json.dumps(sorted(partitions)))
+            self._publish_pending()
+
+    def rewrite(self, touched: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the stored rows of the partitions that ``touched`` falls in through ``revise``."""
+        partitions = self.partitions_of(touched) if self.exists() else set()
+        self.replace_partitions(partitions, revise(self.read_or_empty(partitions)))
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows that match a row of ``keys`` and add ``rows``. The keys must fix the partition."""
+        added = rows.selectExpr(*self.schema)
+        self.rewrite(keys, lambda stored: stored.join(keys, keys.columns, "anti").unionByName(added))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Let ``rows`` take the place of all stored rows that have their ``keys``."""
+        self.replace_keys(rows.select(*keys).distinct(), rows)
+
+    def _partition(self) -> str:
+        return files.read_marker(self.spark, self._layout_marker) or self._new_partition
+
+    def _scan(self, path: str) -> DataFrame:
+        return self.spark.read.schema(ddl({**self.schema, "part": "int"})).parquet(path)
+
+    def _arranged(self, rows: DataFrame, partition: str) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        placed = rows.selectExpr(*self.schema, f"{partition} AS part")
+        return placed.hint("rebalance", "part").sortWithinPartitions("part", *self.order)
+
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        rows.write.save(self.path, format="parquet", mode=mode, partitionBy="part", **options)
+
+    def _publish_pending(self) -> None:
+        marker = files.read_marker(self.spark, self._pending_marker)
+        if not marker:
+            return
+        pending = self._scan(self._pending_rows)
+        self._save(pending.sortWithinPartitions("part", *self.order), "overwrite", partitionOverwriteMode="dynamic")
+        filled = pending.selectExpr("collect_set(part)").first()[0]
+        for emptied in set(json.loads(marker)).difference(filled):
+            empty_table(self.spark, self.schema).write.parquet(f"{self.path}/part={emptied}", mode="overwrite")
+        files.write_marker(self.spark, self._pending_marker)
