@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import exprs
 from brinkwatch.operators.joins import salted_join
-from brinkwatch.runtime import checkpointed
+from brinkwatch.runtime import written
 
 _BOTH_WAYS = "inline(array(struct(node, root), struct(root AS node, node AS root)))"
 
@@ -51,7 +51,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _settled(edges: DataFrame) -> DataFrame:
-    return checkpointed(edges.distinct().mapInArrow(_shortcut, edges.schema))
+    return written(edges.distinct().mapInArrow(_shortcut, edges.schema))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.operators.components import component_roots
 from brinkwatch.operators.joins import SaltedRows, broadcast_if_small, salted_join
-from brinkwatch.runtime import checkpointed
+from brinkwatch.runtime import checkpointed, written
 
 FEWEST_SHARED_STORIES = 2
 WIDEST_NARROW_STORY = 64
@@ -203,7 +203,7 @@ def spread_scores(
             inflow = inflow.union(ties.block_sums(values).join(tied, "ticker").selectExpr("ticker", f"weighted * {pull}"))
         values = inflow.groupBy("ticker").agg(F.expr("sum(value) AS value"))
         if ties.members is not None or step % _STEPS_PER_CHECKPOINT == 0:
-            values = checkpointed(values)
+            values = written(values)
     return (
         scores.join(tied.drop("score"), "ticker", "left")
         .join(values, "ticker", "left")

@@ -72,6 +72,11 @@ def copy_landed(source: str | Path, target: Path, *names: str) -> None:
         land(target, name, landed_table(source, name))
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The files of a partitioned table. A rewritten partition gets files with new names."""
+    return set(Path(folder).glob("part=*/*.parquet"))
+
+
 def stated(folder: str | Path, name: str) -> pa.Table:
     """The result of a SQL statement over a landing folder."""
     with duckdb.connect() as connection:
