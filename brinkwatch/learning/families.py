@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from brinkwatch.learning.logistic import MAX_ITERATIONS
 from brinkwatch.learning.model import Model
 from brinkwatch.learning.moments import Moments, moments_by
-from brinkwatch.runtime import small_table
+from brinkwatch.runtime import checkpointed, small_table
 from brinkwatch.schemas import FEATURES
 
 log = logging.getLogger(__name__)
@@ -139,7 +139,7 @@ def fit_groups(
 ) -> Iterator[GroupFit]:
     """Fit every variant for every value of the ``group`` column, each group with its own moments and class weights.
 
-    ``rows`` are complete training rows. They are read once per pass and should be checkpointed or cached.
+    ``rows`` are complete training rows. They are read more than once and should be checkpointed or stored.
     """
     spark = rows.sparkSession
     numbering = {group: dict(rows.dtypes)[group], "group_no": "int"}
@@ -151,7 +151,7 @@ def fit_groups(
         }
         numbers = small_table(spark, zip(wave, range(len(wave))), numbering)
         numbered = rows.join(numbers.hint("broadcast"), group).selectExpr("group_no", "distress", *FEATURES)
-        _optimize(numbered, [search for of_group in searches.values() for search in of_group], max_passes)
+        _optimize(checkpointed(numbered), list(chain(*searches.values())), max_passes)
         for value, moments in wave.items():
             yield GroupFit(value, moments, {search.variant: search.model() for search in searches[value]})
 

@@ -25,7 +25,7 @@ def predict_tone(
     pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
     terms = (
         headlines.selectExpr("headline_id", "title", f"{TONE} AS sentiment", f"{is_training} AS is_training")
-        .dropDuplicates(["headline_id"])
+        .distinct()
         .selectExpr("* EXCEPT (title)", f"{tokens('lower(title)')} AS words")
         .selectExpr("* EXCEPT (words)", f"concat(words, {pairs}) AS terms")
     )

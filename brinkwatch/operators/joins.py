@@ -7,19 +7,30 @@ from pyspark.sql import functions as F
 
 from brinkwatch.runtime import checkpointed, small_table
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 ROWS_PER_TASK = 1_000_000
 
 # A key that is not among this many largest holds too small a share of the rows to need splitting.
 _MOST_HOT_KEYS = 20_000
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a narrow table, then mark it for broadcast, or for a shuffled join beyond ``limit`` rows."""
-    known = checkpointed(rows)
+def sized_for_join(known: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow, checkpointed table and mark it for broadcast, or for a shuffled join beyond ``limit`` rows."""
     return known.hint("broadcast" if known.count() <= limit else "merge")
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow table once and choose its join by its size."""
+    return sized_for_join(checkpointed(rows), limit)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
+    """The keys that overflow a task, with the ``_shares`` they need, ready to broadcast; ``None`` if there are none."""
+    shares = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS _shares"))
+    hot = shares.where("_shares > 1").orderBy(F.desc("_shares")).take(_MOST_HOT_KEYS)
+    return F.broadcast(small_table(rows.sparkSession, hot, shares.schema)) if hot else None
+
+
 class SaltedRows:
     """The skewed side of a join, with each hot key split into shares of about ``rows_per_task`` rows.
 
@@ -30,9 +41,7 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> None:
         self.rows = rows
         self.keys = list(keys)
-        shares = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS _shares"))
-        hot = shares.where("_shares > 1").orderBy(F.desc("_shares")).take(_MOST_HOT_KEYS)
-        self._hot = F.broadcast(small_table(rows.sparkSession, hot, shares.schema)) if hot else None
+        self._hot = hot_keys(rows, keys, rows_per_task)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.functions.dates import time_slot, utc_day, year_start
+from brinkwatch.functions.dates import utc_day, year_start
 from brinkwatch.functions.numbers import finite
 from brinkwatch.functions.sql import exprs, literal
+from brinkwatch.operators.ranking import number_rows
 from brinkwatch.schemas import MACRO_FEATURES
 from brinkwatch.sources.indicators import named_indicators
 
@@ -109,34 +110,20 @@ def known_figures(parsed: DataFrame, first_day: date, last_day: date) -> DataFra
 def revisions(parsed: DataFrame) -> DataFrame:
     """The first figure for each country, indicator and year, and every pull that changed it.
 
-    There are few series and they grow without bound, so each is compared hour by hour. Only the first and last
-    figure of every hour meet in one task, to compare across the hours.
+    There are few series and they grow without bound, so a window per series would not scale. The figures are numbered
+    by a distributed sort instead, and each is joined to the one before it.
     """
-    series = ("country", "indicator", "year")
+    series = ["country", "indicator", "year"]
     figures = (
         parsed.where("outcome = 'ok'")
         .dropDuplicates(["response_id"])
         .selectExpr("*", "explode(array_distinct(readings.year)) AS year")
-        .selectExpr(
-            *series, "response_id", "pulled_at", f"{_figure('year')} AS figure", f"{time_slot('pulled_at', 3600)} AS hour"
-        )
-    )
-    pull_order = "ORDER BY pulled_at, response_id"
-    in_series = f"OVER (PARTITION BY {', '.join(series)} {pull_order})"
-    in_hour = f"OVER (PARTITION BY {', '.join(series)}, hour {pull_order})"
-    compared = figures.selectExpr(
-        "* EXCEPT (hour)", f"lag(figure) {in_hour} AS previous_figure", f"lead(figure) {in_hour} IS NULL AS ends_hour"
-    )
-    hour_starts = (
-        compared.where("previous_figure IS NULL OR ends_hour")
-        .selectExpr("*", f"lag(figure) {in_series} AS figure_before")
-        .where("previous_figure IS NULL")
-        .withColumn("previous_figure", F.expr("figure_before"))
-        .drop("figure_before")
+        .selectExpr(*series, "response_id", "pulled_at", f"{_figure('year')} AS figure")
     )
+    numbered = number_rows(figures, [*series, "pulled_at", "response_id"], "place").rows
+    previous = numbered.selectExpr(*series, "place + 1 AS place", "figure AS previous_figure")
     return (
-        compared.where("previous_figure IS NOT NULL")
-        .unionByName(hour_starts)
+        numbered.join(previous.hint("merge"), [*series, "place"], "left")
         .where(f"previous_figure IS NULL OR abs(figure - previous_figure) > {literal(REVISION_TOLERANCE)}")
-        .drop("ends_hour")
+        .drop("place")
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.dates import utc_day
 from brinkwatch.functions.numbers import finite
 from brinkwatch.functions.sql import exprs, literal
+from brinkwatch.operators.joins import salted_join
+from brinkwatch.operators.prices import trading_calendar
 from brinkwatch.settings import DEFAULTS
 from brinkwatch.sources.feeds import parse_feeds
 from brinkwatch.sources.indicators import parse_responses
@@ -58,6 +60,29 @@ def verdict_summary(judged: DataFrame) -> DataFrame:
     )
 
 
+def session_coverage(prices: DataFrame) -> DataFrame:
+    """Each calendar date with its ``session`` number and how many tickers were quoted and priced on it."""
+    counts = prices.groupBy("date").agg(*exprs("count(*) AS n_quoted", "count(price) AS n_priced"))
+    numbered = counts.join(F.broadcast(trading_calendar(counts)), "date")
+    return numbered.selectExpr("date", "session + 1 AS session", "n_quoted", "n_priced")
+
+
+def sheet_drift(sheet_prices: DataFrame, prices: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per sheet and ticker, how its cached prices relate to the current ones on the days when both are positive.
+
+    A steady ratio away from 1 is a later adjustment and leaves returns intact. ``distorts_returns`` marks the columns
+    whose ratio varies by more than ``tolerance``.
+    """
+    cached = sheet_prices.where("price > 0").withColumnRenamed("price", "cached_price")
+    return (
+        salted_join(cached, prices.where("price > 0"), ["ticker", "date"])
+        .selectExpr("sheet_id", "ticker", "cached_price / price AS ratio")
+        .groupBy("sheet_id", "ticker")
+        .agg(*exprs("count(*) AS n_days", "min(ratio) AS min_ratio", "max(ratio) AS max_ratio"))
+        .selectExpr("*", f"max_ratio > min_ratio * {literal(1 + tolerance)} AS distorts_returns")
+    )
+
+
 def source_health(feeds: DataFrame, indicators: DataFrame, feed_limit: int = DEFAULTS.feed_limit) -> DataFrame:
     """Responses and distinct tickers or countries per source, day of pull and outcome.
 

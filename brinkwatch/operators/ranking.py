@@ -24,8 +24,8 @@ class Numbered(NamedTuple):
     n_rows: int
 
 
-def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``_range`` and ``_serial``, which rises in steps of one within a range.
+def sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Cut the sorted rows into task-sized ranges. Adds ``_range``, and a ``_serial`` that rises by one within it.
 
     Range bounds come from a sample and differ between evaluations, so the result is checkpointed.
     """
@@ -42,7 +42,7 @@ def _range_sizes(ranges: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
     """Add the column ``name``, numbering all rows from 1. ``order`` must leave no ties."""
-    ranges = _sorted_ranges(rows, order)
+    ranges = sorted_ranges(rows, order)
     sizes = sorted(_range_sizes(ranges).collect())
     starts = list(accumulate((size for _, _, size in sizes), initial=1))
     shifts = {number: start - first for (number, first, _), start in zip(sizes, starts)}
@@ -52,7 +52,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
 
 def number_within(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
     """Add ``rank``, from 1 within each group, and ``group_size``. Groups are never null and ``order`` leaves no ties."""
-    ranges = _sorted_ranges(rows, [*groups, *order])
+    ranges = sorted_ranges(rows, [*groups, *order])
     group = f"PARTITION BY {', '.join(groups)}"
     shifts = _range_sizes(ranges, groups).selectExpr(
         *groups,

@@ -1,18 +1,18 @@
 """The first quote that follows a headline, as a forward as-of join.
 
 A join on a time range would pair each headline of a busy ticker with all its pulls of three days. Here headlines
-and quotes are laid on one time line and each headline takes the nearest quote ahead, first within its own minute and
-then from a summary with one row per minute. No window holds more than a minute's events or a few days' minutes.
+and quotes are laid on one time line, which is cut into task-sized ranges. Each headline takes the nearest quote ahead
+in its own range, or failing that from a summary with one row per range.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.functions.dates import time_slot, utc_day
+from brinkwatch.functions.dates import utc_day
+from brinkwatch.operators.ranking import sorted_ranges
 
 WAIT_HOURS = 72
 
-_SLOT_SECONDS = 60
 _DAY = ["ticker", "day"]
 
 
@@ -48,23 +48,26 @@ def next_quotes(headlines: DataFrame, pulls: DataFrame, wait_hours: int = WAIT_H
 
     Of one pull's quotes the latest trading day counts. ``headlines`` has one row per id; ``pulls`` may repeat.
     """
-    news = headlines.selectExpr("headline_id", "ticker", "published_utc AS instant", f"{utc_day('published_utc')} AS day")
+    news = headlines.selectExpr("headline_id", "ticker", "published_utc AS instant", f"{utc_day('instant')} AS day")
     offers = _offers(pulls.where("price IS NOT NULL"), news.select(*_DAY).distinct(), wait_hours)
-    events = news.unionByName(offers, allowMissingColumns=True).selectExpr(
-        "*", f"{time_slot('instant', _SLOT_SECONDS)} AS slot"
-    )
-    later_slots = "PARTITION BY ticker, day ORDER BY slot DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    slots = (
-        events.groupBy(*_DAY, "slot")
+    events = news.unionByName(offers, allowMissingColumns=True)
+    ranges = sorted_ranges(events, [*_DAY, F.desc("instant"), F.asc_nulls_first("headline_id")])
+
+    # Only a day that runs on from the range before has something to inherit, so there is at most one row per range.
+    before = "PARTITION BY ticker, day ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    inherited = (
+        ranges.groupBy(*_DAY, "_range")
         .agg(F.expr("min(quote) AS quote"))
-        .selectExpr(*_DAY, "slot", f"min(quote) OVER ({later_slots}) AS from_later_slot")
+        .selectExpr(*_DAY, "_range", f"min(quote) OVER ({before}) AS inherited")
+        .where("inherited IS NOT NULL")
     )
+    in_range = "PARTITION BY ticker, day, _range ORDER BY _serial ROWS UNBOUNDED PRECEDING"
     in_time = f"unix_micros(found.pulled_at) - unix_micros(instant) <= {wait_hours * 3_600_000_000}"
     return (
-        events.selectExpr("*", "min(quote) OVER (PARTITION BY ticker, day, slot ORDER BY instant DESC) AS from_own_slot")
+        ranges.selectExpr("*", f"last(quote, true) OVER ({in_range}) AS nearest")
         .where("headline_id IS NOT NULL")
-        .join(slots.hint("merge"), [*_DAY, "slot"])
-        .selectExpr("headline_id", "ticker", "instant", "coalesce(from_own_slot, from_later_slot) AS found")
+        .join(F.broadcast(inherited), [*_DAY, "_range"], "left")
+        .selectExpr("headline_id", "ticker", "instant", "coalesce(nearest, inherited) AS found")
         .withColumn("found", F.expr(f"IF({in_time}, found, NULL)"))
         .selectExpr(
             "headline_id",

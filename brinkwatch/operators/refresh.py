@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.dates import utc_day
 from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.operators.features import feature_rows
+from brinkwatch.operators.joins import broadcast_if_small
 from brinkwatch.operators.prices import FACTOR_REACH, as_pulls, daily_prices, in_universe, prices_since
-from brinkwatch.runtime import checkpointed, small_table
+from brinkwatch.runtime import small_table
 from brinkwatch.schemas import FEATURES
 from brinkwatch.settings import DEFAULTS, Settings
 
@@ -75,7 +76,7 @@ def feature_changes(
 
     new_headlines = None if headlines is None else headlines.where(is_new)
     causes = _causes(pulls.where(is_new), new_headlines, issuers, [day.date for day in days if day.is_new])
-    affected = checkpointed(
+    affected = broadcast_if_small(
         causes.join(F.broadcast(calendar), "date")
         .groupBy("ticker")
         .agg(*exprs("min(date) AS changed_from", "min(reaches_to) AS needed_from"))

@@ -1,76 +1,96 @@
-"""A price history that keeps every correction together with the time in which it was believed."""
+"""A price history that keeps every correction together with the time in which it was believed.
+
+Stored versions and new pulls are both treated as segments: a price, the span of pulls that gave it, and their number.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.functions.dates import time_slot
 from brinkwatch.functions.sql import exprs
-from brinkwatch.operators.prices import as_pulls
+from brinkwatch.operators.joins import ROWS_PER_TASK, hot_keys, sized_for_join
+from brinkwatch.operators.ranking import sorted_ranges
 
-VERSION_KEY = ("ticker", "date", "version")
+PRICE_KEY = ["ticker", "date"]
+VERSION_KEY = [*PRICE_KEY, "version"]
 
-_DAY = ["ticker", "date"]
-_SLOT_SECONDS = 60
+_MERGED_SEGMENTS = (
+    "max(price) AS price",
+    "min(valid_from) AS valid_from",
+    "sum(n_pulls) AS n_pulls",
+    "max(last_pulled_at) AS last_pulled_at",
+)
 
 
-def _numbered(segments: DataFrame) -> DataFrame:
-    """Give each segment of pulls its ``version``: that of the segment before it, or the next if the price moved.
+def _moved(price: str, window: str) -> str:
+    """1 if ``price`` differs from the ``price`` of the row before, with null equal to null, else 0."""
+    return f"int(row_number() OVER ({window}) > 1 AND NOT {price} <=> lag(price) OVER ({window}))"
 
-    One ticker and day can be polled without limit, so price moves are counted within each minute, and a second
-    window over one row per minute adds up the moves that came before.
-    """
-    in_slot = "PARTITION BY ticker, date, slot ORDER BY valid_from"
-    in_day = "PARTITION BY ticker, date ORDER BY slot"
+
+def _versions_of_quiet_days(segments: DataFrame) -> DataFrame:
+    """One shuffle by ticker and day serves every step."""
+    in_day = "PARTITION BY ticker, date ORDER BY valid_from"
+    return (
+        segments.selectExpr("*", f"lag(valid_from) OVER ({in_day}) AS before", f"{_moved('price', in_day)} AS moved")
+        .where("NOT valid_from <=> before")
+        .withColumn("version", F.expr(f"int(coalesce(first(version) OVER ({in_day}), 1) + sum(moved) OVER ({in_day}))"))
+        .groupBy(*VERSION_KEY)
+        .agg(*exprs(*_MERGED_SEGMENTS))
+        .selectExpr("*", f"lead(valid_from) OVER ({in_day}) AS valid_to")
+    )
+
+
+def _versions_of_busy_days(segments: DataFrame) -> DataFrame:
+    """Price moves are counted within sorted ranges, and one row per range adds up the moves that came before it."""
+    in_range = "PARTITION BY ticker, date, _range ORDER BY valid_from"
+    across = "PARTITION BY ticker, date ORDER BY _range"
     stepped = (
-        segments.selectExpr("*", f"{time_slot('valid_from', _SLOT_SECONDS)} AS slot")
-        .selectExpr("*", f"row_number() OVER ({in_slot}) > 1 AND NOT price <=> lag(price) OVER ({in_slot}) AS moved")
-        .selectExpr(
-            "*",
-            f"sum(int(moved)) OVER ({in_slot}) AS step",
-            f"first(price) OVER ({in_slot}) AS first_price",
-            f"first(version) OVER ({in_slot}) AS stored_version",
-            f"lead(valid_from) OVER ({in_slot}) IS NULL AS ends_slot",
-        )
+        sorted_ranges(segments.distinct(), [*PRICE_KEY, "valid_from"])
+        .selectExpr("*", f"{_moved('price', in_range)} AS moved")
+        .selectExpr("*", f"sum(moved) OVER ({in_range}) AS step")
     )
-    slots = (
-        stepped.where("ends_slot")
-        .selectExpr("*", f"row_number() OVER ({in_day}) > 1 AND NOT first_price <=> lag(price) OVER ({in_day}) AS opens")
+    bases = (
+        stepped.groupBy(*PRICE_KEY, "_range")
+        .agg(
+            *exprs(
+                "min_by(price, valid_from) AS first_price",
+                "max_by(price, valid_from) AS price",
+                "max(step) AS steps",
+                "max(version) AS version",
+            )
+        )
+        .selectExpr("*", f"{_moved('first_price', across)} AS opens")
         .selectExpr(
-            *_DAY,
-            "slot",
-            f"coalesce(first(stored_version) OVER ({in_day}), 1) + sum(int(opens) + step) OVER ({in_day}) - step AS base",
+            *PRICE_KEY,
+            "_range",
+            f"coalesce(first(version) OVER ({across}), 1) + sum(opens + steps) OVER ({across}) - steps AS base",
         )
     )
-    return stepped.join(slots.hint("merge"), [*_DAY, "slot"]).withColumn("version", F.expr("int(base + step)"))
+    # There is a base for each range and at most one more for each of the few busy days.
+    versions = (
+        stepped.join(F.broadcast(bases), [*PRICE_KEY, "_range"])
+        .groupBy(*PRICE_KEY, F.expr("int(base + step) AS version"))
+        .agg(*exprs(*_MERGED_SEGMENTS))
+    )
+    endings = versions.selectExpr(*PRICE_KEY, "version - 1 AS version", "valid_from AS valid_to")
+    return versions.join(endings.hint("merge"), VERSION_KEY, "left")
 
 
-def revised_versions(open_versions: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The versions that a batch of quotes extends, closes or opens.
+def revised_versions(open_versions: DataFrame, pulls: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The given open versions, extended or closed by a batch of pulls, and the versions that the batch opens.
 
     Batches must be applied in the order of their pulls. A pull no later than the last one that its day's open version
-    has absorbed is taken as applied already, which makes a replayed batch change nothing.
+    has absorbed is taken as applied already, which makes a replayed batch change nothing. A ticker and day with more
+    than ``pulls_per_task`` pulls is spread over many tasks.
     """
-    pulls = as_pulls(quotes).groupBy(*_DAY, "pulled_at").agg(F.expr("first(price) AS price"))
+    applied = sized_for_join(open_versions.selectExpr(*PRICE_KEY, "last_pulled_at AS applied_until"))
     fresh = (
-        pulls.join(open_versions.selectExpr(*_DAY, "last_pulled_at AS applied_until"), _DAY, "left")
+        pulls.join(applied, PRICE_KEY, "left")
         .where("applied_until IS NULL OR pulled_at > applied_until")
-        .selectExpr(*_DAY, "price", "pulled_at AS valid_from", "pulled_at AS last_pulled_at", "1L AS n_pulls")
-    )
-    continued = open_versions.drop("valid_to").join(fresh.select(*_DAY).distinct(), _DAY, "semi")
-    # Each segment also reports to the version before its own, which learns from it when it ended.
-    reports = _numbered(continued.unionByName(fresh, allowMissingColumns=True)).selectExpr(
-        "*", "explode(IF(version > 1, array(true, false), array(true))) AS is_own"
-    )
-    return (
-        reports.groupBy(*_DAY, F.expr("IF(is_own, version, version - 1) AS version"))
-        .agg(
-            *exprs(
-                "max(price) FILTER (WHERE is_own) AS price",
-                "min(valid_from) FILTER (WHERE is_own) AS valid_from",
-                "min(valid_from) FILTER (WHERE NOT is_own) AS valid_to",
-                "sum(n_pulls) FILTER (WHERE is_own) AS n_pulls",
-                "max(last_pulled_at) FILTER (WHERE is_own) AS last_pulled_at",
-            )
-        )
-        .where("n_pulls IS NOT NULL")
+        .selectExpr(*PRICE_KEY, "price", "pulled_at AS valid_from", "pulled_at AS last_pulled_at", "1L AS n_pulls")
     )
+    segments = open_versions.drop("valid_to").unionByName(fresh, allowMissingColumns=True)
+    busy = hot_keys(pulls, PRICE_KEY, pulls_per_task)
+    if busy is None:
+        return _versions_of_quiet_days(segments)
+    quiet = _versions_of_quiet_days(segments.join(busy, PRICE_KEY, "anti"))
+    return quiet.unionByName(_versions_of_busy_days(segments.join(busy, PRICE_KEY, "semi")))

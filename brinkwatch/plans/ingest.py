@@ -67,6 +67,12 @@ def unpivot_price_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.unpivot_sheets(Landed(spark, data_dir).read("price_sheets"))
 
 
+def price_sheet_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hold cached price files against the current prices, to tell which can still be trusted."""
+    cached = checkpointed(unpivot_price_sheets(spark, data_dir))
+    return quality.sheet_drift(cached, Market(spark, data_dir, settings).prices)
+
+
 def export_watchlist_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -92,6 +98,11 @@ def validate_quotes(
     return quality.verdict_summary(Workspace(spark, out_dir).judged_quotes.store(judged))
 
 
+def calendar_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the trading calendar with each date's ticker counts, to expose stray dates that shift everyone's lags."""
+    return quality.session_coverage(Market(spark, data_dir, settings).prices)
+
+
 def source_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each day's feed and indicator pulls by outcome, to show when a source failed."""
     landed = Landed(spark, data_dir)

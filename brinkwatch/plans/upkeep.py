@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from brinkwatch.functions.dates import utc_day
 from brinkwatch.functions.sql import literal
 from brinkwatch.operators.features import feature_rows
+from brinkwatch.operators.joins import ROWS_PER_TASK, sized_for_join
 from brinkwatch.operators.news import news_from_feeds
 from brinkwatch.operators.prices import as_pulls, daily_prices
 from brinkwatch.operators.refresh import feature_changes
 from brinkwatch.operators.stories import STORY_KEY, batch_stories, combine_stories
-from brinkwatch.operators.versions import VERSION_KEY, revised_versions
+from brinkwatch.operators.versions import PRICE_KEY, VERSION_KEY, revised_versions
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import checkpointed
 from brinkwatch.settings import DEFAULTS, Settings
@@ -31,19 +32,24 @@ def _yearly_batches(rows: DataFrame, replay_last: bool) -> list[tuple[int, DataF
     return batches + batches[-1:] if replay_last else batches
 
 
-def apply_quotes(table: PartitionedTable, quotes: DataFrame) -> None:
+def apply_quotes(table: PartitionedTable, quotes: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> None:
     """Merge a batch of quotes into the table of price versions, reading only the periods that it touches."""
-    stored = table.read_or_empty(table.partitions_of(as_pulls(quotes)))
-    table.upsert(checkpointed(revised_versions(stored.where("valid_to IS NULL"), quotes)), VERSION_KEY)
+    pulls = as_pulls(quotes)
+    days = pulls.select(*PRICE_KEY).distinct()
+
+    def revise(stored: DataFrame) -> DataFrame:
+        reopened = checkpointed(stored.where("valid_to IS NULL").join(days, PRICE_KEY, "semi"))
+        untouched = stored.join(sized_for_join(reopened.select(*VERSION_KEY)), VERSION_KEY, "anti")
+        return untouched.unionByName(revised_versions(reopened, pulls, pulls_per_task))
+
+    table.rewrite(pulls, revise)
 
 
 def apply_news(table: PartitionedTable, news: DataFrame, batch: int) -> None:
-    """Merge a batch of linked news rows into the story table, rewriting only periods whose stories changed."""
+    """Merge a batch of linked news rows into the story table, rewriting only the periods that hold its stories."""
     arrived = batch_stories(news, batch)
-    known = table.read_or_empty().join(arrived, STORY_KEY, "semi")
-    merged = checkpointed(combine_stories(known.unionByName(arrived)))
-    touched = merged.select("first_seen").union(table.read_or_empty().join(merged, STORY_KEY, "semi").select("first_seen"))
-    table.rewrite(touched, lambda stored: stored.join(merged, STORY_KEY, "anti").unionByName(merged))
+    both = checkpointed(table.read_or_empty().join(arrived, STORY_KEY, "semi").unionByName(arrived))
+    table.rewrite(both, lambda stored: stored.join(both, STORY_KEY, "anti").unionByName(combine_stories(both)))
 
 
 def upsert_price_versions(

@@ -6,24 +6,30 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.sql import literal
-from brinkwatch.runtime import empty_table
+from brinkwatch.operators.joins import sized_for_join
+from brinkwatch.runtime import checkpointed, empty_table
 from brinkwatch.schemas import Schema, ddl
 from brinkwatch.sources import files
 from brinkwatch.sources.tables import IncompleteTableError
 
 _LONGEST_PERIOD_DAYS = 91
-_FEWEST_BUCKETS = 8
+_BUCKETS_PER_CORE = 3
+_ONE_MACHINE_CORES = 8
+
+
+def _cores(spark: SparkSession) -> int:
+    return max(_ONE_MACHINE_CORES, spark.sparkContext.defaultParallelism)
 
 
 def by_ticker(spark: SparkSession) -> str:
-    """Partition by hash buckets of the ticker, one per core. A folder per ticker would mean millions of tiny files."""
-    return f"int(pmod(xxhash64(ticker), {max(_FEWEST_BUCKETS, spark.sparkContext.defaultParallelism)}))"
+    """Partition by a few hash buckets of the ticker per core. A folder per ticker would mean millions of tiny files."""
+    return f"int(pmod(xxhash64(ticker), {_BUCKETS_PER_CORE * _cores(spark)}))"
 
 
 def by_period(spark: SparkSession, day: str = "date") -> str:
     """Partition by stretches of ``day``: a quarter each on one machine, down to a single day on a large cluster."""
-    days = _LONGEST_PERIOD_DAYS * _FEWEST_BUCKETS // max(_FEWEST_BUCKETS, spark.sparkContext.defaultParallelism)
-    return f"int(floor(unix_date({day}) / {max(days, 1)}))"
+    days = max(_LONGEST_PERIOD_DAYS * _ONE_MACHINE_CORES // _cores(spark), 1)
+    return f"int(floor(unix_date({day}) / {days}))"
 
 
 class PartitionedTable:
@@ -110,8 +116,11 @@ class PartitionedTable:
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys`` and add ``rows``. The keys must fix the partition."""
-        added = rows.selectExpr(*self.schema)
-        self.rewrite(keys, lambda stored: stored.join(keys, keys.columns, "anti").unionByName(added))
+        if not self.exists():
+            self.write(rows)
+            return
+        keys, added = checkpointed(keys), rows.selectExpr(*self.schema)
+        self.rewrite(keys, lambda stored: stored.join(sized_for_join(keys), keys.columns, "anti").unionByName(added))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` take the place of all stored rows that have their ``keys``."""

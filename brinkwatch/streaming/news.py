@@ -4,16 +4,19 @@ Spark's state store drops repeated deliveries and keeps the running aggregates.
 values of the groups that changed, which overwrite their stored rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.dates import time_slot, utc_day
 from brinkwatch.functions.sql import exprs
 from brinkwatch.operators.news import IS_NEGATIVE, TONE, daily_sentiment, news_from_feeds
-from brinkwatch.runtime import empty_table
+from brinkwatch.runtime import checkpointed, empty_table
 from brinkwatch.schemas import DAILY_NEWS, NEWS, ddl
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources import files
 from brinkwatch.sources.landed import Landed
+from brinkwatch.sources.partitioned import PartitionedTable
 from brinkwatch.sources.tables import Table
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.streaming.runner import run_stream
@@ -35,6 +38,13 @@ def _distinct_headlines(spark: SparkSession, data_dir: str, condition: str = "tr
     return dated.selectExpr("headline_id", "ticker", "published_utc", "sentiment").dropDuplicates(["headline_id"])
 
 
+def _store_groups(table: PartitionedTable, batch: DataFrame, _batch_id: int) -> DataFrame:
+    """Upsert a batch of changed groups and return them. The checkpoint makes the stateful step run only once."""
+    changed = checkpointed(batch)
+    table.upsert(changed, table.order)
+    return changed
+
+
 def stream_feed_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -54,7 +64,9 @@ def stream_feed_ingest(
         Table(spark, f"{path}/batch={batch_id}", NEWS).write(news)
 
     run_stream(landed.stream("feed_responses").dropDuplicates(["response_id"]), workspace, "feed_ingest", append, every)
-    return spark.read.schema(ddl(NEWS)).parquet(path).drop("batch") if files.exists(spark, path) else empty_table(spark, NEWS)
+    if not files.exists(spark, path):
+        return empty_table(spark, NEWS)
+    return spark.read.schema(ddl(NEWS)).parquet(path).drop("batch")
 
 
 def stream_daily_news_sentiment(
@@ -64,7 +76,7 @@ def stream_daily_news_sentiment(
     workspace = Workspace(spark, out_dir)
     table = workspace.by_day("live/daily_news", DAILY_NEWS, ["ticker", "date"])
     days = daily_sentiment(_distinct_headlines(spark, data_dir))
-    run_stream(days, workspace, "daily_news", lambda changed, _: table.upsert(changed, table.order), every)
+    run_stream(days, workspace, "daily_news", partial(_store_groups, table), every)
     return table.read_or_empty()
 
 
@@ -82,7 +94,7 @@ def stream_sliding_sentiment(
         )
         .selectExpr("* EXCEPT (window)", f"date_sub({utc_day('window.end')}, 1) AS end_date")
     )
-    run_stream(windows, workspace, "sliding_sentiment", lambda changed, _: table.upsert(changed, table.order), every)
+    run_stream(windows, workspace, "sliding_sentiment", partial(_store_groups, table), every)
     return table.read_or_empty()
 
 
@@ -137,8 +149,8 @@ def stream_bad_news_bursts(
         )
     )
 
-    def rechain(changed: DataFrame, _: int) -> None:
-        slot_table.upsert(changed, slot_table.order)
+    def rechain(batch: DataFrame, batch_id: int) -> None:
+        changed = _store_groups(slot_table, batch, batch_id)
         tickers = changed.select("ticker").distinct()
         their_slots = slot_table.read(slot_table.partitions_of(changed)).join(tickers, "ticker", "semi")
         burst_table.replace_keys(tickers, _bursts(their_slots, gap_hours, fewest))

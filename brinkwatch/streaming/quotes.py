@@ -4,11 +4,21 @@ The stored price table is the only state. Merging pulls into it takes a maximum
 so neither their order nor a repeated batch matters.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from brinkwatch.functions.sql import literal
 from brinkwatch.operators.explanations import with_scores
 from brinkwatch.operators.features import feature_rows
-from brinkwatch.operators.prices import as_pulls, in_universe, latest_pulls, trading_calendar
+from brinkwatch.operators.prices import (
+    FACTOR_REACH,
+    as_pulls,
+    in_universe,
+    latest_pulls,
+    prices_since,
+    trading_calendar,
+)
 from brinkwatch.operators.ranking import latest_rows
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import checkpointed
@@ -21,12 +31,23 @@ from brinkwatch.streaming.runner import run_stream
 
 _SHOWN = ("price", "ret_7d", "ret_30d", "vol_30d", "mdd_90d", "score")
 _LATEST_SCORES = {"ticker": "string", "date": "date", **dict.fromkeys(_SHOWN, "double"), "n_sessions": "int"}
+_IS_RECENT = f"session >= n_sessions - 1 - {FACTOR_REACH}"
 
 
 def _merge_pulls(table: PartitionedTable, pulls: DataFrame) -> None:
     table.rewrite(pulls, lambda stored: latest_pulls(stored.unionByName(pulls)))
 
 
+def _needed_prices(prices: DataFrame, recent: date) -> DataFrame:
+    """The prices that each ticker's latest feature row can depend on.
+
+    That row is on the last date and reaches back to ``recent``, unless a zero divisor dropped it. So only a ticker
+    that has had a zero price needs its whole history.
+    """
+    zeroed = prices.where("price = 0").selectExpr("ticker", "true AS had_zero").distinct()
+    return prices_since(prices.join(zeroed, "ticker", "left"), f"IF(had_zero, date, {literal(recent)})")
+
+
 def stream_latest_quotes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -59,13 +80,14 @@ def stream_latest_scores(
         market = Market(spark, data_dir, settings)
         prices = in_universe(price_table.read(), market.issuers, settings.start_date)
         calendar = checkpointed(trading_calendar(prices))
-        n_sessions = calendar.count()
+        n_sessions, recent = calendar.selectExpr("count(*)", f"min(date) FILTER (WHERE {_IS_RECENT})").first()
+        if not n_sessions:
+            return
         same_calendar = not score_table.read_or_empty().where(f"n_sessions = {n_sessions}").isEmpty()
         due = (pulls if same_calendar else market.issuers).select("ticker").distinct()
 
-        features = feature_rows(
-            prices.join(due, "ticker", "semi"), market.issuers, market.annual_macro, market.headlines, settings, calendar
-        )
+        needed = _needed_prices(prices.join(due, "ticker", "semi"), recent)
+        features = feature_rows(needed, market.issuers, market.annual_macro, market.headlines, settings, calendar)
         latest = latest_rows(with_scores(features, market.model), ["ticker"], _SHOWN)
         score_table.replace_keys(due, latest.selectExpr("*", f"{n_sessions} AS n_sessions"))
 

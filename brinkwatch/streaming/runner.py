@@ -4,7 +4,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from brinkwatch.runtime import cached
 from brinkwatch.sources.workspace import Workspace
 
 
@@ -20,12 +19,7 @@ def run_stream(
     A batch that was cut short is handed over again after a restart, so ``apply_batch`` must be safe to repeat.
     With an interval such as ``"1 minute"`` in ``every``, the stream runs until it is stopped.
     """
-
-    def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            apply_batch(batch, batch_id)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_cached)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = writer.start(checkpointLocation=f"{workspace.folder}/checkpoints/{name}")
     try:

@@ -1,17 +1,22 @@
 """The operators that split large groups give the same rows as the plain ones."""
 
+from datetime import timedelta
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from brinkwatch.operators.joins import broadcast_if_small, salted_join
 from brinkwatch.operators.merge import JOIN_TYPES, keyed_merge
+from brinkwatch.operators.prices import as_pulls
 from brinkwatch.operators.quality import judge_quotes
 from brinkwatch.operators.ranking import number_rows, number_within
+from brinkwatch.operators.reactions import next_quotes
 from brinkwatch.operators.watchlists import watchlist_risk, wide_prices
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import small_table
-from tests.support import assert_same_rows, records, stated
+from brinkwatch.sources.landed import Landed
+from tests.support import assert_same_rows, at, day, land, records, stated
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +93,22 @@ def test_copies_unfolded_in_chunks_are_all_there(spark, odd_dir):
     quotes = market.landed.read("daily_quotes")
     judged = judge_quotes(quotes, market.issuers, copies_per_task=1).select(quotes.columns)
     assert judged.count() == quotes.count() and judged.exceptAll(quotes).isEmpty()
+
+
+def test_a_day_of_news_and_quotes_that_spans_many_ranges_is_matched_exactly(spark, tmp_path):
+    noon = at("2020-01-01 12:00:00")
+    headlines = [
+        {"headline_id": n, "ticker": "A", "sentiment": -1.0, "published_utc": noon + timedelta(seconds=n // 300)}
+        for n in range(1500)
+    ]
+    waits = [(0, 0), (0, 1), (1, -1), (2, 0), (72 * 3600 + 4, 0)]
+    quotes = [
+        {"ticker": "A", "trade_date": day(traded), "adj_close": n, "pulled_at": noon + timedelta(seconds=seconds)}
+        for n, (seconds, traded) in enumerate(waits)
+    ]
+    land(tmp_path, "headlines", headlines)
+    land(tmp_path, "daily_quotes", quotes * 2)
+    landed = Landed(spark, tmp_path)
+    matches = next_quotes(landed.read("headlines"), as_pulls(landed.read("daily_quotes")))
+    assert_same_rows(matches, stated(tmp_path, "stream_headline_next_quote"))
+    assert {row["headline_id"] // 300: row["price"] for row in records(matches)} == {0: 1, 1: 3, 2: 3, 3: None, 4: 4}

@@ -1,5 +1,8 @@
 """Tables that are merged into end up as if they had been built in one go."""
 
+import random
+from datetime import timedelta
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
@@ -59,6 +62,24 @@ def test_a_version_continues_across_batches_until_the_price_moves(spark, tmp_pat
     ]
 
 
+def test_days_split_over_tasks_get_the_same_versions(spark, tmp_path):
+    chance = random.Random(12)
+    pulls = [
+        {
+            "ticker": chance.choice(["BUSY"] * 30 + ["ALSO-BUSY"] * 9 + [str(number % 50)]),
+            "trade_date": day(0),
+            "adj_close": chance.choice([1.0] * 8 + [2.0, None]) if number % 1000 < 400 else 3.0,
+            "pulled_at": at("2020-01-01") + timedelta(microseconds=number),
+        }
+        for number in range(3000)
+    ]
+    land(tmp_path, "daily_quotes", pulls)
+    versions = Workspace(spark, tmp_path / "out").price_versions
+    for batch in (pulls[:1500] * 2, pulls[1400:]):
+        upkeep.apply_quotes(versions, table(spark, LANDED["daily_quotes"], batch), pulls_per_task=100)
+    assert_same_rows(versions.read().drop("last_pulled_at"), stated(tmp_path, "upsert_price_versions"))
+
+
 @pytest.mark.parametrize("years", [(2019, 2020, 2019), (2020, 2019, 2020)])
 def test_news_batches_merge_the_same_in_any_order(spark, tmp_path, years):
     stories = Workspace(spark, tmp_path).stories
