@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch import plans, streaming
 from brinkwatch.session import build_session
-from brinkwatch.settings import Settings
+from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.stages import STAGES, STEPS, Run
 
 _SETTING_PARSERS = {"tickers": lambda text: tuple(text.split(",")), "start_date": date.fromisoformat}
@@ -57,6 +57,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     run.add_argument("--resume", action="store_true", help="skip the steps whose output is complete and current")
     run.add_argument("--stop-after", choices=STEPS)
     run.add_argument("--landed-model", help="score with this entry of the landed model table instead of training")
+    run.add_argument("--model-dir", help="store and load the trained model here instead of under the output folder")
 
     job = commands.add_parser("job", parents=[shared], help="run one job")
     job.add_argument("name", choices=jobs(), metavar="name")
@@ -70,14 +71,14 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     """Carry out a ``run`` or ``job`` command."""
     settings = Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
     if options.command == "run":
-        run = Run(spark, options.data_dir, options.out_dir, settings, options.landed_model)
+        run = Run(spark, options.data_dir, options.out_dir, settings, options.landed_model, options.model_dir)
         ran = run.execute(options.stage, options.resume, options.stop_after)
         print(f"Ran {', '.join(ran) or 'nothing'}; the tables are under {run.stored.folder}")
         return
 
     job = jobs()[options.name]
-    offered = {"out_dir": options.out_dir, "every": options.every, "settings": None if settings == Settings() else settings}
-    given = {name: value for name, value in offered.items() if value is not None}
+    offered = {"out_dir": options.out_dir, "every": options.every, "settings": settings}
+    given = {name: value for name, value in offered.items() if value not in (None, DEFAULTS)}
     if unused := given.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unused))}")
     result = job(spark, options.data_dir, **given)

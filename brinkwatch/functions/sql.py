@@ -1,5 +1,6 @@
 """Turning Python values into expression text, and expression text into columns."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -28,6 +29,12 @@ def literal(value: str | float | date) -> str:
     return f"double('{float(value)!r}')"
 
 
+def is_in(value: str, candidates: Iterable[str | int]) -> str:
+    """Whether the value is one of the candidate expressions; false if there are none."""
+    listed = ", ".join(map(str, candidates))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 def array(*elements: str) -> str:
     """An array of the given expressions."""
     return f"array({', '.join(elements)})"

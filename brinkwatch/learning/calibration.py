@@ -14,7 +14,8 @@ def calibration_curve(scored: DataFrame, n_buckets: int = 1000) -> DataFrame:
     Rows are counted into buckets first, so the isotonic fit sees at most ``n_buckets`` weighted points.
     """
     bucket = F.expr(f"int(least(floor({n_buckets} * score), {n_buckets - 1})) AS bucket")
-    counts = checkpointed(scored.groupBy(bucket).agg(*exprs("count(*) AS n_rows", "count_if(distress = 1) AS n_distress")))
+    tallies = exprs("count(*) AS n_rows", "count_if(distress = 1) AS n_distress")
+    counts = checkpointed(scored.groupBy(bucket).agg(*tallies))
     if counts.isEmpty():
         return counts.selectExpr("*", "double(NULL) AS probability")
     points = counts.selectExpr("*", "double(bucket) AS features", "n_distress / n_rows AS label")

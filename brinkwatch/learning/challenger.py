@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.sql import array, exprs
 from brinkwatch.learning.moments import training_moments
 from brinkwatch.operators.splits import Split
+from brinkwatch.runtime import checkpointed
 from brinkwatch.schemas import FEATURES
 
+_ROWS_PER_TASK = 1_000_000
+_FEWEST_TASKS = 8
 
-def forest_scores(split: Split, n_trees: int = 30, depth: int = 6, leaf_share: float = 0.005, seed: int = 7) -> DataFrame:
+
+def forest_scores(
+    split: Split, n_trees: int = 30, depth: int = 6, leaf_share: float = 0.005, seed: int = 7
+) -> DataFrame:
     """The holdout scored by a class-balanced random forest, which can express thresholds and interactions.
 
     Every leaf must hold ``leaf_share`` of the training weight. That keeps trees from memorising single
@@ -19,6 +25,9 @@ def forest_scores(split: Split, n_trees: int = 30, depth: int = 6, leaf_share: f
     """
     moments = training_moments(split.train).require_both_classes()
     features = array_to_vector(F.expr(array(*FEATURES))).alias("features")
+    # The forest draws its samples task by task, so a layout fixed by the training rows makes it repeatable.
+    n_tasks = max(_FEWEST_TASKS, split.n_train // _ROWS_PER_TASK)
+    train = split.train.repartition(n_tasks, "row_pos").sortWithinPartitions("row_pos")
     forest = RandomForestClassifier(
         labelCol="distress",
         weightCol="class_weight",
@@ -26,6 +35,6 @@ def forest_scores(split: Split, n_trees: int = 30, depth: int = 6, leaf_share: f
         maxDepth=depth,
         minWeightFractionPerNode=leaf_share,
         seed=seed,
-    ).fit(split.train.select(features, *exprs("distress", f"{moments.class_weight()} AS class_weight")))
+    ).fit(checkpointed(train.select(features, *exprs("distress", f"{moments.class_weight()} AS class_weight"))))
     scored = forest.transform(split.test.select(features, *exprs("date", "ticker", "distress AS y_true")))
     return scored.select("date", "ticker", "y_true", vector_to_array(F.col("probability"))[1].alias("score"))

@@ -28,7 +28,8 @@ def _assigned(points: DataFrame, k: int, seed: int) -> DataFrame:
     distinct = points.select("point").distinct().take(k + 1)
     if len(distinct) <= k:
         own = [(row.point, number) for number, row in enumerate(distinct)]
-        return points.join(small_table(points.sparkSession, own, {"point": "array<double>", "prediction": "int"}), "point")
+        labels = small_table(points.sparkSession, own, {"point": "array<double>", "prediction": "int"})
+        return points.join(labels, "point")
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     # K-means can end with an empty cluster; another start cures that.
     for restart in range(_RESTARTS):
@@ -55,4 +56,5 @@ def risk_clusters(factors: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
         {"prediction": "int", "cluster": "int", "centre": "array<double>"},
     )
     squares = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in axes)
-    return assigned.join(centres, "prediction").selectExpr("ticker", *_TRAITS, "cluster", f"sqrt({squares}) AS distance")
+    placed = assigned.join(centres, "prediction")
+    return placed.selectExpr("ticker", *_TRAITS, "cluster", f"sqrt({squares}) AS distance")

@@ -5,7 +5,7 @@ from math import hypot
 
 from pyspark.sql import DataFrame
 
-from brinkwatch.functions.sql import array, struct
+from brinkwatch.functions.sql import array, is_in, struct
 from brinkwatch.learning.families import STANDARD, Variant, fit_groups, fit_variants
 from brinkwatch.learning.model import Model
 from brinkwatch.operators.metrics import classification_metrics
@@ -56,7 +56,7 @@ def walk_forward(split: Split, n_folds: int = 5, cutoff: float = DEFAULTS.cutoff
     tested = folds.where(f"row_pos - {n_train} BETWEEN 1 AND {period}").selectExpr(
         "fold", "date", "distress", f"CASE fold {cases} ELSE 0D END AS score" if fitted else "0D AS score"
     )
-    is_fitted = f"fold IN ({', '.join(map(str, fitted))})" if fitted else "false"
+    is_fitted = is_in("fold", fitted)
     return classification_metrics(tested, ["fold"], cutoff=cutoff, span="date").selectExpr(
         "fold",
         f"{n_train} AS n_train",

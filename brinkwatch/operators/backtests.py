@@ -85,6 +85,6 @@ def news_event_returns(features: DataFrame, rows_before: int = 7, rows_after: in
         .where("other_price IS NOT NULL")
         .selectExpr("is_bad", f"pos - {rows_before} AS row_offset", f"{growth('other_price', 'price')} AS change")
         .groupBy("is_bad", "row_offset")
-        .agg(*exprs("count(*) AS n_events", "avg(change) AS mean_return", "count_if(change < 0) / count(*) AS share_down"))
+        .agg(*exprs("count(*) AS n_events", "avg(change) AS mean_return", "avg(int(change < 0)) AS share_down"))
         .selectExpr("IF(is_bad, 'bad', 'other') AS tone", "* EXCEPT (is_bad)")
     )

@@ -1,14 +1,14 @@
 """The state of the features: coverage, overlap, range and drift."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import chain, combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.dates import month_start
 from brinkwatch.functions.numbers import nine_places
-from brinkwatch.functions.sql import array, exprs, literal, struct
+from brinkwatch.functions.sql import array, exprs, is_in, literal, struct
 from brinkwatch.learning.moments import CONSTANT_BELOW
 from brinkwatch.operators.ranking import number_rows
 from brinkwatch.operators.splits import Split, is_complete
@@ -16,6 +16,7 @@ from brinkwatch.runtime import empty_table
 from brinkwatch.schemas import FEATURES
 
 _DRIFT = {"feature": "string", "month": "date", "n_rows": "bigint", "psi": "double"}
+_ROUNDED_VALUES = f"posexplode({array(*map(nine_places, FEATURES))}) AS (feature_no, value)"
 
 
 def feature_coverage(labeled: DataFrame) -> DataFrame:
@@ -80,14 +81,13 @@ def yearly_quantiles(
 
 def _bin_edges(split: Split, n_bins: int) -> list[list[float]]:
     """Each feature's exact training quantiles, found by their places in one distributed sort."""
-    values = split.train.selectExpr("row_pos", f"posexplode({array(*map(nine_places, FEATURES))}) AS (feature_no, value)")
+    values = split.train.selectExpr("row_pos", _ROUNDED_VALUES)
     places = [
         [feature_no * split.n_train - (-k * split.n_train // n_bins) for k in range(1, n_bins)]
         for feature_no in range(len(FEATURES))
     ]
-    wanted = ", ".join(str(place) for of_feature in places for place in of_feature)
     ordered = number_rows(values, ["feature_no", "value", "row_pos"], "place").rows
-    value_at = dict(ordered.where(f"place IN ({wanted})").selectExpr("place", "value").collect())
+    value_at = dict(ordered.where(is_in("place", chain(*places))).selectExpr("place", "value").collect())
     return [[value_at[place] for place in of_feature] for of_feature in places]
 
 
@@ -103,10 +103,7 @@ def feature_drift(split: Split, n_bins: int = 10) -> DataFrame:
     shares = array(*(f"(count_if(bin_no = {k}) + 0.5D) / (count(*) + {literal(n_bins / 2)})" for k in range(n_bins)))
     psi = "aggregate(zip_with(shares, train_shares, (a, b) -> (a - b) * ln(a / b)), 0D, (total, term) -> total + term)"
     return (
-        split.rows.selectExpr(
-            f"IF(split = 'test', {month_start('date')}, NULL) AS month",
-            f"posexplode({array(*map(nine_places, FEATURES))}) AS (feature_no, value)",
-        )
+        split.rows.selectExpr(f"IF(split = 'test', {month_start('date')}, NULL) AS month", _ROUNDED_VALUES)
         .selectExpr("*", f"{edges}[feature_no] AS edges")
         .selectExpr("feature_no", "month", f"{bin_no} AS bin_no")
         .groupBy("feature_no", "month")

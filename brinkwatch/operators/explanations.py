@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.numbers import nine_places
-from brinkwatch.functions.sql import HISTORY, array, exprs, literal, struct
+from brinkwatch.functions.sql import HISTORY, array, literal, struct
 from brinkwatch.learning.model import SCALE_GUARD, Model
 from brinkwatch.operators.ranking import latest_rows, number_rows
 from brinkwatch.schemas import CONTRIBUTIONS, FEATURES, MACRO_FEATURES, NEWS_FEATURES, PRICE_FEATURES

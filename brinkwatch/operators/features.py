@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from brinkwatch.functions.sql import literal
+from brinkwatch.functions.sql import is_in, literal
 from brinkwatch.operators.macro import with_macro
 from brinkwatch.operators.news import daily_sentiment
 from brinkwatch.operators.prices import fill_prices, price_factors
@@ -20,7 +20,7 @@ _WITHOUT_NEWS = {"news_sent_mean": "double(NULL)", "news_sent_count": "0L", "new
 def configured_issuers(issuers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The issuers that a run covers, with defaults in place of a missing country or sector."""
     if settings.tickers is not None:
-        issuers = issuers.where(f"ticker IN ({', '.join(map(literal, settings.tickers))})" if settings.tickers else "false")
+        issuers = issuers.where(is_in("ticker", map(literal, settings.tickers)))
     return issuers.selectExpr(
         "ticker",
         f"coalesce(country, {literal(settings.default_country)}) AS country",

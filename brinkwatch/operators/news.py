@@ -127,11 +127,7 @@ def distinct_stories(headlines: DataFrame) -> DataFrame:
         )
     )
     return levels.selectExpr(
-        "level",
-        "coalesce(ticker, 'ALL') AS ticker",
-        "coalesce(year, 0) AS year",
-        "n_rows",
-        "least(n_stories, n_rows) AS n_stories",
+        "level", "coalesce(ticker, 'ALL') AS ticker", "coalesce(year, 0) AS year", "n_rows", "n_stories"
     )
 
 

@@ -27,10 +27,11 @@ _SCREEN_DEVIATIONS = 4
 def _unit_returns(filled: DataFrame) -> DataFrame:
     """Per ticker, its returns over the whole calendar, centred and scaled to length 1. Flat tickers are left out."""
     previous = f"lag(price) OVER ({HISTORY})"
+    change = f"IF(price > 0 AND {previous} > 0, price / {previous} - 1, 0D)"
     # The first session has no return, and sessions before a listing count as 0.
     series = "concat(array_repeat(0D, min(session) - 1), sort_array(collect_list(struct(session, change))).change)"
     return (
-        filled.selectExpr("ticker", "session", f"IF(price > 0 AND {previous} > 0, price / {previous} - 1, 0D) AS change")
+        filled.selectExpr("ticker", "session", f"{change} AS change")
         .where("session > 0")
         .groupBy("ticker")
         .agg(*exprs(f"{series} AS series", "sum(change) / max(session) AS mean"))
@@ -78,7 +79,9 @@ def return_peers(
         )
     )
     left, right = (
-        signatures.selectExpr(f"ticker AS ticker_{side}", f"sketch AS sketch_{side}", "posexplode(buckets) AS (band, bucket)")
+        signatures.selectExpr(
+            f"ticker AS ticker_{side}", f"sketch AS sketch_{side}", "posexplode(buckets) AS (band, bucket)"
+        )
         for side in "ab"
     )
     different = " + ".join(f"bit_count(sketch_a[{word}] ^ sketch_b[{word}])" for word in range(_SKETCH_WORDS))

@@ -19,7 +19,7 @@ from brinkwatch.settings import DEFAULTS
 SHORT_LAG = 7
 LONG_LAG = 30
 VOLATILITY_ROWS = 30
-FEWEST_VOLATILITY_ROWS = 5
+FEWEST_RETURNS = 5
 PEAK_ROWS = 90
 
 # How many earlier rows can influence a row's factors.
@@ -127,27 +127,35 @@ def prices_since(prices: DataFrame, first_day: str) -> DataFrame:
     return moved.groupBy("ticker", "date").agg(F.expr("max_by(price, quoted) AS price"))
 
 
-def price_factors(filled: DataFrame) -> DataFrame:
+def price_factors(
+    filled: DataFrame,
+    short_lag: int = SHORT_LAG,
+    long_lag: int = LONG_LAG,
+    volatility_rows: int = VOLATILITY_ROWS,
+    fewest_returns: int = FEWEST_RETURNS,
+    peak_rows: int = PEAK_ROWS,
+) -> DataFrame:
     """Add the five price features and drop the rows that lack one, such as each ticker's first 30.
 
     ``ret_7d`` and ``ret_30d`` are returns over that many rows, and ``mom_30d`` equals the latter. ``vol_30d`` is the
     sample deviation of the last 30 ``ret_7d``. ``mdd_90d`` is today's distance from the peak of the last 90 rows.
+    The columns keep these names when other lengths are given.
     """
     # Spark rescans a sliding frame for every row. The peak of a few lagged block peaks reads a fifth as many values.
-    block = isqrt(PEAK_ROWS)
-    block_lags = [*range(block, PEAK_ROWS - block, block), PEAK_ROWS - block]
+    block = isqrt(peak_rows)
+    block_lags = [*range(block, peak_rows - block, block), peak_rows - block]
     earlier_peaks = ", ".join(f"lag(block_peak, {lag}) OVER ({HISTORY})" for lag in block_lags)
-    recent = f"OVER ({HISTORY} ROWS {VOLATILITY_ROWS - 1} PRECEDING)"
+    recent = f"OVER ({HISTORY} ROWS {volatility_rows - 1} PRECEDING)"
     return (
         filled.selectExpr(
             "*",
-            growth("price", f"lag(price, {SHORT_LAG}) OVER ({HISTORY})") + " AS ret_7d",
-            growth("price", f"lag(price, {LONG_LAG}) OVER ({HISTORY})") + " AS ret_30d",
+            growth("price", f"lag(price, {short_lag}) OVER ({HISTORY})") + " AS ret_7d",
+            growth("price", f"lag(price, {long_lag}) OVER ({HISTORY})") + " AS ret_30d",
             f"max(price) OVER ({HISTORY} ROWS {block - 1} PRECEDING) AS block_peak",
         )
         .selectExpr(
             "* EXCEPT (block_peak)",
-            f"IF(count(ret_7d) {recent} >= {FEWEST_VOLATILITY_ROWS}, stddev_samp(ret_7d) {recent}, NULL) AS vol_30d",
+            f"IF(count(ret_7d) {recent} >= {fewest_returns}, stddev_samp(ret_7d) {recent}, NULL) AS vol_30d",
             "ret_30d AS mom_30d",
             growth("price", f"greatest(block_peak, {earlier_peaks})") + " AS mdd_90d",
         )

@@ -18,7 +18,10 @@ COPIES_PER_TASK = 100_000
 
 
 def judge_quotes(
-    quotes: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS.start_date, copies_per_task: int = COPIES_PER_TASK
+    quotes: DataFrame,
+    issuers: DataFrame,
+    start_date: date = DEFAULTS.start_date,
+    copies_per_task: int = COPIES_PER_TASK,
 ) -> DataFrame:
     """Every quote with the first ``verdict`` that applies, and the ``status`` ``accepted`` or ``quarantined``.
 
@@ -42,7 +45,8 @@ def judge_quotes(
         distinct.where("n_repeats > 0")
         .selectExpr("*", f"explode(sequence(0, n_repeats - 1, {copies_per_task})) AS n_before")
         .repartition(*pull, "n_before")
-        .withColumn("is_repeat", F.expr(f"explode(array_repeat(true, int(least(n_repeats - n_before, {copies_per_task}))))"))
+        .selectExpr("*", f"int(least(n_repeats - n_before, {copies_per_task})) AS n_in_chunk")
+        .selectExpr("*", "explode(array_repeat(true, n_in_chunk)) AS is_repeat")
     )
     return (
         distinct.join(latest.hint("merge"), pull, "left")

@@ -47,11 +47,12 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
     starts = list(accumulate((size for _, _, size in sizes), initial=1))
     shifts = {number: start - first for (number, first, _), start in zip(sizes, starts)}
     shift = array(*(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1)))
-    return Numbered(ranges.selectExpr("* EXCEPT (_range, _serial)", f"_serial + {shift}[_range] AS {name}"), starts[-1] - 1)
+    numbered = ranges.selectExpr("* EXCEPT (_range, _serial)", f"_serial + {shift}[_range] AS {name}")
+    return Numbered(numbered, starts[-1] - 1)
 
 
 def number_within(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame:
-    """Add ``rank``, from 1 within each group, and ``group_size``. Groups are never null and ``order`` leaves no ties."""
+    """Add ``rank``, from 1 within each group, and ``group_size``. Groups are never null; ``order`` leaves no ties."""
     ranges = sorted_ranges(rows, [*groups, *order])
     group = f"PARTITION BY {', '.join(groups)}"
     shifts = _range_sizes(ranges, groups).selectExpr(
@@ -75,6 +76,6 @@ def top_rows(rows: DataFrame, groups: Sequence[str], order: str, k: int) -> Data
 
 
 def latest_rows(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each group's latest ``date`` and the ``columns`` of that day's single row, by a partial aggregate without a sort."""
+    """Each group's latest ``date`` and the ``columns`` of that day's one row, by a partial aggregate with no sort."""
     picks = (f"max_by({column}, date) AS {column}" for column in columns)
     return rows.groupBy(*groups).agg(*exprs("max(date) AS date", *picks))

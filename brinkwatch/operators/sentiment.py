@@ -118,7 +118,9 @@ def _full_modifier(back: int) -> tuple[str, str]:
     return factor, f"({literal(DEGREE_SHIFT)} + {_shouted(f'token_{back}')})"
 
 
-def _score(titles: DataFrame, lexicon: DataFrame, keys: Sequence[str], modifiers: Sequence[tuple[str, str]]) -> DataFrame:
+def _score(
+    titles: DataFrame, lexicon: DataFrame, keys: Sequence[str], modifiers: Sequence[tuple[str, str]]
+) -> DataFrame:
     columns = [column for column in titles.columns if column != "tokens"]
     kept = [column for column in columns if column not in keys]
     words = _with_lexicon(_token_rows(titles, keys, kept), lexicon)

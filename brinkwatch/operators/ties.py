@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.operators.components import component_roots
-from brinkwatch.operators.joins import SaltedRows, broadcast_if_small, salted_join
+from brinkwatch.operators.joins import SaltedRows, broadcast_if_small, salted_join, sized_for_join
 from brinkwatch.runtime import checkpointed, written
 
 FEWEST_SHARED_STORIES = 2
@@ -187,7 +187,7 @@ def spread_scores(
     so the number of steps follows from the tolerance and not from the graph.
     """
     scores = checkpointed(scores.selectExpr("ticker", "score"))
-    ties = story_ties(headlines.join(scores, "ticker", "semi"), widest_narrow)
+    ties = story_ties(headlines.join(sized_for_join(scores), "ticker", "semi"), widest_narrow)
     tied = checkpointed(scores.join(ties.degrees(), "ticker"))
     pull = f"{literal(contagion)} / total_weight"
     shares = ties.pairs.join(tied, "ticker").selectExpr("ticker", "other", f"weight * {pull} AS share")
@@ -200,7 +200,8 @@ def spread_scores(
     for step in range(1, n_steps + 1):
         inflow = own.union(edges.join(values.toDF("other", "value")).selectExpr("ticker", "share * value"))
         if ties.members is not None:
-            inflow = inflow.union(ties.block_sums(values).join(tied, "ticker").selectExpr("ticker", f"weighted * {pull}"))
+            through_blocks = ties.block_sums(values).join(tied, "ticker")
+            inflow = inflow.union(through_blocks.selectExpr("ticker", f"weighted * {pull}"))
         values = inflow.groupBy("ticker").agg(F.expr("sum(value) AS value"))
         if ties.members is not None or step % _STEPS_PER_CHECKPOINT == 0:
             values = written(values)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.sql import exprs
 from brinkwatch.operators.joins import ROWS_PER_TASK, hot_keys, sized_for_join
 from brinkwatch.operators.ranking import sorted_ranges
+from brinkwatch.runtime import checkpointed
 
 PRICE_KEY = ["ticker", "date"]
 VERSION_KEY = [*PRICE_KEY, "version"]
@@ -66,7 +67,7 @@ def _versions_of_busy_days(segments: DataFrame) -> DataFrame:
         )
     )
     # There is a base for each range and at most one more for each of the few busy days.
-    versions = (
+    versions = checkpointed(
         stepped.join(F.broadcast(bases), [*PRICE_KEY, "_range"])
         .groupBy(*PRICE_KEY, F.expr("int(base + step) AS version"))
         .agg(*exprs(*_MERGED_SEGMENTS))
@@ -75,20 +76,27 @@ def _versions_of_busy_days(segments: DataFrame) -> DataFrame:
     return versions.join(endings.hint("merge"), VERSION_KEY, "left")
 
 
-def revised_versions(open_versions: DataFrame, pulls: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """The given open versions, extended or closed by a batch of pulls, and the versions that the batch opens.
+def open_versions(stored: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The open versions of the days that a batch pulls, each with the batch's ``newest_pull`` of that day."""
+    days = pulls.groupBy(*PRICE_KEY).agg(F.expr("max(pulled_at) AS newest_pull"))
+    return stored.where("valid_to IS NULL").join(days.hint("merge"), PRICE_KEY)
 
-    Batches must be applied in the order of their pulls. A pull no later than the last one that its day's open version
-    has absorbed is taken as applied already, which makes a replayed batch change nothing. A ticker and day with more
-    than ``pulls_per_task`` pulls is spread over many tasks.
+
+def unseen_pulls(known: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The pulls later than the last one that their day's open version has absorbed. A replayed batch has none."""
+    applied = sized_for_join(known.selectExpr(*PRICE_KEY, "last_pulled_at AS applied_until"))
+    return pulls.join(applied, PRICE_KEY, "left").where("applied_until IS NULL OR pulled_at > applied_until")
+
+
+def revised_versions(continued: DataFrame, pulls: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The open versions in ``continued``, extended or closed by later pulls, and the versions that those open.
+
+    A ticker and day with more than ``pulls_per_task`` pulls is spread over many tasks.
     """
-    applied = sized_for_join(open_versions.selectExpr(*PRICE_KEY, "last_pulled_at AS applied_until"))
-    fresh = (
-        pulls.join(applied, PRICE_KEY, "left")
-        .where("applied_until IS NULL OR pulled_at > applied_until")
-        .selectExpr(*PRICE_KEY, "price", "pulled_at AS valid_from", "pulled_at AS last_pulled_at", "1L AS n_pulls")
+    singles = pulls.selectExpr(
+        *PRICE_KEY, "price", "pulled_at AS valid_from", "pulled_at AS last_pulled_at", "1L AS n_pulls"
     )
-    segments = open_versions.drop("valid_to").unionByName(fresh, allowMissingColumns=True)
+    segments = continued.select(*singles.columns, "version").unionByName(singles, allowMissingColumns=True)
     busy = hot_keys(pulls, PRICE_KEY, pulls_per_task)
     if busy is None:
         return _versions_of_quiet_days(segments)

@@ -55,7 +55,9 @@ def _member_days(watchlists: DataFrame, daily: DataFrame, memberships_per_task:
     return salted_join(members, daily, ["ticker"], rows_per_task=memberships_per_task).where("date >= start_date")
 
 
-def wide_prices(watchlists: DataFrame, prices: DataFrame, memberships_per_task: int = MEMBERSHIPS_PER_TASK) -> DataFrame:
+def wide_prices(
+    watchlists: DataFrame, prices: DataFrame, memberships_per_task: int = MEMBERSHIPS_PER_TASK
+) -> DataFrame:
     """Per watchlist and date, an array with each member's price or null, in member order."""
     gap = "entry.member_no - coalesce(get(priced, i - 1).member_no, -1) - 1"
     spaced = f"flatten(transform(priced, (entry, i) -> array_append(array_repeat(double(NULL), {gap}), entry.price)))"

@@ -28,7 +28,8 @@ def stale_price_runs(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def price_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compute returns, volatility, momentum and drawdown from quotes alone."""
-    return Market(spark, data_dir, settings).factors.selectExpr("date", "ticker", "price", *PRICE_FEATURES, "stale_rows")
+    factors = Market(spark, data_dir, settings).factors
+    return factors.selectExpr("date", "ticker", "price", *PRICE_FEATURES, "stale_rows")
 
 
 def daily_macro(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -24,7 +24,12 @@ def run_all_stages(
     """Go from landed quotes, indicator responses and feeds to a trained model and explained scores."""
     run = Run(spark, data_dir, out_dir, settings)
     run.execute("all")
-    scores = ["count(*) AS n_scores", "max(date) AS last_date", "max_by(score, date) AS last_score", "avg(score) AS mean_score"]
+    scores = [
+        "count(*) AS n_scores",
+        "max(date) AS last_date",
+        "max_by(score, date) AS last_score",
+        "avg(score) AS mean_score",
+    ]
     labels = ["count_if(distress = 1) AS n_distress", f"count_if({is_complete()}) AS n_complete"]
     summary = _per_ticker(
         (run.stored.scores.read(), scores),

@@ -13,5 +13,6 @@ WITH numbered AS (
 SELECT e.ticker, start_date, end_date, n_rows, worst_fwd_ret, min(date) AS warned_date,
        max(first_row - row_no)::INTEGER AS lead_rows
 FROM episodes e
-LEFT JOIN (SELECT * FROM numbered WHERE score >= 0.5) n ON n.ticker = e.ticker AND row_no BETWEEN first_row - 30 AND first_row
+LEFT JOIN (SELECT * FROM numbered WHERE score >= 0.5) n
+    ON n.ticker = e.ticker AND row_no BETWEEN first_row - 30 AND first_row
 GROUP BY ALL

@@ -9,6 +9,7 @@ WITH scoped AS (
     FROM scoped
 )
 SELECT level, country, count(*) AS n_rows, count(*) FILTER (distress = 1) AS n_distress,
-       (sum(mid_rank * distress) - n_distress * (n_distress + 1) / 2) / nullif(n_distress * (n_rows - n_distress), 0) AS auc
+       (sum(mid_rank * distress) - n_distress * (n_distress + 1) / 2)
+           / nullif(n_distress * (n_rows - n_distress), 0) AS auc
 FROM ranked
 GROUP BY level, country

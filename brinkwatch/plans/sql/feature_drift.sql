@@ -9,7 +9,8 @@ WITH long AS (
     SELECT feature, split, month, len([edge FOR edge IN edges IF edge < value]) AS bin
     FROM long JOIN deciles USING (feature)
 ), cells AS (
-    SELECT feature, month, count(*) AS n_rows, unnest(range(10)) AS bin FROM binned WHERE split = 'test' GROUP BY feature, month
+    SELECT feature, month, count(*) AS n_rows, unnest(range(10)) AS bin
+    FROM binned WHERE split = 'test' GROUP BY feature, month
 ), shares AS (
     SELECT feature, month, n_rows, (coalesce(in_month, 0) + 0.5e0) / (n_rows + 5) AS a,
            (coalesce(in_train, 0) + 0.5e0) / (n_train + 5) AS b

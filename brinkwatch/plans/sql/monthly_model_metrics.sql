@@ -7,7 +7,8 @@ WITH ranked AS (
 )
 SELECT model_name, month, count(*) AS n_rows, count(*) FILTER (distress = 1) AS n_distress,
        count(*) FILTER (score >= 0.5) AS n_flagged,
-       (sum(mid_rank * distress) - n_distress * (n_distress + 1) / 2) / nullif(n_distress * (n_rows - n_distress), 0) AS auc,
+       (sum(mid_rank * distress) - n_distress * (n_distress + 1) / 2)
+           / nullif(n_distress * (n_rows - n_distress), 0) AS auc,
        avg((score - distress) ** 2) AS brier
 FROM ranked
 GROUP BY model_name, month

@@ -6,7 +6,8 @@ WITH days AS (
     FROM (SELECT DISTINCT country, date FROM days) d
     JOIN (SELECT DISTINCT country, indicator, response_id, pulled_at FROM macro_figures) r
       ON r.country = d.country AND timezone('UTC', r.pulled_at) < CAST(d.date AS TIMESTAMP)
-    QUALIFY row_number() OVER (PARTITION BY d.country, d.date, r.indicator ORDER BY pulled_at DESC, response_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY d.country, d.date, r.indicator ORDER BY pulled_at DESC, response_id DESC) = 1
 ), figures AS (
     SELECT n.country, n.date, n.indicator, f.year, f.figure
     FROM newest n JOIN macro_figures f ON f.response_id = n.response_id AND f.year < year(n.date)

@@ -1,6 +1,7 @@
 -- Stretches of carried prices and the price that ended each.
 WITH runs AS (
-    SELECT ticker, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS n_rows, min(price) AS price
+    SELECT ticker, min(date) AS start_date, max(date) AS end_date, CAST(count(*) AS INTEGER) AS n_rows,
+           min(price) AS price
     FROM filled_prices
     WHERE stale_rows > 0
     GROUP BY ticker, price_date

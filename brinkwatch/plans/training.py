@@ -61,17 +61,16 @@ def fit_logistic(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return logistic.fit_logistic(Market(spark, data_dir, settings).training_split().train).to_table(spark)
 
 
-def _labeled_run(spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings) -> Run:
-    run = Run(spark, data_dir, out_dir, settings)
-    run.stored.labeled.write(Market(spark, data_dir, settings).labeled)
-    return run
-
-
 def train_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train on the stored labelled table, store the model and its reports, and return the holdout metrics."""
-    run = _labeled_run(spark, data_dir, out_dir, settings)
+    run = Run(spark, data_dir, out_dir, settings, model_dir=model_dir)
+    run.stored.labeled.write(Market(spark, data_dir, settings).labeled)
     run.train_model()
     return run.stored.metrics.read()
 
@@ -80,8 +79,9 @@ def train_and_score(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train and store a model, score all history with the stored copy, and explain each latest score."""
-    run = _labeled_run(spark, data_dir, out_dir, settings)
-    run.stored.features.write(run.stored.labeled.read())
+    run = Run(spark, data_dir, out_dir, settings)
+    run.stored.features.write(Market(spark, data_dir, settings).features)
+    run.execute("labels")
     run.execute("train")
     return latest_explanations(run.stored.scores.read())
 

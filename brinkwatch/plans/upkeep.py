@@ -12,7 +12,7 @@ from brinkwatch.operators.news import news_from_feeds
 from brinkwatch.operators.prices import as_pulls, daily_prices
 from brinkwatch.operators.refresh import feature_changes
 from brinkwatch.operators.stories import STORY_KEY, batch_stories, combine_stories
-from brinkwatch.operators.versions import PRICE_KEY, VERSION_KEY, revised_versions
+from brinkwatch.operators.versions import VERSION_KEY, open_versions, revised_versions, unseen_pulls
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import checkpointed
 from brinkwatch.settings import DEFAULTS, Settings
@@ -33,16 +33,20 @@ def _yearly_batches(rows: DataFrame, replay_last: bool) -> list[tuple[int, DataF
 
 
 def apply_quotes(table: PartitionedTable, quotes: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> None:
-    """Merge a batch of quotes into the table of price versions, reading only the periods that it touches."""
+    """Merge a batch of quotes into the table of price versions, touching only the periods that it has news of.
+
+    Batches must come in the order of their pulls: a pull older than its day's stored ones counts as already applied.
+    """
     pulls = as_pulls(quotes)
-    days = pulls.select(*PRICE_KEY).distinct()
+    known = checkpointed(open_versions(table.read_or_empty(table.partitions_of(pulls)), pulls))
+    fresh = unseen_pulls(known, pulls)
+    continued = known.where("newest_pull > last_pulled_at")
 
     def revise(stored: DataFrame) -> DataFrame:
-        reopened = checkpointed(stored.where("valid_to IS NULL").join(days, PRICE_KEY, "semi"))
-        untouched = stored.join(sized_for_join(reopened.select(*VERSION_KEY)), VERSION_KEY, "anti")
-        return untouched.unionByName(revised_versions(reopened, pulls, pulls_per_task))
+        untouched = stored.join(sized_for_join(continued.select(*VERSION_KEY)), VERSION_KEY, "anti")
+        return untouched.unionByName(revised_versions(continued, fresh, pulls_per_task))
 
-    table.rewrite(pulls, revise)
+    table.rewrite(fresh, revise)
 
 
 def apply_news(table: PartitionedTable, news: DataFrame, batch: int) -> None:
@@ -71,9 +75,8 @@ def merge_news_pulls(
 ) -> DataFrame:
     """Load overlapping feed pulls year by year into one row per story, and set linkless headlines aside."""
     landed, stored = Landed(spark, data_dir), Workspace(spark, out_dir)
-    news = checkpointed(
-        news_from_feeds(landed.read("feed_responses"), landed.read("lexicon"), settings.lookback_days, settings.feed_limit)
-    )
+    responses, lexicon = landed.read("feed_responses"), landed.read("lexicon")
+    news = checkpointed(news_from_feeds(responses, lexicon, settings.lookback_days, settings.feed_limit))
     stored.unlinked_news.upsert(news.where("link = ''"), ["response_id", "entry_pos", "date"])
     for year, batch in _yearly_batches(news.where("link != ''"), replay_last):
         apply_news(stored.stories, batch, year)

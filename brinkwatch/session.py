@@ -35,6 +35,7 @@ def _single_machine(cores: int) -> dict[str, str]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     }
 
@@ -42,4 +43,5 @@ def _single_machine(cores: int) -> dict[str, str]:
 def build_session(local_cores: int | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on ``local_cores`` of this machine, or else wherever ``spark-submit`` points."""
     placement = _single_machine(local_cores) if local_cores else _CLUSTER
-    return SparkSession.builder.appName("brinkwatch").config(map={**_COMMON, **placement, **(overrides or {})}).getOrCreate()
+    options = {**_COMMON, **placement, **(overrides or {})}
+    return SparkSession.builder.appName("brinkwatch").config(map=options).getOrCreate()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from brinkwatch.functions.sql import literal
+from brinkwatch.functions.sql import is_in, literal
 from brinkwatch.schemas import INDICATOR_CODES
 
 # A variant keeps JSON types apart, where ``from_json`` would accept text for a number.
@@ -17,7 +17,7 @@ _IS_SOUND = r"r.date RLIKE r'^\d{4}\z' AND schema_of_variant(r.value) RLIKE '^(B
 def named_indicators(rows: DataFrame) -> DataFrame:
     """Keep the rows whose ``indicator_code`` stands for a macro feature, and add that feature as ``indicator``."""
     names = " ".join(f"WHEN {literal(code)} THEN '{name}'" for name, code in INDICATOR_CODES.items())
-    known = rows.where(f"indicator_code IN ({', '.join(map(literal, INDICATOR_CODES.values()))})")
+    known = rows.where(is_in("indicator_code", map(literal, INDICATOR_CODES.values())))
     return known.selectExpr("*", f"CASE indicator_code {names} END AS indicator")
 
 

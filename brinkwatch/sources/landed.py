@@ -2,16 +2,28 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from brinkwatch.schemas import LANDED, ddl
 from brinkwatch.sources import files
 
 log = logging.getLogger(__name__)
 
+# Text files may write times in any ISO form, and one without a zone is UTC. A row that does not fit fails the job.
+_TEXT_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST"}
+_READ_OPTIONS = {
+    "parquet": {},
+    "csv": {**_TEXT_OPTIONS, "header": "true", "enforceSchema": "false", "escape": '"', "multiLine": "true"},
+    "json": _TEXT_OPTIONS,
+}
+
+# By default a file stream silently skips files that are dated a week before its newest one, as backfills often are.
+_ANY_AGE = "36500d"
+
 
 class Landed:
-    """A folder with one Parquet file or folder per input table, named ``<table>.parquet``."""
+    """A folder with one file or subfolder per input table, named ``<table>.parquet``, ``.csv`` or ``.json``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -19,16 +31,31 @@ class Landed:
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
-        return self.spark.read.schema(ddl(LANDED[name])).parquet(f"{self.folder}/{name}.parquet")
+        file_format = self._format_of(name)
+        if file_format is None:
+            raise FileNotFoundError(f"Source {name} is missing from {self.folder}")
+        return self._load(self.spark.read, name, file_format, f"{name}.{file_format}")
 
     def read_optional(self, name: str) -> DataFrame | None:
         """The table, or ``None`` and a warning if it has not landed."""
-        if files.exists(self.spark, f"{self.folder}/{name}.parquet"):
+        try:
             return self.read(name)
-        log.warning("Source %s is missing from %s; going on without it", name, self.folder)
-        return None
+        except FileNotFoundError as missing:
+            log.warning("%s; going on without it", missing)
+            return None
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files that land in it."""
+        """The table as a stream of the files that land in it. One that has not begun to land is expected as Parquet."""
+        file_format = self._format_of(name)
+        if file_format is None:
+            log.warning("Source %s has not landed in %s yet", name, self.folder)
+            file_format = "parquet"
         # A file stream wants a folder or a pattern; as a pattern the name matches a single file too.
-        return self.spark.readStream.schema(ddl(LANDED[name])).parquet(f"{self.folder}/{{{name}.parquet}}")
+        pattern = f"{{{name}.{file_format}}}"
+        return self._load(self.spark.readStream.option("maxFileAge", _ANY_AGE), name, file_format, pattern)
+
+    def _format_of(self, name: str) -> str | None:
+        return next((kind for kind in _READ_OPTIONS if files.exists(self.spark, f"{self.folder}/{name}.{kind}")), None)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, name: str, file_format: str, pattern: str) -> DataFrame:
+        return reader.load(f"{self.folder}/{pattern}", file_format, ddl(LANDED[name]), **_READ_OPTIONS[file_format])

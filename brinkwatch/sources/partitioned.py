@@ -5,7 +5,7 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinkwatch.functions.sql import literal
+from brinkwatch.functions.sql import is_in, literal
 from brinkwatch.operators.joins import sized_for_join
 from brinkwatch.runtime import checkpointed, empty_table
 from brinkwatch.schemas import Schema, ddl
@@ -70,7 +70,7 @@ class PartitionedTable:
         self._publish_pending()
         rows = self._scan(self.path)
         if partitions is not None:
-            rows = rows.where(f"part IN ({', '.join(map(str, sorted(partitions)))})" if partitions else "false")
+            rows = rows.where(is_in("part", sorted(partitions)))
         return rows.drop("part")
 
     def read_or_empty(self, partitions: Collection[int] | None = None) -> DataFrame:
@@ -111,8 +111,10 @@ class PartitionedTable:
 
     def rewrite(self, touched: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the stored rows of the partitions that ``touched`` falls in through ``revise``."""
-        partitions = self.partitions_of(touched) if self.exists() else set()
-        self.replace_partitions(partitions, revise(self.read_or_empty(partitions)))
+        if not self.exists():
+            self.write(revise(empty_table(self.spark, self.schema)))
+        elif partitions := self.partitions_of(touched):
+            self.replace_partitions(partitions, revise(self.read(partitions)))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that match a row of ``keys`` and add ``rows``. The keys must fix the partition."""

@@ -12,7 +12,8 @@ from brinkwatch.sources.tables import Table
 class Workspace:
     """The tables that jobs keep under one folder. Without a folder they last as long as the application."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | None = None, model_dir: str | None = None) -> None:
+        """``model_dir`` keeps the trained model elsewhere, for instance where other workspaces can score with it."""
         self.spark = spark
         self.folder = root = str(folder).rstrip("/") if folder else scratch_folder(spark)
 
@@ -25,7 +26,7 @@ class Workspace:
         self.labeled = Table(spark, f"{root}/processed/labeled", schemas.LABELED_ROWS)
         self.holdout_scores = Table(spark, f"{root}/processed/holdout_scores", schemas.HOLDOUT_SCORES)
 
-        self.model = Table(spark, f"{root}/models/trained", schemas.MODEL)
+        self.model = Table(spark, str(model_dir or f"{root}/models/trained"), schemas.MODEL)
         self.country_models = Table(spark, f"{root}/models/by_country", schemas.COUNTRY_MODELS)
         self.scores = self.by_ticker("scores", schemas.SCORES, ["ticker", "date"])
 
@@ -36,7 +37,7 @@ class Workspace:
         self.news_export = Table(spark, f"{root}/exports/news", schemas.NEWS_EXPORT, "csv")
         self.watchlist_sheets = Table(spark, f"{root}/exports/watchlist_sheets", schemas.WATCHLIST_SHEETS)
 
-        self.price_versions = self.by_day("history/price_versions", schemas.PRICE_VERSIONS, ["ticker", "date", "version"])
+        self.price_versions = self.by_day("history/price_versions", schemas.PRICE_VERSIONS, ["ticker", "date"])
         self.stories = self.by_day("history/stories", schemas.STORIES, ["ticker", "link"], utc_day("first_seen"))
         self.unlinked_news = self.by_day("history/unlinked_news", schemas.NEWS, ["response_id", "entry_pos"])
         self.feature_history = self.by_day("history/features", schemas.FEATURE_ROWS, ["ticker", "date"])

@@ -47,11 +47,21 @@ class Run:
         out_dir: str | None = None,
         settings: Settings = DEFAULTS,
         landed_model: str | None = None,
+        model_dir: str | None = None,
     ) -> None:
-        """``landed_model`` names an entry of the landed model table to score with, in which case none is trained."""
+        """Prepare a run; nothing is read or written yet.
+
+        Args:
+            spark: The session to run in.
+            data_dir: The landing folder.
+            out_dir: Where the stages keep their tables.
+            settings: The choices of this run.
+            landed_model: An entry of the landed model table to score with, in which case none is trained.
+            model_dir: Where the trained model is stored and loaded, if not under ``out_dir``.
+        """
         self.spark = spark
         self.landed = Landed(spark, data_dir)
-        self.stored = Workspace(spark, out_dir)
+        self.stored = Workspace(spark, out_dir, model_dir)
         self.settings = settings
         self.landed_model = landed_model
 
@@ -155,12 +165,14 @@ class Run:
 
     def write_holdout(self, split: Split, model: Model) -> None:
         """Replace the holdout score table, in the order of ticker and date."""
-        self.stored.holdout_scores.write(score_holdout(split.test, model, self.settings.cutoff).orderBy("ticker", "date"))
+        holdout = score_holdout(split.test, model, self.settings.cutoff)
+        self.stored.holdout_scores.write(holdout.orderBy("ticker", "date"))
 
     def evaluate(self, split: Split, model: Model) -> None:
         """Store a model's holdout scores, and the metrics that follow from the stored scores."""
         self.write_holdout(split, model)
-        self.stored.metrics.write(holdout_report(self.stored.holdout_scores.read(), split.n_train, self.settings.cutoff))
+        holdout = self.stored.holdout_scores.read()
+        self.stored.metrics.write(holdout_report(holdout, split.n_train, self.settings.cutoff))
 
     def score_history(self) -> None:
         """Score every stored feature row and renew the report of latest explanations."""

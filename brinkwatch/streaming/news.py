@@ -90,7 +90,9 @@ def stream_sliding_sentiment(
         _distinct_headlines(spark, data_dir, f"{TONE} IS NOT NULL")
         .groupBy(*exprs("ticker", f"window(published_utc, '{days} days', '1 day')"))
         .agg(
-            *exprs("count(*) AS n_headlines", f"count_if({IS_NEGATIVE}) AS n_negative", "avg(sentiment) AS mean_sentiment")
+            *exprs(
+                "count(*) AS n_headlines", f"count_if({IS_NEGATIVE}) AS n_negative", "avg(sentiment) AS mean_sentiment"
+            )
         )
         .selectExpr("* EXCEPT (window)", f"date_sub({utc_day('window.end')}, 1) AS end_date")
     )

@@ -1,11 +1,31 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from brinkwatch.runtime import is_single_machine
 from brinkwatch.sources.workspace import Workspace
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """Let a stream started in the block keep one state store per core, on a machine where no count was chosen.
+
+    Spark never merges state partitions, and committing its default 200 on a few cores dwarfs the work of a batch.
+    """
+    if spark.conf.get(_PARTITIONS, None) or not is_single_machine(spark):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
 
 def run_stream(
     stream: DataFrame,
@@ -21,7 +41,8 @@ def run_stream(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{workspace.folder}/checkpoints/{name}")
+    with _state_sized_to_machine(stream.sparkSession):
+        query = writer.start(checkpointLocation=f"{workspace.folder}/checkpoints/{name}")
     try:
         query.awaitTermination()
     finally:

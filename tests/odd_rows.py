@@ -150,7 +150,7 @@ def _feed_payloads() -> list[str | None]:
         rss("<item/>", *[good] * 200),
         f"<rss><channel>{good}</channel><channel/><channel>{_item('bad')}</channel>{good}</rss>",
         '<rss xmlns:m="urn:m"><channel><item><m:title>no</m:title><title>yes</title></item><m:item/></channel></rss>',
-        '\N{ZERO WIDTH NO-BREAK SPACE}<?xml version="1.0"?>\n<!-- note --><!DOCTYPE rss>' + rss(good) + "<!-- end -->\n",
+        '﻿<?xml version="1.0"?>\n<!-- note --><!DOCTYPE rss>' + rss(good) + "<!-- end -->\n",
         ' <?xml version="1.0"?>' + rss(good),
         rss(good) + "trailing",
         rss(good) + rss(good),
@@ -172,7 +172,9 @@ def _macro_payloads() -> list[str | None]:
 
     sound = {"date": "2019", "value": 4.25}
     return [
-        listing(sound, {"date": "2019", "value": 5}, {"date": "2021", "value": -1e-7}, {"date": "2020Q1", "value": None}),
+        listing(
+            sound, {"date": "2019", "value": 5}, {"date": "2021", "value": -1e-7}, {"date": "2020Q1", "value": None}
+        ),
         listing(sound, {"date": "2018"}, {"date": 2017, "value": 10**20}),
         listing(sound),
         listing(sound),
@@ -210,9 +212,10 @@ def odd_rows() -> dict[str, list[dict]]:
         for code in (GROWTH, GROWTH, INFLATION, "OTHER")
         for payload in _macro_payloads()
     ]
+    feed_pulls = [("FALLS.XA", "2020-04-01 23:59:59"), ("FALLS.XA", "2019-12-31 23:59:59"), ("", "2020-04-01")]
     feeds = [
         {"ticker": ticker, "pulled_at": at(pulled), "payload": payload}
-        for ticker, pulled in (("FALLS.XA", "2020-04-01 23:59:59"), ("FALLS.XA", "2019-12-31 23:59:59"), ("", "2020-04-01"))
+        for ticker, pulled in feed_pulls
         for payload in _feed_payloads()
     ]
     readings = [(2018, 3.0), (2018, 3.0), (2018, 6.0), (2019, nan), (2019, inf), (2020, None), (2021, -2.0)]
@@ -235,7 +238,8 @@ def odd_rows() -> dict[str, list[dict]]:
                     "Date,A",
                     "Date\n2020-01-01,1",
                     "Date,A\n2020-01-01,\n2020-01-02,n/a\n",
-                    "Date,A,B,A,,Date\r\n2020-01-03,1e2,-.5,9,4,5,6\r\n2020-01-01,,,7\r\n2020-01-02,1d,0x1F, 3\r\n2020-01-04",
+                    "Date,A,B,A,,Date\r\n2020-01-03,1e2,-.5,9,4,5,6\r\n2020-01-01,,,7\r\n"
+                    "2020-01-02,1d,0x1F, 3\r\n2020-01-04",
                     "Date,A, A\n2020-01-02,1,2\n2020-01-01,3\n2020-01-02,Infinity,1e999\n2020-02-30,4\n2020-1-5,5\n\n",
                 ]
             )

@@ -93,6 +93,10 @@ def _sorted(rows: pa.Table) -> pa.Table:
     return rows.sort_by([(field.name, "ascending") for field in exact_first])
 
 
+def _within(found: pa.ChunkedArray, wanted: pa.ChunkedArray, tolerance: float) -> pa.ChunkedArray:
+    return pc.less_equal(pc.abs(pc.subtract(found, wanted)), tolerance)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order. Floating-point values may differ by ``tolerance``."""
     actual, expected = (_sorted(rows if isinstance(rows, pa.Table) else rows.toArrow()) for rows in (actual, expected))
@@ -104,7 +108,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             agree = np.array([one == other for one, other in zip(found.to_pylist(), wanted.to_pylist())])
         else:
             is_float = pa.types.is_floating(found.type)
-            close = pc.less_equal(pc.abs(pc.subtract(found, wanted)), tolerance) if is_float else pc.equal(found, wanted)
+            close = _within(found, wanted, tolerance) if is_float else pc.equal(found, wanted)
             agree = pc.coalesce(close, pc.equal(found.is_null(), wanted.is_null())).to_numpy()
         if not agree.all():
             row = int(np.argmin(agree))

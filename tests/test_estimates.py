@@ -35,7 +35,8 @@ def test_auc_is_exact_for_groups_that_span_ranges_and_hold_ties(spark):
     labels = (chance.random(4000) < scores).astype(int)
     scored = small_table(spark, zip(groups.tolist(), labels.tolist(), scores.tolist()), SCORED)
     expected = {name: plain.auc(labels[groups == name], scores[groups == name]) for name in ("big", "small")}
-    assert dict(tuples(classification_metrics(scored, ["country"]), "country", "auc")) == pytest.approx(expected, abs=1e-12)
+    found = classification_metrics(scored, ["country"])
+    assert dict(tuples(found, "country", "auc")) == pytest.approx(expected, abs=1e-12)
 
 
 def test_a_score_exactly_at_a_cutoff_is_flagged_there(spark):
@@ -45,12 +46,14 @@ def test_a_score_exactly_at_a_cutoff_is_flagged_there(spark):
 
 
 def test_binned_auc_is_close_to_the_exact_one(spark, odd_dir):
-    assert_same_rows(evaluation.approx_country_auc(spark, odd_dir), stated(odd_dir, "exact_country_auc"), tolerance=0.005)
+    found = evaluation.approx_country_auc(spark, odd_dir)
+    assert_same_rows(found, stated(odd_dir, "exact_country_auc"), tolerance=0.005)
 
 
 def test_scores_crowded_into_one_bin_are_ranked_exactly(spark):
     crowded = [("tight", int(n >= 5), 0.5 + n * 1e-12) for n in range(10)]
-    found = binned_country_auc(small_table(spark, [*crowded, ("wide", 1, 0.1), ("wide", 0, 0.9), ("calm", 0, 0.2)], SCORED))
+    spread = [("wide", 1, 0.1), ("wide", 0, 0.9), ("calm", 0, 0.2)]
+    found = binned_country_auc(small_table(spark, crowded + spread, SCORED))
     assert tuples(found, "country", "auc") == [("ALL", 30 / 42), ("calm", None), ("tight", 1), ("wide", 0)]
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pandas as pd
 import pytest
 
 from brinkwatch.operators.features import feature_rows
@@ -62,6 +63,15 @@ def test_a_peak_counts_for_exactly_ninety_rows(spark):
     assert sorted(n for n, row in rows.items() if row["mdd_90d"] == -0.5) == list(range(31, 120))
 
 
+@pytest.mark.parametrize("peak_rows", [1, 2, 11])
+def test_lags_and_frames_can_be_changed(spark, peak_rows):
+    series = pd.Series([100 + (n * 37) % 23 for n in range(40)], dtype=float)
+    lengths = {"short_lag": 2, "long_lag": 3, "volatility_rows": 6, "fewest_returns": 4, "peak_rows": peak_rows}
+    found = price_factors(fill_prices(prices(spark, A=list(series))), **lengths).toPandas().sort_values("date")
+    assert list(found["vol_30d"]) == pytest.approx(list(series.pct_change(2).rolling(6, 4).std()[5:]))
+    assert list(found["mdd_90d"]) == pytest.approx(list((series / series.rolling(peak_rows, 1).max() - 1)[5:]))
+
+
 def test_a_zero_price_drops_the_rows_that_divide_by_it(spark):
     rows = factors_by_day(spark, [100] * 40 + [0] + [100] * 40)
     assert set(range(30, 81)) - set(rows) == {47, 70}

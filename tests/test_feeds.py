@@ -16,6 +16,11 @@ from tests.odd_rows import rss
 from tests.support import assert_same_rows, at, copy_landed, land, records, stated, table, tuples
 
 
+def as_responses(payloads):
+    pull = {"ticker": "A", "pulled_at": at("2020-01-01")}
+    return [pull | {"response_id": number, "payload": payload} for number, payload in enumerate(payloads)]
+
+
 def assert_matches(result, expected):
     found = result.toArrow()
     assert expected
@@ -35,8 +40,7 @@ def test_random_damage_is_rejected_exactly_when_a_strict_parser_rejects_it(spark
         start = chance.randrange(len(whole))
         patch = chance.choice(["", "", "<", ">", "&", "/", " ", "x", '"', "]]>", "</item>", "</rss>"])
         payloads.append(whole[:start] + patch + whole[start + chance.choice([0, 1, 7, 500]) :])
-    rows = [{"response_id": n, "ticker": "A", "pulled_at": at("2020-01-01"), "payload": p} for n, p in enumerate(payloads)]
-    land(tmp_path, "feed_responses", rows)
+    land(tmp_path, "feed_responses", as_responses(payloads))
     assert_matches(ingest.feed_entries(spark, tmp_path), plain.feed_entries(tmp_path))
 
 
@@ -58,7 +62,7 @@ def test_source_health_accounts_for_every_response(spark, odd_dir):
     keys = defaultdict(list)
     for row in plain.distinct_responses(odd_dir, "feed_responses"):
         items = plain.feed_items(row["payload"])
-        outcome = "unreadable" if items is None else "empty" if not items else "over_limit" if len(items) > 200 else "ok"
+        outcome = "unreadable" if items is None else "over_limit" if len(items) > 200 else "ok" if items else "empty"
         keys["news", row["pulled_at"].date(), "no_payload" if row["payload"] is None else outcome].append(row["ticker"])
     usable = set(stated(odd_dir, "macro_records")["response_id"].to_pylist())
     for row in plain.distinct_responses(odd_dir, "macro_responses"):
@@ -89,7 +93,7 @@ def test_merged_pulls_give_one_row_per_story_and_set_linkless_rows_aside(spark,
 
 
 def salvaged(spark, *payloads):
-    rows = [{"response_id": n, "ticker": "A", "pulled_at": at("2020-01-01"), "payload": p} for n, p in enumerate(payloads)]
+    rows = as_responses(payloads)
     return records(salvage_entries(table(spark, LANDED["feed_responses"], rows * 2)), "response_id", "entry_pos")
 
 
@@ -118,7 +122,8 @@ def test_salvage_recovers_each_kind_of_defect(spark):
 
 @pytest.mark.parametrize("sound, damaged", [("</channel></rss>", ""), ("<channel>", "<channel>&")])
 def test_salvage_of_damaged_feeds_returns_the_entries_of_the_sound_ones(spark, small_dir, sound, damaged):
-    responses = [row for row in plain.distinct_responses(small_dir, "feed_responses") if plain.feed_items(row["payload"])]
+    landed = plain.distinct_responses(small_dir, "feed_responses")
+    responses = [row for row in landed if plain.feed_items(row["payload"])]
     broken = [row | {"payload": row["payload"].replace(sound, damaged)} for row in responses]
     recovered = salvage_entries(table(spark, LANDED["feed_responses"], broken)).drop("defect")
     assert_matches(recovered, [entry for entry in plain.feed_entries(small_dir) if entry["title"] or entry["link"]])

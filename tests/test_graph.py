@@ -64,7 +64,8 @@ def test_components_follow_long_chains(spark):
     chains = nodes[:500], nodes[500:]
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(7, 7), (900, 900)]
     roots = component_roots(small_table(spark, edges, {"a": "int", "b": "int"}))
-    assert tuples(roots, "node", "root") == sorted((n, min(chain)) for chain in chains for n in chain if n != min(chain))
+    expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
+    assert tuples(roots, "node", "root") == sorted(expected)
 
 
 def test_contagion_solves_its_equations(spark, medium_dir):

@@ -1,5 +1,7 @@
 """Fitted models against exact single-machine solutions and held-out accuracy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -131,7 +133,8 @@ def test_penalties_are_judged_inside_the_training_rows(split, rows):
 def test_feature_sets_are_compared_on_the_same_rows(split, rows):
     train, test = rows[: split.n_train], rows[split.n_train :]
     found = records(experiments.ablate_sources(split), "n_features")
-    assert [(row["feature_set"], row["n_features"]) for row in found] == list(zip(experiments.FEATURE_SETS, [5, 7, 8, 10]))
+    sizes = {row["feature_set"]: row["n_features"] for row in found}
+    assert sizes == {"price": 5, "price_macro": 7, "price_news": 8, "all": 10}
     for row in found:
         scores = plain.Optimum(train, experiments.FEATURE_SETS[row["feature_set"]]).scores(test)
         expected = [len(train), len(test), plain.auc(test["distress"], scores), plain.f1(test["distress"], scores)]
@@ -145,7 +148,8 @@ def test_each_country_gets_its_own_optimum(spark, medium_dir, rows):
         if train["distress"].nunique() == 2:
             model, optimum = found.pop(country).set_index("feature").loc[list(FEATURES)], plain.Optimum(train)
             assert set(model["n_train"]) == {len(train)}
-            fitted = Model(model["feature_mean"], model["feature_scale"], dict(model["weight"]), model["intercept"].max())
+            [intercept] = set(model["intercept"])
+            fitted = Model(model["feature_mean"], model["feature_scale"], dict(model["weight"]), intercept)
             assert_optimal(fitted, optimum)
     assert not found
 
@@ -185,6 +189,12 @@ def test_the_forest_ranks_the_holdout_about_as_well_as_the_linear_model(split, r
     assert plain.auc(found["y_true"], found["score"]) > linear - 0.03
 
 
+def test_the_forest_depends_on_nothing_but_its_training_rows(split):
+    fewer_tests = replace(split, rows=split.rows.where(f"row_pos <= {split.n_train + 50}").repartition(3))
+    few = challenger.forest_scores(fewer_tests)
+    assert_same_rows(few, challenger.forest_scores(split).join(few, ["date", "ticker"], "semi"))
+
+
 def test_the_forest_learns_an_interaction(spark):
     frame = awkward_rows(3000)
     frame["distress"] = ((frame["ret_7d"] > 0) != (frame["mdd_90d"] > 0)).astype(int)

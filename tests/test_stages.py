@@ -63,7 +63,8 @@ def test_the_whole_run_matches_a_single_machine_version(finished, odd_dir, tmp_p
 
 def test_stages_run_one_by_one_store_the_same_tables(spark, finished, odd_dir, tmp_path):
     for stage in ("ingest", "features", "labels", "train", "score"):
-        cli.execute(spark, cli.parse_arguments(["run", "--stage", stage, "--data-dir", odd_dir, "--out-dir", str(tmp_path)]))
+        arguments = ["run", "--stage", stage, "--data-dir", odd_dir, "--out-dir", str(tmp_path)]
+        cli.execute(spark, cli.parse_arguments(arguments))
     stepwise = Workspace(spark, tmp_path)
     for name in ("labeled", "model", "metrics", "coefficients", "holdout_scores", "scores", "explanations"):
         assert_same_rows(getattr(stepwise, name).read(), getattr(finished[1].stored, name).read(), tolerance=1e-4)
@@ -109,6 +110,15 @@ def test_training_stores_a_model_whose_reports_agree_with_the_optimum(spark, med
     assert [row["magnitude_rank"] for row in records(stored.coefficients.read())] == list(range(1, 11))
 
 
+def test_a_model_stored_at_a_given_path_scores_another_workspace(spark, small_dir, tmp_path):
+    metrics = training.train_model(spark, small_dir, tmp_path / "trained", model_dir=tmp_path / "model").first()
+    other = Run(spark, small_dir, tmp_path / "other", ARCHIVES, model_dir=tmp_path / "model")
+    other.execute(stop_after="features")
+    other.execute("score")
+    holdout = Workspace(spark, tmp_path / "trained").holdout_scores.read()
+    assert holdout.join(other.stored.scores.read(), ["date", "ticker", "score"]).count() == metrics.n_test > 0
+
+
 def test_missing_sources_are_survived_and_named_when_training_fails(spark, small_dir, prices_only, tmp_path, caplog):
     Run(spark, small_dir, tmp_path / "out").execute("ingest")
     summary = ingest.ingest_all_sources(spark, prices_only, tmp_path / "out")

@@ -67,6 +67,19 @@ def test_a_correction_rescores_its_ticker_and_a_new_date_rescores_all(spark, sma
         assert bool(files & data_files(out_dir / "live/latest_scores")) == others_stay
 
 
+def test_an_untuned_session_keeps_one_state_store_per_core_and_stays_untuned(spark, small_dir, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    chosen = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        news.stream_daily_news_sentiment(spark, small_dir, tmp_path)
+        assert spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, chosen)
+    stores = list(tmp_path.glob("checkpoints/daily_news/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("first, second", [("headlines", "daily_quotes"), ("daily_quotes", "headlines")])
 def test_either_side_of_the_match_may_arrive_wholly_late(spark, small_dir, tmp_path, first, second):
     landing, out_dir = tmp_path / "landing", tmp_path / "out"

@@ -9,6 +9,7 @@ import pytest
 from brinkwatch.functions.sql import literal
 from brinkwatch.runtime import checkpointed, scratch_folder, shared_folder, small_table
 from brinkwatch.schemas import METRICS, PRICES
+from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.partitioned import PartitionedTable, by_ticker
 from brinkwatch.sources.tables import IncompleteTableError, Table
 from tests.support import assert_same_rows, at, data_files, day, table, tuples
@@ -32,14 +33,29 @@ def test_csv_keeps_any_text_and_exact_numbers(spark, tmp_path):
     texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 6))) for _ in range(6000)] + ["x" * 3_000_000]
     instants = [None, at("2020-03-08 05:30:00.000001"), at("1969-12-31 23:59:59.5")]
     rows = [
-        (number, text, chance.choice(instants), chance.choice([None, chance.random() * 1e-9]), chance.choice(texts[:-1]))
-        for number, text in enumerate(texts)
+        (n, text, chance.choice(instants), chance.choice([None, chance.random() * 1e-9]), chance.choice(texts[:-1]))
+        for n, text in enumerate(texts)
     ]
     schema = {"id": "int", "middle": "string", "instant": "timestamp", "number": "double", "last": "string"}
     written = small_table(spark, rows, schema)
     assert_same_rows(Table(spark, str(tmp_path / "csv"), schema, "csv").store(written), written, tolerance=0)
 
 
+@pytest.mark.parametrize(
+    "suffix, text",
+    [
+        ("csv", 'ticker,trade_date,adj_close,volume,pulled_at\n"A,""B""",2020-01-01,1.5,,2020-01-01 18:00:00\n'),
+        ("json", r'{"ticker":"A,\"B\"","trade_date":"2020-01-01","adj_close":1.5,"pulled_at":"2020-01-01T18:00:00Z"}'),
+    ],
+)
+def test_tables_may_land_as_text_files(spark, tmp_path, suffix, text):
+    (tmp_path / f"daily_quotes.{suffix}").write_text(text)
+    quotes = Landed(spark, tmp_path).read("daily_quotes")
+    assert tuples(quotes, *quotes.columns) == [('A,"B"', day(0), 1.5, None, at("2020-01-01 18:00:00"))]
+    with pytest.raises(FileNotFoundError, match="issuers is missing"):
+        Landed(spark, tmp_path).read("issuers")
+
+
 def test_an_undefined_metric_is_stored_as_json_null(spark, tmp_path):
     record = table(spark, METRICS, [{"f1": 0.5, "n_test": 3}])
     assert_same_rows(Table(spark, str(tmp_path), METRICS, "json").store(record), record)

@@ -19,7 +19,8 @@ def expected_changes(old, new):
     def moved(before, after):
         return before != after and (before is None or after is None or abs(before - after) > 1e-7)
 
-    updated = [key for key in old.keys() & new.keys() if any(moved(old[key][c], new[key][c]) for c in ("price", *FEATURES))]
+    values = ("price", *FEATURES)
+    updated = [key for key in old.keys() & new.keys() if any(moved(old[key][name], new[key][name]) for name in values)]
     return [
         *(new[key] | {"change": "insert"} for key in new.keys() - old.keys()),
         *(old[key] | {"change": "delete"} for key in old.keys() - new.keys()),
@@ -48,7 +49,8 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, odd_
 
 def test_a_version_continues_across_batches_until_the_price_moves(spark, tmp_path):
     def batch(*pulls):
-        rows = [{"ticker": "A", "trade_date": day(0), "adj_close": p, "pulled_at": at(f"2020-01-01 {t}")} for t, p in pulls]
+        quote = {"ticker": "A", "trade_date": day(0)}
+        rows = [quote | {"adj_close": price, "pulled_at": at(f"2020-01-01 {time}")} for time, price in pulls]
         return table(spark, LANDED["daily_quotes"], rows)
 
     versions = Workspace(spark, tmp_path).price_versions
