@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +16,15 @@ from brinkwatch.session import build_session
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.stages import STAGES, STEPS, Run
 
-_SETTING_PARSERS = {"tickers": lambda text: tuple(text.split(",")), "start_date": date.fromisoformat}
+# How the text of an option becomes a value of each declared type. Anything else stays text.
+_PARSERS = {
+    int: int,
+    float: float,
+    bool: lambda text: text.lower() in ("1", "true", "yes"),
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple[str, ...] | None: lambda text: tuple(text.split(",")),
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -44,7 +52,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         if setting.type is bool:
             shared.add_argument(option, action="store_true")
         else:
-            parser = _SETTING_PARSERS.get(setting.name, setting.type)
+            parser = _PARSERS.get(setting.type, str)
             shared.add_argument(option, type=parser, default=setting.default, help="default: %(default)s")
 
     top = argparse.ArgumentParser(prog="brinkwatch", description="Explainable distress scores for listed issuers.")
@@ -63,10 +71,22 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     job.add_argument("name", choices=jobs(), metavar="name")
     job.add_argument("--out-dir", help="where a job that stores tables keeps them")
     job.add_argument("--every", help="keep a streaming job running at this interval, such as '1 minute'")
+    job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of this job")
     job.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     return top.parse_args(arguments)
 
 
+def _job_arguments(job: Callable[..., DataFrame], options: argparse.Namespace, settings: Settings) -> dict:
+    """The options that were given, as keyword arguments. One that the job would ignore is an error."""
+    parameters = inspect.signature(job).parameters
+    offered = {"out_dir": options.out_dir, "every": options.every, "settings": settings}
+    common = {name: value for name, value in offered.items() if value not in (None, DEFAULTS)}
+    own = dict(assignment.partition("=")[::2] for assignment in options.set)
+    if unused := (common | own).keys() - parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unused))}")
+    return common | {name: _PARSERS.get(parameters[name].annotation, str)(text) for name, text in own.items()}
+
+
 def execute(spark: SparkSession, options: argparse.Namespace) -> None:
     """Carry out a ``run`` or ``job`` command."""
     settings = Settings(**{setting.name: getattr(options, setting.name) for setting in fields(Settings)})
@@ -77,11 +97,7 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> None:
         return
 
     job = jobs()[options.name]
-    offered = {"out_dir": options.out_dir, "every": options.every, "settings": settings}
-    given = {name: value for name, value in offered.items() if value not in (None, DEFAULTS)}
-    if unused := given.keys() - inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unused))}")
-    result = job(spark, options.data_dir, **given)
+    result = job(spark, options.data_dir, **_job_arguments(job, options, settings))
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -92,8 +108,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """The entry point of ``python -m brinkwatch``."""
     options = parse_arguments(arguments)
     if options.command == "list":
-        for name, job in sorted(jobs().items()):
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs().items())))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("brinkwatch").setLevel(logging.INFO)

@@ -15,11 +15,12 @@ from itertools import chain, islice
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brinkwatch.learning.logistic import MAX_ITERATIONS
 from brinkwatch.learning.model import Model
 from brinkwatch.learning.moments import Moments, moments_by
-from brinkwatch.runtime import checkpointed, small_table
+from brinkwatch.runtime import checkpointed
 from brinkwatch.schemas import FEATURES
 
 log = logging.getLogger(__name__)
@@ -141,17 +142,15 @@ def fit_groups(
 
     ``rows`` are complete training rows. They are read more than once and should be checkpointed or stored.
     """
-    spark = rows.sparkSession
-    numbering = {group: dict(rows.dtypes)[group], "group_no": "int"}
     remaining = moments_by(rows, [group]).toLocalIterator()
     while wave := {row[group]: Moments.from_row(row) for row in islice(remaining, groups_per_wave)}:
         searches = {
             value: [_Search(group_no, moments, variant) for variant in variants if moments.has_both_classes]
             for group_no, (value, moments) in enumerate(wave.items())
         }
-        numbers = small_table(spark, zip(wave, range(len(wave))), numbering)
-        numbered = rows.join(numbers.hint("broadcast"), group).selectExpr("group_no", "distress", *FEATURES)
-        _optimize(checkpointed(numbered), list(chain(*searches.values())), max_passes)
+        numbered = rows.withColumn("group_no", F.array_position(F.lit(list(wave)), F.col(group)) - 1)
+        inputs = numbered.where("group_no >= 0").selectExpr("group_no", "distress", *FEATURES)
+        _optimize(checkpointed(inputs), list(chain(*searches.values())), max_passes)
         for value, moments in wave.items():
             yield GroupFit(value, moments, {search.variant: search.model() for search in searches[value]})
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.runtime import checkpointed, small_table
+from brinkwatch.runtime import checkpointed
 
 BROADCAST_ROWS = 500_000
 ROWS_PER_TASK = 1_000_000
@@ -27,8 +27,8 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
 def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
     """The keys that overflow a task, with the ``_shares`` they need, ready to broadcast; ``None`` if there are none."""
     shares = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS _shares"))
-    hot = shares.where("_shares > 1").orderBy(F.desc("_shares")).take(_MOST_HOT_KEYS)
-    return F.broadcast(small_table(rows.sparkSession, hot, shares.schema)) if hot else None
+    hot = shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_MOST_HOT_KEYS).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hot, shares.schema)) if hot.num_rows else None
 
 
 class SaltedRows:

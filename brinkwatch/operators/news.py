@@ -136,10 +136,12 @@ def unscored_words(headlines: DataFrame, lexicon: DataFrame, min_share: float =
 
     The counts are exact: partial aggregation already reduces a frequent word to one row per task.
     """
-    negative = headlines.where(IS_NEGATIVE).selectExpr("headline_id", "title").dropDuplicates(["headline_id"])
-    n_total = negative.count()
+    negative = headlines.where(IS_NEGATIVE)
+    n_total = negative.select("headline_id").distinct().count()
     return (
-        negative.selectExpr(f"explode(array_distinct({tokens('lower(title)')})) AS token")
+        negative.selectExpr("headline_id", "title")
+        .distinct()
+        .selectExpr(f"explode(array_distinct({tokens('lower(title)')})) AS token")
         .groupBy("token")
         .agg(F.expr("count(*) AS n_headlines"))
         .where(f"n_headlines / {max(n_total, 1)} >= {literal(min_share)}")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brinkwatch.functions.sql import literal
 from brinkwatch.learning import tone
 from brinkwatch.operators import backtests, news, prices, sentiment, ties
 from brinkwatch.plans.market import Market
@@ -41,9 +42,14 @@ def news_to_next_session(spark: SparkSession, data_dir: str, settings: Settings
     return news.session_sentiment(market.landed.read("headlines"), market.prices)
 
 
-def recent_headlines(spark: SparkSession, data_dir: str, k: int = news.HEADLINES_SHOWN) -> DataFrame:
-    """List each ticker's newest headlines."""
-    newest = news.newest_headlines(news.news_from_archive(Landed(spark, data_dir).read("headlines")), k)
+def recent_headlines(
+    spark: SparkSession, data_dir: str, k: int = news.HEADLINES_SHOWN, ticker: str | None = None
+) -> DataFrame:
+    """List the newest headlines of every ticker, or of one."""
+    headlines = Landed(spark, data_dir).read("headlines")
+    if ticker is not None:
+        headlines = headlines.where(f"ticker = {literal(ticker)}")
+    newest = news.newest_headlines(news.news_from_archive(headlines), k)
     return newest.selectExpr("ticker", "rank", "headline_id", "published_utc", "title", "sentiment", "link")
 
 

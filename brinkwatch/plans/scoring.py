@@ -7,7 +7,7 @@ from brinkwatch.functions.sql import HISTORY, literal
 from brinkwatch.learning.model import load_model
 from brinkwatch.operators import explanations
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import checkpointed
+from brinkwatch.runtime import written
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
@@ -35,7 +35,7 @@ def rescore_country(
     """Roll a new model out to one country, by default the home country, and leave other scores as they are."""
     market, run = Market(spark, data_dir, settings), Run(spark, data_dir, out_dir, settings)
     model = load_model(market.landed.read("risk_models"), new_model)
-    features = checkpointed(market.features)
+    features = written(market.features)
     if not run.stored.scores.exists():
         run.publish_scores(features, market.model, settings.model_name)
     run.publish_scores(features.where(f"country = {literal(country or settings.default_country)}"), model, new_model)

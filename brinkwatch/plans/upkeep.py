@@ -53,7 +53,8 @@ def apply_news(table: PartitionedTable, news: DataFrame, batch: int) -> None:
     """Merge a batch of linked news rows into the story table, rewriting only the periods that hold its stories."""
     arrived = batch_stories(news, batch)
     both = checkpointed(table.read_or_empty().join(arrived, STORY_KEY, "semi").unionByName(arrived))
-    table.rewrite(both, lambda stored: stored.join(both, STORY_KEY, "anti").unionByName(combine_stories(both)))
+    replaced = sized_for_join(both.select(*STORY_KEY))
+    table.rewrite(both, lambda stored: stored.join(replaced, STORY_KEY, "anti").unionByName(combine_stories(both)))
 
 
 def upsert_price_versions(

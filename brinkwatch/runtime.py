@@ -49,7 +49,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table, so that later joins are planned from its measured size.
+    """Like ``checkpointed``, but as a Parquet table: readers prune its columns and joins know its measured size.
 
     Loops that join a table with itself need this: a checkpoint inherits a size estimate that squares with every pass,
     until planning alone takes hours.
@@ -72,9 +72,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema | StructType) -> DataFrame:
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A table of a few rows, such as model weights. It is held in the plan, so reading it starts no task."""
-    struct = schema if isinstance(schema, StructType) else StructType.fromDDL(ddl(schema))
+    struct = StructType.fromDDL(ddl(schema))
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

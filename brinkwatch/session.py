@@ -11,8 +11,9 @@ _COMMON = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Most jobs share the feature plan; a larger cache keeps its compiled code from one job to the next.
+    # Most jobs share the feature plan; these two keep its compiled code from one job to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,6 +35,7 @@ def _single_machine(cores: int) -> dict[str, str]:
         ),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "4m",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

@@ -38,7 +38,7 @@ class PartitionedTable:
     The expression is recorded with the table, so that a session of another size still finds its rows.
     Overwriting several partitions is not atomic. Their new content is therefore written aside first,
     and an overwrite that was cut short is repeated from there before the table is used again.
-    A table has one writer at a time.
+    Only one job may use a table while it is being updated.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partition: str, order: Sequence[str]) -> None:

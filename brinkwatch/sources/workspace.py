@@ -26,7 +26,7 @@ class Workspace:
         self.labeled = Table(spark, f"{root}/processed/labeled", schemas.LABELED_ROWS)
         self.holdout_scores = Table(spark, f"{root}/processed/holdout_scores", schemas.HOLDOUT_SCORES)
 
-        self.model = Table(spark, str(model_dir or f"{root}/models/trained"), schemas.MODEL)
+        self.model = Table(spark, str(model_dir or f"{root}/models/trained"), schemas.LANDED["risk_models"])
         self.country_models = Table(spark, f"{root}/models/by_country", schemas.COUNTRY_MODELS)
         self.scores = self.by_ticker("scores", schemas.SCORES, ["ticker", "date"])
 

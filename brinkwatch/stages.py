@@ -18,6 +18,7 @@ from brinkwatch.operators.quality import table_summary
 from brinkwatch.operators.splits import Split
 from brinkwatch.runtime import cached
 from brinkwatch.settings import DEFAULTS, Settings
+from brinkwatch.sources import files
 from brinkwatch.sources.indicators import named_indicators, parse_responses
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
@@ -83,21 +84,26 @@ class Run:
     def execute(self, stage: str = "all", resume: bool = False, stop_after: str | None = None) -> list[str]:
         """Run the steps of a stage and return the names of those that ran.
 
-        With ``resume``, a step is skipped if its output is complete and no older than that of the steps before it.
+        A finished step leaves its settings as a receipt in its output. With ``resume``, a step is skipped if its
+        receipt shows the same settings and is no older than those of the steps before it.
         ``stop_after`` ends the run after the step of that name.
         """
         if stage not in STAGES:
             raise ValueError(f"stage must be one of {', '.join(STAGES)}, not {stage!r}")
         if stop_after not in (None, *self._steps):
             raise ValueError(f"stop_after must be one of {', '.join(self._steps)}, not {stop_after!r}")
+        choices = repr((self.landed.folder, self.settings, self.landed_model))
         ran = []
         newest_input = 0
         for name, (step, output) in self._steps.items():
-            finished_at = (output.finished_at() or 0) if resume else 0
-            is_current = finished_at > 0 and finished_at >= newest_input and not ran
-            if name in STAGES[stage] and not is_current:
+            receipt = f"{output.path}/_SETTINGS"
+            finished_at = files.modified_at(self.spark, receipt) or 0
+            is_current = not ran and finished_at >= newest_input and files.read_marker(self.spark, receipt) == choices
+            if name in STAGES[stage] and not (resume and is_current):
                 log.info("Running step %s", name)
+                files.write_marker(self.spark, receipt)
                 step()
+                files.write_marker(self.spark, receipt, choices)
                 ran.append(name)
             newest_input = max(newest_input, finished_at)
             if name == stop_after:
@@ -159,8 +165,8 @@ class Run:
         """Fit the model and store it with its coefficients, holdout scores and metrics."""
         split = training_split(self.stored.labeled.read(), self.settings.train_share)
         model = fit_logistic(split.train)
-        self.stored.model.write(model.to_table(self.spark).coalesce(1))
-        self.stored.coefficients.write(ranked_coefficients(self._trained_models()))
+        named = model.to_table(self.spark).selectExpr("*", f"{literal(TRAINED)} AS model_name")
+        self.stored.coefficients.write(ranked_coefficients(self.stored.model.store(named.coalesce(1))))
         self.evaluate(split, model)
 
     def write_holdout(self, split: Split, model: Model) -> None:
@@ -179,7 +185,7 @@ class Run:
         if self.landed_model:
             name, models = self.landed_model, self.landed.read("risk_models")
         else:
-            name, models = TRAINED, self._trained_models()
+            name, models = TRAINED, self.stored.model.read()
         self.publish_scores(self.stored.features.read(), load_model(models, name), name)
         self.stored.explanations.write(latest_explanations(self.stored.scores.read()))
 
@@ -190,6 +196,3 @@ class Run:
 
     def _issuers(self) -> DataFrame:
         return configured_issuers(self.landed.read("issuers"), self.settings)
-
-    def _trained_models(self) -> DataFrame:
-        return self.stored.model.read().selectExpr("*", f"{literal(TRAINED)} AS model_name")

@@ -42,9 +42,9 @@ def _needed_prices(prices: DataFrame, recent: date) -> DataFrame:
     """The prices that each ticker's latest feature row can depend on.
 
     That row is on the last date and reaches back to ``recent``, unless a zero divisor dropped it. So only a ticker
-    that has had a zero price needs its whole history.
+    whose price has been down to zero needs its whole history.
     """
-    zeroed = prices.where("price = 0").selectExpr("ticker", "true AS had_zero").distinct()
+    zeroed = prices.where("price <= 0").selectExpr("ticker", "true AS had_zero").distinct()
     return prices_since(prices.join(zeroed, "ticker", "left"), f"IF(had_zero, date, {literal(recent)})")
 
 

@@ -150,7 +150,7 @@ def _feed_payloads() -> list[str | None]:
         rss("<item/>", *[good] * 200),
         f"<rss><channel>{good}</channel><channel/><channel>{_item('bad')}</channel>{good}</rss>",
         '<rss xmlns:m="urn:m"><channel><item><m:title>no</m:title><title>yes</title></item><m:item/></channel></rss>',
-        '﻿<?xml version="1.0"?>\n<!-- note --><!DOCTYPE rss>' + rss(good) + "<!-- end -->\n",
+        '\ufeff<?xml version="1.0"?>\n<!-- note --><!DOCTYPE rss>' + rss(good) + "<!-- end -->\n",
         ' <?xml version="1.0"?>' + rss(good),
         rss(good) + "trailing",
         rss(good) + rss(good),

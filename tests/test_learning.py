@@ -16,7 +16,7 @@ from brinkwatch.plans.market import Market
 from brinkwatch.runtime import small_table
 from brinkwatch.schemas import CONTRIBUTIONS, FEATURES, LABELED_ROWS, LANDED
 from tests import plain
-from tests.support import at, day, landed_table, records, stated, table, tuples
+from tests.support import assert_same_rows, at, day, landed_table, records, stated, table, tuples
 
 
 @pytest.fixture(scope="module")

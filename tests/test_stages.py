@@ -154,6 +154,8 @@ def test_a_restart_redoes_only_unfinished_or_outdated_steps(spark, small_dir, tm
     assert run.execute(resume=True) == []
     run.execute("features")
     assert run.execute(resume=True) == ["labels", "scores"]
+    changed = Run(spark, small_dir, tmp_path, Settings(use_archives=True, horizon=5), landed_model="current")
+    assert changed.execute("labels", resume=True) == ["labels"]
 
 
 def test_scoring_some_tickers_replaces_their_history_and_keeps_the_others(spark, odd_dir, tmp_path):
@@ -176,6 +178,13 @@ def test_the_command_line_saves_a_job_result(spark, small_dir, tmp_path):
         cli.execute(spark, cli.parse_arguments(["job", "source_urls", "--data-dir", small_dir, "--every", "1 minute"]))
 
 
+def test_the_command_line_passes_on_a_job_s_own_parameters(spark, odd_dir, tmp_path):
+    target = str(tmp_path / "result")
+    arguments = ["job", "recent_headlines", "--data-dir", odd_dir, "--save", target]
+    cli.execute(spark, cli.parse_arguments([*arguments, "--set", "ticker=FALLS.XA", "--set", "k=2"]))
+    assert tuples(spark.read.parquet(target), "ticker", "rank") == [("FALLS.XA", 1), ("FALLS.XA", 2)]
+
+
 @pytest.mark.parametrize("choice", [{"horizon": 0}, {"train_share": 1.0}, {"lookback_days": -1}])
 def test_impossible_settings_are_refused(choice):
     with pytest.raises(ValueError):
