@@ -24,9 +24,9 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return sized_for_join(checkpointed(rows), limit)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
-    """The keys that overflow a task, with the ``_shares`` they need, ready to broadcast; ``None`` if there are none."""
-    shares = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS _shares"))
+def hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
+    """The keys whose ``count`` overflows a task, with the ``_shares`` they need, ready to broadcast; else ``None``."""
+    shares = counts.selectExpr(*keys, f"int(ceil(count / {rows_per_task})) AS _shares")
     hot = shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_MOST_HOT_KEYS).toArrow()
     return F.broadcast(rows.sparkSession.createDataFrame(hot, shares.schema)) if hot.num_rows else None
 
@@ -41,7 +41,7 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> None:
         self.rows = rows
         self.keys = list(keys)
-        self._hot = hot_keys(rows, keys, rows_per_task)
+        self._hot = hot_keys(rows.groupBy(*keys).count(), keys, rows_per_task)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import exprs
-from brinkwatch.operators.joins import ROWS_PER_TASK, hot_keys, sized_for_join
+from brinkwatch.operators.joins import sized_for_join
 from brinkwatch.operators.ranking import sorted_ranges
 from brinkwatch.runtime import checkpointed
 
@@ -76,28 +76,21 @@ def _versions_of_busy_days(segments: DataFrame) -> DataFrame:
     return versions.join(endings.hint("merge"), VERSION_KEY, "left")
 
 
-def open_versions(stored: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The open versions of the days that a batch pulls, each with the batch's ``newest_pull`` of that day."""
-    days = pulls.groupBy(*PRICE_KEY).agg(F.expr("max(pulled_at) AS newest_pull"))
-    return stored.where("valid_to IS NULL").join(days.hint("merge"), PRICE_KEY)
-
-
 def unseen_pulls(known: DataFrame, pulls: DataFrame) -> DataFrame:
     """The pulls later than the last one that their day's open version has absorbed. A replayed batch has none."""
     applied = sized_for_join(known.selectExpr(*PRICE_KEY, "last_pulled_at AS applied_until"))
     return pulls.join(applied, PRICE_KEY, "left").where("applied_until IS NULL OR pulled_at > applied_until")
 
 
-def revised_versions(continued: DataFrame, pulls: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def revised_versions(continued: DataFrame, pulls: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """The open versions in ``continued``, extended or closed by later pulls, and the versions that those open.
 
-    A ticker and day with more than ``pulls_per_task`` pulls is spread over many tasks.
+    Each of the few tickers and days in ``busy`` is spread over many tasks.
     """
     singles = pulls.selectExpr(
         *PRICE_KEY, "price", "pulled_at AS valid_from", "pulled_at AS last_pulled_at", "1L AS n_pulls"
     )
     segments = continued.select(*singles.columns, "version").unionByName(singles, allowMissingColumns=True)
-    busy = hot_keys(pulls, PRICE_KEY, pulls_per_task)
     if busy is None:
         return _versions_of_quiet_days(segments)
     quiet = _versions_of_quiet_days(segments.join(busy, PRICE_KEY, "anti"))

@@ -5,19 +5,19 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.dates import utc_day
-from brinkwatch.functions.sql import literal
+from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.operators.features import feature_rows
-from brinkwatch.operators.joins import ROWS_PER_TASK, sized_for_join
+from brinkwatch.operators.joins import ROWS_PER_TASK, hot_keys
 from brinkwatch.operators.news import news_from_feeds
 from brinkwatch.operators.prices import as_pulls, daily_prices
 from brinkwatch.operators.refresh import feature_changes
 from brinkwatch.operators.stories import STORY_KEY, batch_stories, combine_stories
-from brinkwatch.operators.versions import VERSION_KEY, open_versions, revised_versions, unseen_pulls
+from brinkwatch.operators.versions import PRICE_KEY, revised_versions, unseen_pulls
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import checkpointed
 from brinkwatch.settings import DEFAULTS, Settings
+from brinkwatch.sources.keyed import KeyedTable
 from brinkwatch.sources.landed import Landed
-from brinkwatch.sources.partitioned import PartitionedTable
 from brinkwatch.sources.workspace import Workspace
 
 LAST_REFRESH = datetime(2021, 3, 1, tzinfo=UTC)
@@ -32,29 +32,22 @@ def _yearly_batches(rows: DataFrame, replay_last: bool) -> list[tuple[int, DataF
     return batches + batches[-1:] if replay_last else batches
 
 
-def apply_quotes(table: PartitionedTable, quotes: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> None:
-    """Merge a batch of quotes into the table of price versions, touching only the periods that it has news of.
+def apply_quotes(table: KeyedTable, quotes: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> None:
+    """Merge a batch of quotes into the table of price versions, writing only the versions that it changes.
 
     Batches must come in the order of their pulls: a pull older than its day's stored ones counts as already applied.
     """
     pulls = as_pulls(quotes)
-    known = checkpointed(open_versions(table.read_or_empty(table.partitions_of(pulls)), pulls))
-    fresh = unseen_pulls(known, pulls)
+    days = checkpointed(pulls.groupBy(*PRICE_KEY).agg(*exprs("max(pulled_at) AS newest_pull", "count(*) AS count")))
+    known = checkpointed(table.matching(days).where("valid_to IS NULL"))
     continued = known.where("newest_pull > last_pulled_at")
+    table.upsert(revised_versions(continued, unseen_pulls(known, pulls), hot_keys(days, PRICE_KEY, pulls_per_task)))
 
-    def revise(stored: DataFrame) -> DataFrame:
-        untouched = stored.join(sized_for_join(continued.select(*VERSION_KEY)), VERSION_KEY, "anti")
-        return untouched.unionByName(revised_versions(continued, fresh, pulls_per_task))
 
-    table.rewrite(fresh, revise)
-
-
-def apply_news(table: PartitionedTable, news: DataFrame, batch: int) -> None:
-    """Merge a batch of linked news rows into the story table, rewriting only the periods that hold its stories."""
+def apply_news(table: KeyedTable, news: DataFrame, batch: int) -> None:
+    """Merge a batch of linked news rows into the story table, inserting new stories and updating known ones."""
     arrived = batch_stories(news, batch)
-    both = checkpointed(table.read_or_empty().join(arrived, STORY_KEY, "semi").unionByName(arrived))
-    replaced = sized_for_join(both.select(*STORY_KEY))
-    table.rewrite(both, lambda stored: stored.join(replaced, STORY_KEY, "anti").unionByName(combine_stories(both)))
+    table.upsert(combine_stories(table.matching(arrived.select(*STORY_KEY)).unionByName(arrived)))
 
 
 def upsert_price_versions(
@@ -78,7 +71,7 @@ def merge_news_pulls(
     landed, stored = Landed(spark, data_dir), Workspace(spark, out_dir)
     responses, lexicon = landed.read("feed_responses"), landed.read("lexicon")
     news = checkpointed(news_from_feeds(responses, lexicon, settings.lookback_days, settings.feed_limit))
-    stored.unlinked_news.upsert(news.where("link = ''"), ["response_id", "entry_pos", "date"])
+    stored.unlinked_news.upsert(news.where("link = ''"))
     for year, batch in _yearly_batches(news.where("link != ''"), replay_last):
         apply_news(stored.stories, batch, year)
     return stored.stories.read_or_empty().drop("last_response_id", "batches")
@@ -105,5 +98,5 @@ def refresh_features(
     changes = checkpointed(
         feature_changes(table.read(), quotes, market.issuers, market.annual_macro, market.headlines, since, settings)
     )
-    table.replace_keys(changes.select("date", "ticker"), changes.where("change != 'delete'"))
+    table.upsert(changes.where("change != 'delete'"), removed=changes.where("change = 'delete'"))
     return changes

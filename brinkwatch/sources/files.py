@@ -20,6 +20,18 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(location).getModificationTime() if system.exists(location) else None
 
 
+def count(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder, 0 if it is missing."""
+    system, location = _locate(spark, folder)
+    return len(system.listStatus(location)) if system.exists(location) else 0
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files under a folder."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a marker file, empty if it is missing."""
     system, location = _locate(spark, path)

@@ -46,9 +46,9 @@ class Table:
         self.file_format = file_format
         self.folders = list(folders)
 
-    def finished_at(self) -> int | None:
-        """When the last write finished, or ``None`` if the table is missing or half-written."""
-        return files.modified_at(self.spark, f"{self.path}/_SUCCESS")
+    def exists(self) -> bool:
+        """Whether the last write finished."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
     def write(self, rows: DataFrame) -> None:
         """Replace the table by the declared columns of ``rows``."""
@@ -68,7 +68,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        if self.finished_at() is None:
+        if not self.exists():
             raise IncompleteTableError(self.path)
         options = _FORMAT_OPTIONS[self.file_format]
         rows = self.spark.read.load(self.path, self.file_format, ddl(self.schema), mode="FAILFAST", **options)
@@ -76,7 +76,7 @@ class Table:
 
     def read_optional(self) -> DataFrame | None:
         """The stored rows, or ``None`` if the table is unfinished or its source was missing."""
-        if self.finished_at() is None or files.exists(self.spark, f"{self.path}/_ABSENT"):
+        if not self.exists() or files.exists(self.spark, f"{self.path}/_ABSENT"):
             return None
         return self.read()
 

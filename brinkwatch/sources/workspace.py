@@ -3,9 +3,8 @@
 from pyspark.sql import SparkSession
 
 from brinkwatch import schemas
-from brinkwatch.functions.dates import utc_day
 from brinkwatch.runtime import scratch_folder
-from brinkwatch.sources.partitioned import PartitionedTable, by_period, by_ticker
+from brinkwatch.sources.keyed import KeyedTable, by_period, by_ticker
 from brinkwatch.sources.tables import Table
 
 
@@ -28,7 +27,7 @@ class Workspace:
 
         self.model = Table(spark, str(model_dir or f"{root}/models/trained"), schemas.LANDED["risk_models"])
         self.country_models = Table(spark, f"{root}/models/by_country", schemas.COUNTRY_MODELS)
-        self.scores = self.by_ticker("scores", schemas.SCORES, ["ticker", "date"])
+        self.scores = self.by_ticker("scores", schemas.SCORES, ["ticker"])
 
         self.metrics = Table(spark, f"{root}/reports/metrics", schemas.METRICS, "json")
         self.coefficients = Table(spark, f"{root}/reports/coefficients", schemas.COEFFICIENTS, "csv")
@@ -37,15 +36,16 @@ class Workspace:
         self.news_export = Table(spark, f"{root}/exports/news", schemas.NEWS_EXPORT, "csv")
         self.watchlist_sheets = Table(spark, f"{root}/exports/watchlist_sheets", schemas.WATCHLIST_SHEETS)
 
-        self.price_versions = self.by_day("history/price_versions", schemas.PRICE_VERSIONS, ["ticker", "date"])
-        self.stories = self.by_day("history/stories", schemas.STORIES, ["ticker", "link"], utc_day("first_seen"))
+        version_key = ["ticker", "date", "version"]
+        self.price_versions = self.by_day("history/price_versions", schemas.PRICE_VERSIONS, version_key)
+        self.stories = self.by_ticker("history/stories", schemas.STORIES, ["ticker", "link"])
         self.unlinked_news = self.by_day("history/unlinked_news", schemas.NEWS, ["response_id", "entry_pos"])
         self.feature_history = self.by_day("history/features", schemas.FEATURE_ROWS, ["ticker", "date"])
 
-    def by_day(self, name: str, schema: schemas.Schema, order: list[str], day: str = "date") -> PartitionedTable:
-        """A table of this workspace in which updates leave distant periods untouched."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, by_period(self.spark, day), order)
+    def by_day(self, name: str, schema: schemas.Schema, key: list[str], day: str = "date") -> KeyedTable:
+        """An updatable table of this workspace in which one period can be read alone."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, by_period(self.spark, day))
 
-    def by_ticker(self, name: str, schema: schemas.Schema, order: list[str]) -> PartitionedTable:
-        """A table of this workspace in which one ticker's rows can be read or replaced alone."""
-        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, by_ticker(self.spark), order)
+    def by_ticker(self, name: str, schema: schemas.Schema, key: list[str]) -> KeyedTable:
+        """An updatable table of this workspace in which one ticker can be read alone."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, by_ticker(self.spark))

@@ -192,7 +192,7 @@ class Run:
     def publish_scores(self, features: DataFrame, model: Model, name: str) -> None:
         """Replace the whole score history of the tickers in ``features``; other tickers keep theirs."""
         scores = with_scores(features, model).selectExpr("*", f"{literal(name)} AS model_name")
-        self.stored.scores.upsert(scores, ["ticker"])
+        self.stored.scores.upsert(scores)
 
     def _issuers(self) -> DataFrame:
         return configured_issuers(self.landed.read("issuers"), self.settings)

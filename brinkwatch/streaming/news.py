@@ -1,11 +1,9 @@
 """News tables that follow streams of feed responses and headlines.
 
 Spark's state store drops repeated deliveries and keeps the running aggregates. Each batch then carries the final
-values of the groups that changed, which overwrite their stored rows.
+values of the groups that changed, which replace their stored rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.dates import time_slot, utc_day
@@ -16,7 +14,6 @@ from brinkwatch.schemas import DAILY_NEWS, NEWS, ddl
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources import files
 from brinkwatch.sources.landed import Landed
-from brinkwatch.sources.partitioned import PartitionedTable
 from brinkwatch.sources.tables import Table
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.streaming.runner import run_stream
@@ -38,13 +35,6 @@ def _distinct_headlines(spark: SparkSession, data_dir: str, condition: str = "tr
     return dated.selectExpr("headline_id", "ticker", "published_utc", "sentiment").dropDuplicates(["headline_id"])
 
 
-def _store_groups(table: PartitionedTable, batch: DataFrame, _batch_id: int) -> DataFrame:
-    """Upsert a batch of changed groups and return them. The checkpoint makes the stateful step run only once."""
-    changed = checkpointed(batch)
-    table.upsert(changed, table.order)
-    return changed
-
-
 def stream_feed_ingest(
     spark: SparkSession,
     data_dir: str,
@@ -76,7 +66,7 @@ def stream_daily_news_sentiment(
     workspace = Workspace(spark, out_dir)
     table = workspace.by_day("live/daily_news", DAILY_NEWS, ["ticker", "date"])
     days = daily_sentiment(_distinct_headlines(spark, data_dir))
-    run_stream(days, workspace, "daily_news", partial(_store_groups, table), every)
+    run_stream(days, workspace, "daily_news", lambda changed, _: table.upsert(changed), every)
     return table.read_or_empty()
 
 
@@ -96,7 +86,7 @@ def stream_sliding_sentiment(
         )
         .selectExpr("* EXCEPT (window)", f"date_sub({utc_day('window.end')}, 1) AS end_date")
     )
-    run_stream(windows, workspace, "sliding_sentiment", partial(_store_groups, table), every)
+    run_stream(windows, workspace, "sliding_sentiment", lambda changed, _: table.upsert(changed), every)
     return table.read_or_empty()
 
 
@@ -136,7 +126,7 @@ def stream_bad_news_bursts(
     """
     workspace = Workspace(spark, out_dir)
     slot_table = workspace.by_ticker("live/bad_news_slots", _SLOTS, ["ticker", "slot"])
-    burst_table = workspace.by_ticker("live/bad_news_bursts", _BURSTS, ["ticker", "first_utc"])
+    burst_table = workspace.by_ticker("live/bad_news_bursts", _BURSTS, ["ticker"])
     slots = (
         _distinct_headlines(spark, data_dir, IS_NEGATIVE)
         .groupBy(*exprs("ticker", f"{time_slot('published_utc', gap_hours * 3600)} AS slot"))
@@ -151,11 +141,11 @@ def stream_bad_news_bursts(
         )
     )
 
-    def rechain(batch: DataFrame, batch_id: int) -> None:
-        changed = _store_groups(slot_table, batch, batch_id)
+    def rechain(batch: DataFrame, _: int) -> None:
+        changed = checkpointed(batch)
+        slot_table.upsert(changed)
         tickers = changed.select("ticker").distinct()
-        their_slots = slot_table.read(slot_table.partitions_of(changed)).join(tickers, "ticker", "semi")
-        burst_table.replace_keys(tickers, _bursts(their_slots, gap_hours, fewest))
+        burst_table.upsert(_bursts(slot_table.matching(tickers), gap_hours, fewest), removed=tickers)
 
     run_stream(slots, workspace, "bad_news_bursts", rechain, every)
     return burst_table.read_or_empty()

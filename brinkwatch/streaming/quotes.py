@@ -24,8 +24,8 @@ from brinkwatch.plans.market import Market
 from brinkwatch.runtime import checkpointed
 from brinkwatch.schemas import LIVE_PRICES
 from brinkwatch.settings import DEFAULTS, Settings
+from brinkwatch.sources.keyed import KeyedTable
 from brinkwatch.sources.landed import Landed
-from brinkwatch.sources.partitioned import PartitionedTable
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.streaming.runner import run_stream
 
@@ -34,8 +34,9 @@ _LATEST_SCORES = {"ticker": "string", "date": "date", **dict.fromkeys(_SHOWN, "d
 _IS_RECENT = f"session >= n_sessions - 1 - {FACTOR_REACH}"
 
 
-def _merge_pulls(table: PartitionedTable, pulls: DataFrame) -> None:
-    table.rewrite(pulls, lambda stored: latest_pulls(stored.unionByName(pulls)))
+def _merge_pulls(table: KeyedTable, pulls: DataFrame) -> None:
+    stored = table.matching(pulls.select("ticker", "date").distinct())
+    table.upsert(latest_pulls(stored.unionByName(pulls)))
 
 
 def _needed_prices(prices: DataFrame, recent: date) -> DataFrame:
@@ -89,7 +90,7 @@ def stream_latest_scores(
         needed = _needed_prices(prices.join(due, "ticker", "semi"), recent)
         features = feature_rows(needed, market.issuers, market.annual_macro, market.headlines, settings, calendar)
         latest = latest_rows(with_scores(features, market.model), ["ticker"], _SHOWN)
-        score_table.replace_keys(due, latest.selectExpr("*", f"{n_sessions} AS n_sessions"))
+        score_table.upsert(latest.selectExpr("*", f"{n_sessions} AS n_sessions"), removed=due)
 
     run_stream(as_pulls(Landed(spark, data_dir).stream("daily_quotes")), workspace, "latest_scores", rescore, every)
     return score_table.read_or_empty().drop("n_sessions")

@@ -6,21 +6,21 @@ from brinkwatch.functions.dates import utc_day
 from brinkwatch.operators.news import IS_NEGATIVE
 from brinkwatch.operators.prices import as_pulls
 from brinkwatch.operators.reactions import WAIT_HOURS, next_quotes, reach_days
+from brinkwatch.runtime import checkpointed
 from brinkwatch.schemas import PRICES
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.streaming.runner import run_stream
 
 _HEADLINES = {"headline_id": "bigint", "ticker": "string", "published_utc": "timestamp"}
-_MATCHES = {**_HEADLINES, "quote_pulled_at": "timestamp", "trade_date": "date", "price": "double"}
-_PULLS = {**PRICES, "pulled_at": "timestamp"}
+_MATCHES = {**_HEADLINES, "quote_pulled_at": "timestamp", "trade_date": "date", "price": "double", "day": "date"}
+_PULLS = {**PRICES, "pulled_at": "timestamp", "day": "date"}
 
 
-def _days_around(rows: DataFrame, instant: str, first: int, last: int, name: str) -> DataFrame:
-    """Midnights, as the column ``name``, from ``first`` to ``last`` days after the day of each instant."""
-    days = rows.selectExpr(f"unix_date({utc_day(instant)}) AS day").distinct()
-    nearby = days.selectExpr(f"explode(sequence(day + {first}, day + {last})) AS day")
-    return nearby.selectExpr(f"timestamp_seconds(day * 86400L) AS {name}")
+def _days_around(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Each distinct ticker and ``day`` from ``first`` to ``last`` days after that of a row."""
+    nearby = f"explode(sequence(date_add(day, {first}), date_add(day, {last}))) AS day"
+    return rows.selectExpr("ticker", nearby).distinct()
 
 
 def stream_headline_next_quote(
@@ -32,24 +32,25 @@ def stream_headline_next_quote(
 ) -> DataFrame:
     """Keep each negative headline paired with the first quote that followed it.
 
-    Pulls are appended to a log, where a repeated batch does no harm. A batch rematches only the periods in which it
-    brings a headline or which one of its quotes can answer, against the part of the log within their reach.
+    Pulls are kept in a log. A batch rematches only the tickers and days for which it brings a headline or a quote
+    that could answer one, against the part of the log within their reach.
     """
     landed, workspace = Landed(spark, data_dir), Workspace(spark, out_dir)
-    log = workspace.by_day("live/pull_log", _PULLS, ["ticker", "pulled_at"], day=utc_day("pulled_at"))
-    matches = workspace.by_day("live/headline_quotes", _MATCHES, ["ticker"], day=utc_day("published_utc"))
+    log = workspace.by_day("live/pull_log", _PULLS, ["ticker", "date", "pulled_at"], day="day")
+    matches = workspace.by_day("live/headline_quotes", _MATCHES, ["headline_id"], day="day")
     reach = reach_days(wait_hours)
+    news_day = f"{utc_day('published_utc')} AS day"
 
     def rematch(arrivals: DataFrame, _: int) -> None:
         pulls, arrived = arrivals.where("headline_id IS NULL"), arrivals.where("headline_id IS NOT NULL")
-        log.append(pulls)
-        answerable = _days_around(pulls, "pulled_at", -reach, 0, "published_utc")
-        periods = matches.partitions_of(answerable.union(arrived.select("published_utc")))
-        headlines = matches.read_or_empty(periods).select(*_HEADLINES).union(arrived.select(*_HEADLINES)).distinct()
-        in_reach = log.read(log.partitions_of(_days_around(headlines, "published_utc", 0, reach, "pulled_at")))
-        matches.replace_partitions(periods, next_quotes(headlines, in_reach, wait_hours))
+        log.upsert(pulls)
+        answerable = matches.matching(_days_around(pulls, -reach, 0))
+        headlines = checkpointed(answerable.select(*_HEADLINES).union(arrived.select(*_HEADLINES)).distinct())
+        in_reach = log.matching(_days_around(headlines.selectExpr("ticker", news_day), 0, reach))
+        matches.upsert(next_quotes(headlines, in_reach, wait_hours).selectExpr("*", news_day))
 
     negative = landed.stream("headlines").where(f"published_utc IS NOT NULL AND {IS_NEGATIVE}").select(*_HEADLINES)
-    priced = as_pulls(landed.stream("daily_quotes")).where("price IS NOT NULL").select(*_PULLS)
-    run_stream(negative.unionByName(priced, allowMissingColumns=True), workspace, "headline_quotes", rematch, every)
-    return matches.read_or_empty()
+    priced = as_pulls(landed.stream("daily_quotes")).where("price IS NOT NULL")
+    logged = priced.selectExpr(*PRICES, "pulled_at", f"{utc_day('pulled_at')} AS day")
+    run_stream(negative.unionByName(logged, allowMissingColumns=True), workspace, "headline_quotes", rematch, every)
+    return matches.read_or_empty().drop("day")

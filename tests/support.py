@@ -73,8 +73,8 @@ def copy_landed(source: str | Path, target: Path, *names: str) -> None:
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    """The files of a partitioned table. A rewritten partition gets files with new names."""
-    return set(Path(folder).glob("part=*/*.parquet"))
+    """The Parquet files under a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def stated(folder: str | Path, name: str) -> pa.Table:

@@ -64,7 +64,8 @@ def test_a_correction_rescores_its_ticker_and_a_new_date_rescores_all(spark, sma
         files = data_files(out_dir / "live/latest_scores")
         land(landing, "daily_quotes", [pull | {"trade_date": trade_date}])
         assert_same_rows(quotes.stream_latest_scores(spark, landing, out_dir), stated(landing, "stream_latest_scores"))
-        assert bool(files & data_files(out_dir / "live/latest_scores")) == others_stay
+        written = spark.read.parquet(*map(str, data_files(out_dir / "live/latest_scores") - files))
+        assert ({row.ticker for row in written.collect()} == {latest.ticker}) == others_stay
 
 
 def test_an_untuned_session_keeps_one_state_store_per_core_and_stays_untuned(spark, small_dir, tmp_path):

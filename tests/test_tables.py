@@ -1,16 +1,19 @@
-"""Stored tables: round trips, partial rewrites and recovery from interrupted writes."""
+"""Stored tables: round trips, upserts and recovery from interrupted writes."""
 
 import json
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from brinkwatch.functions.sql import literal
 from brinkwatch.runtime import checkpointed, scratch_folder, shared_folder, small_table
 from brinkwatch.schemas import METRICS, PRICES
+from brinkwatch.sources import files
+from brinkwatch.sources.keyed import KeyedTable, by_ticker
 from brinkwatch.sources.landed import Landed
-from brinkwatch.sources.partitioned import PartitionedTable, by_ticker
 from brinkwatch.sources.tables import IncompleteTableError, Table
 from tests.support import assert_same_rows, at, data_files, day, table, tuples
 
@@ -21,7 +24,7 @@ def prices(spark, *rows):
 
 @pytest.fixture
 def monthly(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path / "table"), PRICES, "month(date)", ["ticker"])
+    stored = KeyedTable(spark, str(tmp_path / "table"), PRICES, ["ticker", "date"], "month(date)")
     stored.write(prices(spark, ("A", 0, 1), ("B", 0, 2), ("A", 40, 3), ("A", 70, 4)))
     return stored
 
@@ -80,40 +83,58 @@ def test_a_failed_write_is_never_read_as_finished(spark, tmp_path):
         stored.read()
 
 
-def test_an_upsert_leaves_other_partitions_untouched(spark, monthly):
+def test_an_upsert_writes_only_the_change_and_leaves_stored_files_in_place(spark, monthly):
     before = data_files(monthly.path)
-    monthly.upsert(prices(spark, ("A", 0, 9), ("C", 100, 5)), ["ticker", "date"])
-    assert tuples(monthly.read(), "price") == [(2,), (3,), (4,), (5,), (9,)]
-    assert {path.parent.name for path in before & data_files(monthly.path)} == {"part=2", "part=3"}
-
-
-def test_removing_its_last_row_empties_a_partition(spark, monthly):
-    monthly.replace_keys(prices(spark, ("A", 40, 0), ("B", 0, 0)).drop("price"), prices(spark))
-    assert tuples(monthly.read(), "price") == [(1,), (4,)]
-
-
-def test_an_overwrite_that_was_cut_short_is_completed_on_the_next_use(spark, monthly, monkeypatch):
-    def lose_partition_and_crash(*_, **__):
-        prices(spark).write.parquet(f"{monthly.path}/part=1", mode="overwrite")
-        raise InterruptedError
+    monthly.upsert(prices(spark, ("A", 0, 9)), removed=prices(spark, ("A", 40, 0), ("nobody", 0, 0)))
+    assert tuples(monthly.read(), "price") == [(2,), (4,), (9,)]
+    assert before < data_files(monthly.path)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(monthly.path) - before) == 3
+
+
+def test_upserts_removals_and_compactions_behave_like_a_dictionary(spark, monthly):
+    chance = random.Random(5)
+    keys = [(ticker, number) for ticker in "ABC" for number in (0, 40, 70, 100)]
+    expected = {(row.ticker, (row.date - day(0)).days): row.price for row in monthly.read().collect()}
+    for step in range(9):
+        added, removed = dict.fromkeys(chance.sample(keys, 2), step), chance.sample(keys, step % 2)
+        monthly.upsert(prices(spark, *((*key, step) for key in added)), prices(spark, *((*key, 0) for key in removed)))
+        expected = {key: price for key, price in expected.items() if key not in removed} | added
+        rows = prices(spark, *((*key, price) for key, price in expected.items()))
+        assert_same_rows(monthly.read(), rows)
+        some_days = prices(spark, ("A", 0, 0), ("A", 70, 0)).select("date")
+        assert_same_rows(monthly.matching(some_days), rows.join(some_days, "date"))
+    assert len(list(Path(monthly.path).glob("*/batch=*"))) < 9
+
+
+@pytest.mark.parametrize("method", ["upsert", "write"])
+@pytest.mark.parametrize("leaves_empty_note", [False, True])
+def test_a_write_that_was_cut_short_is_invisible(spark, monthly, monkeypatch, method, leaves_empty_note):
+    write_marker = files.write_marker
+
+    def crash_at_commit(session, path, text=""):
+        if not text or leaves_empty_note:
+            write_marker(session, path)
+        if text:
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(monthly, "_save", lose_partition_and_crash)
-        monthly.upsert(prices(spark, ("A", 0, 9)), ["ticker", "date"])
-    assert tuples(monthly.read(), "price") == [(2,), (3,), (4,), (9,)]
+        patch.setattr(files, "write_marker", crash_at_commit)
+        getattr(monthly, method)(prices(spark, ("A", 0, 9)))
+    assert tuples(monthly.read(), "price") == [(1,), (2,), (3,), (4,)]
+    monthly.upsert(prices(spark, ("B", 0, 8)))
+    assert tuples(monthly.read(), "price") == [(1,), (3,), (4,), (8,)]
 
 
 def test_a_lookup_scans_one_bucket_whatever_the_size_of_the_session(spark, tmp_path, capsys):
     tickers = ["M&M.XA", "it's\\", "${spark.master}", *map(str, range(40))]
-    PartitionedTable(spark, str(tmp_path), PRICES, "int(pmod(hash(ticker), 5))", ["ticker"]).write(
-        prices(spark, *((ticker, 0, 1) for ticker in tickers))
-    )
-    reopened = PartitionedTable(spark, str(tmp_path), PRICES, by_ticker(spark), ["ticker"])
-    for ticker in tickers[:3]:
-        assert tuples(reopened.lookup("ticker", ticker), "ticker") == [(ticker,)]
-    assert reopened.lookup("ticker", "nobody").isEmpty()
+    history = prices(spark, *((ticker, number, 1) for ticker in tickers for number in (0, 1)))
+    KeyedTable(spark, str(tmp_path), PRICES, ["ticker"], "int(pmod(hash(ticker), 5))").write(history)
+    reopened = KeyedTable(spark, str(tmp_path), PRICES, ["ticker"], by_ticker(spark))
+    reopened.upsert(prices(spark, ("M&M.XA", 5, 2)))
+    assert [reopened.lookup("ticker", ticker).count() for ticker in [*tickers[:3], "nobody"]] == [1, 2, 2, 0]
     reopened.lookup("ticker", "7").explain("formatted")
-    assert "PartitionFilters: [isnotnull(part" in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(part" in plan and "EqualTo(ticker,7)" in plan
 
 
 def test_literals_survive_parsing(spark):
