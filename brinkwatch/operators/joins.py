@@ -28,7 +28,7 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_P
     """The keys whose ``count`` overflows a task, with the ``_shares`` they need, ready to broadcast; else ``None``."""
     shares = counts.selectExpr(*keys, f"int(ceil(count / {rows_per_task})) AS _shares")
     hot = shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_MOST_HOT_KEYS).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(hot, shares.schema)) if hot.num_rows else None
+    return F.broadcast(counts.sparkSession.createDataFrame(hot, shares.schema)) if hot.num_rows else None
 
 
 class SaltedRows:

@@ -5,14 +5,13 @@ From there on the calendar bounds a ticker's rows, and a single shuffle by ticke
 """
 
 from datetime import date
-from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.numbers import finite, growth
 from brinkwatch.functions.sql import HISTORY, exprs, literal
-from brinkwatch.schemas import PRICE_FEATURES
+from brinkwatch.operators.rolling import with_deviation, with_peak
 from brinkwatch.settings import DEFAULTS
 
 # Lags and frames of the price factors, in trading rows.
@@ -141,25 +140,17 @@ def price_factors(
     sample deviation of the last 30 ``ret_7d``. ``mdd_90d`` is today's distance from the peak of the last 90 rows.
     The columns keep these names when other lengths are given.
     """
-    # Spark rescans a sliding frame for every row. The peak of a few lagged block peaks reads a fifth as many values.
-    block = isqrt(peak_rows)
-    block_lags = [*range(block, peak_rows - block, block), peak_rows - block]
-    earlier_peaks = ", ".join(f"lag(block_peak, {lag}) OVER ({HISTORY})" for lag in block_lags)
-    recent = f"OVER ({HISTORY} ROWS {volatility_rows - 1} PRECEDING)"
+    returns = filled.selectExpr(
+        "*",
+        growth("price", f"lag(price, {short_lag}) OVER ({HISTORY})") + " AS ret_7d",
+        growth("price", f"lag(price, {long_lag}) OVER ({HISTORY})") + " AS ret_30d",
+    )
     return (
-        filled.selectExpr(
-            "*",
-            growth("price", f"lag(price, {short_lag}) OVER ({HISTORY})") + " AS ret_7d",
-            growth("price", f"lag(price, {long_lag}) OVER ({HISTORY})") + " AS ret_30d",
-            f"max(price) OVER ({HISTORY} ROWS {block - 1} PRECEDING) AS block_peak",
-        )
+        with_deviation(with_peak(returns, "price", peak_rows), "ret_7d", volatility_rows)
+        .where(f"n_values >= {max(fewest_returns, 2)} AND ret_7d IS NOT NULL AND ret_30d IS NOT NULL AND peak != 0")
         .selectExpr(
-            "* EXCEPT (block_peak)",
-            f"IF(count(ret_7d) {recent} >= {fewest_returns}, stddev_samp(ret_7d) {recent}, NULL) AS vol_30d",
-            "ret_30d AS mom_30d",
-            growth("price", f"greatest(block_peak, {earlier_peaks})") + " AS mdd_90d",
+            *returns.columns, "deviation AS vol_30d", "ret_30d AS mom_30d", f"{growth('price', 'peak')} AS mdd_90d"
         )
-        .where(" AND ".join(f"{feature} IS NOT NULL" for feature in PRICE_FEATURES))
     )
 
 

@@ -63,15 +63,20 @@ def test_a_peak_counts_for_exactly_ninety_rows(spark):
     assert sorted(n for n, row in rows.items() if row["mdd_90d"] == -0.5) == list(range(31, 120))
 
 
-@pytest.mark.parametrize("peak_rows", [1, 2, 11])
-def test_lags_and_frames_can_be_changed(spark, peak_rows):
+@pytest.mark.parametrize("peak_rows, volatility_rows", [(1, 4), (2, 6), (11, 7)])
+def test_lags_and_frames_can_be_changed(spark, peak_rows, volatility_rows):
     series = pd.Series([100 + (n * 37) % 23 for n in range(40)], dtype=float)
-    lengths = {"short_lag": 2, "long_lag": 3, "volatility_rows": 6, "fewest_returns": 4, "peak_rows": peak_rows}
-    found = price_factors(fill_prices(prices(spark, A=list(series))), **lengths).toPandas().sort_values("date")
-    assert list(found["vol_30d"]) == pytest.approx(list(series.pct_change(2).rolling(6, 4).std()[5:]))
+    filled = fill_prices(prices(spark, A=list(series)))
+    found = price_factors(filled, 2, 3, volatility_rows, 4, peak_rows).toPandas().sort_values("date")
+    assert list(found["vol_30d"]) == pytest.approx(list(series.pct_change(2).rolling(volatility_rows, 4).std()[5:]))
     assert list(found["mdd_90d"]) == pytest.approx(list((series / series.rolling(peak_rows, 1).max() - 1)[5:]))
 
 
+def test_volatility_returns_to_zero_once_an_outlier_has_left_the_frame(spark):
+    rows = factors_by_day(spark, [0.01] * 40 + [1e7] + [0.01] * 60)
+    assert rows[76]["vol_30d"] > 0.1 and {rows[n]["vol_30d"] for n in range(77, 101)} == {0}
+
+
 def test_a_zero_price_drops_the_rows_that_divide_by_it(spark):
     rows = factors_by_day(spark, [100] * 40 + [0] + [100] * 40)
     assert set(range(30, 81)) - set(rows) == {47, 70}

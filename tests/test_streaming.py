@@ -1,5 +1,9 @@
 """Streams end with the batch result whatever the arrival order, across restarts and a crash."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -68,6 +72,29 @@ def test_a_correction_rescores_its_ticker_and_a_new_date_rescores_all(spark, sma
         assert ({row.ticker for row in written.collect()} == {latest.ticker}) == others_stay
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, small_dir, tmp_path):
+    landing = tmp_path / "landing"
+    headlines = landed_table(small_dir, "headlines")
+    land(landing, "headlines", headlines[:700])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(news.stream_daily_news_sentiment, spark, landing, tmp_path / "out", every="200 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # The file is written aside and moved in whole, with the old date that a backfill would have.
+            land(tmp_path, "headlines", headlines[600:])
+            [backfill] = (tmp_path / "headlines.parquet").iterdir()
+            os.utime(backfill, (1e9, 1e9))
+            backfill.rename(landing / "headlines.parquet" / "backfill.parquet")
+            time.sleep(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_same_rows(job.result(), stated(small_dir, "stream_daily_news_sentiment"))
+
+
 def test_an_untuned_session_keeps_one_state_store_per_core_and_stays_untuned(spark, small_dir, tmp_path):
     setting = "spark.sql.shuffle.partitions"
     chosen = spark.conf.get(setting)
