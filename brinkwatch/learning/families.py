@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from brinkwatch.learning.logistic import MAX_ITERATIONS
 from brinkwatch.learning.model import Model
-from brinkwatch.learning.moments import Moments, moments_by
+from brinkwatch.learning.moments import Moments, UntrainableError, moments_by
 from brinkwatch.runtime import checkpointed
 from brinkwatch.schemas import FEATURES
 
@@ -158,5 +158,7 @@ def fit_groups(
 def fit_variants(train: DataFrame, variants: Sequence[Variant]) -> Mapping[Variant, Model]:
     """Fit every variant on the same rows, which must hold both classes."""
     fits = list(fit_groups(train.selectExpr("*", "0 AS everything"), "everything", variants))
-    (fits[0].moments if fits else Moments(0, 0, {}, {})).require_both_classes()
+    if not fits:
+        raise UntrainableError("There are no training rows")
+    fits[0].moments.require_both_classes()
     return fits[0].models

@@ -15,7 +15,7 @@ _MOST_HOT_KEYS = 20_000
 
 
 def sized_for_join(known: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, checkpointed table and mark it for broadcast, or for a shuffled join beyond ``limit`` rows."""
+    """Count a narrow, stored table and mark it for broadcast, or for a shuffled join beyond ``limit`` rows."""
     return known.hint("broadcast" if known.count() <= limit else "merge")
 
 

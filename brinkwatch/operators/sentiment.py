@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.functions.text import is_capitals, tokens
+from brinkwatch.operators.joins import sized_for_join
 from brinkwatch.runtime import small_table
 from brinkwatch.schemas import LANDED
 
@@ -89,6 +90,7 @@ def _token_rows(titles: DataFrame, keys: Sequence[str], kept: Sequence[str]) ->
 
 def _with_lexicon(token_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Keep the words with a ``valence`` and each title's first row, and add the kinds of the tokens before them."""
+    lexicon = sized_for_join(lexicon)
     words = lexicon.where("kind = 'word'").selectExpr("token AS word", "valence")
     modifiers = lexicon.where("kind != 'word'").selectExpr("token", "kind")
     rows = token_rows.join(words, "word", "left").where("valence IS NOT NULL OR is_first")

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.operators import diagnostics, labels, macro, prices
-from brinkwatch.operators.features import feature_rows
 from brinkwatch.operators.joins import broadcast_if_small
 from brinkwatch.plans.market import Market
 from brinkwatch.schemas import FEATURE_ROWS, PRICE_FEATURES
@@ -64,9 +63,8 @@ def build_features(
 
 def features_without_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show what the feature table becomes when the macro source, or the news source, is missing."""
-    market = Market(spark, data_dir, settings)
-    without_macro = feature_rows(market.prices, market.issuers, None, market.headlines, settings)
-    without_news = feature_rows(market.prices, market.issuers, market.annual_macro, None, settings)
+    without_macro = Market(spark, data_dir, settings, withheld=["macro_readings"]).features
+    without_news = Market(spark, data_dir, settings, withheld=["headlines"]).features
     return without_macro.selectExpr("'macro' AS absent_source", *FEATURE_ROWS).unionByName(
         without_news.selectExpr("'news' AS absent_source", *FEATURE_ROWS)
     )

@@ -1,5 +1,6 @@
 """The tables that most jobs start from, as lazy plans over a landing folder."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,10 @@ class Market:
     Nothing is stored in between, so Spark prunes each job's plan to the columns that it uses.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
-        self.landed = Landed(spark, data_dir)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, withheld: Collection[str] = ()
+    ) -> None:
+        self.landed = Landed(spark, data_dir, withheld)
         self.settings = settings
 
     @cached_property

@@ -1,6 +1,7 @@
 """The input tables, as upstream fetchers leave them in a landing folder."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -25,9 +26,11 @@ _ANY_AGE = "36500d"
 class Landed:
     """A folder with one file or subfolder per input table, named ``<table>.parquet``, ``.csv`` or ``.json``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, withheld: Collection[str] = ()) -> None:
+        """The tables in ``withheld`` are treated as if they had not landed, to rehearse an outage."""
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.withheld = withheld
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
@@ -55,6 +58,8 @@ class Landed:
         return self._load(self.spark.readStream.option("maxFileAge", _ANY_AGE), name, file_format, pattern)
 
     def _format_of(self, name: str) -> str | None:
+        if name in self.withheld:
+            return None
         return next((kind for kind in _READ_OPTIONS if files.exists(self.spark, f"{self.folder}/{name}.{kind}")), None)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, name: str, file_format: str, pattern: str) -> DataFrame:

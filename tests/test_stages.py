@@ -1,5 +1,6 @@
 """The staged run from end to end, with missing sources and interruptions."""
 
+import re
 from pathlib import Path
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from brinkwatch import Run, Settings, cli
 from brinkwatch.learning.moments import UntrainableError
-from brinkwatch.plans import ingest, monitoring, runs, training
+from brinkwatch.plans import ingest, monitoring, runs, scoring, training
 from brinkwatch.schemas import CONTRIBUTIONS, FEATURES, INDICATOR_CODES, MACRO_FEATURES, NEWS_FEATURES
 from brinkwatch.sources.tables import IncompleteTableError
 from brinkwatch.sources.workspace import Workspace
@@ -170,6 +171,23 @@ def test_scoring_some_tickers_replaces_their_history_and_keeps_the_others(spark,
     assert scores.where("model_name = 'candidate'").count() == one.stored.features.read().count() == 170
 
 
+def test_rescoring_a_country_again_changes_nothing(spark, odd_dir, tmp_path):
+    for _ in range(3):
+        assert_same_rows(scoring.rescore_country(spark, odd_dir, tmp_path), stated(odd_dir, "rescore_country"))
+    assert scoring.issuer_score_history(spark, odd_dir, tmp_path, ticker="UNQUOTED").isEmpty()
+
+
+def test_the_overview_leaves_missing_news_and_metrics_empty(spark, prices_only, tmp_path):
+    scoring.score_full_series(spark, prices_only, tmp_path / "out")
+    overview = monitoring.analyst_overview(spark, prices_only, tmp_path / "out").where("n_scores > 0")
+    assert set(tuples(overview, "n_headlines", "newest_title", "auc", "f1")) == {(0, None, None, None)}
+
+
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", catalogue, re.MULTILINE)) == set(cli.jobs())
+
+
 def test_the_command_line_saves_a_job_result(spark, small_dir, tmp_path):
     target = str(tmp_path / "result")
     cli.execute(spark, cli.parse_arguments(["job", "source_urls", "--data-dir", small_dir, "--save", target]))
