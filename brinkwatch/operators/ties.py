@@ -30,7 +30,7 @@ class Ties:
     Attributes:
         pairs: ``(ticker, other, weight, is_new)``. ``weight`` counts the shared stories that no block tie covers,
             and ``is_new`` is 0 if a block tie joins the two as well.
-        members: ``(ticker, block)`` for the tickers with enough wide stories to tie; ``None`` without wide stories.
+        members: ``(ticker, block)`` for the tickers with enough wide stories to tie; ``None`` if there are none.
             A block is named after its first ticker.
         block_ties: ``(block, other, weight)``, each block's tie with itself included. Every member of one block is
             tied to every member of the other.
@@ -142,20 +142,23 @@ def story_ties(headlines: DataFrame, widest_narrow: int = WIDEST_NARROW_STORY) -
             )
         )
     )
-    tying = profiles.where(f"n_stories >= {FEWEST_SHARED_STORIES}")
-    blocks = checkpointed(tying.groupBy("fingerprint", "widest").agg(F.expr("min(ticker) AS block")))
-    members = checkpointed(salted_join(tying, blocks, ["fingerprint"]).selectExpr("ticker", "block"))
-    block_ties = _wide_in_common(_block_candidates(blocks, wide), wide, profiles)
-    block_ties = block_ties.where(f"n_wide >= {FEWEST_SHARED_STORIES}").withColumnRenamed("n_wide", "weight")
-
-    pairs = (
+    tied = (
         narrow.join(_wide_in_common(narrow, wide, profiles), ["a", "b"], "left")
         .fillna(0, ["n_wide"])
         .where(f"n_narrow + n_wide >= {FEWEST_SHARED_STORIES}")
         .selectExpr("*", f"int(n_wide < {FEWEST_SHARED_STORIES}) AS is_new")
         .selectExpr("a", "b", "n_narrow + is_new * n_wide AS weight", "is_new")
     )
-    return Ties(checkpointed(_both_ways(pairs, "ticker")), members, checkpointed(_both_ways(block_ties, "block")))
+    pairs = checkpointed(_both_ways(tied, "ticker"))
+    tying = profiles.where(f"n_stories >= {FEWEST_SHARED_STORIES}")
+    if tying.isEmpty():
+        return Ties(pairs)
+
+    blocks = checkpointed(tying.groupBy("fingerprint", "widest").agg(F.expr("min(ticker) AS block")))
+    members = checkpointed(salted_join(tying, blocks, ["fingerprint"]).selectExpr("ticker", "block"))
+    overlaps = _wide_in_common(_block_candidates(blocks, wide), wide, profiles)
+    block_ties = overlaps.where(f"n_wide >= {FEWEST_SHARED_STORIES}").withColumnRenamed("n_wide", "weight")
+    return Ties(pairs, members, checkpointed(_both_ways(block_ties, "block")))
 
 
 def mention_groups(headlines: DataFrame, widest_narrow: int = WIDEST_NARROW_STORY) -> DataFrame:

@@ -16,7 +16,7 @@ _ONE_RSS_ELEMENT = r"(?s)^\s*<rss(?=[\s/>])[^>]*+(?:(?<=/)>|>(?>.*?</rss\s*>))\s
 
 def parse_feeds(responses: DataFrame) -> DataFrame:
     """Add ``items``: the items of all channels in document order, or null unless the payload is well-formed RSS."""
-    text = r"ltrim('\uFEFF', payload)"
+    text = r"trim(LEADING '\uFEFF' FROM payload)"
     is_rss = f"regexp_replace({text}, r'{_NOT_ELEMENTS}', '') RLIKE r'{_ONE_RSS_ELEMENT}'"
     document = f"from_xml({text}, '{_DOCUMENT}', map('columnNameOfCorruptRecord', '_damage'))"
     items = "flatten(array_compact(coalesce(document.channel.item, array())))"

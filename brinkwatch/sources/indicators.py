@@ -6,10 +6,10 @@ from brinkwatch.functions.sql import is_in, literal
 from brinkwatch.schemas import INDICATOR_CODES
 
 # A variant keeps JSON types apart, where ``from_json`` would accept text for a number.
-# The payload is parsed inside an object so that anything trailing it makes the parse fail.
-_RECORDS = """try_variant_get(
-    try_parse_json(concat('{"body":', payload, '}')), '$.body[1]', 'array<struct<date: string, value: variant>>'
-)"""
+# The parser ignores what trails a document, so the payload is wrapped in one whose last field must be reached.
+_WRAPPED = """try_parse_json(concat('{"body":', payload, ',"whole":true}'))"""
+_IS_WHOLE = "try_variant_get(document, '$.whole', 'boolean')"
+_RECORDS = "try_variant_get(document, '$.body[1]', 'array<struct<date: string, value: variant>>')"
 _HAS_VALUE = "r IS NULL OR (r.value IS NOT NULL AND NOT is_variant_null(r.value))"
 _IS_SOUND = r"r.date RLIKE r'^\d{4}\z' AND schema_of_variant(r.value) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
 
@@ -35,9 +35,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         WHEN size(records) > 0 AND forall(records, r -> {_IS_SOUND}) THEN 'ok'
         ELSE 'unreadable' END"""
     readings = "transform(records, r -> struct(int(r.date) AS year, double(r.value) AS value))"
+    records = f"transform(array({_WRAPPED}), document -> IF({_IS_WHOLE}, filter({_RECORDS}, r -> {_HAS_VALUE}), NULL))"
     # Passing the records through a generator keeps later filters from being pushed down into a second parse.
     return (
-        responses.selectExpr("*", f"explode(array(filter({_RECORDS}, r -> {_HAS_VALUE}))) AS records")
+        responses.selectExpr("*", f"explode({records}) AS records")
         .selectExpr(*kept, "records", f"{outcome} AS outcome")
         .selectExpr(*kept, "outcome", f"IF(outcome = 'ok', {readings}, NULL) AS readings")
     )

@@ -43,7 +43,7 @@ def stream_headline_next_quote(
 
     def rematch(arrivals: DataFrame, _: int) -> None:
         pulls, arrived = arrivals.where("headline_id IS NULL"), arrivals.where("headline_id IS NOT NULL")
-        log.upsert(pulls)
+        log.upsert(pulls.select(*_PULLS).distinct())
         answerable = matches.matching(_days_around(pulls, -reach, 0))
         headlines = checkpointed(answerable.select(*_HEADLINES).union(arrived.select(*_HEADLINES)).distinct())
         in_reach = log.matching(_days_around(headlines.selectExpr("ticker", news_day), 0, reach))

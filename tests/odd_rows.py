@@ -188,6 +188,7 @@ def _macro_payloads() -> list[str | None]:
         listing({"date": "2019", "value": None}),
         listing(),
         listing(sound) + " trailing",
+        listing(sound) + "}",
         listing(sound)[:-1],
         json.dumps([{}, sound]),
         json.dumps({"1": [sound]}),

@@ -44,7 +44,7 @@ def assert_solves_contagion(found, ties):
     assert [row["spread_score"] for row in found] == pytest.approx(exact, abs=1e-7)
 
 
-@pytest.mark.parametrize("widest_narrow", [1, 4, 11, 100])
+@pytest.mark.parametrize("widest_narrow", [1, 4, 11, 20, 100])
 def test_groups_do_not_depend_on_where_wide_stories_begin(spark, tangled_dir, widest_narrow):
     groups = mention_groups(Landed(spark, tangled_dir).read("headlines"), widest_narrow)
     assert_same_rows(groups, stated(tangled_dir, "co_mention_groups"))
