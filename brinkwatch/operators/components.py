@@ -1,11 +1,14 @@
 """Connected components by the large-star and small-star steps of Kiveris et al. (SoCC 2014).
 
 The number of passes grows with the logarithm of the longest chain, and the edge count never grows.
-No neighbourhood is ever collected: each step is a partial aggregate and a join.
+No neighbourhood is ever collected: each step is a partial aggregate and a join. Between steps every task
+contracts its own bounded share of the edges, which saves most passes.
 """
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +17,34 @@ from brinkwatch.functions.sql import exprs
 from brinkwatch.operators.joins import salted_join
 from brinkwatch.runtime import written
 
+EDGES_PER_TASK = 500_000
+
 _BOTH_WAYS = "inline(array(struct(node, root), struct(root AS node, node AS root)))"
 
 
-def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point every node at the lowest one that the edges of its batch lead to, which saves passes."""
-    for batch in batches:
-        parents = {}
+def lowest_connected(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``0..n_nodes-1``, the lowest one that the given edges lead to."""
+    lowest = np.arange(n_nodes)
+    while len(ones):
+        np.minimum.at(lowest, np.maximum(ones, others), np.minimum(ones, others))
+        while not np.array_equal(jumped := lowest[lowest], lowest):
+            lowest = jumped
+        apart = lowest[ones] != lowest[others]
+        ones, others = lowest[ones[apart]], lowest[others[apart]]
+    return lowest
 
-        def find(node):
-            while (parent := parents.get(node, node)) != node:
-                parents[node] = node = parents.get(parent, parent)
-            return node
 
-        for one, other in zip(*(column.to_pylist() for column in batch.columns)):
-            lower, higher = sorted((find(one), find(other)))
-            if lower != higher:
-                parents[higher] = lower
-        nodes = list(parents)
-        yield pa.record_batch([nodes, [find(node) for node in nodes]], schema=batch.schema)
+def _shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point every node at the lowest one that the edges of this task lead to."""
+    if not (batches := list(batches)):
+        return
+    edges = pa.concat_batches(batches)
+    ends = pa.concat_arrays(edges.columns)
+    nodes = ends.unique().sort()
+    numbers = pa.concat_arrays([nodes, ends]).dictionary_encode().indices.to_numpy()[len(nodes) :]
+    lowest = lowest_connected(len(nodes), *np.split(numbers.astype(np.int64), 2))
+    moved = np.flatnonzero(lowest != np.arange(len(nodes)))
+    yield pa.record_batch([nodes.take(moved), nodes.take(lowest[moved])], schema=edges.schema)
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
@@ -43,15 +55,11 @@ def _with_lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     around = _with_lowest(edges.selectExpr(_BOTH_WAYS))
-    return around.where("root > node").selectExpr("root AS node", "lowest AS root")
+    return around.where("root > node").selectExpr("root AS node", "lowest AS root").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    return _with_lowest(edges).selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
-
-
-def _settled(edges: DataFrame) -> DataFrame:
-    return written(edges.distinct().mapInArrow(_shortcut, edges.schema))
+    return _with_lowest(edges).selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -61,13 +69,19 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("outgoing = 1 AND degree > 1").isEmpty()
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, root)`` for every node of the two-column ``edges`` that is not itself the lowest of its component."""
     one, other = edges.columns
     downward = edges.where(f"{one} != {other}").selectExpr(
         f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"
     )
-    edges = _settled(downward)
-    while not _are_stars(edges):
-        edges = _settled(_small_star(_settled(_large_star(edges))))
+    edges = written(downward.distinct())
+    tasks = max(1, math.ceil(edges.count() / edges_per_task))
+
+    def settled(rows: DataFrame) -> DataFrame:
+        return written(rows.repartition(tasks).mapInArrow(_shortcut, rows.schema))
+
+    edges = settled(edges)
+    while tasks > 1 and not _are_stars(edges):
+        edges = settled(_small_star(settled(_large_star(edges))))
     return edges

@@ -8,27 +8,33 @@ from pyspark.sql import functions as F
 from brinkwatch.runtime import checkpointed
 
 BROADCAST_ROWS = 500_000
+BROADCAST_TEXT_BYTES = 32 << 20
 ROWS_PER_TASK = 1_000_000
 
-# A key that is not among this many largest holds too small a share of the rows to need splitting.
-_MOST_HOT_KEYS = 20_000
 
+def _fits_broadcast(known: DataFrame, limit: int | None = None) -> bool:
+    """Whether a stored table has at most ``limit`` rows, and its texts and lists are small as well."""
+    unbounded = [name for name, kind in known.dtypes if kind.startswith(("string", "binary", "array"))]
+    width = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in unbounded)))
+    rows, text_bytes = known.agg(F.count("*"), F.sum(width)).first()
+    return rows <= (BROADCAST_ROWS if limit is None else limit) and (text_bytes or 0) <= BROADCAST_TEXT_BYTES
 
-def sized_for_join(known: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow, stored table and mark it for broadcast, or for a shuffled join beyond ``limit`` rows."""
-    return known.hint("broadcast" if known.count() <= limit else "merge")
 
+def sized_for_join(known: DataFrame, limit: int | None = None) -> DataFrame:
+    """Measure a narrow, stored table and mark it for broadcast, or for a shuffled join if it is too large."""
+    return known.hint("broadcast" if _fits_broadcast(known, limit) else "merge")
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+
+def broadcast_if_small(rows: DataFrame, limit: int | None = None) -> DataFrame:
     """Compute a narrow table once and choose its join by its size."""
     return sized_for_join(checkpointed(rows), limit)
 
 
-def hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame | None:
-    """The keys whose ``count`` overflows a task, with the ``_shares`` they need, ready to broadcast; else ``None``."""
-    shares = counts.selectExpr(*keys, f"int(ceil(count / {rows_per_task})) AS _shares")
-    hot = shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(_MOST_HOT_KEYS).toArrow()
-    return F.broadcast(counts.sparkSession.createDataFrame(hot, shares.schema)) if hot.num_rows else None
+def hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame | None:
+    """Every key whose ``count`` overflows a task, with the ``_shares`` it needs, ready to join; else ``None``."""
+    shares = counts.selectExpr(*keys, f"int(ceil(count / {rows_per_task or ROWS_PER_TASK})) AS _shares")
+    hot = checkpointed(shares.where("_shares > 1"))
+    return sized_for_join(hot) if hot.count() else None
 
 
 class SaltedRows:
@@ -38,7 +44,7 @@ class SaltedRows:
     so a retried task makes the same choice. Without hot keys the join is an ordinary one.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> None:
         self.rows = rows
         self.keys = list(keys)
         self._hot = hot_keys(rows.groupBy(*keys).count(), keys, rows_per_task)
@@ -59,7 +65,14 @@ class SaltedRows:
 
 
 def salted_join(
-    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
+    skewed: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int | None = None
 ) -> DataFrame:
     """Join once, splitting the hot keys of ``skewed``."""
     return SaltedRows(skewed, keys, rows_per_task).join(other, how)
+
+
+def lookup_join(skewed: DataFrame, known: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Look rows up in a narrow, stored table: in place if it is small enough to broadcast, else by a salted join."""
+    if _fits_broadcast(known):
+        return skewed.join(F.broadcast(known), list(keys), how)
+    return salted_join(skewed, known.hint("merge"), keys, how)

@@ -1,6 +1,5 @@
 """Where intermediate results live, so that a job survives the loss of any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from brinkwatch.schemas import Schema, ddl
+from brinkwatch.session import single_machine_folder
 from brinkwatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,17 +19,20 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that every executor reaches. Only a single-machine session may leave it unset."""
+    """The checkpoint folder that every executor reaches.
+
+    Only a single-machine session may leave it unset. It then gets a new folder that goes away with the application.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="brinkwatch-")
+        folder = single_machine_folder(spark)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

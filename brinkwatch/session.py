@@ -1,9 +1,13 @@
 """A Spark session with settings that suit these jobs. Results do not depend on any of them."""
 
+import tempfile
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from brinkwatch.sources import files
+
 _COMMON = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -42,6 +46,13 @@ def _single_machine(cores: int) -> dict[str, str]:
     }
 
 
+def single_machine_folder(spark: SparkSession) -> str:
+    """A new folder on this machine for the intermediate results of a local session, removed when that ends."""
+    folder = f"{tempfile.gettempdir()}/brinkwatch-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
 def build_session(local_cores: int | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on ``local_cores`` of this machine, or else wherever ``spark-submit`` points."""
     placement = _single_machine(local_cores) if local_cores else _CLUSTER
