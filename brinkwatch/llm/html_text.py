@@ -210,7 +210,8 @@ class _Renderer:
             flow.add_lines((" " * len(marker) if position else marker) + line for position, line in lines)
         else:
             if tag in LISTS:
-                context = context._replace(in_list=True, numbers=[_number(element, "start", 1)] if tag == "ol" else None)
+                numbers = [_number(element, "start", 1)] if tag == "ol" else None
+                context = context._replace(in_list=True, numbers=numbers)
             elif tag == "details" and "open" not in element.attributes:
                 children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
             for child in children:

@@ -32,7 +32,8 @@ STOP_WORDS = """
     con del el es las lo los no para por se una y
 """.split()
 
-_PLAIN_WORD = r"^[\p{Ps}\p{Pi}\"'¿¡]*[\pL\pM\pN]+(?:['’.-][\pL\pM\pN]+)*[\p{Pe}\p{Pf}\"']*[.,;:!?]?[\p{Pe}\p{Pf}\"']*$"
+_CLOSING = r"[\p{Pe}\p{Pf}\"']*"
+_PLAIN_WORD = rf"^[\p{{Ps}}\p{{Pi}}\"'¿¡]*[\pL\pM\pN]+(?:['’.-][\pL\pM\pN]+)*{_CLOSING}[.,;:!?]?{_CLOSING}$"
 
 MEASURES = (
     "n_words",

@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinkwatch.llm import decontamination, html_text, pieces, quality, secret_scan, urls, warc
+from brinkwatch.llm import (
+    decontamination,
+    html_text,
+    licenses,
+    near_duplicates,
+    pieces,
+    quality,
+    secret_scan,
+    toxicity,
+    urls,
+    warc,
+)
 from brinkwatch.llm.tables import read_table
 from brinkwatch.runtime import scratch_folder, written
 
@@ -15,6 +26,9 @@ URL_RULES = (
     urls.UrlRule("block", "com", "/de/"),
 )
 
+# The quarter of the documents whose labels are never learned from, so that they can measure the tagger.
+HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its token count with digests of the ids and the decoded text."""
@@ -95,6 +109,36 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxic words from the labelled documents, and give every document's score and offending spans."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit_on_documents(docs, training_labels(spark, data_dir))).selectExpr(
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {toxicity.THRESHOLD}) AS predicted",
+        "array_join(transform(spans, span -> concat_ws(':', span.start, span.end)), ',') AS spans",
+    )
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the class of its exact and near copies, and mark the one of each class that stays."""
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.selectExpr("*", "doc_id <=> class_id AS kept")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the title and the visible text of every page, laid out in blocks, lists and tables."""
-    return html_text.extract_text(read_table(spark, data_dir, "pages")).selectExpr("*", "bigint(length(text)) AS n_chars")
+    extracted = html_text.extract_text(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families that every document declares."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"), licenses.fit_license_model(spark))
+    return found.withColumn("families", F.array_join("families", ","))

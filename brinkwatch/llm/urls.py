@@ -113,7 +113,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance above 0")
-    steps = written(links).selectExpr("stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)")
+    both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)"
+    steps = written(links).selectExpr(both_ways)
     degrees = written(steps.groupBy(*_FLOW_KEY).count())
     salted_steps = SaltedRows(steps, _FLOW_KEY)
 

@@ -198,11 +198,13 @@ def _reachable(candidates: DataFrame, most_hops: int) -> DataFrame:
     for _ in range(most_hops.bit_length()):
         nodes = written(nodes)
         ahead = nodes.selectExpr("archive", "offset AS target", "target AS beyond")
-        jumped = nodes.join(ahead, ["archive", "target"], "left").selectExpr(
-            "archive", "inline(array(struct(offset, beyond, reached), struct(target AS offset, NULL AS beyond, reached)))"
+        nodes = (
+            nodes.join(ahead, ["archive", "target"], "left")
+            .selectExpr("archive", "reached", "stack(2, offset, beyond, target, NULL) AS (offset, beyond)")
+            .where("offset IS NOT NULL")
+            .groupBy("archive", "offset")
+            .agg(*exprs("max(beyond) AS target", "max(reached) AS reached"))
         )
-        nodes = jumped.where("offset IS NOT NULL").groupBy("archive", "offset")
-        nodes = nodes.agg(*exprs("max(beyond) AS target", "max(reached) AS reached"))
     return nodes.where("reached").select("archive", "offset")
 
 
