@@ -19,7 +19,8 @@ from brinkwatch.llm.tables import join_on_row_key, row_key, text_of
 from brinkwatch.operators.joins import lookup_join
 from brinkwatch.runtime import written
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, but tests ranges one after another.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(0x80) if not chr(code).isalnum()) + "]+"
 
 # The sieve is a bitmap of shingle hashes with at most this many rows of 64 bits, whatever the size of the benchmark.
 _SIEVE_SLOTS = 1 << 20
@@ -59,7 +60,9 @@ WORD_FOR_WORD = Matching()
 
 def words_of(text: Column) -> Column:
     """The runs of digits, ASCII letters (lower-cased) and characters beyond ASCII."""
-    return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _shingle_hash(position: str, width: str | int, widest: int) -> str:
@@ -163,7 +166,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     occurrences = written(_occurrences(docs, windows, matching))
     items = lookup_join(occurrences, windows, ["phrase"]).groupBy("key").agg(*exprs("collect_set(item_id) AS item_ids"))
     return (
-        docs.select(row_key().alias("key"), F.size(words_of(text_of())).cast("bigint").alias("n_words"))
+        docs.select(row_key().alias("key"), F.regexp_count(text_of(), F.lit(_WORD)).cast("bigint").alias("n_words"))
         .join(_coverage(occurrences, matching).join(items, "key"), "key", "left")
         .selectExpr(
             "key.doc_id",
