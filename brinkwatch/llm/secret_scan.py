@@ -7,7 +7,6 @@ but nearly a byte on each character of a random key. Such strings are reported w
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -66,12 +65,17 @@ class Span(NamedTuple):
     novelty: float | None = None
 
 
+def _folded(text: str) -> bytes:
+    """The text without the case and the separators in which the styles of naming differ."""
+    return text.encode().lower().translate(bytes.maketrans(b"_-/", b"   "))
+
+
 class NoveltyMeter:
     """Measures what a string adds to the compressed size of its surroundings."""
 
     def __init__(self, identifiers: Sequence[str]) -> None:
-        spellings = [*map(str.upper, CODE_WORDS), *map(str.title, CODE_WORDS), *identifiers]
-        dictionary = zstandard.ZstdCompressionDict(" ".join(spellings).encode(), zstandard.DICT_TYPE_RAWCONTENT)
+        known = _folded(" ".join([*CODE_WORDS, *identifiers]))
+        dictionary = zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
         parameters = zstandard.ZstdCompressionParameters.from_level(16, source_size=4096, dict_size=len(dictionary))
         dictionary.precompute_compress(compression_params=parameters)
         self._compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
@@ -83,7 +87,7 @@ class NoveltyMeter:
         candidate = text[start:end]
         before = self._preamble + text[max(0, start - _SURROUNDINGS) : start].replace(candidate, "")
         after = text[end : end + _SURROUNDINGS].replace(candidate, "")
-        with_it, without = (len(self._compress((before + middle + after).encode())) for middle in (candidate, ""))
+        with_it, without = (len(self._compress(_folded(before + middle + after))) for middle in (candidate, ""))
         return (with_it - without) / len(candidate)
 
 
@@ -129,8 +133,12 @@ def common_identifiers(docs: DataFrame, size: int = 2000, min_documents: int = 3
 
 def secret_spans(text: Column, identifiers: Sequence[str], min_novelty: float = MIN_NOVELTY) -> Column:
     """The spans of a text that is not null, ordered by start and then as in ``KINDS``. Kinds may overlap."""
-    scan = partial(_scan, list(identifiers), min_novelty)
-    return F.arrow_udf(lambda batches: scan(batches), _SPAN_LISTS, F.ArrowUDFType.SCALAR_ITER)(text)
+
+    @F.arrow_udf(_SPAN_LISTS)
+    def secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _scan(identifiers, min_novelty, batches)
+
+    return secrets(text)
 
 
 def find_secrets(
