@@ -2,7 +2,7 @@
 
 A multinomial logistic regression over the words and word pairs of a paragraph names its licence family, or "unknown".
 Its probabilities, and the readiness to say "unknown", are calibrated on held-out examples. A prediction stands only
-if the paragraph also holds most of one of that family's templates.
+if the paragraph also holds most word pairs of one of that family's templates.
 
 Every paragraph of every text is looked at, but only the numbers of the n-grams that the model knows leave the scan.
 """
@@ -67,7 +67,7 @@ def _total(numbers: Column) -> Column:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A weight for each n-gram and family, and each family's templates as n-gram numbers. "Unknown" comes first."""
+    """A weight for each n-gram and family, and each family's templates as numbers of word pairs. "Unknown" is first."""
 
     families: list[str]
     vocabulary: list[str]
@@ -138,7 +138,10 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
 def _with_templates(spark: SparkSession, model: LicenseModel) -> LicenseModel:
     wordings = literal_table(spark, notices(), {"family": "string", "wording": "string"})
     rows = sorted(model.featurize(wordings.withColumn("paragraph", F.col("wording"))).collect())
-    templates = [[row.features for row in rows if row.family == family] for family in model.families]
+    templates = [[] for _ in model.families]
+    for row in rows:
+        if pairs := [feature for feature in row.features if " " in model.vocabulary[feature]]:
+            templates[model.families.index(row.family)].append(pairs)
     return replace(model, templates=templates)
 
 
