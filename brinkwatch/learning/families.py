@@ -5,7 +5,6 @@ are a few sums, so one distributed aggregation can serve all folds, countries or
 method needs fewer than ten such passes. Groups are never brought together: every task sums the rows it has.
 """
 
-import logging
 from collections import defaultdict
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,12 +18,10 @@ from pyspark.sql import functions as F
 
 from brinkwatch.learning.logistic import MAX_ITERATIONS
 from brinkwatch.learning.model import Model
-from brinkwatch.learning.moments import Moments, UntrainableError, moments_by
+from brinkwatch.learning.moments import Moments, NotConvergedError, UntrainableError, moments_by
 from brinkwatch.runtime import checkpointed
 from brinkwatch.schemas import FEATURES
 
-log = logging.getLogger(__name__)
-
 # How many groups share passes. It bounds what is sent to, and returned by, each task.
 GROUPS_PER_WAVE = 1000
 
@@ -119,7 +116,19 @@ def _optimize(rows: DataFrame, searches: Sequence[_Search], max_passes: int) ->
         for search_no, search in enumerate(searches):
             search.advance(np.array(totals[search_no]))
     if not all(search.converged for search in searches):
-        log.warning("Some models had not converged after %d passes", max_passes)
+        raise NotConvergedError(f"Some models had not converged after {max_passes} passes")
+
+
+def fit_in_memory(values: np.ndarray, labels: np.ndarray, max_passes: int = MAX_ITERATIONS) -> Model:
+    """The standard model of a group that holds both classes and is small enough for one task."""
+    # Measured from the first row, a constant feature has a deviation of exactly 0.
+    means, deviations = dict(zip(FEATURES, values.mean(axis=0))), dict(zip(FEATURES, (values - values[0]).std(axis=0)))
+    search = _Search(0, Moments(len(labels), int(labels.sum()), means, deviations), STANDARD)
+    for _ in range(max_passes):
+        search.advance(search.sums(values, labels))
+        if search.converged:
+            return search.model()
+    raise NotConvergedError(f"A model had not converged after {max_passes} passes")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import array, exprs, literal
 from brinkwatch.learning.model import Model
-from brinkwatch.learning.moments import UntrainableError, empty_features, training_moments
+from brinkwatch.learning.moments import Moments, NotConvergedError, UntrainableError, empty_features, training_moments
 from brinkwatch.operators.metrics import classification_metrics
 from brinkwatch.operators.splits import Split, chronological_split
 from brinkwatch.schemas import FEATURES, QUALITY_METRICS
@@ -19,6 +19,9 @@ MAX_ITERATIONS = 1000
 
 _TOLERANCE = 1e-9
 
+# The steepest slope of the objective, per training row, that still counts as the optimum.
+_FLAT = 1e-5
+
 
 def training_split(
     labeled: DataFrame, train_share: float = DEFAULTS.train_share, features: Sequence[str] = FEATURES
@@ -31,6 +34,15 @@ def training_split(
     return split
 
 
+def _steepest_slope(train: DataFrame, moments: Moments, model: Model, c: float) -> float:
+    errors = train.selectExpr("*", f"{moments.class_weight()} * ({model.score()} - distress) AS _error")
+    slopes = (
+        f"avg(_error * {moments.standardized(feature)}) + {literal(model.weights[feature] / (c * moments.n_rows))}"
+        for feature in moments.varying
+    )
+    return max(map(abs, errors.selectExpr("avg(_error)", *slopes).first()))
+
+
 def fit_logistic(
     train: DataFrame, features: Sequence[str] = FEATURES, c: float = 1.0, max_iterations: int = MAX_ITERATIONS
 ) -> Model:
@@ -38,6 +50,7 @@ def fit_logistic(
 
     MLlib averages the loss over the total class weight, which equals the row count, so its penalty is ``1 / (c n)``.
     Features are standardised here because MLlib would use the sample deviation. Constant features get weight 0.
+    MLlib returns its last position however it stopped, so the gradient there is checked.
     """
     moments = training_moments(train, features).require_both_classes()
     weights, intercept = dict.fromkeys(features, 0.0), 0.0
@@ -55,7 +68,10 @@ def fit_logistic(
         ).fit(inputs)
         weights.update(zip(moments.varying, fitted.coefficients.toArray().tolist()))
         intercept = fitted.intercept
-    return Model(moments.means, moments.scales, weights, intercept)
+    model = Model(moments.means, moments.scales, weights, intercept)
+    if not (slope := _steepest_slope(train, moments, model, c)) <= _FLAT:
+        raise NotConvergedError(f"The fit stopped at a slope of {slope:.1e}, with up to {max_iterations} iterations")
+    return model
 
 
 def score_holdout(test: DataFrame, model: Model, cutoff: float = DEFAULTS.cutoff) -> DataFrame:

@@ -1,8 +1,8 @@
 """The logistic distress model, kept as a small table and applied as column arithmetic."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -13,7 +13,8 @@ from brinkwatch.schemas import MODEL
 # Added to a scale before dividing by it, when a weight is turned into a coefficient on the feature's own scale.
 SCALE_GUARD = 1e-12
 
-_MOST_MODEL_ROWS = 10_000
+# How many models are held, and written into one plan, at a time.
+MODELS_PER_WAVE = 100
 
 
 def standardized(feature: str, mean: float, scale: float) -> str:
@@ -72,20 +73,15 @@ class Model:
         return f"(coalesce({feature}, 0) * {literal(self.weights[feature])} / {literal(scale)} + 0D)"
 
 
-def load_models(table: DataFrame) -> dict[str, Model]:
-    """Every model of a table that has a ``model_name`` column."""
-    rows = table.take(_MOST_MODEL_ROWS + 1)
-    if len(rows) > _MOST_MODEL_ROWS:
-        raise ValueError(f"More than {_MOST_MODEL_ROWS} model rows; select the models to load by name")
-    by_name = defaultdict(list)
-    for row in rows:
-        by_name[row.model_name].append(row)
-    return {name: Model.from_rows(by_name[name]) for name in sorted(by_name)}
+def model_waves(table: DataFrame, size: int = MODELS_PER_WAVE) -> Iterator[dict[str, Model]]:
+    """Every model of a table that has a ``model_name`` column, by name, ``size`` at a time."""
+    by_name = groupby(table.orderBy("model_name").toLocalIterator(), lambda row: row.model_name)
+    while wave := {name: Model.from_rows(rows) for name, rows in islice(by_name, size)}:
+        yield wave
 
 
 def load_model(table: DataFrame, name: str) -> Model:
-    """The model of that name."""
-    models = load_models(table.where(f"model_name = {literal(name)}"))
-    if name not in models:
+    """The model of that name, which has a row per feature."""
+    if not (rows := table.where(f"model_name = {literal(name)}").collect()):
         raise LookupError(f"No stored model is named {name!r}")
-    return models[name]
+    return Model.from_rows(rows)

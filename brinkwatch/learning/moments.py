@@ -16,6 +16,10 @@ class UntrainableError(ValueError):
     """The training rows are empty or hold only one class."""
 
 
+class NotConvergedError(ArithmeticError):
+    """A fit stopped before it reached its optimum."""
+
+
 @dataclass(frozen=True)
 class Moments:
     """Size, class balance, means and population deviations of a set of training rows."""

@@ -8,18 +8,27 @@ from pyspark.sql import DataFrame
 
 from brinkwatch.functions.sql import literal
 from brinkwatch.functions.text import tokens
+from brinkwatch.learning.logistic import MAX_ITERATIONS
+from brinkwatch.learning.moments import NotConvergedError
 from brinkwatch.operators.news import TONE
 from brinkwatch.runtime import checkpointed
 
 LEARN_BEFORE = datetime(2020, 7, 1, tzinfo=UTC)
+HASHED_TERMS = 2**17
 
 
 def predict_tone(
-    headlines: DataFrame, learn_before: datetime = LEARN_BEFORE, ridge: float = 3.0, n_terms: int = 2**16
+    headlines: DataFrame,
+    learn_before: datetime = LEARN_BEFORE,
+    n_terms: int = HASHED_TERMS,
+    ridge: float = 3.0,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn from the scored headlines published before ``learn_before`` and predict the tone of all others.
 
     The model is a ridge regression on hashed words and word pairs; the pairs let it learn negation and degree.
+    It is fitted until it converges. Terms that share one of the ``n_terms`` slots share a weight, so a large
+    vocabulary deserves more slots.
     """
     is_training = f"coalesce(published_utc < {literal(learn_before)} AND {TONE} IS NOT NULL, false)"
     pairs = "array_compact(transform(words, (word, i) -> concat(word, ' ', get(words, i + 1))))"
@@ -37,9 +46,12 @@ def predict_tone(
     if deviation:
         # MLlib divides the penalty by the label's deviation and the loss by the row count.
         learner = LinearRegression(
-            labelCol="sentiment", regParam=ridge * deviation / n_train, standardization=False, maxIter=30, tol=1e-3
+            labelCol="sentiment", regParam=ridge * deviation / n_train, standardization=False, tol=1e-3
         )
-        predicted = learner.fit(train).transform(others)
+        model = learner.setMaxIter(max_iterations).fit(train)
+        if model.summary.totalIterations >= max_iterations:
+            raise NotConvergedError(f"The tone model had not converged after {max_iterations} iterations")
+        predicted = model.transform(others)
     else:
         predicted = others.selectExpr("*", f"{literal(mean or 0.0)} AS prediction")
     return predicted.selectExpr("headline_id", "sentiment", "greatest(-1D, least(1D, prediction)) AS predicted")

@@ -1,6 +1,6 @@
 """Holding scores and news against what prices went on to do."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +11,38 @@ from brinkwatch.functions.sql import HISTORY, array, exprs, literal, struct
 from brinkwatch.learning.model import Model
 from brinkwatch.operators.metrics import classification_metrics
 from brinkwatch.operators.ranking import number_within
+from brinkwatch.runtime import checkpointed
 from brinkwatch.settings import DEFAULTS
 
 OUTCOME_KNOWN = "fwd_ret_30d IS NOT NULL"
 
 
-def monthly_metrics(labeled: DataFrame, models: Mapping[str, Model], cutoff: float = DEFAULTS.cutoff) -> DataFrame:
-    """AUC and Brier score of every model in every month, on the rows whose outcome is known."""
-    if not models:
-        raise LookupError("There are no stored models to compare")
+def _wave_metrics(labeled: DataFrame, models: Mapping[str, Model], cutoff: float) -> DataFrame:
     scores = array(*(struct(model_name=literal(name), score=model.score()) for name, model in models.items()))
     scored = labeled.where(OUTCOME_KNOWN).selectExpr(f"{month_start('date')} AS month", "distress", f"inline({scores})")
     metrics = classification_metrics(scored, ["model_name", "month"], cutoff=cutoff, rank_by=nine_places("score"))
     return metrics.selectExpr("model_name", "month", "n_rows", "n_distress", "n_flagged", "auc", "brier")
 
 
+def monthly_metrics(
+    labeled: DataFrame, waves: Iterable[Mapping[str, Model]], cutoff: float = DEFAULTS.cutoff
+) -> DataFrame:
+    """AUC and Brier score of every model in every month, on the rows whose outcome is known.
+
+    The models of a wave share one pass over the rows, which are stored if there is more than one wave.
+    """
+    waves = iter(waves)
+    if not (first := next(waves, None)):
+        raise LookupError("There are no stored models to compare")
+    if following := next(waves, None):
+        labeled = checkpointed(labeled)
+    metrics = _wave_metrics(labeled, first, cutoff)
+    while following:
+        metrics = checkpointed(metrics).unionByName(_wave_metrics(labeled, following, cutoff))
+        following = next(waves, None)
+    return metrics
+
+
 def decile_backtest(scored: DataFrame) -> DataFrame:
     """Yearly outcomes of the issuers in each tenth of their day's score ranking, from the safest to the riskiest."""
     known = scored.where(OUTCOME_KNOWN).selectExpr("date", "ticker", "score", "distress", "fwd_ret_30d")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.learning.logistic import holdout_report, score_holdout
-from brinkwatch.learning.model import load_models
+from brinkwatch.learning.model import model_waves
 from brinkwatch.operators import backtests, metrics
 from brinkwatch.plans.market import Market
 from brinkwatch.settings import DEFAULTS, Settings
@@ -39,7 +39,7 @@ def holdout_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settin
 def monthly_model_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare all landed models month by month."""
     market = Market(spark, data_dir, settings)
-    return backtests.monthly_metrics(market.labeled, load_models(market.landed.read("risk_models")), settings.cutoff)
+    return backtests.monthly_metrics(market.labeled, model_waves(market.landed.read("risk_models")), settings.cutoff)
 
 
 def approx_country_auc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

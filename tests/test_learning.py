@@ -8,7 +8,7 @@ import pytest
 
 from brinkwatch.learning import calibration, challenger, clusters, experiments, families, logistic, tone
 from brinkwatch.learning.model import Model, load_model
-from brinkwatch.learning.moments import UntrainableError
+from brinkwatch.learning.moments import NotConvergedError, UntrainableError
 from brinkwatch.operators.explanations import with_scores
 from brinkwatch.operators.splits import chronological_split
 from brinkwatch.plans import monitoring, news, training
@@ -242,3 +242,14 @@ def test_few_distinct_issuers_still_fill_their_clusters(spark, volatilities, exp
     factors = [{"ticker": f"{n:03}", "ret_30d": 0.1, "vol_30d": v, "mdd_90d": 0.0} for n, v in enumerate(volatilities)]
     found = records(clusters.risk_clusters(table(spark, LABELED_ROWS, factors)), "ticker")
     assert [row["cluster"] for row in found] == expected
+
+
+def test_a_fit_that_is_cut_short_fails(spark, small_dir):
+    market = Market(spark, small_dir)
+    train = market.training_split().train
+    with pytest.raises(NotConvergedError):
+        logistic.fit_logistic(train, max_iterations=2)
+    with pytest.raises(NotConvergedError):
+        list(families.fit_groups(train.selectExpr("*", "0 AS everything"), "everything", max_passes=1))
+    with pytest.raises(NotConvergedError):
+        tone.predict_tone(market.headlines, max_iterations=2)
