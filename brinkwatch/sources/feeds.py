@@ -13,12 +13,37 @@ _DOCUMENT = f"channel array<struct<item: array<{_ITEM}>>>, _damage string"
 _NOT_ELEMENTS = r"(?s)<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>"
 _ONE_RSS_ELEMENT = r"(?s)^\s*<rss(?=[\s/>])[^>]*+(?:(?<=/)>|>(?>.*?</rss\s*>))\s*\z"
 
+# The XML reader also ignores entities that a feed declares itself. Short literal ones are therefore put in before
+# parsing. Those that point at files or at other entities never are, so a feed cannot read or inflate anything.
+_LITERAL = r"(?:[^{quote}&%]|&(?:#\w+|amp|lt|gt|quot|apos);){{0,200}}+"
+_DECLARED = "|".join(f"{quote}{_LITERAL.format(quote=quote)}{quote}" for quote in (r"\x22", r"\x27"))
+_DECLARATION = rf"<!ENTITY\s+([\w.:-]+)\s+({_DECLARED})"
+_AROUND_REFERENCES = r"(?s)<!\[CDATA\[.*?\]\]>|&[\w.:-]+;|[^<&]+|."
+
+# In a field, the reader returns nested tags as text. Marking them first tells them from text that looks like a tag.
+_MARK = "__nested__"
+_TO_MARK = r"(?s)<!\[CDATA\[.*?\]\]>|</?(?!(?:rss|channel|item|title|link|pubDate|updated)[\s/>])[A-Za-z_][\w.:-]*+"
+
+
+def _with_own_entities(text: str) -> str:
+    names, values = (f"regexp_extract_all({text}, r'{_DECLARATION}', {group})" for group in (1, 2))
+    declared = f"zip_with({names}, {values}, (n, v) -> array(concat('&', n, ';'), substr(v, 2, length(v) - 2)))"
+    pieces = f"regexp_extract_all({text}, r'{_AROUND_REFERENCES}', 0)"
+    replaced = f"aggregate({declared}, {pieces}, (parts, d) -> transform(parts, p -> IF(p = d[0], d[1], p)))"
+    return f"IF(contains({text}, '<!ENTITY'), array_join({replaced}, ''), {text})"
+
+
+def _field(name: str) -> str:
+    """The text of an item's first element of that name."""
+    return trimmed(rf"regexp_replace(get(item.{name}, 0), r'</?[\w.:-]+{_MARK}[^<>]*>|{_MARK}', '')")
+
 
 def parse_feeds(responses: DataFrame) -> DataFrame:
     """Add ``items``: the items of all channels in document order, or null unless the payload is well-formed RSS."""
-    text = r"trim(LEADING '\uFEFF' FROM payload)"
+    text = r"trim(LEADING '﻿' FROM payload)"
     is_rss = f"regexp_replace({text}, r'{_NOT_ELEMENTS}', '') RLIKE r'{_ONE_RSS_ELEMENT}'"
-    document = f"from_xml({text}, '{_DOCUMENT}', map('columnNameOfCorruptRecord', '_damage'))"
+    prepared = f"regexp_replace({_with_own_entities(text)}, r'{_TO_MARK}', '$0{_MARK}')"
+    document = f"from_xml({prepared}, '{_DOCUMENT}', map('columnNameOfCorruptRecord', '_damage'))"
     items = "flatten(array_compact(coalesce(document.channel.item, array())))"
     return responses.selectExpr("*", f"IF({is_rss}, {document}, NULL) AS document").selectExpr(
         *responses.columns, f"IF(document IS NOT NULL AND document._damage IS NULL, {items}, NULL) AS items"
@@ -31,10 +56,12 @@ def feed_entries(responses: DataFrame, limit: int | None = None) -> DataFrame:
     An item is dated by its ``pubDate``, failing that by its ``updated``, and otherwise stays undated.
     """
     items = "items" if limit is None else f"slice(items, 1, {limit})"
-    fields = (f"{trimmed(f'get(item.{name}, 0)')} AS {name}" for name in ("title", "link", "pubDate", "updated"))
+    fields = (f"{_field(name)} AS {name}" for name in ("title", "link", "pubDate", "updated"))
     return (
         parse_feeds(responses.dropDuplicates(["response_id"]))
-        .selectExpr("response_id", "ticker", "pulled_at", f"posexplode({items}) AS (pos, item)")
+        .selectExpr("response_id", "ticker", "pulled_at", f"posexplode_outer({items}) AS (pos, item)")
+        # A plain explode would infer a filter on the items, and pushing that down parses every payload again.
+        .where("pos IS NOT NULL")
         .selectExpr("response_id", "pos", "ticker", "pulled_at", *fields)
         .selectExpr(
             "response_id",

@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame
 from brinkwatch.functions.sql import is_in, literal
 from brinkwatch.schemas import INDICATOR_CODES
 
-# A variant keeps JSON types apart, where ``from_json`` would accept text for a number.
-# The parser ignores what trails a document, so the payload is wrapped in one whose last field must be reached.
-_WRAPPED = """try_parse_json(concat('{"body":', payload, ',"whole":true}'))"""
-_IS_WHOLE = "try_variant_get(document, '$.whole', 'boolean')"
-_RECORDS = "try_variant_get(document, '$.body[1]', 'array<struct<date: string, value: variant>>')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# The parser ignores what trails a document, so the payload is wrapped in a list that must end with its own digest.
+_WRAPPED = f"""from_json(concat('[', payload, ',["', md5(payload), '"]]'), 'array<array<string>>', {_STRICT})"""
+_IS_WHOLE = "size(document) = 2 AND document[1] = array(md5(payload))"
+_HAS_LIST = "get_json_object(payload, '$[1][0]') IS NOT NULL"
+
+# A variant keeps JSON types apart, where a double would accept text for a number.
+_RECORDS = "from_json(get(document[0], 1), 'array<struct<date: string, value: variant>>')"
 _HAS_VALUE = "r IS NULL OR (r.value IS NOT NULL AND NOT is_variant_null(r.value))"
 _IS_SOUND = r"r.date RLIKE r'^\d{4}\z' AND schema_of_variant(r.value) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
 
@@ -35,7 +39,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         WHEN size(records) > 0 AND forall(records, r -> {_IS_SOUND}) THEN 'ok'
         ELSE 'unreadable' END"""
     readings = "transform(records, r -> struct(int(r.date) AS year, double(r.value) AS value))"
-    records = f"transform(array({_WRAPPED}), document -> IF({_IS_WHOLE}, filter({_RECORDS}, r -> {_HAS_VALUE}), NULL))"
+    valued = f"filter({_RECORDS}, r -> {_HAS_VALUE})"
+    records = f"transform(array({_WRAPPED}), document -> IF({_IS_WHOLE} AND {_HAS_LIST}, {valued}, NULL))"
     # Passing the records through a generator keeps later filters from being pushed down into a second parse.
     return (
         responses.selectExpr("*", f"explode({records}) AS records")

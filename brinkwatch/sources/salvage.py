@@ -4,6 +4,9 @@ Entries are cut out at their opening tags and each field is matched on its own,
 so damage in one place costs only the field that it hits.
 """
 
+import json
+from html.entities import html5
+
 from pyspark.sql import DataFrame
 
 from brinkwatch.functions.dates import iso_time, mail_time
@@ -11,24 +14,8 @@ from brinkwatch.functions.sql import literal
 from brinkwatch.functions.text import trimmed
 from brinkwatch.sources.feeds import parse_feeds
 
-# The entities of XML, and the HTML entities that feeds most often use without declaring them.
-_ENTITIES = {
-    "&amp;": "&",
-    "&lt;": "<",
-    "&gt;": ">",
-    "&quot;": '"',
-    "&apos;": "'",
-    "&nbsp;": "\N{NO-BREAK SPACE}",
-    "&ndash;": "\N{EN DASH}",
-    "&mdash;": "\N{EM DASH}",
-    "&lsquo;": "\N{LEFT SINGLE QUOTATION MARK}",
-    "&rsquo;": "\N{RIGHT SINGLE QUOTATION MARK}",
-    "&ldquo;": "\N{LEFT DOUBLE QUOTATION MARK}",
-    "&rdquo;": "\N{RIGHT DOUBLE QUOTATION MARK}",
-    "&hellip;": "\N{HORIZONTAL ELLIPSIS}",
-    "&euro;": "\N{EURO SIGN}",
-    "&pound;": "\N{POUND SIGN}",
-}
+# Feeds use the entities of HTML without declaring them. A map is searched in order, so the commonest comes first.
+_ENTITIES = {"&amp;": "&"} | {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
 
 # The zone names that mail-style dates may use besides GMT and UTC, with their offsets.
 _ZONES = {
@@ -47,14 +34,25 @@ _ZONES = {
 # The elements that date an entry in RSS, Atom and RDF feeds, best first.
 _DATE_ELEMENTS = ("pubDate", "published", "dc:date", "updated")
 
-_TEXT_PIECE = r"(?s)<!\[CDATA\[.*?\]\]>|</?[A-Za-z][^<>]*>|&#?\w+;|[^<&]+|."
+_SECTION = r"(?s)<!\[CDATA\[(?:[^\]<]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>|<!--.*?-->|(?:[^<]++|<(?!!))++|."
+_SOURCE_BLOCK = r"(?i)<source(?:\s[^>]*)?(?<!/)>(?:[^<]++|<(?!/?(?:item|entry|source)\b))*+(?:</source\s*>|\z)"
+_TEXT_PIECE = r"(?s)</?[A-Za-z][^<>]*>|&#?\w+;|[^<&]+|."
 _ATOM_LINK = r"""(?i)<link(?![^>]*\srel=["'](?!alternate))[^>]*\shref=["']([^"']*)["']"""
 
 
 def _lookup(table: dict[str, str], key: str) -> str:
     """The table's value for the key, or the key itself."""
-    pairs = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in table.items())
-    return f"coalesce(try_element_at(map({pairs}), {key}), {key})"
+    return f"coalesce(try_element_at(from_json({literal(json.dumps(table))}, 'map<string, string>'), {key}), {key})"
+
+
+def _masked(payload: str) -> str:
+    """The payload with CDATA escaped, and without the comments and ``source`` blocks whose tags would mislead."""
+    piece = """CASE
+        WHEN startswith(p, '<![CDATA[') THEN replace(replace(substr(p, 10, length(p) - 12), '&', '&amp;'), '<', '&lt;')
+        WHEN startswith(p, '<!--') THEN ''
+        ELSE p END"""
+    plain = f"array_join(transform(regexp_extract_all({payload}, r'{_SECTION}', 0), p -> {piece}), '')"
+    return f"regexp_replace({plain}, r'{_SOURCE_BLOCK}', '')"
 
 
 def _character(code: str) -> str:
@@ -63,9 +61,8 @@ def _character(code: str) -> str:
 
 
 def _plain_text(markup: str) -> str:
-    """The markup without tags, with CDATA and entities resolved. A stray ``&`` or ``<`` stays as it is."""
+    """The markup without tags, with entities resolved. A stray ``&`` or ``<`` stays as it is."""
     piece = rf"""CASE
-        WHEN startswith(p, '<![CDATA[') THEN substr(p, 10, length(p) - 12)
         WHEN startswith(p, '<') AND length(p) > 1 THEN ''
         WHEN NOT startswith(p, '&') THEN p
         WHEN p RLIKE r'^&#\d{{1,7}};' THEN {_character("int(substr(p, 3, length(p) - 3))")}
@@ -97,10 +94,11 @@ def salvage_entries(responses: DataFrame) -> DataFrame:
         WHEN NOT payload RLIKE r'(?i)</rss\s*>' THEN 'truncated'
         ELSE 'ill_formed' END"""
     kept = ("response_id", "entry_pos", "ticker", "pulled_at")
+    rejected = f"IF(items IS NULL, {_masked('payload')}, NULL)"
     stamps = f"array_remove(array({', '.join(map(_element, _DATE_ELEMENTS))}), '')"
     return (
         parse_feeds(responses.dropDuplicates(["response_id"]))
-        .selectExpr("response_id", "ticker", "pulled_at", "explode(array(IF(items IS NULL, payload, NULL))) AS payload")
+        .selectExpr("response_id", "ticker", "pulled_at", f"explode(array({rejected})) AS payload")
         .where("payload IS NOT NULL")
         .selectExpr("*", f"{defect} AS defect")
         .selectExpr("*", r"posexplode(split(payload, r'(?i)<(?:item|entry)(?=[\s/>])')) AS (entry_pos, rest)")

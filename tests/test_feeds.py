@@ -127,3 +127,27 @@ def test_salvage_of_damaged_feeds_returns_the_entries_of_the_sound_ones(spark, s
     broken = [row | {"payload": row["payload"].replace(sound, damaged)} for row in responses]
     recovered = salvage_entries(table(spark, LANDED["feed_responses"], broken)).drop("defect")
     assert_matches(recovered, [entry for entry in plain.feed_entries(small_dir) if entry["title"] or entry["link"]])
+
+
+def test_declared_entities_and_nested_tags_give_plain_text(spark, tmp_path):
+    declared = """<!DOCTYPE rss [<!ENTITY co "Acme &amp; Co"><!ENTITY file SYSTEM "file:///etc/hostname">]>"""
+    feed = "<rss><channel><item><title>{}</title></item></channel></rss>"
+    payloads = [
+        declared + feed.format("&co; <![CDATA[&co;]]>"),
+        feed.format("a <b class='x'>bold</b> c<br/> &lt;i&gt; <![CDATA[<u>]]>"),
+        declared + feed.format("&file;"),
+    ]
+    land(tmp_path, "feed_responses", as_responses(payloads))
+    titles = tuples(ingest.feed_entries(spark, tmp_path), "response_id", "title")
+    assert titles == [(0, "Acme & Co &co;"), (1, "a bold c <i> <u>")]
+
+
+def test_salvage_is_not_misled_by_sources_comments_or_cdata(spark):
+    payloads = [
+        "<feed><entry><source><title>Feed name</title></source><title>Story</title></entry></feed>",
+        "<rss><!-- <item><title>Old</title></item> --><item><title><![CDATA[An <item> &amp; more]]></title></item>",
+        "<rss><item><source>Wire<title>Soci&eacute;t&eacute; &bogus;</title><item><title>Next</title></source>",
+    ]
+    found = salvage_entries(table(spark, LANDED["feed_responses"], as_responses(payloads)))
+    expected = [(0, 1, "Story"), (1, 1, "An <item> &amp; more"), (2, 1, "Société &bogus;"), (2, 2, "Next")]
+    assert tuples(found, "response_id", "entry_pos", "title") == expected
