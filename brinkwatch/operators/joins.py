@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds much of a table."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ ROWS_PER_TASK = 1_000_000
 
 def _fits_broadcast(known: DataFrame, limit: int | None = None) -> bool:
     """Whether a stored table has at most ``limit`` rows, and its texts and lists are small as well."""
-    unbounded = [name for name, kind in known.dtypes if kind.startswith(("string", "binary", "array"))]
+    unbounded = [name for name, kind in known.dtypes if re.search("string|binary|array", kind)]
     width = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in unbounded)))
     rows, text_bytes = known.agg(F.count("*"), F.sum(width)).first()
     return rows <= (BROADCAST_ROWS if limit is None else limit) and (text_bytes or 0) <= BROADCAST_TEXT_BYTES

@@ -2,7 +2,7 @@
 
 A story that names a handful of tickers is unfolded into pairs, at a bounded cost per mention. A wide story, such as a
 market wrap that names most of them, never is. Tickers with the same set of wide stories form a block, and ties
-through wide stories are kept between blocks. Both forms together give exactly the ties of the full graph.
+between blocks are reduced to sums inside tasks. Both forms together give exactly the ties of the full graph.
 """
 
 from dataclasses import dataclass
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.operators.components import component_roots
-from brinkwatch.operators.joins import SaltedRows, broadcast_if_small, salted_join, sized_for_join
+from brinkwatch.operators.joins import SaltedRows, lookup_join, salted_join
+from brinkwatch.operators.overlaps import BLOCKS_PER_BAND, Overlaps
+from brinkwatch.operators.ranking import number_rows
 from brinkwatch.runtime import checkpointed, written
 
 FEWEST_SHARED_STORIES = 2
 WIDEST_NARROW_STORY = 64
 
-_BLOCKS_PER_TASK = 1_000
+_PAIRS_PER_TASK = 10_000
 _STEPS_PER_CHECKPOINT = 6
 
 
@@ -30,54 +32,43 @@ class Ties:
     Attributes:
         pairs: ``(ticker, other, weight, is_new)``. ``weight`` counts the shared stories that no block tie covers,
             and ``is_new`` is 0 if a block tie joins the two as well.
-        members: ``(ticker, block)`` for the tickers with enough wide stories to tie; ``None`` if there are none.
-            A block is named after its first ticker.
-        block_ties: ``(block, other, weight)``, each block's tie with itself included. Every member of one block is
-            tied to every member of the other.
+        members: ``(ticker, block, n_stories)`` for the tickers with enough wide stories to tie, if there are any.
+        leaders: ``(block, leader)``, each block's first ticker.
+        overlaps: The ties between blocks. Every member of one block is tied to every member of the other.
     """
 
     pairs: DataFrame
-    members: DataFrame | None = None
-    block_ties: DataFrame | None = None
+    members: SaltedRows | None = None
+    leaders: DataFrame | None = None
+    overlaps: Overlaps | None = None
 
     def groups(self) -> DataFrame:
         """``(ticker, group_ticker)`` for each tied ticker that is not the first of its connected group."""
         edges = self.pairs.where("ticker < other").selectExpr("ticker", "other")
         if self.members is not None:
-            edges = edges.union(self.members).union(self.block_ties.selectExpr("block", "other"))
+            roots = component_roots(self.overlaps.links()).toDF("block", "root").join(self.leaders, "block")
+            across = lookup_join(roots, self.leaders.toDF("root", "other"), ["root"]).select("leader", "other")
+            edges = edges.union(self.members.join(self.leaders).select("ticker", "leader")).union(across)
         return component_roots(edges).toDF("ticker", "group_ticker")
 
     def degrees(self) -> DataFrame:
         """``n_ties`` and their ``total_weight`` per tied ticker."""
         shares = self.pairs.selectExpr("ticker", "bigint(is_new) AS n_ties", "weight")
         if self.members is not None:
-            reach = self.block_sums(self.members.selectExpr("ticker", "1L AS value"))
-            shares = shares.union(reach.selectExpr("ticker", "plain", "weighted"))
+            reach = self.block_sums(self.members.rows.selectExpr("ticker", "1L AS value"))
+            shares = shares.union(reach.selectExpr("ticker", "bigint(plain)", "bigint(weighted)"))
         totals = shares.groupBy("ticker").agg(*exprs("sum(n_ties) AS n_ties", "sum(weight) AS total_weight"))
         return totals.where("n_ties > 0")
 
     def block_sums(self, values: DataFrame) -> DataFrame:
         """Per member, the ``plain`` and the ``weighted`` sum of ``value`` over its partners through block ties."""
-        valued = self.members.join(values, "ticker")
-        totals = valued.groupBy(F.expr("block AS other")).agg(F.expr("sum(value) AS total"))
-        reached = (
-            salted_join(self.block_ties, totals, ["other"])
-            .groupBy("block")
-            .agg(
-                *exprs(
-                    "sum(total) AS plain",
-                    "sum(weight * total) AS weighted",
-                    "max(IF(block = other, weight, NULL)) AS own_weight",
-                )
-            )
-        )
-        own = salted_join(self.members, reached, ["block"]).join(values, "ticker")
-        return own.selectExpr("ticker", "plain - value AS plain", "weighted - own_weight * value AS weighted")
+        totals = self.members.rows.join(values, "ticker").groupBy("block").agg(F.expr("sum(value) AS value"))
+        own = self.members.join(self.overlaps.sums(totals)).join(values, "ticker")
+        return own.selectExpr("ticker", "plain - value AS plain", "weighted - n_stories * value AS weighted")
 
 
-def _both_ways(pairs: DataFrame, first: str) -> DataFrame:
-    ends = f"array_distinct(array(struct(a AS {first}, b AS other), struct(b AS {first}, a AS other)))"
-    return pairs.selectExpr(f"inline({ends})", "* EXCEPT (a, b)")
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (ticker, other)", "* EXCEPT (a, b)")
 
 
 def _narrow_pairs(mentions: DataFrame) -> DataFrame:
@@ -95,43 +86,30 @@ def _narrow_pairs(mentions: DataFrame) -> DataFrame:
 
 def _wide_in_common(pairs: DataFrame, mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     """``(a, b, n_wide)`` for the pairs that share a wide story, by looking up those of the ticker that has fewer."""
-    sized = pairs.join(profiles.selectExpr("ticker AS a", "n_stories AS n_a"), "a").join(
-        profiles.selectExpr("ticker AS b", "n_stories AS n_b"), "b"
-    )
+    for end in ("a", "b"):
+        pairs = lookup_join(pairs, profiles.selectExpr(f"ticker AS {end}", f"n_stories AS n_{end}"), [end])
+    ordered = pairs.selectExpr("a", "b", "IF(n_a <= n_b, a, b) AS ticker", "IF(n_a <= n_b, b, a) AS busier")
     return (
-        sized.selectExpr("a", "b", "IF(n_a <= n_b, a, b) AS ticker", "IF(n_a <= n_b, b, a) AS busier")
-        .join(mentions, "ticker")
+        salted_join(ordered, mentions, ["ticker"], rows_per_task=_PAIRS_PER_TASK)
         .join(mentions.selectExpr("ticker AS busier", "link"), ["busier", "link"], "semi")
         .groupBy("a", "b")
         .agg(F.expr("count(*) AS n_wide"))
     )
 
 
-def _block_candidates(blocks: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Pairs of blocks that may be tied.
-
-    Blocks that share two stories also share one that is the widest of neither, so each block's widest is left out.
-    """
-    stories = checkpointed(
-        mentions.join(blocks.selectExpr("block AS ticker", "widest"), "ticker")
-        .where("link != widest")
-        .selectExpr("link", "ticker AS a")
-    )
-    met = salted_join(stories, stories.selectExpr("link", "a AS b"), ["link"], rows_per_task=_BLOCKS_PER_TASK)
-    return met.where("a <= b").selectExpr("a", "b").distinct()
-
-
-def story_ties(headlines: DataFrame, widest_narrow: int = WIDEST_NARROW_STORY) -> Ties:
+def story_ties(
+    headlines: DataFrame, widest_narrow: int = WIDEST_NARROW_STORY, blocks_per_band: int = BLOCKS_PER_BAND
+) -> Ties:
     """The ties among the tickers of ``headlines``. A story is a distinct non-empty link."""
     mentions = checkpointed(headlines.where("link != ''").selectExpr("link", "ticker").distinct())
     widths = mentions.groupBy("link").agg(F.expr("count(*) AS width"))
-    wide_stories = broadcast_if_small(widths.where(f"width > {widest_narrow}"))
+    wide_stories = checkpointed(widths.where(f"width > {widest_narrow}"))
     if wide_stories.isEmpty():
         tied = _narrow_pairs(mentions).where(f"n_narrow >= {FEWEST_SHARED_STORIES}")
-        return Ties(checkpointed(_both_ways(tied.selectExpr("a", "b", "n_narrow AS weight", "1 AS is_new"), "ticker")))
+        return Ties(checkpointed(_both_ways(tied.selectExpr("a", "b", "n_narrow AS weight", "1 AS is_new"))))
 
-    narrow = checkpointed(_narrow_pairs(mentions.join(wide_stories, "link", "anti")))
-    wide = checkpointed(mentions.join(wide_stories, "link"))
+    narrow = checkpointed(_narrow_pairs(lookup_join(mentions, wide_stories, ["link"], "anti")))
+    wide = checkpointed(lookup_join(mentions, wide_stories, ["link"]))
     # A 128-bit fingerprint stands for a ticker's set of wide stories, which could be too large to collect.
     profiles = checkpointed(
         wide.groupBy("ticker").agg(
@@ -149,16 +127,18 @@ def story_ties(headlines: DataFrame, widest_narrow: int = WIDEST_NARROW_STORY) -
         .selectExpr("*", f"int(n_wide < {FEWEST_SHARED_STORIES}) AS is_new")
         .selectExpr("a", "b", "n_narrow + is_new * n_wide AS weight", "is_new")
     )
-    pairs = checkpointed(_both_ways(tied, "ticker"))
+    pairs = checkpointed(_both_ways(tied))
     tying = profiles.where(f"n_stories >= {FEWEST_SHARED_STORIES}")
     if tying.isEmpty():
         return Ties(pairs)
 
-    blocks = checkpointed(tying.groupBy("fingerprint", "widest").agg(F.expr("min(ticker) AS block")))
-    members = checkpointed(salted_join(tying, blocks, ["fingerprint"]).selectExpr("ticker", "block"))
-    overlaps = _wide_in_common(_block_candidates(blocks, wide), wide, profiles)
-    block_ties = overlaps.where(f"n_wide >= {FEWEST_SHARED_STORIES}").withColumnRenamed("n_wide", "weight")
-    return Ties(pairs, members, checkpointed(_both_ways(block_ties, "block")))
+    # Blocks with the same widest story get neighbouring numbers, so that a story meets few bands.
+    blocks = tying.groupBy("fingerprint", "widest").agg(F.expr("min(ticker) AS leader"))
+    blocks = number_rows(blocks, ["widest", "leader"], "block").rows
+    members = checkpointed(salted_join(tying, blocks, ["fingerprint"]).select("ticker", "block", "n_stories"))
+    told = lookup_join(wide, blocks.selectExpr("leader AS ticker", "block"), ["ticker"]).select("block", "link")
+    overlaps = Overlaps(told, FEWEST_SHARED_STORIES, blocks_per_band)
+    return Ties(pairs, SaltedRows(members, ["block"]), blocks.select("block", "leader"), overlaps)
 
 
 def mention_groups(headlines: DataFrame, widest_narrow: int = WIDEST_NARROW_STORY) -> DataFrame:
@@ -172,7 +152,7 @@ def mention_groups(headlines: DataFrame, widest_narrow: int = WIDEST_NARROW_STOR
         .join(groups, "ticker", "left")
         .join(ties.degrees(), "ticker", "left")
         .withColumn("group_ticker", F.expr("coalesce(group_ticker, ticker)"))
-        .join(broadcast_if_small(sizes), "group_ticker", "left")
+        .transform(lookup_join, checkpointed(sizes), ["group_ticker"], "left")
         .selectExpr("ticker", "group_ticker", "coalesce(group_size, 1) AS group_size", "coalesce(n_ties, 0) AS n_ties")
     )
 
@@ -190,10 +170,10 @@ def spread_scores(
     so the number of steps follows from the tolerance and not from the graph.
     """
     scores = checkpointed(scores.selectExpr("ticker", "score"))
-    ties = story_ties(headlines.join(sized_for_join(scores), "ticker", "semi"), widest_narrow)
+    ties = story_ties(lookup_join(headlines, scores, ["ticker"], "semi"), widest_narrow)
     tied = checkpointed(scores.join(ties.degrees(), "ticker"))
     pull = f"{literal(contagion)} / total_weight"
-    shares = ties.pairs.join(tied, "ticker").selectExpr("ticker", "other", f"weight * {pull} AS share")
+    shares = lookup_join(ties.pairs, tied, ["ticker"]).selectExpr("ticker", "other", f"weight * {pull} AS share")
     edges = SaltedRows(checkpointed(shares), ["other"])
     own = tied.selectExpr("ticker", f"{literal(1 - contagion)} * score AS value")
 

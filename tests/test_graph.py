@@ -5,6 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from brinkwatch import runtime
+from brinkwatch.operators import overlaps
+from brinkwatch.operators import ties as tie_steps
 from brinkwatch.operators.components import component_roots
 from brinkwatch.operators.ties import mention_groups, spread_scores, story_ties
 from brinkwatch.plans import monitoring
@@ -53,17 +56,44 @@ def test_groups_do_not_depend_on_where_wide_stories_begin(spark, tangled_dir, wi
 def test_stories_that_name_everyone_are_never_unfolded_into_pairs(spark):
     everyone = spark.range(20_000).selectExpr("string(id) AS ticker", "explode(array('a', 'b', 'c')) AS link")
     ties = story_ties(everyone)
-    assert (ties.pairs.count(), ties.block_ties.count()) == (0, 1)
+    assert (ties.pairs.count(), ties.leaders.count()) == (0, 1)
     degrees = ties.degrees().groupBy("n_ties", "total_weight").count()
     assert tuples(degrees, "n_ties", "total_weight", "count") == [(19_999, 3 * 19_999, 20_000)]
 
 
-def test_components_follow_long_chains(spark):
+def test_unevenly_overlapping_wide_stories_are_exact_and_stored_in_linear_space(spark, monkeypatch):
+    stored_rows = {}
+
+    def counting(store, size):
+        def counted(rows):
+            rows = store(rows)
+            stored_rows[size] = stored_rows.get(size, 0) + rows.count()
+            return rows
+
+        return counted
+
+    for size in (300, 600):
+        for module, name in ((tie_steps, "checkpointed"), (overlaps, "written")):
+            monkeypatch.setattr(module, name, counting(getattr(runtime, name), size))
+        named = np.random.default_rng(size).random((size, 20)) < 0.5
+        mentions = [(f"{ticker:03}", str(story)) for ticker, story in np.argwhere(named)]
+        ties = story_ties(small_table(spark, mentions, {"ticker": "string", "link": "string"}), blocks_per_band=128)
+        shared = named.astype(int) @ named.T * (1 - np.eye(size, dtype=int))
+        shared *= shared >= 2
+        expected = [(f"{ticker:03}", np.count_nonzero(row), row.sum()) for ticker, row in enumerate(shared)]
+        expected = [row for row in expected if row[1]]
+        assert tuples(ties.degrees(), "ticker", "n_ties", "total_weight") == expected
+    assert stored_rows[600] < 2.2 * stored_rows[300]
+    assert tuples(ties.groups(), "group_ticker") == [("000",)] * (len(expected) - 1)
+
+
+@pytest.mark.parametrize("edges_per_task", [200, 1000])
+def test_components_follow_long_chains(spark, edges_per_task):
     nodes = list(range(600))
     random.Random(4).shuffle(nodes)
     chains = nodes[:500], nodes[500:]
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(7, 7), (900, 900)]
-    roots = component_roots(small_table(spark, edges, {"a": "int", "b": "int"}))
+    roots = component_roots(small_table(spark, edges, {"a": "int", "b": "int"}), edges_per_task)
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert tuples(roots, "node", "root") == sorted(expected)
 
