@@ -41,15 +41,33 @@ def feature_rows(
     A day without a match in a source has nulls. A source that is ``None`` leaves its columns in place: all null,
     except that the news count is then 0. ``calendar`` is needed when ``prices`` is only part of the price table.
     """
+    daily_news = None if news is None else daily_sentiment(news)
+    return features_from_daily(prices, issuers, annual_macro, daily_news, settings, calendar)
+
+
+def features_from_daily(
+    prices: DataFrame,
+    issuers: DataFrame,
+    annual_macro: DataFrame | None,
+    daily_news: DataFrame | None,
+    settings: Settings = DEFAULTS,
+    calendar: DataFrame | None = None,
+) -> DataFrame:
+    """``feature_rows`` from news that is already reduced to its daily features."""
+    factors = price_factors(fill_prices(prices, calendar, facts=daily_news))
+    placed = factors.join(issuers.selectExpr("ticker", "country"), "ticker", "left")
+    return completed_features(placed, annual_macro, settings)
+
+
+def completed_features(factors: DataFrame, annual_macro: DataFrame | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the macro figures of each row's ``country`` to price factors, and stand-ins for a missing source."""
     stand_ins = {}
-    if news is None:
+    if not _WITHOUT_NEWS.keys() <= set(factors.columns):
         log.warning("Building features without news")
         stand_ins |= _WITHOUT_NEWS
-    filled = fill_prices(prices, calendar, facts=None if news is None else daily_sentiment(news))
-    rows = price_factors(filled).join(issuers.selectExpr("ticker", "country"), "ticker", "left")
     if annual_macro is None:
         log.warning("Building features without macro figures")
         stand_ins |= _WITHOUT_MACRO
     else:
-        rows = with_macro(rows, annual_macro, settings.macro_lag_months, settings.macro_carry_years)
-    return rows.selectExpr(*(f"{stand_ins.get(column, column)} AS {column}" for column in FEATURE_ROWS), "country")
+        factors = with_macro(factors, annual_macro, settings.macro_lag_months, settings.macro_carry_years)
+    return factors.selectExpr(*(f"{stand_ins.get(column, column)} AS {column}" for column in FEATURE_ROWS), "country")

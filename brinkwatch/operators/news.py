@@ -63,9 +63,17 @@ def news_from_archive(headlines: DataFrame) -> DataFrame:
     )
 
 
-def _daily_tallies(news: DataFrame) -> DataFrame:
-    days = news.where("published_utc IS NOT NULL").groupBy(*exprs("ticker", f"{utc_day('published_utc')} AS date"))
-    return days.agg(*exprs(*(f"{tally} AS {name}" for name, tally in _TALLIES.items())))
+def daily_tallies(news: DataFrame, *also_by: str) -> DataFrame:
+    """Sums and counts per ticker, UTC day and any further expressions. Unlike the features, they can be added up."""
+    keys = exprs("ticker", f"{utc_day('published_utc')} AS date", *also_by)
+    tallies = exprs(*(f"{tally} AS {name}" for name, tally in _TALLIES.items()))
+    return news.where("published_utc IS NOT NULL").groupBy(*keys).agg(*tallies)
+
+
+def sentiment_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The news features per ticker and day, from any number of tallies for each."""
+    totals = tallies.groupBy("ticker", "date").agg(*exprs(*(f"sum({name}) AS {name}" for name in _TALLIES)))
+    return totals.selectExpr("ticker", "date", *_FEATURES_FROM_TALLIES)
 
 
 def daily_sentiment(news: DataFrame) -> DataFrame:
@@ -73,7 +81,7 @@ def daily_sentiment(news: DataFrame) -> DataFrame:
 
     Mean and count cover the headlines that have a sentiment; the negative share is taken of all headlines.
     """
-    return _daily_tallies(news).selectExpr("ticker", "date", *_FEATURES_FROM_TALLIES)
+    return daily_tallies(news).selectExpr("ticker", "date", *_FEATURES_FROM_TALLIES)
 
 
 def session_sentiment(news: DataFrame, prices: DataFrame) -> DataFrame:
@@ -87,7 +95,7 @@ def session_sentiment(news: DataFrame, prices: DataFrame) -> DataFrame:
     whole = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     sums = (f"sum({name}) AS {name}" for name in _TALLIES)
     return (
-        _daily_tallies(news)
+        daily_tallies(news)
         .unionByName(sessions, allowMissingColumns=True)
         .selectExpr(
             "ticker",

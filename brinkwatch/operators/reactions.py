@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.dates import utc_day
+from brinkwatch.operators.joins import lookup_join
 from brinkwatch.operators.ranking import sorted_ranges
+from brinkwatch.runtime import checkpointed
 
 WAIT_HOURS = 72
 
@@ -27,16 +29,15 @@ def _offers(pulls: DataFrame, news_days: DataFrame, wait_hours: int) -> DataFram
     A quote answers only news of its trading day or earlier. Of the quotes pulled after a day only the first can matter.
     """
     pulled_on = utc_day("pulled_at")
+    dated = pulls.selectExpr(
+        "ticker",
+        "date",
+        "pulled_at",
+        "struct(pulled_at, -unix_date(date) AS age, price) AS quote",
+        f"explode(sequence(date_sub({pulled_on}, {reach_days(wait_hours)}), {pulled_on})) AS day",
+    )
     return (
-        pulls.selectExpr(
-            "ticker",
-            "date",
-            "pulled_at",
-            "struct(pulled_at, -unix_date(date) AS age, price) AS quote",
-            f"explode(sequence(date_sub({pulled_on}, {reach_days(wait_hours)}), {pulled_on})) AS day",
-        )
-        .where("day <= date")
-        .join(news_days, _DAY, "semi")
+        lookup_join(dated.where("day <= date"), checkpointed(news_days), _DAY, "semi")
         .groupBy(*_DAY, F.expr(f"IF(day = {pulled_on}, pulled_at, NULL) AS same_day_pull"))
         .agg(F.expr("min(quote) AS quote"))
         .selectExpr(*_DAY, "quote.pulled_at AS instant", "quote")

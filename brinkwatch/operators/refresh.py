@@ -5,14 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.functions.dates import utc_day
 from brinkwatch.functions.sql import exprs, literal
-from brinkwatch.operators.features import feature_rows
-from brinkwatch.operators.joins import broadcast_if_small
-from brinkwatch.operators.prices import FACTOR_REACH, as_pulls, daily_prices, in_universe, prices_since
+from brinkwatch.operators.joins import sized_for_join
+from brinkwatch.operators.prices import FACTOR_REACH
 from brinkwatch.runtime import small_table
 from brinkwatch.schemas import FEATURES
-from brinkwatch.settings import DEFAULTS, Settings
 
 CHANGE_TOLERANCE = 1e-7
 
@@ -41,48 +38,27 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _causes(pulls: DataFrame, headlines: DataFrame | None, issuers: DataFrame, new_dates: list[date]) -> DataFrame:
-    """The tickers and dates at which a change can start. A date that is new to the calendar shifts every ticker."""
-    causes = pulls.selectExpr("ticker", "date")
-    if headlines is not None:
-        causes = causes.unionByName(headlines.selectExpr("ticker", f"{utc_day('published_utc')} AS date"))
-    if new_dates:
-        causes = causes.unionByName(issuers.selectExpr("ticker", f"{literal(min(new_dates))} AS date"))
-    return causes
+def refresh_calendar(days: DataFrame, since: datetime) -> tuple[DataFrame, date | None]:
+    """Number the trading ``days``, and find the earliest of them that was first pulled from ``since`` on."""
+    known = sorted(days.selectExpr("date", f"first_pulled_at >= {literal(since)} AS is_new").collect())
+    rows = [(at, day.date, len(known), known[max(at - FACTOR_REACH, 0)].date) for at, day in enumerate(known)]
+    return small_table(days.sparkSession, rows, _CALENDAR), next((day.date for day in known if day.is_new), None)
 
 
-def feature_changes(
-    stored: DataFrame,
-    quotes: DataFrame,
-    issuers: DataFrame,
-    annual_macro: DataFrame | None,
-    headlines: DataFrame | None,
-    since: datetime,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """The inserts, updates and deletes that bring features built from the pulls before ``since`` up to date.
+def affected_tickers(causes: DataFrame, issuers: DataFrame, calendar: DataFrame, new_date: date | None) -> DataFrame:
+    """Each ticker that can change, with its first such date and the first date that the factors there reach back to.
 
-    Each ticker is recomputed only from its first affected date, with just the earlier prices that the factors of
-    that date reach back to. ``quotes`` and ``headlines`` hold all pulls, old and new.
+    ``causes`` are the tickers and dates of new pulls. A date that is new to the calendar shifts every issuer.
     """
-    is_new = f"pulled_at >= {literal(since)}"
-    pulls = in_universe(as_pulls(quotes), issuers, settings.start_date)
-    days = sorted(pulls.groupBy("date").agg(F.expr(f"every({is_new}) AS is_new")).collect())
-    calendar = small_table(
-        stored.sparkSession,
-        [(session, day.date, len(days), days[max(session - FACTOR_REACH, 0)].date) for session, day in enumerate(days)],
-        _CALENDAR,
-    )
+    if new_date:
+        causes = causes.unionByName(issuers.selectExpr("ticker", f"{literal(new_date)} AS date"))
+    by_ticker = causes.join(F.broadcast(calendar), "date").groupBy("ticker")
+    return by_ticker.agg(*exprs("min(date) AS changed_from", "min(reaches_to) AS needed_from"))
 
-    new_headlines = None if headlines is None else headlines.where(is_new)
-    causes = _causes(pulls.where(is_new), new_headlines, issuers, [day.date for day in days if day.is_new])
-    affected = broadcast_if_small(
-        causes.join(F.broadcast(calendar), "date")
-        .groupBy("ticker")
-        .agg(*exprs("min(date) AS changed_from", "min(reaches_to) AS needed_from"))
-    )
 
-    prices = prices_since(daily_prices(quotes, issuers, settings.start_date).join(affected, "ticker"), "needed_from")
-    rebuilt = feature_rows(prices, issuers, annual_macro, headlines, settings, calendar.drop("reaches_to"))
+def feature_changes(stored: DataFrame, rebuilt: DataFrame, affected: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes that turn the affected stretches of ``stored`` into those of ``rebuilt``."""
+    earliest = affected.selectExpr("min(changed_from)").first()[0] or date.max
+    stored, affected = stored.where(f"date >= {literal(earliest)}"), sized_for_join(affected)
     old, new = (rows.join(affected, "ticker").where("date >= changed_from") for rows in (stored, rebuilt))
     return _differences(old, new)

@@ -1,25 +1,17 @@
-"""A price history that keeps every correction together with the time in which it was believed.
-
-Stored versions and new pulls are both treated as segments: a price, the span of pulls that gave it, and their number.
-"""
+"""A price history that keeps every correction together with the time in which it was believed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import exprs
-from brinkwatch.operators.joins import sized_for_join
+from brinkwatch.operators.joins import broadcast_if_small
 from brinkwatch.operators.ranking import sorted_ranges
 from brinkwatch.runtime import checkpointed
 
 PRICE_KEY = ["ticker", "date"]
 VERSION_KEY = [*PRICE_KEY, "version"]
 
-_MERGED_SEGMENTS = (
-    "max(price) AS price",
-    "min(valid_from) AS valid_from",
-    "sum(n_pulls) AS n_pulls",
-    "max(last_pulled_at) AS last_pulled_at",
-)
+_OF_VERSION = ("max(price) AS price", "min(pulled_at) AS valid_from", "count(*) AS n_pulls")
 
 
 def _moved(price: str, window: str) -> str:
@@ -27,71 +19,48 @@ def _moved(price: str, window: str) -> str:
     return f"int(row_number() OVER ({window}) > 1 AND NOT {price} <=> lag(price) OVER ({window}))"
 
 
-def _versions_of_quiet_days(segments: DataFrame) -> DataFrame:
+def _versions_of_quiet_days(pulls: DataFrame) -> DataFrame:
     """One shuffle by ticker and day serves every step."""
-    in_day = "PARTITION BY ticker, date ORDER BY valid_from"
+    in_day = "PARTITION BY ticker, date ORDER BY pulled_at"
     return (
-        segments.selectExpr("*", f"lag(valid_from) OVER ({in_day}) AS before", f"{_moved('price', in_day)} AS moved")
-        .where("NOT valid_from <=> before")
-        .withColumn("version", F.expr(f"int(coalesce(first(version) OVER ({in_day}), 1) + sum(moved) OVER ({in_day}))"))
+        pulls.selectExpr("*", f"{_moved('price', in_day)} AS moved")
+        .selectExpr("*", f"int(1 + sum(moved) OVER ({in_day})) AS version")
         .groupBy(*VERSION_KEY)
-        .agg(*exprs(*_MERGED_SEGMENTS))
-        .selectExpr("*", f"lead(valid_from) OVER ({in_day}) AS valid_to")
+        .agg(*exprs(*_OF_VERSION))
+        .selectExpr("*", "lead(valid_from) OVER (PARTITION BY ticker, date ORDER BY version) AS valid_to")
     )
 
 
-def _versions_of_busy_days(segments: DataFrame) -> DataFrame:
+def _versions_of_busy_days(pulls: DataFrame) -> DataFrame:
     """Price moves are counted within sorted ranges, and one row per range adds up the moves that came before it."""
-    in_range = "PARTITION BY ticker, date, _range ORDER BY valid_from"
+    in_range = "PARTITION BY ticker, date, _range ORDER BY pulled_at"
     across = "PARTITION BY ticker, date ORDER BY _range"
     stepped = (
-        sorted_ranges(segments.distinct(), [*PRICE_KEY, "valid_from"])
+        sorted_ranges(pulls, [*PRICE_KEY, "pulled_at"])
         .selectExpr("*", f"{_moved('price', in_range)} AS moved")
         .selectExpr("*", f"sum(moved) OVER ({in_range}) AS step")
     )
     bases = (
         stepped.groupBy(*PRICE_KEY, "_range")
-        .agg(
-            *exprs(
-                "min_by(price, valid_from) AS first_price",
-                "max_by(price, valid_from) AS price",
-                "max(step) AS steps",
-                "max(version) AS version",
-            )
-        )
-        .selectExpr("*", f"{_moved('first_price', across)} AS opens")
-        .selectExpr(
-            *PRICE_KEY,
-            "_range",
-            f"coalesce(first(version) OVER ({across}), 1) + sum(opens + steps) OVER ({across}) - steps AS base",
-        )
+        .agg(*exprs("min_by(price, pulled_at) AS opening", "max_by(price, pulled_at) AS price", "max(step) AS steps"))
+        .selectExpr("*", f"{_moved('opening', across)} AS opens")
+        .selectExpr(*PRICE_KEY, "_range", f"1 + sum(opens + steps) OVER ({across}) - steps AS base")
     )
-    # There is a base for each range and at most one more for each of the few busy days.
     versions = checkpointed(
-        stepped.join(F.broadcast(bases), [*PRICE_KEY, "_range"])
+        stepped.join(broadcast_if_small(bases), [*PRICE_KEY, "_range"])
         .groupBy(*PRICE_KEY, F.expr("int(base + step) AS version"))
-        .agg(*exprs(*_MERGED_SEGMENTS))
+        .agg(*exprs(*_OF_VERSION))
     )
     endings = versions.selectExpr(*PRICE_KEY, "version - 1 AS version", "valid_from AS valid_to")
     return versions.join(endings.hint("merge"), VERSION_KEY, "left")
 
 
-def unseen_pulls(known: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The pulls later than the last one that their day's open version has absorbed. A replayed batch has none."""
-    applied = sized_for_join(known.selectExpr(*PRICE_KEY, "last_pulled_at AS applied_until"))
-    return pulls.join(applied, PRICE_KEY, "left").where("applied_until IS NULL OR pulled_at > applied_until")
-
+def price_versions(pulls: DataFrame, busy: DataFrame | None = None) -> DataFrame:
+    """The versions that follow from all the distinct pulls of some days. A pull whose price differs opens one.
 
-def revised_versions(continued: DataFrame, pulls: DataFrame, busy: DataFrame | None = None) -> DataFrame:
-    """The open versions in ``continued``, extended or closed by later pulls, and the versions that those open.
-
-    Each of the few tickers and days in ``busy`` is spread over many tasks.
+    Each of the tickers and days in ``busy`` is spread over many tasks.
     """
-    singles = pulls.selectExpr(
-        *PRICE_KEY, "price", "pulled_at AS valid_from", "pulled_at AS last_pulled_at", "1L AS n_pulls"
-    )
-    segments = continued.select(*singles.columns, "version").unionByName(singles, allowMissingColumns=True)
     if busy is None:
-        return _versions_of_quiet_days(segments)
-    quiet = _versions_of_quiet_days(segments.join(busy, PRICE_KEY, "anti"))
-    return quiet.unionByName(_versions_of_busy_days(segments.join(busy, PRICE_KEY, "semi")))
+        return _versions_of_quiet_days(pulls)
+    quiet = _versions_of_quiet_days(pulls.join(busy, PRICE_KEY, "anti"))
+    return quiet.unionByName(_versions_of_busy_days(pulls.join(busy, PRICE_KEY, "semi")))

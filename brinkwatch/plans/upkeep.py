@@ -1,20 +1,21 @@
 """Jobs that keep long-lived tables current by merging new pulls into them."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.dates import utc_day
 from brinkwatch.functions.sql import exprs, literal
-from brinkwatch.operators.features import feature_rows
+from brinkwatch.operators.features import feature_rows, features_from_daily
 from brinkwatch.operators.joins import ROWS_PER_TASK, hot_keys
-from brinkwatch.operators.news import news_from_feeds
-from brinkwatch.operators.prices import as_pulls, daily_prices
-from brinkwatch.operators.refresh import feature_changes
+from brinkwatch.operators.news import daily_tallies, news_from_feeds, sentiment_from_tallies
+from brinkwatch.operators.prices import as_pulls, daily_prices, in_universe, latest_pulls, prices_since
+from brinkwatch.operators.refresh import affected_tickers, feature_changes, refresh_calendar
 from brinkwatch.operators.stories import STORY_KEY, batch_stories, combine_stories
-from brinkwatch.operators.versions import PRICE_KEY, revised_versions, unseen_pulls
+from brinkwatch.operators.versions import PRICE_KEY, price_versions
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import checkpointed
+from brinkwatch.schemas import PULLS
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.keyed import KeyedTable
 from brinkwatch.sources.landed import Landed
@@ -32,16 +33,21 @@ def _yearly_batches(rows: DataFrame, replay_last: bool) -> list[tuple[int, DataF
     return batches + batches[-1:] if replay_last else batches
 
 
-def apply_quotes(table: KeyedTable, quotes: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> None:
-    """Merge a batch of quotes into the table of price versions, writing only the versions that it changes.
+def apply_quotes(stored: Workspace, quotes: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> None:
+    """Merge a batch of quotes into the price versions. Batches may come in any order, overlap and be repeated.
 
-    Batches must come in the order of their pulls: a pull older than its day's stored ones counts as already applied.
+    The days that the batch touches are rebuilt from all their pulls, which never leaves a day with fewer versions.
+    Pulls are noted as applied last, so an interrupted batch is simply given again.
     """
-    pulls = as_pulls(quotes)
-    days = checkpointed(pulls.groupBy(*PRICE_KEY).agg(*exprs("max(pulled_at) AS newest_pull", "count(*) AS count")))
-    known = checkpointed(table.matching(days).where("valid_to IS NULL"))
-    continued = known.where("newest_pull > last_pulled_at")
-    table.upsert(revised_versions(continued, unseen_pulls(known, pulls), hot_keys(days, PRICE_KEY, pulls_per_task)))
+    arrived = as_pulls(quotes).selectExpr(*PULLS, "true AS is_new")
+    applied = stored.applied_pulls.matching(arrived.select(*PRICE_KEY).distinct()).selectExpr(*PULLS, "false")
+    pulls = checkpointed(arrived.union(applied).groupBy(*PULLS).agg(*exprs("every(is_new) AS is_new")))
+    n_pulls, n_new = pulls.selectExpr("count(*)", "count_if(is_new)").first()
+    if n_new:
+        days = pulls.groupBy(*PRICE_KEY).count()
+        busy = hot_keys(days, PRICE_KEY, pulls_per_task) if n_pulls > pulls_per_task else None
+        stored.price_versions.upsert(price_versions(pulls, busy), tidy=False)
+        stored.applied_pulls.upsert(pulls.where("is_new"), tidy=False)
 
 
 def apply_news(table: KeyedTable, news: DataFrame, batch: int) -> None:
@@ -54,10 +60,12 @@ def upsert_price_versions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, replay_last: bool = True
 ) -> DataFrame:
     """Load the quotes year by year into a history of price versions, each with the time in which it was valid."""
-    table = Workspace(spark, out_dir).price_versions
+    stored = Workspace(spark, out_dir)
     for _, batch in _yearly_batches(Landed(spark, data_dir).read("daily_quotes"), replay_last):
-        apply_quotes(table, batch)
-    return table.read_or_empty().drop("last_pulled_at")
+        apply_quotes(stored, batch)
+    stored.price_versions.tidy()
+    stored.applied_pulls.tidy()
+    return stored.price_versions.read_or_empty()
 
 
 def merge_news_pulls(
@@ -77,6 +85,37 @@ def merge_news_pulls(
     return stored.stories.read_or_empty().drop("last_response_id", "batches")
 
 
+def merge_pulls(table: KeyedTable, pulls: DataFrame) -> None:
+    """Merge pulls into a table of latest prices. That takes a maximum, so neither order nor repetition matters."""
+    stored = table.matching(pulls.select(*PRICE_KEY).distinct())
+    table.upsert(latest_pulls(stored.unionByName(pulls)))
+
+
+def _absorb(stored: Workspace, market: Market, since: datetime | None) -> DataFrame:
+    """Merge what was pulled from ``since`` on, or everything, into the stored prices, trading days and news tallies.
+
+    Returns each ticker and date that this touched, with a time no earlier than its latest pull.
+    """
+    quotes, headlines = market.landed.read("daily_quotes"), market.headlines
+    if since:
+        quotes = quotes.where(f"pulled_at >= {literal(since)}")
+    pulls = checkpointed(in_universe(latest_pulls(as_pulls(quotes)), market.issuers, market.settings.start_date))
+    days = stored.calendar_history.read_or_empty().unionByName(pulls.select("date", "first_pulled_at"))
+    stored.calendar_history.write(days.groupBy("date").agg(*exprs("min(first_pulled_at) AS first_pulled_at")))
+    touched = pulls.select(*PRICE_KEY, "pulled_at")
+    if headlines is not None:
+        if since:
+            # Tallies are replaced by whole days of pulling, so a headline that is read twice still counts once.
+            midnight = datetime.combine(since.astimezone(UTC), time(tzinfo=UTC))
+            headlines = headlines.where(f"pulled_at >= {literal(midnight)}")
+        tallies = checkpointed(daily_tallies(headlines, f"{utc_day('pulled_at')} AS pulled_on"))
+        stored.news_history.upsert(tallies)
+        end_of_day = "timestamp_seconds((unix_date(pulled_on) + 1) * 86400L)"
+        touched = touched.union(tallies.selectExpr(*PRICE_KEY, end_of_day))
+    merge_pulls(stored.price_history, pulls)
+    return touched
+
+
 def refresh_features(
     spark: SparkSession,
     data_dir: str,
@@ -86,17 +125,25 @@ def refresh_features(
 ) -> DataFrame:
     """Merge the effects of the pulls from ``since`` on into the stored features, and return what changed.
 
-    If there is no stored table yet, it is first built from the earlier pulls.
+    The first run builds the table from the earlier pulls, and stores daily prices, the calendar and daily news beside
+    it. Later runs read only the new pulls and the stored days of the tickers that those affect.
     """
-    market, table = Market(spark, data_dir, settings), Workspace(spark, out_dir).feature_history
-    quotes = market.landed.read("daily_quotes")
+    market, stored = Market(spark, data_dir, settings), Workspace(spark, out_dir)
+    table, issuers, macro = stored.feature_history, market.issuers, market.annual_macro
+    is_old = f"pulled_at < {literal(since)}"
     if not table.exists():
-        is_old = f"pulled_at < {literal(since)}"
-        prices = daily_prices(quotes.where(is_old), market.issuers, settings.start_date)
+        prices = daily_prices(market.landed.read("daily_quotes").where(is_old), issuers, settings.start_date)
         headlines = None if market.headlines is None else market.headlines.where(is_old)
-        table.write(feature_rows(prices, market.issuers, market.annual_macro, headlines, settings))
-    changes = checkpointed(
-        feature_changes(table.read(), quotes, market.issuers, market.annual_macro, market.headlines, since, settings)
-    )
+        table.write(feature_rows(prices, issuers, macro, headlines, settings))
+
+    touched = _absorb(stored, market, since if stored.price_history.exists() else None)
+    calendar, new_date = refresh_calendar(stored.calendar_history.read(), since)
+    causes = touched.where(f"NOT {is_old}").select(*PRICE_KEY)
+    affected = checkpointed(affected_tickers(causes, issuers, calendar, new_date))
+    prices = prices_since(stored.price_history.matching(affected), "needed_from")
+    news = None if market.headlines is None else sentiment_from_tallies(stored.news_history.matching(affected))
+    rebuilt = features_from_daily(prices, issuers, macro, news, settings, calendar.drop("reaches_to"))
+
+    changes = checkpointed(feature_changes(table.read(), rebuilt, affected))
     table.upsert(changes.where("change != 'delete'"), removed=changes.where("change = 'delete'"))
     return changes

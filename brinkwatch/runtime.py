@@ -1,5 +1,7 @@
 """Where intermediate results live, so that a job survives the loss of any executor."""
 
+import logging
+import time
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,9 +16,23 @@ from brinkwatch.schemas import Schema, ddl
 from brinkwatch.session import single_machine_folder
 from brinkwatch.sources import files
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@contextmanager
+def timed(step: str) -> Iterator[None]:
+    """Log that a step starts, and how long it took, also when it fails."""
+    log.info("Running step %s", step)
+    started, outcome = time.perf_counter(), "failed"
+    try:
+        yield
+        outcome = "finished"
+    finally:
+        log.info("Step %s %s after %.2f seconds", step, outcome, time.perf_counter() - started)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -49,6 +49,13 @@ LANDED: dict[str, Schema] = {
     },
     "macro_readings": {"country": "string", "indicator_code": "string", "obs_year": "int", "obs_value": "double"},
     "lexicon": {"token": "string", "kind": "string", "valence": "double"},
+    "lexicon_extras": {"token": "string", "kind": "string", "valence": "double"},
+    "informal_headlines": {
+        "headline_id": "bigint",
+        "ticker": "string",
+        "published_utc": "timestamp",
+        "title": "string",
+    },
     "risk_models": {
         "model_name": "string",
         "feature_pos": "int",
@@ -61,6 +68,8 @@ LANDED: dict[str, Schema] = {
 }
 
 PRICES: Schema = {"ticker": "string", "date": "date", "price": "double"}
+PULLS: Schema = {**PRICES, "pulled_at": "timestamp"}
+TRADING_DAYS: Schema = {"date": "date", "first_pulled_at": "timestamp"}
 LIVE_PRICES: Schema = {**PRICES, "volume": "bigint", "pulled_at": "timestamp", "first_pulled_at": "timestamp"}
 PRICE_VERSIONS: Schema = {
     "ticker": "string",
@@ -70,7 +79,6 @@ PRICE_VERSIONS: Schema = {
     "valid_from": "timestamp",
     "valid_to": "timestamp",
     "n_pulls": "bigint",
-    "last_pulled_at": "timestamp",
 }
 JUDGED_QUOTES: Schema = {**LANDED["daily_quotes"], "verdict": "string", "status": "string"}
 WATCHLIST_SHEETS: Schema = {"watchlist_id": "bigint", "csv_text": "string"}
@@ -95,6 +103,13 @@ DAILY_NEWS: Schema = {
     "news_sent_count": "bigint",
     "news_sent_neg_rate": "double",
 }
+NEWS_TALLIES: Schema = {
+    "ticker": "string",
+    "date": "date",
+    "pulled_on": "date",
+    "tone_sum": "double",
+    **dict.fromkeys(("n_scored", "n_negative", "n_rows"), "bigint"),
+}
 STORIES: Schema = {
     "ticker": "string",
     "link": "string",
@@ -151,6 +166,10 @@ SCORES: Schema = {
 }
 EXPLANATIONS: Schema = {"ticker": "string", "date": "date", "score": "double", **dict.fromkeys(CONTRIBUTIONS, "double")}
 
+WATCHLIST_MODELS: Schema = {"watchlist_id": "bigint", **MODEL}
+WATCHLIST_METRICS: Schema = {"watchlist_id": "bigint", "status": "string", **METRICS}
+WATCHLIST_SCORES: Schema = {"watchlist_id": "bigint", "price": "double", **EXPLANATIONS}
+
 
 def ddl(schema: Schema) -> str:
     """The schema as text that Spark's readers accept."""

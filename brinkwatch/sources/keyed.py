@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import is_in, literal
-from brinkwatch.operators.joins import broadcast_if_small, sized_for_join
+from brinkwatch.operators.joins import broadcast_if_small, lookup_join
 from brinkwatch.runtime import checkpointed, empty_table
 from brinkwatch.schemas import Schema, ddl
 from brinkwatch.sources import files
@@ -29,9 +29,9 @@ def _cores(spark: SparkSession) -> int:
     return max(_ONE_MACHINE_CORES, spark.sparkContext.defaultParallelism)
 
 
-def by_ticker(spark: SparkSession) -> str:
-    """Partition by a few hash buckets of the ticker per core. A folder per ticker would mean millions of tiny files."""
-    return f"int(pmod(xxhash64(ticker), {_BUCKETS_PER_CORE * _cores(spark)}))"
+def by_hash(spark: SparkSession, key: str = "ticker") -> str:
+    """Partition by a few hash buckets of the key per core. A folder per value would mean millions of tiny files."""
+    return f"int(pmod(xxhash64({key}), {_BUCKETS_PER_CORE * _cores(spark)}))"
 
 
 def by_period(spark: SparkSession, day: str = "date") -> str:
@@ -95,13 +95,21 @@ class KeyedTable:
         if commit is None:
             return empty_table(self.spark, self.schema).join(wanted, shared)
         wanted = checkpointed(wanted)
-        return self._current(self._scan(commit, wanted).join(sized_for_join(wanted), shared), commit)
+        return self._current(lookup_join(self._scan(commit, wanted), wanted, shared), commit)
 
-    def lookup(self, column: str, value: str) -> DataFrame:
+    def lookup(self, column: str, value: str | int) -> DataFrame:
         """The current rows with one value of the column that the table is partitioned by."""
-        commit = self._required_commit()
-        rows = self._scan(commit, self.spark.sql(f"SELECT {literal(value)} AS {column}"))
-        return self._current(rows.where(f"{column} = {literal(value)}"), commit)
+        commit, wanted = self._required_commit(), f"CAST({literal(str(value))} AS {self.schema[column]})"
+        rows = self._scan(commit, self.spark.sql(f"SELECT {wanted} AS {column}"))
+        return self._current(rows.where(f"{column} = {wanted}"), commit)
+
+    def is_covered_by(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` hold every stored key, so that a ``write`` has the effect of an ``upsert`` at less cost."""
+        commit = self._last_commit()
+        if commit is None:
+            return True
+        stored, given = (table.select(*self.key).distinct() for table in (self._scan(commit), rows))
+        return stored.join(given, self.key, "anti").isEmpty()
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` may be computed from it."""
@@ -113,8 +121,11 @@ class KeyedTable:
         files.write_marker(self.spark, f"{self._folder(generation)}/batch=0/_SUCCESS")
         self._record(_Commit(generation, 0, self._new_partition, size, 0))
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Let ``rows`` take the place of all stored rows that have one of their keys or a key of ``removed``."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, tidy: bool = True) -> None:
+        """Let ``rows`` take the place of all stored rows that have one of their keys or a key of ``removed``.
+
+        A load of several batches turns ``tidy`` off and calls the method of that name once at its end.
+        """
         last = self._last_commit()
         if last is None:
             self.write(rows)
@@ -125,9 +136,14 @@ class KeyedTable:
         size = self._save(changes, f"{self._folder(last.generation)}/batch={last.batch + 1}", last.partition, ["part"])
         if not size:
             return
-        commit = replace(last, batch=last.batch + 1, change_bytes=last.change_bytes + size)
-        self._record(commit)
-        if commit.change_bytes > commit.base_bytes or commit.batch >= _MOST_BATCHES:
+        self._record(replace(last, batch=last.batch + 1, change_bytes=last.change_bytes + size))
+        if tidy:
+            self.tidy()
+
+    def tidy(self) -> None:
+        """Compact the table if its batches outweigh its base, or are many."""
+        commit = self._last_commit()
+        if commit and (commit.change_bytes > commit.base_bytes or commit.batch >= _MOST_BATCHES):
             self.compact()
 
     def compact(self) -> None:

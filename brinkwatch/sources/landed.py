@@ -22,6 +22,9 @@ _READ_OPTIONS = {
 # By default a file stream silently skips files that are dated a week before its newest one, as backfills often are.
 _ANY_AGE = "36500d"
 
+# A backlog is worked off in micro-batches of about this much input per core, and of one file at least.
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 class Landed:
     """A folder with one file or subfolder per input table, named ``<table>.parquet``, ``.csv`` or ``.json``."""
@@ -55,7 +58,9 @@ class Landed:
             file_format = "parquet"
         # A file stream wants a folder or a pattern; as a pattern the name matches a single file too.
         pattern = f"{{{name}.{file_format}}}"
-        return self._load(self.spark.readStream.option("maxFileAge", _ANY_AGE), name, file_format, pattern)
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=batch_bytes)
+        return self._load(reader, name, file_format, pattern)
 
     def _format_of(self, name: str) -> str | None:
         if name in self.withheld:

@@ -74,11 +74,13 @@ class Table:
         rows = self.spark.read.load(self.path, self.file_format, ddl(self.schema), mode="FAILFAST", **options)
         return rows.selectExpr(*map(self._restored, self.schema))
 
+    def is_absent(self) -> bool:
+        """Whether the table's source was missing when it was written."""
+        return files.exists(self.spark, f"{self.path}/_ABSENT")
+
     def read_optional(self) -> DataFrame | None:
-        """The stored rows, or ``None`` if the table is unfinished or its source was missing."""
-        if not self.exists() or files.exists(self.spark, f"{self.path}/_ABSENT"):
-            return None
-        return self.read()
+        """The stored rows, or ``None`` if no write was begun or the source was missing. A half-written table fails."""
+        return self.read() if files.exists(self.spark, self.path) and not self.is_absent() else None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Replace the table and return it as it reads back."""

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from brinkwatch import schemas
 from brinkwatch.runtime import scratch_folder
-from brinkwatch.sources.keyed import KeyedTable, by_period, by_ticker
+from brinkwatch.sources.keyed import KeyedTable, by_hash, by_period
 from brinkwatch.sources.tables import Table
 
 
@@ -38,9 +38,20 @@ class Workspace:
 
         version_key = ["ticker", "date", "version"]
         self.price_versions = self.by_day("history/price_versions", schemas.PRICE_VERSIONS, version_key)
+        self.applied_pulls = self.by_day("history/applied_pulls", schemas.PULLS, ["ticker", "date", "pulled_at"])
         self.stories = self.by_ticker("history/stories", schemas.STORIES, ["ticker", "link"])
         self.unlinked_news = self.by_day("history/unlinked_news", schemas.NEWS, ["response_id", "entry_pos"])
         self.feature_history = self.by_day("history/features", schemas.FEATURE_ROWS, ["ticker", "date"])
+        self.price_history = self.by_ticker("history/prices", schemas.LIVE_PRICES, ["ticker", "date"])
+        self.news_history = self.by_ticker("history/news", schemas.NEWS_TALLIES, ["ticker", "date", "pulled_on"])
+        self.calendar_history = KeyedTable(spark, f"{root}/history/calendar", schemas.TRADING_DAYS, ["date"], "0")
+
+        self.watchlist_models = Table(spark, f"{root}/watchlists/models", schemas.WATCHLIST_MODELS)
+        self.watchlist_metrics = Table(spark, f"{root}/watchlists/metrics", schemas.WATCHLIST_METRICS)
+        buckets = by_hash(spark, "watchlist_id")
+        self.watchlist_scores = KeyedTable(
+            spark, f"{root}/watchlists/scores", schemas.WATCHLIST_SCORES, ["watchlist_id", "ticker"], buckets
+        )
 
     def by_day(self, name: str, schema: schemas.Schema, key: list[str], day: str = "date") -> KeyedTable:
         """An updatable table of this workspace in which one period can be read alone."""
@@ -48,4 +59,4 @@ class Workspace:
 
     def by_ticker(self, name: str, schema: schemas.Schema, key: list[str]) -> KeyedTable:
         """An updatable table of this workspace in which one ticker can be read alone."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, by_ticker(self.spark))
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, by_hash(self.spark))

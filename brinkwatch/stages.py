@@ -16,7 +16,7 @@ from brinkwatch.operators.news import news_from_feeds
 from brinkwatch.operators.prices import daily_prices
 from brinkwatch.operators.quality import table_summary
 from brinkwatch.operators.splits import Split
-from brinkwatch.runtime import cached
+from brinkwatch.runtime import cached, timed
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources import files
 from brinkwatch.sources.indicators import named_indicators, parse_responses
@@ -100,9 +100,9 @@ class Run:
             finished_at = files.modified_at(self.spark, receipt) or 0
             is_current = not ran and finished_at >= newest_input and files.read_marker(self.spark, receipt) == choices
             if name in STAGES[stage] and not (resume and is_current):
-                log.info("Running step %s", name)
                 files.write_marker(self.spark, receipt)
-                step()
+                with timed(name):
+                    step()
                 files.write_marker(self.spark, receipt, choices)
                 ran.append(name)
             newest_input = max(newest_input, finished_at)
@@ -111,8 +111,11 @@ class Run:
         return ran
 
     def ingest_prices(self) -> None:
-        """Replace the price table."""
-        quotes = self.landed.read("daily_quotes")
+        """Replace the price table. Without quotes the other sources are still ingested, but features will fail."""
+        quotes = self.landed.read_optional("daily_quotes")
+        if quotes is None:
+            self.stored.prices.write_absent()
+            return
         self.stored.prices.write(daily_prices(quotes, self._issuers(), self.settings.start_date))
 
     def ingest_macro(self) -> None:
@@ -149,6 +152,8 @@ class Run:
 
     def build_features(self) -> None:
         """Replace the feature table, going on without macro figures or news if either is missing."""
+        if self.stored.prices.is_absent():
+            raise FileNotFoundError("Features need prices, but daily_quotes was missing when they were ingested")
         if self.settings.use_archives:
             readings, news = self.landed.read_optional("macro_readings"), self.landed.read_optional("headlines")
             macro = None if readings is None else annual_from_readings(readings)
@@ -192,7 +197,10 @@ class Run:
     def publish_scores(self, features: DataFrame, model: Model, name: str) -> None:
         """Replace the whole score history of the tickers in ``features``; other tickers keep theirs."""
         scores = with_scores(features, model).selectExpr("*", f"{literal(name)} AS model_name")
-        self.stored.scores.upsert(scores)
+        if self.stored.scores.is_covered_by(scores):
+            self.stored.scores.write(scores)
+        else:
+            self.stored.scores.upsert(scores)
 
     def _issuers(self) -> DataFrame:
         return configured_issuers(self.landed.read("issuers"), self.settings)

@@ -10,33 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.sql import literal
 from brinkwatch.operators.explanations import with_scores
-from brinkwatch.operators.features import feature_rows
-from brinkwatch.operators.prices import (
-    FACTOR_REACH,
-    as_pulls,
-    in_universe,
-    latest_pulls,
-    prices_since,
-    trading_calendar,
-)
+from brinkwatch.operators.features import features_from_daily
+from brinkwatch.operators.news import daily_sentiment
+from brinkwatch.operators.prices import FACTOR_REACH, as_pulls, in_universe, latest_pulls, prices_since
 from brinkwatch.operators.ranking import latest_rows
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import checkpointed
-from brinkwatch.schemas import LIVE_PRICES
+from brinkwatch.plans.upkeep import merge_pulls
+from brinkwatch.runtime import checkpointed, small_table
+from brinkwatch.schemas import DAILY_NEWS, LIVE_PRICES
 from brinkwatch.settings import DEFAULTS, Settings
-from brinkwatch.sources.keyed import KeyedTable
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.streaming.runner import run_stream
 
 _SHOWN = ("price", "ret_7d", "ret_30d", "vol_30d", "mdd_90d", "score")
 _LATEST_SCORES = {"ticker": "string", "date": "date", **dict.fromkeys(_SHOWN, "double"), "n_sessions": "int"}
-_IS_RECENT = f"session >= n_sessions - 1 - {FACTOR_REACH}"
-
-
-def _merge_pulls(table: KeyedTable, pulls: DataFrame) -> None:
-    stored = table.matching(pulls.select("ticker", "date").distinct())
-    table.upsert(latest_pulls(stored.unionByName(pulls)))
+_CALENDAR = {"session": "int", "date": "date", "n_sessions": "int"}
 
 
 def _needed_prices(prices: DataFrame, recent: date) -> DataFrame:
@@ -56,7 +45,7 @@ def stream_latest_quotes(
     workspace = Workspace(spark, out_dir)
     table = workspace.by_day("live/prices", LIVE_PRICES, ["ticker", "date"])
     pulls = as_pulls(Landed(spark, data_dir).stream("daily_quotes"))
-    run_stream(pulls, workspace, "latest_quotes", lambda batch, _: _merge_pulls(table, batch), every)
+    run_stream(pulls, workspace, "latest_quotes", lambda batch, _: merge_pulls(table, batch), every)
     return table.read_or_empty()
 
 
@@ -69,28 +58,39 @@ def stream_latest_scores(
 ) -> DataFrame:
     """Keep each issuer's latest factors and score current as quotes arrive.
 
-    A batch rescores the tickers that it quotes. If it adds a date to the calendar, which moves everyone's lags,
-    it rescores all. Each stored row notes its calendar's length, so a repeated batch decides the same way.
+    A batch reads and rescores only the tickers that it quotes. If it adds a date to the calendar, which moves
+    everyone's lags, it rescores all. Each stored row notes its calendar's length, so a repeated batch decides the
+    same way. The other tables, and the dates of the stored prices, are read once when the stream starts.
     """
-    workspace = Workspace(spark, out_dir)
-    price_table = workspace.by_day("live/scored_prices", LIVE_PRICES, ["ticker", "date"])
+    market, workspace = Market(spark, data_dir, settings), Workspace(spark, out_dir)
+    price_table = workspace.by_ticker("live/issuer_prices", LIVE_PRICES, ["ticker", "date"])
+    news_table = workspace.by_ticker("live/issuer_news", DAILY_NEWS, ["ticker", "date"])
     score_table = workspace.by_ticker("live/latest_scores", _LATEST_SCORES, ["ticker"])
+    if market.headlines is not None:
+        news_table.write(daily_sentiment(market.headlines))
 
-    def rescore(pulls: DataFrame, _: int) -> None:
-        _merge_pulls(price_table, pulls)
-        market = Market(spark, data_dir, settings)
-        prices = in_universe(price_table.read(), market.issuers, settings.start_date)
-        calendar = checkpointed(trading_calendar(prices))
-        n_sessions, recent = calendar.selectExpr("count(*)", f"min(date) FILTER (WHERE {_IS_RECENT})").first()
-        if not n_sessions:
-            return
-        same_calendar = not score_table.read_or_empty().where(f"n_sessions = {n_sessions}").isEmpty()
-        due = (pulls if same_calendar else market.issuers).select("ticker").distinct()
+    def dates_of(prices: DataFrame) -> set[date]:
+        return set(in_universe(prices, market.issuers, settings.start_date).selectExpr("collect_set(date)").first()[0])
+
+    dates = dates_of(price_table.read_or_empty())
 
-        needed = _needed_prices(prices.join(due, "ticker", "semi"), recent)
-        features = feature_rows(needed, market.issuers, market.annual_macro, market.headlines, settings, calendar)
+    def rescore(batch: DataFrame, _: int) -> None:
+        pulls = checkpointed(latest_pulls(batch))
+        merge_pulls(price_table, pulls)
+        dates.update(dates_of(pulls))
+        if not (sessions := sorted(dates)):
+            return
+        calendar = small_table(spark, [(*session, len(sessions)) for session in enumerate(sessions)], _CALENDAR)
+        due = market.issuers.select("ticker")
+        if not score_table.read_or_empty().where(f"n_sessions = {len(sessions)}").isEmpty():
+            due = checkpointed(pulls.select("ticker").distinct().join(due, "ticker", "semi"))
+
+        prices = price_table.matching(due).where(f"date >= {literal(settings.start_date)}")
+        needed = _needed_prices(prices, recent=sessions[-1 - FACTOR_REACH :][0])
+        news = None if market.headlines is None else news_table.matching(due)
+        features = features_from_daily(needed, market.issuers, market.annual_macro, news, settings, calendar)
         latest = latest_rows(with_scores(features, market.model), ["ticker"], _SHOWN)
-        score_table.upsert(latest.selectExpr("*", f"{n_sessions} AS n_sessions"), removed=due)
+        score_table.upsert(latest.selectExpr("*", f"{len(sessions)} AS n_sessions"), removed=due)
 
-    run_stream(as_pulls(Landed(spark, data_dir).stream("daily_quotes")), workspace, "latest_scores", rescore, every)
+    run_stream(as_pulls(market.landed.stream("daily_quotes")), workspace, "issuer_scores", rescore, every)
     return score_table.read_or_empty().drop("n_sessions")

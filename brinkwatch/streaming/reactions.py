@@ -41,9 +41,10 @@ def stream_headline_next_quote(
     reach = reach_days(wait_hours)
     news_day = f"{utc_day('published_utc')} AS day"
 
-    def rematch(arrivals: DataFrame, _: int) -> None:
+    def rematch(batch: DataFrame, _: int) -> None:
+        arrivals = checkpointed(batch.distinct())
         pulls, arrived = arrivals.where("headline_id IS NULL"), arrivals.where("headline_id IS NOT NULL")
-        log.upsert(pulls.select(*_PULLS).distinct())
+        log.upsert(pulls)
         answerable = matches.matching(_days_around(pulls, -reach, 0))
         headlines = checkpointed(answerable.select(*_HEADLINES).union(arrived.select(*_HEADLINES)).distinct())
         in_reach = log.matching(_days_around(headlines.selectExpr("ticker", news_day), 0, reach))

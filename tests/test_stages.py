@@ -1,5 +1,6 @@
 """The staged run from end to end, with missing sources and interruptions."""
 
+import logging
 import re
 from pathlib import Path
 
@@ -142,6 +143,31 @@ def test_feeds_without_headlines_give_an_empty_table_and_null_counts(spark, pric
     assert tuples(run.stored.features.read().select("news_sent_count").distinct(), "news_sent_count") == [(None,)]
 
 
+def test_missing_quotes_leave_the_other_sources_and_stop_the_features(spark, small_dir, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "brinkwatch")
+    copy_landed(small_dir, tmp_path, "issuers", "macro_responses", "feed_responses", "lexicon")
+    summary = tuples(ingest.ingest_all_sources(spark, tmp_path, tmp_path / "out"), "source", "n_rows")
+    assert [(source, n_rows > 0) for source, n_rows in summary] == [("macro", True), ("news", True), ("prices", False)]
+    with pytest.raises(FileNotFoundError, match="daily_quotes"):
+        Run(spark, tmp_path, tmp_path / "out").execute("features")
+    assert re.search(r"Step features failed after [\d.]+ seconds", caplog.text)
+
+
+def test_half_written_news_is_not_taken_for_a_missing_source(spark, prices_only, tmp_path):
+    run = Run(spark, prices_only, tmp_path / "out")
+    run.execute(stop_after="macro")
+    Path(run.stored.news.path).mkdir()
+    with pytest.raises(IncompleteTableError):
+        run.execute("features")
+
+
+def test_a_full_rescore_replaces_the_table_instead_of_adding_a_batch(spark, small_dir, tmp_path):
+    first = scoring.score_full_series(spark, small_dir, tmp_path).toArrow()
+    second = scoring.score_full_series(spark, small_dir, tmp_path)
+    assert_same_rows(second, first)
+    assert not list(tmp_path.glob("scores/*/batch=1"))
+
+
 def test_a_restart_redoes_only_unfinished_or_outdated_steps(spark, small_dir, tmp_path):
     run = Run(spark, small_dir, tmp_path, ARCHIVES, landed_model="current")
     assert run.execute(stop_after="prices") == ["prices"]

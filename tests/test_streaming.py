@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from brinkwatch.plans import ingest
 from brinkwatch.schemas import LANDED
+from brinkwatch.sources import landed
 from brinkwatch.streaming import news, quotes, reactions
 from brinkwatch.streaming.runner import run_stream
 from tests.support import assert_same_rows, at, copy_landed, data_files, land, landed_table, stated
@@ -116,3 +117,13 @@ def test_either_side_of_the_match_may_arrive_wholly_late(spark, small_dir, tmp_p
     copy_landed(small_dir, landing, second)
     matches = reactions.stream_headline_next_quote(spark, landing, out_dir)
     assert_same_rows(matches, stated(small_dir, "stream_headline_next_quote"))
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "BATCH_BYTES_PER_CORE", 1)
+    pulls = landed_table(small_dir, "daily_quotes")
+    for part in range(3):
+        land(tmp_path, "daily_quotes", pulls.take(np.arange(part, pulls.num_rows, 3)))
+    latest = quotes.stream_latest_quotes(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(latest, stated(small_dir, "stream_latest_quotes"))
+    assert len(list(tmp_path.glob("out/checkpoints/latest_quotes/commits/[0-9]*"))) == 3

@@ -12,7 +12,7 @@ from brinkwatch.functions.sql import literal
 from brinkwatch.runtime import checkpointed, scratch_folder, shared_folder, small_table
 from brinkwatch.schemas import METRICS, PRICES
 from brinkwatch.sources import files
-from brinkwatch.sources.keyed import KeyedTable, by_ticker
+from brinkwatch.sources.keyed import KeyedTable, by_hash
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.tables import IncompleteTableError, Table
 from tests.support import assert_same_rows, at, data_files, day, table, tuples
@@ -78,9 +78,9 @@ def test_a_failed_write_is_never_read_as_finished(spark, tmp_path):
     stored.write(spark.range(3))
     with pytest.raises(Exception, match="disk full"):
         stored.write(spark.range(100).selectExpr("IF(id = 99, raise_error('disk full'), id) AS id"))
-    assert stored.read_optional() is None
-    with pytest.raises(IncompleteTableError):
-        stored.read()
+    for read in (stored.read, stored.read_optional):
+        with pytest.raises(IncompleteTableError):
+            read()
 
 
 def test_an_upsert_writes_only_the_change_and_leaves_stored_files_in_place(spark, monthly):
@@ -129,7 +129,7 @@ def test_a_lookup_scans_one_bucket_whatever_the_size_of_the_session(spark, tmp_p
     tickers = ["M&M.XA", "it's\\", "${spark.master}", *map(str, range(40))]
     history = prices(spark, *((ticker, number, 1) for ticker in tickers for number in (0, 1)))
     KeyedTable(spark, str(tmp_path), PRICES, ["ticker"], "int(pmod(hash(ticker), 5))").write(history)
-    reopened = KeyedTable(spark, str(tmp_path), PRICES, ["ticker"], by_ticker(spark))
+    reopened = KeyedTable(spark, str(tmp_path), PRICES, ["ticker"], by_hash(spark))
     reopened.upsert(prices(spark, ("M&M.XA", 5, 2)))
     assert [reopened.lookup("ticker", ticker).count() for ticker in [*tickers[:3], "nobody"]] == [1, 2, 2, 0]
     reopened.lookup("ticker", "7").explain("formatted")

@@ -47,17 +47,44 @@ def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, odd_
     assert data_files(history.path) == files
 
 
-def test_a_version_continues_across_batches_until_the_price_moves(spark, tmp_path):
-    def batch(*pulls):
+def test_a_later_refresh_needs_only_the_new_pulls(spark, small_dir, tmp_path):
+    since, pulled_at = at("2021-03-15"), pc.field("pulled_at")
+    for part, wanted in (("early", pulled_at < at("2021-03-20 12:00")), ("new", pulled_at >= since)):
+        copy_landed(small_dir, tmp_path / part, "issuers", "macro_readings")
+        for name in ("daily_quotes", "headlines"):
+            land(tmp_path / part, name, landed_table(small_dir, name).filter(wanted))
+    upkeep.refresh_features(spark, tmp_path / "early", tmp_path / "out")
+    upkeep.refresh_features(spark, tmp_path / "new", tmp_path / "out", since=since)
+    assert_same_rows(Workspace(spark, tmp_path / "out").feature_history.read(), stated(small_dir, "build_features"))
+
+
+@pytest.fixture
+def batch(spark):
+    def quotes(*pulls):
         quote = {"ticker": "A", "trade_date": day(0)}
         rows = [quote | {"adj_close": price, "pulled_at": at(f"2020-01-01 {time}")} for time, price in pulls]
         return table(spark, LANDED["daily_quotes"], rows)
 
-    versions = Workspace(spark, tmp_path).price_versions
+    return quotes
+
+
+def test_a_late_pull_splits_the_version_that_it_falls_into(spark, tmp_path, batch):
+    stored = Workspace(spark, tmp_path)
+    upkeep.apply_quotes(stored, batch(("10:00", 5.0), ("10:30", 5.0), ("12:00", 5.0)))
+    upkeep.apply_quotes(stored, batch(("11:00", 7.0), ("12:00", 5.0)))
+    versions = tuples(stored.price_versions.read(), "version", "price", "n_pulls")
+    assert versions == [(1, 5.0, 2), (2, 7.0, 1), (3, 5.0, 1)]
+    files = data_files(tmp_path)
+    upkeep.apply_quotes(stored, batch(("11:00", 7.0)))
+    assert data_files(tmp_path) == files
+
+
+def test_a_version_continues_across_batches_until_the_price_moves(spark, tmp_path, batch):
+    stored = Workspace(spark, tmp_path)
     first, second = batch(("10:00:00", 5.0), ("10:00:01", None)), batch(("10:00:02", float("nan")), ("11:00:00", 5.0))
     for quotes in (first, second, first):
-        upkeep.apply_quotes(versions, quotes)
-    assert tuples(versions.read(), "version", "price", "n_pulls", "valid_to") == [
+        upkeep.apply_quotes(stored, quotes)
+    assert tuples(stored.price_versions.read(), "version", "price", "n_pulls", "valid_to") == [
         (1, 5.0, 1, at("2020-01-01 10:00:01")),
         (2, None, 2, at("2020-01-01 11:00:00")),
         (3, 5.0, 1, None),
@@ -76,10 +103,10 @@ def test_days_split_over_tasks_get_the_same_versions(spark, tmp_path):
         for number in range(3000)
     ]
     land(tmp_path, "daily_quotes", pulls)
-    versions = Workspace(spark, tmp_path / "out").price_versions
+    stored = Workspace(spark, tmp_path / "out")
     for batch in (pulls[:1500] * 2, pulls[1400:]):
-        upkeep.apply_quotes(versions, table(spark, LANDED["daily_quotes"], batch), pulls_per_task=100)
-    assert_same_rows(versions.read().drop("last_pulled_at"), stated(tmp_path, "upsert_price_versions"))
+        upkeep.apply_quotes(stored, table(spark, LANDED["daily_quotes"], batch), pulls_per_task=100)
+    assert_same_rows(stored.price_versions.read(), stated(tmp_path, "upsert_price_versions"))
 
 
 @pytest.mark.parametrize("years", [(2019, 2020, 2019), (2020, 2019, 2020)])
