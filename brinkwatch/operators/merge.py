@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.operators.joins import ROWS_PER_TASK, salted_join
+from brinkwatch.operators.joins import ROWS_PER_TASK, lookup_join, salted_join
 from brinkwatch.operators.ranking import number_rows
 from brinkwatch.runtime import checkpointed
 
@@ -47,7 +47,8 @@ def keyed_merge(
     key_order = F.expr("_key.value").asc_nulls_last()
     if rank:
         merged = checkpointed(merged)
-        merged = merged.join(number_rows(merged.select("_key").distinct(), [key_order], "_rank").rows, "_key")
+        ranks = number_rows(merged.select("_key").distinct(), [key_order], "_rank").rows
+        merged = lookup_join(merged, ranks, ["_key"])
         values.append(f"int(_rank) AS `{rank}`")
     # The hash lets the sort spread the rows of one key over several ranges.
     return merged.orderBy(key_order, F.xxhash64(*(f"`{name}`" for name in merged.columns))).selectExpr(

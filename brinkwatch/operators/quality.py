@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.dates import utc_day
 from brinkwatch.functions.numbers import finite
 from brinkwatch.functions.sql import exprs, literal
-from brinkwatch.operators.joins import salted_join
+from brinkwatch.operators.joins import lookup_join, salted_join
 from brinkwatch.operators.prices import trading_calendar
 from brinkwatch.settings import DEFAULTS
 from brinkwatch.sources.feeds import parse_feeds
@@ -27,11 +27,13 @@ def judge_quotes(
 
     Copies are counted rather than shuffled and are unfolded again at the end, in chunks. The latest pull of a day is
     found by an aggregate and matched on the whole pull key, so a ticker polled all day loads no single task.
+    The list of issuers is broadcast if it is small, and else joined with busy tickers salted.
     """
     pull = ["ticker", "trade_date", "pulled_at"]
     distinct = quotes.groupBy(*pull).agg(
         *exprs("first(adj_close) AS adj_close", "first(volume) AS volume", "count(*) - 1 AS n_repeats")
     )
+    distinct = lookup_join(distinct, issuers.selectExpr("ticker", "true AS is_known"), ["ticker"], "left")
     latest = quotes.groupBy("ticker", "trade_date").agg(*exprs("max(pulled_at) AS pulled_at", "true AS is_latest"))
     out_of_scope = f"""WHEN is_known IS NULL THEN 'unknown_ticker'
         WHEN trade_date < {literal(start_date)} THEN 'before_start'"""
@@ -51,7 +53,6 @@ def judge_quotes(
     return (
         distinct.join(latest.hint("merge"), pull, "left")
         .unionByName(repeats, allowMissingColumns=True)
-        .join(issuers.selectExpr("ticker", "true AS is_known"), "ticker", "left")
         .selectExpr(*quotes.columns, f"{verdict} AS verdict")
         .selectExpr("*", "IF(verdict = 'ok', 'accepted', 'quarantined') AS status")
     )
@@ -71,19 +72,26 @@ def session_coverage(prices: DataFrame) -> DataFrame:
     return numbered.selectExpr("date", "session + 1 AS session", "n_quoted", "n_priced")
 
 
-def sheet_drift(sheet_prices: DataFrame, prices: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Per sheet and ticker, how its cached prices relate to the current ones on the days when both are positive.
+def sheet_drift(cells: DataFrame, prices: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per sheet and ticker, how its unfilled ``cells`` relate to the current prices on the days that have one above 0.
 
-    A steady ratio away from 1 is a later adjustment and leaves returns intact. ``distorts_returns`` marks the columns
-    whose ratio varies by more than ``tolerance``.
+    ``n_days`` counts the days on which the sheet holds a positive price too, and ``n_gaps`` its other days. A steady
+    ratio away from 1 is a later adjustment and leaves returns intact. ``distorts_returns`` marks the columns whose
+    ratio varies by more than ``tolerance``; gaps never do.
     """
-    cached = sheet_prices.where("price > 0").withColumnRenamed("price", "cached_price")
     return (
-        salted_join(cached, prices.where("price > 0"), ["ticker", "date"])
-        .selectExpr("sheet_id", "ticker", "cached_price / price AS ratio")
+        salted_join(cells.withColumnRenamed("price", "cached_price"), prices.where("price > 0"), ["ticker", "date"])
+        .selectExpr("sheet_id", "ticker", "IF(cached_price > 0, cached_price / price, NULL) AS ratio")
         .groupBy("sheet_id", "ticker")
-        .agg(*exprs("count(*) AS n_days", "min(ratio) AS min_ratio", "max(ratio) AS max_ratio"))
-        .selectExpr("*", f"max_ratio > min_ratio * {literal(1 + tolerance)} AS distorts_returns")
+        .agg(
+            *exprs(
+                "count(ratio) AS n_days",
+                "count_if(ratio IS NULL) AS n_gaps",
+                "min(ratio) AS min_ratio",
+                "max(ratio) AS max_ratio",
+            )
+        )
+        .selectExpr("*", f"n_days > 0 AND max_ratio > min_ratio * {literal(1 + tolerance)} AS distorts_returns")
     )
 
 

@@ -69,8 +69,8 @@ def unpivot_price_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_sheet_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Hold cached price files against the current prices, to tell which can still be trusted."""
-    cached = checkpointed(unpivot_price_sheets(spark, data_dir))
-    return quality.sheet_drift(cached, Market(spark, data_dir, settings).prices)
+    cells = checkpointed(sheets.unpivot_sheets(Landed(spark, data_dir).read("price_sheets"), fill=False))
+    return quality.sheet_drift(cells, Market(spark, data_dir, settings).prices)
 
 
 def export_watchlist_sheets(

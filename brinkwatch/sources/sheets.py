@@ -15,10 +15,10 @@ def read_sheet_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS sheet_id", "value AS csv_text")
 
 
-def unpivot_sheets(sheets: DataFrame) -> DataFrame:
-    """Turn each ``csv_text`` into ``(sheet_id, date, ticker, price)`` rows with gaps filled from earlier dates.
+def unpivot_sheets(sheets: DataFrame, fill: bool = True) -> DataFrame:
+    """Turn each ``csv_text`` into ``(sheet_id, date, ticker, price)`` rows, and ``fill`` gaps from earlier dates.
 
-    The last line of a date and the first column of a ticker count. Dates before a sheet's first price are dropped.
+    The last line of a date and the first column of a ticker count. Filling drops the dates before the first price.
     A sheet arrives as one row, so it is shuffled once as text and unfolded where it lands.
     """
     by_sheet = sheets.repartition("sheet_id").selectExpr("sheet_id", r"split(csv_text, r'\r?\n') AS lines")
@@ -40,12 +40,12 @@ def unpivot_sheets(sheets: DataFrame) -> DataFrame:
             "sheet_id",
             "date",
             "ticker",
-            f"last({finite('price')}, true) OVER ({column}) AS price",
+            f"last({finite('price')}, true) OVER ({column}) AS price" if fill else f"{finite('price')} AS price",
             f"column_no = first(column_no) OVER ({column}) AS counts",
         )
         .where("counts")
         .withColumn("first_priced", F.expr("min(IF(price IS NULL, NULL, date)) OVER (PARTITION BY sheet_id)"))
-        .where("date >= first_priced")
+        .where("date >= first_priced" if fill else "true")
         .selectExpr("sheet_id", "date", "ticker", "price")
     )
 

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
-from brinkwatch.plans import features, monitoring, news
+from brinkwatch.operators import joins, merge, quality
+from brinkwatch.plans import features, ingest, monitoring, news
 from brinkwatch.plans.market import Market
+from tests.support import assert_same_rows, stated
 
 
 @pytest.fixture
@@ -54,3 +56,24 @@ def test_each_task_cuts_its_headlines_to_the_newest_before_the_shuffle(spark, sm
 
 def test_sentiment_stays_in_the_jvm(spark, small_dir, plan_of):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(news.headline_sentiment(spark, small_dir)))
+
+
+def test_feeds_are_parsed_once(spark, small_dir, plan_of):
+    assert plan_of(ingest.feed_entries(spark, small_dir)).count("from_xml(") == 1
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_busy_tickers_and_countries_are_salted_where_nothing_can_be_broadcast(spark, small_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    market = Market(spark, small_dir)
+    quotes = market.landed.read("daily_quotes")
+    busiest = max(n_pulls for _, n_pulls in quotes.distinct().groupBy("ticker").count().collect())
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", busiest - 1)
+    judged = quality.judge_quotes(quotes, market.issuers)
+    assert "ticker, _salt" in shuffle_keys(plan_of(judged)) and "ticker" not in shuffle_keys(plan_of(judged))
+    assert_same_rows(quality.verdict_summary(judged), stated(small_dir, "validate_quotes"))
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    left = spark.range(1000).selectExpr("IF(id < 900, 0, id) AS country", "id")
+    plan = plan_of(merge.keyed_merge(left, spark.range(3).toDF("country"), "country", rank="place"))
+    assert "_key, _salt" in shuffle_keys(plan) and "_key" not in shuffle_keys(plan)

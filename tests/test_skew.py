@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from brinkwatch.operators.joins import broadcast_if_small, salted_join
+from brinkwatch.operators.joins import broadcast_if_small, hot_keys, salted_join
 from brinkwatch.operators.merge import JOIN_TYPES, keyed_merge
 from brinkwatch.operators.prices import as_pulls
 from brinkwatch.operators.quality import judge_quotes
@@ -112,3 +112,7 @@ def test_a_day_of_news_and_quotes_that_spans_many_ranges_is_matched_exactly(spar
     matches = next_quotes(landed.read("headlines"), as_pulls(landed.read("daily_quotes")))
     assert_same_rows(matches, stated(tmp_path, "stream_headline_next_quote"))
     assert {row["headline_id"] // 300: row["price"] for row in records(matches)} == {0: 1, 1: 3, 2: 3, 3: None, 4: 4}
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    assert hot_keys(spark.range(30_000).selectExpr("id AS key", "3L AS count"), ["key"], 2).count() == 30_000
