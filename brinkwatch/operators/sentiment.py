@@ -4,6 +4,7 @@ Titles are exploded into tokens that carry their neighbours along. Joins with th
 and the effect of the tokens before it, and a sum per title gives the score. No step leaves the JVM.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.functions.text import is_capitals, tokens
 from brinkwatch.operators.joins import sized_for_join
-from brinkwatch.runtime import small_table
+from brinkwatch.runtime import checkpointed, small_table
 from brinkwatch.schemas import LANDED
 
 # The published strengths of the rules.
@@ -43,8 +44,21 @@ IDIOMS = {
 DAMPENING_PHRASES = ("just enough", "kind of", "sort of")
 NEUTRAL_PHRASES = ("at least", "no doubt", "very least", "without a doubt", "without doubt")
 
-# Valences of common emoticons, for lexicons that list none.
-EMOTICONS = {":)": 2.0, ":-)": 1.3, ":d": 2.3, ";)": 0.9, "<3": 1.9, ":(": -1.9, ":-(": -1.5, ":/": -1.4, ":'(": -2.2}
+# Valences of common emoticons, for lexicons that do not list them.
+EMOTICONS = {
+    ":)": 2.0,
+    ":-)": 1.3,
+    ":d": 2.3,
+    ":-d": 2.3,
+    ";)": 0.9,
+    ";-)": 1.0,
+    "=)": 2.0,
+    "<3": 1.9,
+    ":(": -1.9,
+    ":-(": -1.5,
+    ":/": -1.4,
+    ":'(": -2.2,
+}
 
 _PLACES_BACK = range(1, len(DISTANCE_DECAY) + 1)
 
@@ -82,6 +96,7 @@ def _token_rows(titles: DataFrame, keys: Sequence[str], kept: Sequence[str]) ->
             "mixed_case",
             "word",
             "get(tokens, pos) AS token",
+            "get(words, pos + 1) AS next_word",
             *(f"get(words, pos - {back}) AS word_{back}" for back in _PLACES_BACK),
             *(f"get(tokens, pos - {back}) AS token_{back}" for back in _PLACES_BACK),
         )
@@ -90,7 +105,6 @@ def _token_rows(titles: DataFrame, keys: Sequence[str], kept: Sequence[str]) ->
 
 def _with_lexicon(token_rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Keep the words with a ``valence`` and each title's first row, and add the kinds of the tokens before them."""
-    lexicon = sized_for_join(lexicon)
     words = lexicon.where("kind = 'word'").selectExpr("token AS word", "valence")
     modifiers = lexicon.where("kind != 'word'").selectExpr("token", "kind")
     rows = token_rows.join(words, "word", "left").where("valence IS NOT NULL OR is_first")
@@ -110,9 +124,11 @@ def _core_modifier(back: int) -> tuple[str, str]:
 
 
 def _full_modifier(back: int) -> tuple[str, str]:
-    """As ``_core_modifier``, with contractions, "least", "never so" and degree words in capitals."""
+    """As ``_core_modifier``, with contractions, "no", "least", "never so" and degree words in capitals."""
     stressed = " OR ".join([f"word_{nearer} IN ('so', 'this')" for nearer in range(1, back)] or ["false"])
+    no_reaches = "true" if back <= 2 else "word_1 IN ('or', 'nor') AND NOT kind_1 <=> 'negation'"
     factor = rf"""CASE
+        WHEN word_{back} = 'no' AND {no_reaches} THEN {literal(NEGATION_FACTOR)}
         WHEN word_{back} = 'never' AND ({stressed}) THEN {literal(NEVER_SO_FACTOR)}
         WHEN kind_{back} = 'negation' OR word_{back} RLIKE r'n[\x27\u2019]t\z' OR ({back} = 1 AND word_1 = 'least')
         THEN {literal(NEGATION_FACTOR)}
@@ -120,12 +136,21 @@ def _full_modifier(back: int) -> tuple[str, str]:
     return factor, f"({literal(DEGREE_SHIFT)} + {_shouted(f'token_{back}')})"
 
 
-def _score(
-    titles: DataFrame, lexicon: DataFrame, keys: Sequence[str], modifiers: Sequence[tuple[str, str]]
-) -> DataFrame:
+def _with_no_as_negation(words: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Take the valence from a "no" that stands before a scored word. There it only negates."""
+    scored = lexicon.where("kind = 'word'").selectExpr("token AS next_word", "true AS before_scored")
+    marked = words.join(scored, "next_word", "left")
+    return marked.withColumn("valence", F.expr("IF(word = 'no' AND before_scored, NULL, valence)"))
+
+
+def _score(titles: DataFrame, lexicon: DataFrame, keys: Sequence[str], full_rules: bool) -> DataFrame:
     columns = [column for column in titles.columns if column != "tokens"]
     kept = [column for column in columns if column not in keys]
+    lexicon = sized_for_join(lexicon)
     words = _with_lexicon(_token_rows(titles, keys, kept), lexicon)
+    if full_rules:
+        words = _with_no_as_negation(words, lexicon)
+    modifiers = map(_full_modifier if full_rules else _core_modifier, _PLACES_BACK)
     words = words.withColumn("valence", F.expr(f"valence + {_shouted('token')} * sign(valence)"))
     for back, decay, (factor, shift) in zip(_PLACES_BACK, DISTANCE_DECAY, modifiers):
         direction = f"CASE kind_{back} WHEN 'booster' THEN 1 WHEN 'dampener' THEN -1 ELSE 0 END"
@@ -148,25 +173,47 @@ def with_sentiment(titles: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -
     question marks stress the total.
     """
     tokenized = titles.selectExpr("*", f"{tokens('title')} AS tokens")
-    return _score(tokenized, lexicon, keys, [_core_modifier(back) for back in _PLACES_BACK])
-
+    return _score(tokenized, lexicon, keys, full_rules=False)
 
-def with_full_sentiment(titles: DataFrame, lexicon: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like ``with_sentiment``, with idioms, degree phrases, emoticons and the special cases of negation as well.
 
-    A known phrase or emoticon becomes a single token with a lexicon entry of its own, unless ``lexicon`` has one.
-    A title in which none of the further rules applies gets the same score as from ``with_sentiment``.
-    """
+def _full_lexicon(lexicon: DataFrame, extras: DataFrame | None) -> DataFrame:
+    """One entry per token, from ``extras``, else ``lexicon``, else the built-in lists. All that score are words."""
     entries = [
         *((text, "word", valence) for text, valence in (IDIOMS | EMOTICONS).items()),
         *((text, "dampener", 0.0) for text in DAMPENING_PHRASES),
+        *((text, "neutral", 0.0) for text in NEUTRAL_PHRASES),
     ]
-    built_in = small_table(titles.sparkSession, entries, LANDED["lexicon"])
-    extended = lexicon.unionByName(built_in.join(lexicon, "token", "anti"))
-
-    emoticon = r"(?<!\S)(?:[:;=][-\x27]?[()\[\]/\\|dp]|</?3)(?!\S)"
-    phrase = rf"(?:{'|'.join([*IDIOMS, *DAMPENING_PHRASES, *NEUTRAL_PHRASES])})(?=\p{{Punct}}*+(?!\S))"
-    word = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
-    spaced = r"regexp_replace(coalesce(title, ''), r'\s+', ' ')"
-    tokenized = titles.selectExpr("*", f"regexp_extract_all({spaced}, r'(?i){emoticon}|{phrase}|{word}', 0) AS tokens")
-    return _score(tokenized, extended, keys, [_full_modifier(back) for back in _PLACES_BACK])
+    merged = small_table(lexicon.sparkSession, entries, LANDED["lexicon"])
+    for preferred in (lexicon,) if extras is None else (lexicon, extras):
+        merged = preferred.unionByName(merged.join(preferred, "token", "anti"))
+    return checkpointed(merged.replace(["idiom", "emoticon"], "word", "kind"))
+
+
+def _token_pattern(lexicon: DataFrame) -> str:
+    """A pattern that keeps whole the entries which splitting at spaces or stripping punctuation would break.
+
+    The longest entry wins. A phrase may stand in any punctuation, an emoticon only in quotes or before a stop.
+    """
+    fragile = lexicon.where(r"token RLIKE r' |^\p{Punct}|\p{Punct}\z'").selectExpr("collect_list(token)").first()[0]
+    fragile.sort(key=len, reverse=True)
+    phrases = "|".join(re.escape(entry) for entry in fragile if " " in entry)
+    emoticons = "|".join(re.escape(entry) for entry in fragile if " " not in entry)
+    emoticon = rf"""(?<![^\s"'])(?:{emoticons})(?=["'.,;!?]*+(?!\S))"""
+    phrase = rf"(?:{phrases})(?=\p{{Punct}}*+(?!\S))"
+    return rf"(?iu){emoticon}|{phrase}|[^\s\p{{Punct}}](?:\S*[^\s\p{{Punct}}])?"
+
+
+def with_full_sentiment(
+    titles: DataFrame, lexicon: DataFrame, keys: Sequence[str], extras: DataFrame | None = None
+) -> DataFrame:
+    """Like ``with_sentiment``, with idioms, degree phrases, emoticons and the special cases of negation as well.
+
+    Every phrase and emoticon of ``extras``, ``lexicon`` or the built-in lists becomes a single token, and a pictograph
+    is a token even when it touches a word. A title in which none of the further rules applies gets the same score as
+    from ``with_sentiment``.
+    """
+    lexicon = _full_lexicon(lexicon, extras)
+    apart = r"regexp_replace(replace(coalesce(title, ''), '’', '\''), r'[\x{1F300}-\x{1FAFF}]', ' $0 ')"
+    spaced = rf"regexp_replace({apart}, r'\s+', ' ')"
+    tokenized = titles.selectExpr("*", f"regexp_extract_all({spaced}, {literal(_token_pattern(lexicon))}, 0) AS tokens")
+    return _score(tokenized, lexicon, keys, full_rules=True)

@@ -1,5 +1,7 @@
 """Jobs on the headline archive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.sql import literal
@@ -14,6 +16,11 @@ def _titles(landed: Landed) -> DataFrame:
     return landed.read("headlines").selectExpr("headline_id", "title").distinct()
 
 
+def _fully_scored(landed: Landed, titles: DataFrame) -> DataFrame:
+    lexicon, extras = landed.read("lexicon"), landed.read_optional("lexicon_extras")
+    return sentiment.with_full_sentiment(titles, lexicon, ["headline_id"], extras).drop("title")
+
+
 def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each title from the lexicon, minding capitals, degree, negation, contrast and punctuation."""
     landed = Landed(spark, data_dir)
@@ -23,12 +30,20 @@ def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def headline_sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each title with idioms, degree phrases, emoticons and special negations as well."""
     landed = Landed(spark, data_dir)
-    return sentiment.with_full_sentiment(_titles(landed), landed.read("lexicon"), ["headline_id"]).drop("title")
+    return _fully_scored(landed, _titles(landed))
 
 
-def learn_headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def informal_headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the titles of blogs and forums, where idioms, emoticons and loose negations carry much of the tone."""
+    landed = Landed(spark, data_dir)
+    return _fully_scored(landed, landed.read("informal_headlines").distinct())
+
+
+def learn_headline_sentiment(
+    spark: SparkSession, data_dir: str, learn_before: datetime = tone.LEARN_BEFORE, n_terms: int = tone.HASHED_TERMS
+) -> DataFrame:
     """Learn tone from earlier scored titles and predict it for later and unscored ones."""
-    return tone.predict_tone(Landed(spark, data_dir).read("headlines"))
+    return tone.predict_tone(Landed(spark, data_dir).read("headlines"), learn_before, n_terms)
 
 
 def daily_news_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

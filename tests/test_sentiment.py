@@ -8,7 +8,7 @@ from brinkwatch.operators.sentiment import with_full_sentiment, with_sentiment
 from brinkwatch.plans import news
 from brinkwatch.runtime import small_table
 from brinkwatch.schemas import LANDED
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, copy_landed, land, records, tuples
 
 LEXICON = [
     ("good", "word", 2.0),
@@ -20,6 +20,14 @@ LEXICON = [
     ("not", "negation", 0.0),
     ("never", "negation", 0.0),
     ("without", "negation", 0.0),
+    ("no", "word", -1.2),
+    *((face, "word", 1.5) for face in ("^_^", "(:", ":-))", "\\o/")),
+    (">:(", "emoticon", -3.0),
+    ("📉", "emoticon", -1.0),
+    ("in the red", "idiom", -1.7),
+    ("in the red zone", "idiom", -1.1),
+    ("anything but", "negation", 0.0),
+    ("by far", "booster", 0.0),
 ]
 
 # Titles with the sum of their word values, before it is squeezed into [-1, 1].
@@ -62,6 +70,20 @@ FURTHER = {
     "never so good": 2.5,
     "without doubt good": 2,
     "VERY good": 2 + 0.293 + 0.733,
+    "^_^ (: :-)) \\o/ >:(": 4 * 1.5 - 3,
+    ";-) =)": 1 + 2,
+    ":-D": 2.3,
+    ":)!": 2 + 0.292,
+    'said ":(".': -1.9,
+    "sales📉📉": -2,
+    "(in the red)": -1.7,
+    "in the red zone": -1.1,
+    "anything but good": -1.48,
+    "by far good": 2.293,
+    "no good": -1.48,
+    "no": -1.2,
+    "no real good": -1.2 - 1.48,
+    "no faint or good": 0.1 * -0.74 - 1.48,
 }
 
 
@@ -79,7 +101,15 @@ def test_the_lexicon_overrides_built_in_entries(spark):
     assert [row["sentiment"] for row in records(with_full_sentiment(titles, lexicon, ["id"]))] == [-0.25]
 
 
-def test_full_rules_differ_from_core_rules_on_few_ordinary_titles(spark, small_dir):
-    core, full = news.headline_sentiment(spark, small_dir), news.headline_sentiment_full_rules(spark, small_dir)
+def test_extra_entries_override_the_lexicon_for_informal_titles(spark, tmp_path):
+    land(tmp_path, "lexicon", [{"token": "meh", "kind": "word", "valence": 3.0}])
+    land(tmp_path, "lexicon_extras", [{"token": "meh", "kind": "word", "valence": -1.0}])
+    land(tmp_path, "informal_headlines", [{"headline_id": 1, "ticker": "A", "title": "meh"}] * 2)
+    assert tuples(news.informal_headline_sentiment(spark, tmp_path), "ticker", "sentiment") == [("A", -0.25)]
+
+
+def test_with_one_lexicon_full_rules_differ_from_core_rules_on_few_ordinary_titles(spark, small_dir, tmp_path):
+    copy_landed(small_dir, tmp_path, "headlines", "lexicon")
+    core, full = news.headline_sentiment(spark, tmp_path), news.headline_sentiment_full_rules(spark, tmp_path)
     assert_same_rows(full, core, tolerance=0.2)
     assert full.exceptAll(core).count() < 0.05 * core.count()
