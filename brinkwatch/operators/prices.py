@@ -59,16 +59,20 @@ def daily_prices(quotes: DataFrame, issuers: DataFrame, start_date: date = DEFAU
     return in_universe(latest_pulls(as_pulls(quotes)), issuers, start_date).selectExpr("ticker", "date", "price")
 
 
-def trading_calendar(prices: DataFrame) -> DataFrame:
+def trading_calendar(prices: DataFrame, scope: str | None = None) -> DataFrame:
     """Every ``date`` of the table with its zero-based ``session`` number, and ``n_sessions``.
 
     It has one row per day at most, however many tickers and pulls there are, and is always safe to broadcast.
+    With the name of a column as ``scope``, each value of that column gets such a calendar of its own.
     """
-    dates = prices.selectExpr("sort_array(collect_set(date)) AS dates")
-    return dates.selectExpr("posexplode(dates) AS (session, date)", "size(dates) AS n_sessions")
+    scopes = [scope] if scope else []
+    dates = prices.groupBy(*scopes).agg(F.expr("sort_array(collect_set(date)) AS dates"))
+    return dates.selectExpr(*scopes, "posexplode(dates) AS (session, date)", "size(dates) AS n_sessions")
 
 
-def fill_prices(prices: DataFrame, calendar: DataFrame | None = None, facts: DataFrame | None = None) -> DataFrame:
+def fill_prices(
+    prices: DataFrame, calendar: DataFrame | None = None, facts: DataFrame | None = None, scope: str | None = None
+) -> DataFrame:
     """Give each ticker a row for every calendar date from its first price on, carrying the last price forward.
 
     Adds ``session``, ``price_date`` (the day the price was quoted) and ``stale_rows`` (sessions since then).
@@ -79,8 +83,17 @@ def fill_prices(prices: DataFrame, calendar: DataFrame | None = None, facts: Dat
         calendar: The dates to fill; by default those of ``prices``.
         facts: Further columns, one row per ticker and date, attached as by a left join. They ride on the shuffle by
             ticker, which saves shuffling the filled table for a join and again for the next window.
+        scope: For series on different calendars: the column of ``calendar`` that tells them apart. ``ticker`` is then
+            a struct with a field of that name, and the caller decides whether the calendars are broadcast.
     """
-    calendar = F.broadcast(trading_calendar(prices) if calendar is None else calendar)
+    if scope is None:
+        calendar = F.broadcast(trading_calendar(prices) if calendar is None else calendar)
+
+    def on_calendar(rows: DataFrame, key: str) -> DataFrame:
+        if scope is None:
+            return rows.join(calendar, key)
+        return rows.selectExpr("*", f"ticker.{scope}").join(calendar, [scope, key])
+
     events = prices.where("price IS NOT NULL").selectExpr("ticker", "date", "price")
     attached = []
     if facts is not None:
@@ -90,7 +103,7 @@ def fill_prices(prices: DataFrame, calendar: DataFrame | None = None, facts: Dat
     # A day's facts sort after its price and take its place, having inherited the price.
     order = "PARTITION BY ticker ORDER BY session, price NULLS LAST"
     so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
-    spans = events.join(calendar, "date").selectExpr(
+    spans = on_calendar(events, "date").selectExpr(
         "ticker",
         f"last(price, true) {so_far} AS price",
         f"max(IF(price IS NULL, NULL, date)) {so_far} AS price_date",
@@ -102,7 +115,7 @@ def fill_prices(prices: DataFrame, calendar: DataFrame | None = None, facts: Dat
     return (
         spans.where("price IS NOT NULL AND span_start <= span_end")
         .selectExpr("*", "explode(sequence(span_start, span_end)) AS session")
-        .join(calendar, "session")
+        .transform(on_calendar, "session")
         .selectExpr(
             "ticker",
             "date",

@@ -1,15 +1,25 @@
 """Jobs that go through several stages and account for what each stored."""
 
+import logging
 from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.functions.sql import exprs
+from brinkwatch.learning import watchlists
+from brinkwatch.operators.labels import with_labels
+from brinkwatch.operators.prices import as_pulls, latest_pulls
 from brinkwatch.operators.splits import is_complete
+from brinkwatch.plans.market import Market
+from brinkwatch.runtime import timed, written
+from brinkwatch.schemas import PRICES
 from brinkwatch.settings import DEFAULTS, Settings
+from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
 
+log = logging.getLogger(__name__)
+
 
 def _per_ticker(*summaries: tuple[DataFrame, list[str]]) -> DataFrame:
     """Aggregates of several tables side by side for the tickers of the first. A missing count is 0."""
@@ -70,3 +80,30 @@ def resume_stopped_run(
         (stored.scores.read(), ["count(*) AS n_scores", "max_by(score, date) AS last_score"]),
     )
     return summary.selectExpr("ticker", "n_prices", "n_features", "n_labeled", "n_scores", "n_distress", "last_score")
+
+
+def run_all_watchlists(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train and score every watchlist with its own tickers, start date and country, and summarise each member.
+
+    Models, holdout metrics and explained scores are stored. Watchlists that cannot be trained are reported and skipped.
+    """
+    market, stored = Market(spark, data_dir, settings), Workspace(spark, out_dir)
+    members = watchlists.memberships(market.watchlists)
+    with timed("prices"):
+        prices = written(latest_pulls(as_pulls(market.landed.read("daily_quotes"))).select(*PRICES))
+    with timed("features and labels"):
+        features = watchlists.member_features(members, prices, market.annual_macro, market.headlines, settings)
+        labeled = with_labels(features, settings.horizon, settings.threshold)
+        labeled = written(labeled.selectExpr("* EXCEPT (ticker)", "ticker.watchlist_id", "ticker.name AS ticker"))
+    with timed("models"):
+        split = watchlists.split_rows(labeled, settings.train_share)
+        statuses = written(watchlists.training_status(market.watchlists, split))
+        models = stored.watchlist_models.store(watchlists.fit_models(split, statuses))
+        stored.watchlist_metrics.write(watchlists.holdout_reports(split, statuses, models, settings.cutoff))
+        if skipped := dict(sorted(statuses.where("status != 'ok'").groupBy("status").count().collect())):
+            log.warning("Watchlists that cannot be trained: %s; see %s", skipped, stored.watchlist_metrics.path)
+    with timed("scores"):
+        stored.watchlist_scores.write(watchlists.with_own_scores(labeled, models))
+    return watchlists.member_summary(members, statuses, labeled, stored.watchlist_scores.read())

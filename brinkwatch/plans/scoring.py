@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import HISTORY, literal
 from brinkwatch.learning.model import load_model
-from brinkwatch.operators import explanations
+from brinkwatch.operators import explanations, replay
+from brinkwatch.operators.features import feature_rows
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import written
 from brinkwatch.settings import DEFAULTS, Settings
@@ -90,3 +91,14 @@ def feature_effects(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def score_change_causes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank issuers by the recent rise of their score and trace it to prices, macro figures and news."""
     return explanations.score_changes(Market(spark, data_dir, settings).scores)
+
+
+def replay_month_end_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild each month-end's scores from only what had been pulled by then, and show how later pulls changed them."""
+    market = Market(spark, data_dir, settings)
+    sources = market.issuers, market.annual_macro, market.headlines
+    monthly = replay.monthly_prices(market.landed.read("daily_quotes"), market.issuers, settings)
+    prices = monthly.groupBy("ticker", "date").agg(F.expr("max_by(price, known_from) AS price"))
+    final = explanations.with_scores(feature_rows(prices, *sources, settings), market.model)
+    replayed = replay.month_end_scores(monthly, *sources, market.model, settings)
+    return replay.restatements(replayed, final, settings.cutoff)
