@@ -36,7 +36,7 @@ def prose(seed: int, n_words: int) -> str:
 
 def odd_documents() -> list[tuple[int | None, str | None]]:
     """Nulls, blanks, unusual characters, a very long text, a repeated row and a repeated id."""
-    texts = [None, "", " \t\r\n", "x", "a\0b", "  two  spaces ", "▁marker▁ ▁", "İstanbul ΣΟΦΟΣ \N{KELVIN SIGN} 😀 漢字"]
+    texts = [None, "", " \t\r\n", "x", "a\0b", "  two  spaces ", "▁marker▁ ▁", "İ ΣΟΣ \N{KELVIN SIGN} 😀 漢字"]
     texts += ["same line\n \nsame line\nsame line\r\n", "word " * 3000, "y" * 20_000, prose(999, 30_000)]
     repeated = [(-50, prose(998, 40))] * 2 + [(-51, prose(997, 30)), (-51, prose(996, 30)), (None, prose(995, 30))]
     return [*enumerate(texts, -20), *repeated]

@@ -13,7 +13,7 @@ from tests.llm.support import documents, in_any_order, odd_documents, prose
 
 
 def benchmark(spark, items):
-    return small_table(spark, items, {"item_id": "bigint", "text": "string"}).selectExpr("*", "1 AS words", "2 AS start")
+    return small_table(spark, items, {"item_id": "bigint", "text": "string"}).selectExpr("*", "1 words", "2 start")
 
 
 def words_of(text):
@@ -32,7 +32,8 @@ def brute_force(text, items, matching):
     words, hit, found = words_of(text), set(), set()
     for item_id, item in items:
         item = words_of(item)
-        for window in (item[at : at + matching.window] for at in range(max(1, len(item) - matching.window + 1)) if item):
+        windows = [item[at : at + matching.window] for at in range(max(1, len(item) - matching.window + 1))]
+        for window in filter(None, windows):
             for start in range(len(words) - len(window) + 1):
                 if occurs(window, words[start : start + len(window)], matching):
                     hit.update(range(start, start + len(window)))

@@ -67,8 +67,8 @@ def test_tag_soup_loses_no_word():
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None), (None, None, ""), (2, "u", "<title>A &amp;\n B</title>x<a href='"), (3, "u", "&#" + "1" * 9000)]
-    rows += [(4, "u", "<p>long" * 100_000)] * 2
+    rows = [(1, None, None), (None, None, ""), (2, "u", "<title>A &amp;\n B</title>x<a href='")]
+    rows += [(3, "u", "&#" + "1" * 9000)] + [(4, "u", "<p>long" * 100_000)] * 2
     expected = [(1, None, ""), (None, None, ""), (2, "A & B", "x"), (3, None, "\ufffd")]
     expected += [(4, None, "\n\n".join(["long"] * 100_000))] * 2
     assert in_any_order(extract_text(pages(spark, rows)).collect()) == in_any_order(expected)

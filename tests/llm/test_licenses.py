@@ -35,7 +35,7 @@ def test_held_out_wordings_inside_documents(spark, model):
 
 
 def test_each_paragraph_has_its_own_family(spark, model):
-    text = "All rights reserved.\nNothing here.\nReleased under the MIT License.\nThe GNU General Public License is long."
+    text = "All rights reserved.\nNothing.\nReleased under the MIT License.\nThe GNU General Public License is long."
     docs = documents(spark, [(1, text)])
     found = tuples(licenses.find_notices(docs, model), "paragraph", "family", "confirmed")
     assert found == [(0, "proprietary", True), (2, "mit", True), (3, "gpl", False)]

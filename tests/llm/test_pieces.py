@@ -23,7 +23,8 @@ def library(model):
 
 def awkward_texts():
     draw = random.Random(1)
-    parts = [" ", " ", " " * 17, "▁", "\n", "\t", "the", "ing", "é", "e\u0301", "<s>", "<0x41>", "😀", "7", "\ufffd", "\xa0"]
+    parts = [" ", " ", " " * 17, "▁", "\n", "\t", "the", "ing", "é", "e\u0301"]
+    parts += ["<s>", "<0x41>", "😀", "7", "\ufffd", "\xa0"]
     return [(number, "".join(draw.choices(parts, k=draw.randint(0, 12)))) for number in range(600)]
 
 

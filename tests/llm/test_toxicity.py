@@ -30,7 +30,8 @@ def test_marginals_equal_a_sum_over_all_taggings(size, coupling):
 def test_a_harmless_word_is_tagged_beside_an_insult():
     examples = [(f"blorp face {prose(seed, 20)}", [(0, 10)]) for seed in range(60)]
     examples += [(f"{prose(seed, 10)} face {prose(seed + 1, 10)}", []) for seed in range(300)]
-    tagged = toxicity.fit_on_spans(examples).tag(pa.array(["é😀 «BLORP face»!", "a face", "blorp face"])).to_pylist()
+    texts = pa.array(["é😀 «BLORP face»!", "a face", "blorp face"])
+    tagged = toxicity.fit_on_spans(examples).tag(texts).to_pylist()
     assert [[(span["start"], span["end"]) for span in text["spans"]] for text in tagged] == [[(4, 14)], [], [(0, 10)]]
     assert [text["score"] >= toxicity.THRESHOLD for text in tagged] == [True, False, True]
 

@@ -44,7 +44,7 @@ def test_only_endorsing_links_between_hosts_count(spark):
 def test_scores_solve_the_pagerank_equations(spark):
     draw, size, damping = random.Random(1), 12, 0.3
     links = {(draw.randrange(size), draw.randrange(size)) for _ in range(30)} | {(host, 1) for host in range(2, 9)}
-    seeds = small_table(spark, [("0", 1.0, 0.0), ("1", 0.0, 0.5)], dict(host="string", trust="double", distrust="double"))
+    seeds = spark.sql("VALUES ('0', 1D, 0D), ('1', 0D, 0.5D) AS seeds(host, trust, distrust)")
     edges = small_table(spark, [tuple(map(str, link)) for link in links], {"source": "string", "target": "string"})
     found = np.zeros((size, 2))
     for host, *scores in urls.propagate(edges, seeds, damping, tolerance=1e-3).collect():
