@@ -30,16 +30,22 @@ URL_RULES = (
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 
-def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Encode and decode every document, and give its token count with digests of the ids and the decoded text."""
-    return pieces.round_trip(read_table(spark, data_dir, "documents"), pieces.load_model(model_path)).selectExpr(
+def token_digests(round_trips: DataFrame, *kept: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of their decoded text, and any ``kept`` columns."""
+    return round_trips.selectExpr(
         "doc_id",
         "length(packed_ids) DIV 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
+        *kept,
     )
 
 
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode and decode every document, and give its token count with digests of the ids and the decoded text."""
+    return token_digests(pieces.round_trip(read_table(spark, data_dir, "documents"), pieces.load_model(model_path)))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and keep those that the weighted votes of the quality rules find good."""
     return quality.judge_quality(read_table(spark, data_dir, "documents")).select(

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from brinkwatch.llm.tables import text_of, texts
 
@@ -32,7 +33,7 @@ _SENSITIVE_STEMS = "pass|pwd|secret|token|key|auth|bearer|credential|signature|s
 _SENSITIVE = re.compile(rf"(?i:(?:{_SENSITIVE_STEMS})(?:word|wd|phrase|orization)?s?)(?![a-z])", re.ASCII)
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _URL_USER = re.compile(r"://[^\s/:@]+:$")
-_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])")
+_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])")
 
 # Every text that can hold a span matches this, so the others need not leave Arrow.
 _WORTH_SCANNING = rf"(?i:{_SENSITIVE_STEMS})|://[^\s/:@]+:|{_ACCESS.pattern}|{_HEX.pattern}"
@@ -53,7 +54,7 @@ CODE_WORDS = """
     system test this token update user username validate value variable version with your
 """.split()
 
-_SPAN_LISTS = "array<struct<start: int, end: int, kind: string, novelty: double>>"
+_SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "novelty": pa.float64()})
 
 
 class Span(NamedTuple):
@@ -111,16 +112,14 @@ def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> Iterator
                 yield Span(start, end, "novel", novelty)
 
 
-def _scan(identifiers: Sequence[str], min_novelty: float, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    meter = NoveltyMeter(identifiers)
-    span_type = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "novelty": pa.float64()})
-    for batch in batches:
-        found = [[]] * len(batch)
-        for row in pc.indices_nonzero(pc.match_substring_regex(batch, _WORTH_SCANNING)).to_pylist():
-            text = batch[row].as_py()
-            spans = [*_base_spans(text), *_novel_spans(text, meter, min_novelty)]
-            found[row] = sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
-        yield pa.array(found, pa.list_(span_type))
+def _scan(batch: pa.Array, meter: NoveltyMeter, min_novelty: float) -> Iterator[list[Span]]:
+    for row, worth_it in enumerate(pc.match_substring_regex(batch, _WORTH_SCANNING).to_pylist()):
+        if not worth_it:
+            yield []
+            continue
+        text = batch[row].as_py()
+        spans = [*_base_spans(text), *_novel_spans(text, meter, min_novelty)]
+        yield sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
 def common_identifiers(docs: DataFrame, size: int = 2000, min_documents: int = 3) -> list[str]:
@@ -134,9 +133,11 @@ def common_identifiers(docs: DataFrame, size: int = 2000, min_documents: int = 3
 def secret_spans(text: Column, identifiers: Sequence[str], min_novelty: float = MIN_NOVELTY) -> Column:
     """The spans of a text that is not null, ordered by start and then as in ``KINDS``. Kinds may overlap."""
 
-    @F.arrow_udf(_SPAN_LISTS)
+    @F.arrow_udf(from_arrow_type(pa.list_(_SPAN)))
     def secrets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _scan(identifiers, min_novelty, batches)
+        meter = NoveltyMeter(identifiers)
+        for batch in batches:
+            yield pa.array(_scan(batch, meter, min_novelty), pa.list_(_SPAN))
 
     return secrets(text)
 
@@ -152,21 +153,33 @@ def find_secrets(
     return texts(docs).select("doc_id", secret_spans(F.col("text"), identifiers, min_novelty).alias("spans"))
 
 
-def _redacted(text: Column, spans: Column, mask: str) -> Column:
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substring(text, done.until + 1, span.start - done.until)
-        piece = F.when(span.start >= done.until, F.concat(kept, F.lit(mask))).otherwise("")
-        return F.struct(F.concat(done.text, piece).alias("text"), F.greatest(done.until, span.end).alias("until"))
-
-    nothing_yet = F.struct(F.lit("").alias("text"), F.lit(0).alias("until"))
-    return F.aggregate(spans, nothing_yet, step, lambda done: F.concat(done.text, F.substr(text, done.until + 1)))
+def _masked(text: str, spans: Sequence[Span], mask: str) -> str:
+    kept, until = [], 0
+    for span in spans:
+        if span.start >= until:
+            kept.append(text[until : span.start])
+        until = max(until, span.end)
+    return mask.join([*kept, text[until:]])
 
 
 def redact_secrets(
     docs: DataFrame, mask: str = "[SECRET]", identifiers: Sequence[str] | None = None, min_novelty: float = MIN_NOVELTY
 ) -> DataFrame:
-    """All rows and columns, with one ``mask`` for each group of overlapping spans. Other texts, null too, stay."""
-    spans = secret_spans(text_of(), common_identifiers(docs) if identifiers is None else identifiers, min_novelty)
-    scanned = docs.select(F.struct("*").alias("row"), text_of().alias("text"), spans.alias("spans"))
-    text = F.when(F.size("spans") > 0, _redacted(F.col("text"), F.col("spans"), mask)).otherwise(F.col("row.text"))
-    return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    """All rows and columns, with one ``mask`` for each group of overlapping spans and ``n_chars``, if any, to match.
+
+    Rows without a span, those with a null text too, stay exactly as they are.
+    """
+    identifiers = common_identifiers(docs) if identifiers is None else identifiers
+
+    @F.arrow_udf("string")
+    def masked_or_null(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        meter = NoveltyMeter(identifiers)
+        for batch in batches:
+            found = zip(batch, _scan(batch, meter, min_novelty))
+            yield pa.array([_masked(text.as_py(), spans, mask) if spans else None for text, spans in found], pa.utf8())
+
+    masked = masked_or_null(text_of())
+    changes = {"text": F.coalesce(masked, "text")}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.coalesce(F.length(masked).cast(docs.schema["n_chars"].dataType), "n_chars")
+    return docs.withColumns(changes)

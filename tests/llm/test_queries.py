@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from brinkwatch.llm import pieces, queries
@@ -65,7 +67,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         "decontamination": [leaked],
         "secret_scans": [secret],
     }
-    tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    decoded = in_any_order(pieces.decode(tokens, pieces.load_model()).collect())
+    library = SentencePieceProcessor(model_proto=pieces.load_model())
+    tokens = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
+    decoded = [(row.doc_id, library.decode(np.frombuffer(row.packed_ids, "<u4").tolist())) for row in tokens]
     assert len(decoded) == docs.count()
     assert {*clean, (403, "log in with [SECRET] today")} <= set(decoded)
