@@ -5,10 +5,9 @@ result is stored in the shared folder, so a failure later on never repeats it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brinkwatch.llm import decontamination, near_duplicates, pieces, secret_scan, toxicity
-from brinkwatch.llm.queries import training_labels
+from brinkwatch.llm.queries import token_digests, training_labels
 from brinkwatch.llm.tables import read_table
 from brinkwatch.runtime import written
 
@@ -29,14 +28,13 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked and ``n_chars`` counted anew."""
-    masked = secret_scan.redact_secrets(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
+    """Keep every document, with its credentials masked."""
+    return secret_scan.redact_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document's SentencePiece ``ids``, between the begin and end ids, and their number."""
-    return pieces.encode(docs, pieces.load_model()).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
+    """Give every document's SentencePiece ids as ``packed_ids``, with digests to verify them and their decoded text."""
+    return token_digests(pieces.round_trip(docs, pieces.load_model()), "packed_ids")
 
 
 STAGES = [
