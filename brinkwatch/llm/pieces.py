@@ -5,7 +5,7 @@ words ("chunks") in order. Each distinct chunk of the whole corpus is therefore
 
 1. Texts are cut into blocks of bounded size. A block lists its distinct chunks, and which one stands at each position.
 2. The lists are shuffled by a hash of the chunk. Each bucket segments its distinct chunks and answers every block.
-3. The answers are joined to their blocks, and the ids are put in place by position.
+3. The answers are shuffled to their blocks, which stay where they are stored, and the ids are placed by position.
 
 However frequent a word is, it travels once per block. Lists travel compressed, because a row per word would shuffle
 several times the size of the corpus.
@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from brinkwatch.llm.batches import bytes_and_offsets, cut_bytes, map_slices, offsets_of
-from brinkwatch.llm.tables import texts
-from brinkwatch.runtime import checkpointed
+from brinkwatch.llm.tables import bucketed, texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 16 << 20
@@ -35,6 +34,9 @@ BLOCK_BYTES = 16 << 20
 _MARKER = "▁"
 _TEXTS_PER_BATCH = 256
 
+# There is a bucket per shuffle partition. One that outgrows this starts its table afresh, which only repeats work.
+_CHUNKS_PER_BUCKET = 1_000_000
+
 # A byte that UTF-8 never holds.
 _SEPARATOR = b"\xff"
 
@@ -112,6 +114,8 @@ def _answered_blocks(docs: DataFrame, model: bytes, block_bytes: int) -> DataFra
         for batch in requests:
             answers = batch.to_pylist()
             for request in answers:
+                if len(table) > _CHUNKS_PER_BUCKET:
+                    table.clear()
                 chunks = zstandard.decompress(request.pop("chunks")).split(_SEPARATOR)
                 table |= {chunk: np.array(segment(chunk), "<u4").tobytes() for chunk in chunks if chunk not in table}
                 found = [table[chunk] for chunk in chunks]
@@ -122,7 +126,7 @@ def _answered_blocks(docs: DataFrame, model: bytes, block_bytes: int) -> DataFra
     n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     described = map_slices(texts(docs), partial(_describe_block, model, n_buckets), _BLOCK, size=block_bytes)
     # The blocks are stored, so that questions and answers refer to the same ones even if a task is run again.
-    blocks = checkpointed(described.withColumn("block", F.monotonically_increasing_id()))
+    blocks = bucketed(described.withColumn("block", F.monotonically_increasing_id()), "block")
     answers = (
         blocks.select("block", F.inline("requests"))
         .groupBy("bucket")

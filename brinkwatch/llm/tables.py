@@ -1,13 +1,14 @@
 """The corpus tables, and the DataFrame helpers that the operators share."""
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinkwatch.operators.joins import sized_for_join
-from brinkwatch.runtime import written
+from brinkwatch.runtime import scratch_folder, written
 from brinkwatch.schemas import Schema, ddl
 
 
@@ -37,6 +38,18 @@ def join_on_row_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, row_key() == keys["key"], how)
 
 
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Store rows in the shared folder in hash buckets of ``key``, so that a join on it shuffles only its other side."""
+    spark, name = rows.sparkSession, f"brinkwatch_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    n_buckets = min(int(spark.conf.get(setting)) for setting in limits)
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+    stored = spark.table(name)
+    # The catalog is needed only to pass the bucketing on to the plan. Dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A table of constants, such as templates or weights, that is built from SQL expressions alone."""
     records = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
