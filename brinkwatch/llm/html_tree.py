@@ -58,7 +58,7 @@ class Element:
 
 
 def _unescape(text: str) -> str:
-    return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_REFERENCE.sub("\uFFFD", text)) if "&" in text else text
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -74,7 +74,7 @@ class Tree:
         self.style_sheets: list[str] = []
         self._open = [self.root]
 
-        source = source.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("﻿")
+        source = source.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\uFEFF")
         position = 0
         while markup := _MARKUP.search(source, position):
             self._add_text(_unescape(source[position : markup.start()]))
