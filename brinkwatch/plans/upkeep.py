@@ -14,7 +14,7 @@ from brinkwatch.operators.refresh import affected_tickers, feature_changes, refr
 from brinkwatch.operators.stories import STORY_KEY, batch_stories, combine_stories
 from brinkwatch.operators.versions import PRICE_KEY, price_versions
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import checkpointed
+from brinkwatch.runtime import cached, checkpointed
 from brinkwatch.schemas import PULLS
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.keyed import KeyedTable
@@ -39,15 +39,15 @@ def apply_quotes(stored: Workspace, quotes: DataFrame, pulls_per_task: int = ROW
     The days that the batch touches are rebuilt from all their pulls, which never leaves a day with fewer versions.
     Pulls are noted as applied last, so an interrupted batch is simply given again.
     """
-    arrived = as_pulls(quotes).selectExpr(*PULLS, "true AS is_new")
-    applied = stored.applied_pulls.matching(arrived.select(*PRICE_KEY).distinct()).selectExpr(*PULLS, "false")
-    pulls = checkpointed(arrived.union(applied).groupBy(*PULLS).agg(*exprs("every(is_new) AS is_new")))
+    with cached(as_pulls(quotes).selectExpr(*PULLS, "true AS is_new")) as arrived:
+        applied = stored.applied_pulls.matching(arrived.select(*PRICE_KEY).distinct()).selectExpr(*PULLS, "false")
+        pulls = checkpointed(arrived.union(applied).groupBy(*PULLS).agg(*exprs("every(is_new) AS is_new")))
     n_pulls, n_new = pulls.selectExpr("count(*)", "count_if(is_new)").first()
     if n_new:
         days = pulls.groupBy(*PRICE_KEY).count()
         busy = hot_keys(days, PRICE_KEY, pulls_per_task) if n_pulls > pulls_per_task else None
         stored.price_versions.upsert(price_versions(pulls, busy), tidy=False)
-        stored.applied_pulls.upsert(pulls.where("is_new"), tidy=False)
+        stored.applied_pulls.insert(pulls.where("is_new"))
 
 
 def apply_news(table: KeyedTable, news: DataFrame, batch: int) -> None:
@@ -64,7 +64,6 @@ def upsert_price_versions(
     for _, batch in _yearly_batches(Landed(spark, data_dir).read("daily_quotes"), replay_last):
         apply_quotes(stored, batch)
     stored.price_versions.tidy()
-    stored.applied_pulls.tidy()
     return stored.price_versions.read_or_empty()
 
 

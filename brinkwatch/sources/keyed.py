@@ -140,6 +140,12 @@ class KeyedTable:
         if tidy:
             self.tidy()
 
+    def insert(self, rows: DataFrame) -> None:
+        """Add rows whose keys are new. They replace nothing, so only the number of batches calls for a compaction."""
+        self.upsert(rows, tidy=False)
+        if self._required_commit().batch >= _MOST_BATCHES:
+            self.compact()
+
     def tidy(self) -> None:
         """Compact the table if its batches outweigh its base, or are many."""
         commit = self._last_commit()
