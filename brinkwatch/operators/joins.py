@@ -58,6 +58,12 @@ class SaltedRows:
         copied = self._salted(other, "explode(sequence(0, coalesce(_shares, 1) - 1))")
         return split.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
+    def lookup(self, known: DataFrame, how: str = "inner") -> DataFrame:
+        """Like ``join``, but the rows stay in place if the narrow, stored table is small enough to broadcast."""
+        if _fits_broadcast(known):
+            return self.rows.join(F.broadcast(known), self.keys, how)
+        return self.join(known.hint("merge"), how)
+
     def _salted(self, side: DataFrame, salt: str) -> DataFrame:
         # A fixed task count: shares are small to read but large once joined, and must not be merged by input size.
         tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
