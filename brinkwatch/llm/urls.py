@@ -118,12 +118,15 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     degrees = written(steps.groupBy(*_FLOW_KEY).count())
     salted_steps = SaltedRows(steps, _FLOW_KEY)
 
-    waves = [written(seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").where("mass > 0"))]
+    def stored(wave: DataFrame) -> DataFrame:
+        passed_on = f"mass * {damping} / count AS share"
+        return written(wave.join(degrees, _FLOW_KEY, "left").selectExpr(*_FLOW_KEY, "mass", passed_on))
+
+    waves = [stored(seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").where("mass > 0"))]
     planted = moving = _mass_by_kind(waves[0])
     while any(mass > tolerance * planted[kind] for kind, mass in moving.items()):
-        sent = waves[-1].join(degrees, _FLOW_KEY).selectExpr(*_FLOW_KEY, f"mass * {damping} / count AS mass")
-        arrived = salted_steps.join(sent).groupBy(F.col("next").alias("host"), "kind").agg(F.sum("mass").alias("mass"))
-        waves.append(written(arrived))
+        arrived = salted_steps.lookup(waves[-1].where("share > 0")).groupBy("kind", F.col("next").alias("host"))
+        waves.append(stored(arrived.agg(F.sum("share").alias("mass"))))
         moving = _mass_by_kind(waves[-1])
     totals = (F.expr(f"sum(IF(kind = '{kind}', mass, 0D)) AS {kind}") for kind in ("trust", "distrust"))
     return reduce(DataFrame.unionByName, waves).groupBy("host").agg(*totals)
