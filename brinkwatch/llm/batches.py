@@ -45,6 +45,8 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, column, size):
             yield pa.RecordBatch.from_pydict(compute(piece), arrow_schema)
+        # Workers outlive their tasks, and would hold on to what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
@@ -109,7 +111,7 @@ def split_words(texts: pa.Array, inside: Callable[[np.ndarray], np.ndarray] = ou
     """The longest runs of bytes for which ``inside`` holds."""
     data, text_offsets = bytes_and_offsets(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
     in_word = inside(data)
-    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False)).astype(np.int32)
     starts, ends = edges[::2], edges[1::2]
     encoded = cut_bytes(data[in_word], offsets_of(ends - starts), pa.string()).dictionary_encode()
     counts = np.diff(np.searchsorted(starts, text_offsets))

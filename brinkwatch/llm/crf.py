@@ -6,11 +6,13 @@ Chains lie end to end in one array, and ``joined`` tells which tokens continue t
 """
 
 from collections.abc import Callable
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
 
 _LARGEST_LOG_ODDS = 60.0
+_TOKENS_AT_ONCE = 1 << 16
 
 
 class Posterior(NamedTuple):
@@ -42,8 +44,8 @@ def _recur(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return x[1:]
 
 
-def forward_backward(emission: np.ndarray, coupling: float, joined: np.ndarray) -> Posterior:
-    """Exact marginals. With two tags each message is one number, the odds that its token is tagged."""
+def _pass_messages(emission: np.ndarray, coupling: float, joined: np.ndarray) -> Posterior:
+    """With two tags each message is one number, the odds that its token is tagged."""
     odds = np.exp(_bounded(emission))
     bond, ones = np.where(joined, np.exp(_bounded(coupling)), 1), np.ones_like(odds)
     forward = _recur(odds * bond, odds, ones)
@@ -53,6 +55,17 @@ def forward_backward(emission: np.ndarray, coupling: float, joined: np.ndarray)
     return Posterior(together / (together + odds), both / (1 + before + backward + both), np.log1p(forward).sum())
 
 
+def forward_backward(emission: np.ndarray, coupling: float, joined: np.ndarray) -> Posterior:
+    """Exact marginals. Whole chains are taken a few at a time, which keeps the intermediate arrays small."""
+    starts = np.flatnonzero(~joined)
+    cuts = [*starts[np.unique(starts // _TOKENS_AT_ONCE, return_index=True)[1]], len(joined)]
+    tokens, pairs, log_normalizer = np.empty(len(joined)), np.empty(len(joined)), 0.0
+    for part in starmap(slice, pairwise(cuts)):
+        tokens[part], pairs[part], own = _pass_messages(emission[part], coupling, joined[part])
+        log_normalizer += own
+    return Posterior(tokens, pairs, log_normalizer)
+
+
 def _solve(times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Conjugate gradients for a positive definite matrix that is given by its product and its diagonal."""
     solution, residual = np.zeros_like(target), target

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from brinkwatch.llm.batches import bytes_and_offsets, cut_bytes, map_slices, offsets_of
+from brinkwatch.llm.batches import bytes_and_offsets, cut_bytes, map_slices, offsets_of, slices
 from brinkwatch.llm.tables import bucketed, texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -72,7 +72,7 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view("<i4")
 
 
-def _split_chunks(marked: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _split_chunks(marked: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of normalised texts, and how many each text has. A chunk begins with each run of markers."""
     data, text_offsets = bytes_and_offsets(marked)
     first, second, third = _MARKER.encode()
@@ -81,14 +81,25 @@ def _split_chunks(marked: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     begins[3:] &= ~begins[:-3]
     begins[text_offsets] = True
     cuts = np.flatnonzero(begins)
-    return cut_bytes(data, cuts, pa.binary()).dictionary_encode(), np.diff(np.searchsorted(cuts, text_offsets))
+    return cut_bytes(data, cuts, pa.binary()), np.diff(np.searchsorted(cuts, text_offsets))
 
 
-def _describe_block(model: bytes, n_buckets: int, docs: pa.RecordBatch) -> dict:
+def _number_chunks(model: bytes, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct chunks, the number of the one at each position, and how many positions each text has."""
     normalize = SentencePieceProcessor(model_proto=model).normalize
-    marked = pa.array([normalize(text.as_py()) for text in docs["text"].cast(pa.binary())], pa.binary())
-    chunks, counts = _split_chunks(marked)
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+    numbers, positions, counts = {}, [], []
+    for part in slices([docs]):
+        marked = pa.array([normalize(text.as_py()) for text in part["text"].cast(pa.binary())], pa.binary())
+        chunks, own_counts = _split_chunks(marked)
+        encoded = chunks.dictionary_encode()
+        in_block = [numbers.setdefault(chunk, len(numbers)) for chunk in encoded.dictionary.to_numpy(False)]
+        positions.append(np.array(in_block, np.uint32)[encoded.indices.to_numpy()])
+        counts.append(own_counts)
+    return np.fromiter(numbers, object, len(numbers)), np.concatenate(positions), np.concatenate(counts)
+
+
+def _describe_block(model: bytes, n_buckets: int, docs: pa.RecordBatch) -> dict:
+    distinct, positions, counts = _number_chunks(model, docs)
     buckets = np.fromiter(map(xxhash.xxh32_intdigest, distinct), np.int64, len(distinct)) % n_buckets
     order = np.argsort(buckets, kind="stable")
     used, starts = np.unique(buckets[order], return_index=True)
@@ -99,7 +110,7 @@ def _describe_block(model: bytes, n_buckets: int, docs: pa.RecordBatch) -> dict:
     return {
         "doc_ids": [docs["doc_id"].to_pylist()],
         "chunk_counts": [_pack(counts)],
-        "positions": [_pack(chunks.indices.to_numpy())],
+        "positions": [_pack(positions)],
         "chunk_buckets": [_pack(buckets)],
         "requests": [requests],
     }
@@ -159,6 +170,7 @@ def _place_ids(before: list[int], after: list[int], blocks: Iterator[pa.RecordBa
             ids = [np.concatenate([before, table.take(own).flatten().to_numpy(), after]) for own in positions[part]]
             doc_ids = pa.array(block["doc_ids"][part], pa.int64())
             yield pa.record_batch({"doc_id": doc_ids, "ids": pa.array(ids, pa.list_(pa.int32()))})
+        pa.default_memory_pool().release_unused()
 
 
 def _id_placer(model: bytes, add_begin: bool, add_end: bool) -> partial:

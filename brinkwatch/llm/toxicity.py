@@ -48,7 +48,7 @@ def _feature_numbers(vocabulary: pa.Array, known: Sequence[pa.Array]) -> np.ndar
         pc.add(pc.index_in(described, values), first).fill_null(_UNKNOWN).to_numpy()
         for described, values, first in zip(_descriptions(vocabulary), known, firsts)
     )
-    return np.column_stack([np.full(len(vocabulary), _BIAS), *numbers])
+    return np.stack([np.full(len(vocabulary), _BIAS), *numbers], axis=1, dtype=np.int32)
 
 
 def _joined(words: Words) -> np.ndarray:
@@ -140,7 +140,7 @@ def fit_on_spans(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]], pena
 
 def _in_new_settings(words: Words, in_toxic_text: np.ndarray) -> np.ndarray:
     """The tokens that stand between neighbours they have not had before. Copied passages thus count only once."""
-    fresh = np.zeros(len(words.codes), int)
+    fresh = np.zeros(len(words.codes), np.int8)
     for side in (1, -1):
         settings = words.codes << 32 | np.roll(words.codes, side) << 1 | in_toxic_text
         fresh[np.unique(settings, return_index=True)[1]] += 1
