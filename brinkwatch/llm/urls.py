@@ -6,14 +6,14 @@ hosts against the links, to the hosts that point at them (Krishnan and Raj, 2006
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brinkwatch.operators.joins import SaltedRows, lookup_join
+from brinkwatch.llm.tables import bucketed
+from brinkwatch.operators.joins import lookup_join, sized_for_join
 from brinkwatch.runtime import written
 
 # Words that mark a host name as gambling, pill or adult spam.
@@ -26,6 +26,9 @@ _ANCHOR = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|a(\s[^<>]*+))"
 _LINKED_HOST = r"""(?i)\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s]+)"""
 _NO_ENDORSEMENT = r"""(?i)\srel\s*=\s*["']?[a-z ]*\b(?:nofollow|sponsored|ugc)\b"""
 
+LINKS_PER_LANE = 100_000
+
+_KINDS = ["trust", "distrust"]
 _FLOW_KEY = ["kind", "host"]
 
 
@@ -100,36 +103,90 @@ def seed_hosts(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> Data
     )
 
 
-def _mass_by_kind(wave: DataFrame) -> dict[str, float]:
-    return dict(wave.groupBy("kind").sum("mass").collect())
+def _lane(number: str) -> str:
+    return f"concat_ws(' ', kind, {number}, host) AS lane"
+
+
+def _stored_graph(links: DataFrame, links_per_lane: int) -> tuple[DataFrame, DataFrame]:
+    """Each host's ``degree`` and ``n_lanes``, and its steps to the ``next`` hosts in buckets of their ``lane``.
+
+    A lane is a bounded share of one host's steps, so a host that everybody links to is spread over many buckets.
+    """
+    both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)"
+    steps = written(links).selectExpr(both_ways)
+    counted = steps.groupBy(*_FLOW_KEY).agg(F.count("*").alias("degree"))
+    degrees = written(counted.selectExpr("*", f"ceil(degree / {links_per_lane}) AS n_lanes"))
+    lanes = lookup_join(steps, degrees, _FLOW_KEY).selectExpr(_lane("pmod(xxhash64(next), n_lanes)"), "kind", "next")
+    return degrees, bucketed(lanes.repartition("lane"), "lane")
+
+
+def _summed(hosts: DataFrame, more: DataFrame) -> DataFrame:
+    """Store the sums of all figures of two tables by kind and host."""
+    rows = hosts.unionByName(more, allowMissingColumns=True)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name not in _FLOW_KEY)
+    return written(rows.groupBy(*_FLOW_KEY).agg(*sums))
+
+
+def _arrivals(hosts: DataFrame, steps: DataFrame, damping: float) -> DataFrame:
+    """What the hosts' current ``wave`` brings along each step. The wave travels to the steps, which stay in place."""
+    sent = (
+        hosts.where("wave > 0 AND degree > 0")
+        .selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS number")
+        .selectExpr(_lane("number"), f"wave * {damping} / degree AS wave")
+    )
+    return steps.join(sized_for_join(sent), "lane").selectExpr("kind", "next AS host", "wave", "wave AS score")
+
+
+def _rate(rates: Mapping[str, float]) -> Column:
+    return F.coalesce(*(F.when(F.col("kind") == kind, rate) for kind, rate in rates.items()), F.lit(0.0))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def _misfit(rate: Column) -> Column:
+    """What waves that shrink at ``rate`` leave unexplained: of all seeds' weight, or of the worst host's score."""
+    unexplained = F.abs(F.col("wave") - rate * F.col("last_wave")) / (1 - rate)
+    overall = F.try_divide(F.sum(unexplained), F.sum("seed"))
+    return F.greatest(overall, F.max(unexplained / F.greatest("score", F.lit(1.0))))
+
+
+def propagate(
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-4,
+    links_per_lane: int = LINKS_PER_LANE,
+) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches.
 
-    A host keeps what it receives and passes ``damping`` of it on, shared evenly among its neighbours, until no more
-    than ``tolerance`` of the seeds' weight is still moving. That sums the personalised PageRank series. Scores are
-    not divided by the number of seeds, so 1 means "as much as one seed" on a graph of any size.
+    A host keeps what it receives and passes ``damping`` of it on, shared evenly among its neighbours. These waves sum
+    to the personalised PageRank. They are followed until they have died down, or until each is just a smaller copy of
+    the last, whereupon the rest is a geometric series. Either must hold within ``tolerance`` for the whole graph and
+    for every single host, so that seeds elsewhere never cut a chain of links short. Scores are not divided by the
+    number of seeds: 1 means "as much as one seed" on a graph of any size.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The damping must lie in [0, 1) and the tolerance above 0")
-    both_ways = "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, next)"
-    steps = written(links).selectExpr(both_ways)
-    degrees = written(steps.groupBy(*_FLOW_KEY).count())
-    salted_steps = SaltedRows(steps, _FLOW_KEY)
-
-    def stored(wave: DataFrame) -> DataFrame:
-        passed_on = f"mass * {damping} / count AS share"
-        return written(wave.join(degrees, _FLOW_KEY, "left").selectExpr(*_FLOW_KEY, "mass", passed_on))
-
-    waves = [stored(seeds.unpivot("host", ["trust", "distrust"], "kind", "mass").where("mass > 0"))]
-    planted = moving = _mass_by_kind(waves[0])
-    while any(mass > tolerance * planted[kind] for kind, mass in moving.items()):
-        arrived = salted_steps.lookup(waves[-1].where("share > 0")).groupBy("kind", F.col("next").alias("host"))
-        waves.append(stored(arrived.agg(F.sum("share").alias("mass"))))
-        moving = _mass_by_kind(waves[-1])
-    totals = (F.expr(f"sum(IF(kind = '{kind}', mass, 0D)) AS {kind}") for kind in ("trust", "distrust"))
-    return reduce(DataFrame.unionByName, waves).groupBy("host").agg(*totals)
+    degrees, steps = _stored_graph(links, links_per_lane)
+    planted = seeds.unpivot("host", _KINDS, "kind", "seed").where("seed > 0")
+    hosts, rates = _summed(degrees, planted.selectExpr("*", "seed AS wave", "seed AS score")), {}
+    while True:
+        arrived = _arrivals(hosts, steps, damping)
+        hosts = _summed(hosts.drop("last_wave").withColumnRenamed("wave", "last_wave"), arrived)
+        progress = (
+            hosts.groupBy("kind")
+            .agg(
+                _misfit(_rate({})).alias("if_over"),
+                _misfit(_rate(rates)).alias("if_steady"),
+                F.expr("coalesce(try_divide(sum(wave), sum(last_wave)), 0) AS rate"),
+            )
+            .collect()
+        )
+        if all(min(flow.if_over, flow.if_steady) <= tolerance for flow in progress):
+            break
+        rates = {flow.kind: flow.rate for flow in progress}
+    rate = _rate({flow.kind: rates[flow.kind] for flow in progress if flow.if_over > tolerance})
+    score = F.col("score") + F.col("wave") * rate / (1 - rate)
+    totals = (F.sum(F.when(F.col("kind") == kind, score).otherwise(0.0)).alias(kind) for kind in _KINDS)
+    return hosts.where("score > 0").groupBy("host").agg(*totals)
 
 
 def judge_urls(

@@ -41,13 +41,14 @@ def test_only_endorsing_links_between_hosts_count(spark):
     assert tuples(links, "source", "target") == [("a.net", "b.net"), ("a.net", "c.net")]
 
 
-def test_scores_solve_the_pagerank_equations(spark):
+@pytest.mark.parametrize("links_per_lane", [urls.LINKS_PER_LANE, 2])
+def test_scores_solve_the_pagerank_equations(spark, links_per_lane):
     draw, size, damping = random.Random(1), 12, 0.3
     links = {(draw.randrange(size), draw.randrange(size)) for _ in range(30)} | {(host, 1) for host in range(2, 9)}
     seeds = spark.sql("VALUES ('0', 1D, 0D), ('1', 0D, 0.5D) AS seeds(host, trust, distrust)")
     edges = small_table(spark, [tuple(map(str, link)) for link in links], {"source": "string", "target": "string"})
     found = np.zeros((size, 2))
-    for host, *scores in urls.propagate(edges, seeds, damping, tolerance=1e-3).collect():
+    for host, *scores in urls.propagate(edges, seeds, damping, 1e-3, links_per_lane).collect():
         found[int(host)] = scores
 
     adjacent = np.zeros((size, size))
@@ -58,6 +59,19 @@ def test_scores_solve_the_pagerank_equations(spark):
         assert found[:, column] == pytest.approx(exact, abs=1e-3)
 
 
+def test_seeds_elsewhere_do_not_cut_a_chain_short(spark):
+    seeds = spark.range(50_000).selectExpr("string(id) AS host", "0D AS trust", "1D AS distrust")
+    chain = spark.sql("VALUES ('a', '0'), ('b', 'a'), ('c', 'b') AS links(source, target)")
+    found = urls.propagate(chain, seeds).where("host >= 'a'").select("host", "distrust")
+    assert dict(found.collect()) == pytest.approx({"a": 0.85, "b": 0.85**2, "c": 0.85**3})
+
+
+def test_steady_waves_are_summed_in_closed_form(spark):
+    ring = spark.range(5).selectExpr("string(id) AS source", "string((id + 1) % 5) AS target")
+    found = urls.propagate(ring, ring.selectExpr("source AS host", "1D AS trust", "0D AS distrust")).collect()
+    assert [row.trust for row in found] == pytest.approx([1 / (1 - 0.85)] * 5, abs=1e-9)
+
+
 def test_pointing_at_spam_blocks_a_host_unless_it_is_vouched_for(spark):
     links = {
         "good.org": ["vouched.net"],
