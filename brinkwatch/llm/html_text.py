@@ -6,7 +6,6 @@ line apart, lists get markers and indents, and table cells are aligned in column
 
 import re
 import unicodedata
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, count, zip_longest
 from typing import NamedTuple
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.llm.batches import map_slices
+from brinkwatch.llm.html_styles import Marks, Styles, marks_of
 from brinkwatch.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, Tree
 from brinkwatch.llm.tables import text_of
 
@@ -32,10 +32,11 @@ _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "t
 _PREFORMATTED = frozenset(["listing", "pre", "textarea", "xmp"])
 _INDENTS = {"blockquote": "  ", "dd": "  "}
 
+# The implied ancestors of every element.
+_PAGE = (marks_of("html", {}), marks_of("body", {}))
+
 _WHITE_SPACE = re.compile(r"[\t\n\f]| (?= )")
 _SPACES = re.compile(r"[ \t\n\f]+")
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z-]+)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 class _Context(NamedTuple):
@@ -45,6 +46,7 @@ class _Context(NamedTuple):
     preformatted: bool = False
     in_list: bool = False
     numbers: list[int] | None = None
+    lineage: tuple[Marks, ...] = ()
 
 
 class _Cell(NamedTuple):
@@ -98,21 +100,6 @@ class _Flow:
         return self._lines
 
 
-def _style_rules(sheets: Iterable[str]) -> dict[str, dict[str, str]]:
-    """Declarations by selector. Rules inside ``@media`` and the like are conditional, and are left out."""
-    rules: dict[str, dict[str, str]] = defaultdict(dict)
-    parts = re.split(r"([{}])", _CSS_COMMENT.sub("", "\n".join(sheets)))
-    depth, selectors = 0, ""
-    for text, brace in zip(parts[::2], parts[1::2]):
-        if brace == "{":
-            depth, selectors = depth + 1, "" if depth else text.rpartition(";")[2]
-            continue
-        depth, declared = max(0, depth - 1), dict(_DECLARATION.findall(text.lower()))
-        for selector in selectors.split(",") if declared else ():
-            rules[selector.strip()] |= declared
-    return rules
-
-
 def _number(element: Element, name: str, default: int) -> int:
     found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(name, ""))
     return int(found[1]) if found else default
@@ -150,7 +137,7 @@ class _Renderer:
     """Walks a tree, leaving out what the page hides."""
 
     def __init__(self, style_sheets: Iterable[str]) -> None:
-        self._rules = _style_rules(style_sheets)
+        self._styles = Styles(style_sheets)
 
     def lines(self, element: Element, context: _Context) -> list[str]:
         flow = _Flow()
@@ -164,12 +151,10 @@ class _Renderer:
         if tag in _NOT_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             return "none", context
         style = {"white-space": "pre"} if tag in _PREFORMATTED else {}
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                style |= self._rules.get(selector, {}) | self._rules.get(tag + selector, {})
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
+        if self._styles:
+            context = context._replace(lineage=(*(context.lineage or _PAGE), marks_of(tag, attributes)))
+        if self._styles or "style" in attributes:
+            style |= self._styles.of(context.lineage, attributes.get("style", ""))
         if "visibility" in style and style["visibility"] != "inherit":
             context = context._replace(visible=style["visibility"] not in ("collapse", "hidden"))
         if "white-space" in style:

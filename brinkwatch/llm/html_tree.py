@@ -65,6 +65,10 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
+def _for_every_screen(media: str) -> bool:
+    return any(query.strip() in ("", "all", "screen", "only screen") for query in media.lower().split(","))
+
+
 class Tree:
     """The ``root`` element of a page, with its ``title`` and ``style_sheets``. Any string is a valid page."""
 
@@ -98,9 +102,11 @@ class Tree:
             self._open[-1].children.append(text)
 
     def _add_raw_text(self, tag: str, text: str) -> None:
-        if tag == "style":
+        if self._depth_of({"template"}, ()):
+            return
+        if tag == "style" and _for_every_screen(self._open[-1].attributes.get("media", "")):
             self.style_sheets.append(text)
-        elif tag == "title" and self.title is None:
+        elif tag == "title" and self.title is None and not self._depth_of({"svg"}, ()):
             self.title = " ".join(_unescape(text).split())
         elif tag in ("textarea", "xmp"):
             self._add_text(_unescape(text) if tag == "textarea" else text)
