@@ -33,7 +33,11 @@ MIN_REVISIT_BYTES = 1000
 
 _RANGES_PER_TASK = 16
 _BATCH_BYTES = 4 << 20
+_PIECE_BYTES = 16 << 10
+
+# These bound the work that something in a payload can cause by looking like the start of a record.
 _MOST_HEADER_LINES = 1000
+_MOST_HEADER_BYTES = 64 << 20
 
 _LINE_END = "\r\n"
 _RECORD_END = b"\r\n\r\n"
@@ -133,13 +137,39 @@ def _open(archive: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(path), 1 << 18)
 
 
-def _plain_record(stream: BinaryIO, offset: int, size: int, with_block: bool) -> _Record | None:
-    stream.seek(offset)
+class _Member(io.RawIOBase):
+    """The gzip member at a stream's position, inflated only as far as it is read."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream = stream
+        self._inflater = zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self._inflater.eof:
+            compressed = self._inflater.unconsumed_tail or self._stream.read(_PIECE_BYTES)
+            if data := self._inflater.decompress(compressed, len(buffer)):
+                buffer[: len(data)] = data
+                return len(data)
+            if not compressed:
+                raise zlib.error("The member is cut off")
+        return 0
+
+    def end(self) -> int:
+        """The offset after the member, once all of it has been read."""
+        return self._stream.tell() - len(self._inflater.unused_data)
+
+
+def _header(stream: BinaryIO) -> dict[str, str] | None:
+    """The fields of the header at the stream's position, if it is well-formed and states a length."""
     if not _VERSION.fullmatch(stream.read(_VERSION_BYTES)):
         return None
-    fields, name = {}, None
+    fields, name, room = {}, None, _MOST_HEADER_BYTES
     for _ in range(_MOST_HEADER_LINES):
-        line = stream.readline().decode(errors="replace")
+        room -= len(raw := stream.readline(room))
+        line = raw.decode(errors="replace")
         if name is not None and line.startswith((" ", "\t")):
             fields[name] += f" {line.strip()}"
         elif ":" in line:
@@ -147,32 +177,44 @@ def _plain_record(stream: BinaryIO, offset: int, size: int, with_block: bool) ->
             fields[name := name.lower()] = value.strip()
         else:
             break
-    if line != _LINE_END or not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
+    return fields if line == _LINE_END and re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else None
+
+
+def _plain_record(stream: BinaryIO, size: int, with_block: bool) -> _Record | None:
+    if (fields := _header(stream)) is None:
         return None
-    if (successor := stream.tell() + int(length) + len(_RECORD_END)) > size:
+    length = int(fields["content-length"])
+    if (successor := stream.tell() + length + len(_RECORD_END)) > size:
         return None
-    block = stream.read(int(length)) if with_block else b""
+    block = stream.read(length) if with_block else b""
     stream.seek(successor - len(_RECORD_END))
     return _Record(fields, block, successor) if stream.read(len(_RECORD_END)) == _RECORD_END else None
 
 
+def _gzipped_record(stream: BinaryIO, with_block: bool) -> _Record | None:
+    """A member counts if it holds exactly one record. Other compressed data is given up after its first bytes."""
+    member = _Member(stream)
+    inflated, kept = io.BufferedReader(member), []
+    try:
+        if (fields := _header(inflated)) is None:
+            return None
+        left = int(fields["content-length"])
+        while piece := inflated.read(min(left, _PIECE_BYTES)):
+            left -= len(piece)
+            if with_block:
+                kept.append(piece)
+        ends_here = inflated.read(len(_RECORD_END) + 1) == _RECORD_END
+    except zlib.error:
+        return None
+    return _Record(fields, b"".join(kept), member.end()) if ends_here else None
+
+
 def _record_at(stream: BinaryIO, offset: int, size: int, with_block: bool) -> _Record | None:
     """The well-formed record that begins here, plain or as a gzip member of its own, if there is one."""
     stream.seek(offset)
-    if stream.read(len(_GZIP_MAGIC)) != _GZIP_MAGIC:
-        return _plain_record(stream, offset, size, with_block)
+    is_gzipped = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     stream.seek(offset)
-    inflater, member = zlib.decompressobj(wbits=31), io.BytesIO()
-    try:
-        while not inflater.eof and (compressed := stream.read(1 << 14)):
-            member.write(inflater.decompress(compressed))
-    except zlib.error:
-        return None
-    inflated = member.tell()
-    record = _plain_record(member, 0, inflated, with_block)
-    if not inflater.eof or record is None or record.successor != inflated:
-        return None
-    return record._replace(successor=stream.tell() - len(inflater.unused_data))
+    return _gzipped_record(stream, with_block) if is_gzipped else _plain_record(stream, size, with_block)
 
 
 def _find_candidates(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,7 +282,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     """A row per record of the archives under ``path``: its place, main header fields, ``http_head`` and ``payload``.
 
     Archives may be plain or gzipped record by record. Where one is cut off or damaged, a last row of the type
-    ``unreadable`` gives the offset. Empty files and empty folders give no rows.
+    ``unreadable`` gives the offset; a header of over 1000 lines or 64 MiB counts as damage. Only the blocks of
+    reachable records are ever held in memory. Empty files and empty folders give no rows.
     """
     archives = spark.read.format("binaryFile").load(path).selectExpr("path AS archive", "length AS size")
     ranges = written(

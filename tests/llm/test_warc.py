@@ -2,7 +2,9 @@
 
 import gzip
 import hashlib
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from brinkwatch.llm import queries, warc
@@ -44,6 +46,27 @@ def test_gzip_members_and_damage(spark, tmp_path):
     assert [row[1] for row in found[-2:]] == [len(record(b"whole")), 0]
 
 
+def test_large_cut_off_and_overfull_gzip_members(spark, tmp_path):
+    large = prose(2, 40_000).encode()
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record(block)) for block in (large, b"", b"cut"))[:-3])
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record(b"two in") + record(b"one member")))
+    found = tuples(warc.read_archives(spark, str(tmp_path), 50_000), "archive", "offset", "record_type", "payload")
+    assert [row[2:] for row in found] == [("resource", large), ("resource", b"")] + [("unreadable", b"")] * 2
+
+
+def test_compressed_payloads_are_not_inflated_into_memory(tmp_path):
+    zeros = bytes(32 << 20)
+    archive = tmp_path / "a.warc"
+    size = archive.write_bytes(record(gzip.compress(zeros) + gzip.compress(record(zeros))))
+    ranges = pa.RecordBatch.from_pylist([{"archive": str(archive), "start": 0, "end": size, "size": size}])
+    tracemalloc.start()
+    (candidates,) = warc._find_candidates(iter([ranges]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert candidates["target"].to_pylist() == [size, size - 4]
+    assert peak < len(zeros) / 8
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, joins.BROADCAST_ROWS])
 def test_large_equal_payloads_revisit_the_largest_id(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
