@@ -31,6 +31,16 @@ _ON_OWN_LINES = BLOCKS | TABLE_PARTS | {"option"}
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _PREFORMATTED = frozenset(["listing", "pre", "textarea", "xmp"])
 _INDENTS = {"blockquote": "  ", "dd": "  "}
+_GROUP_ORDER = {"thead": -1, "tfoot": 1}
+_INPUTS_WITHOUT_TEXT = frozenset("checkbox color file hidden image password radio range".split())
+
+# Roman numerals for the digits of the thousands, hundreds, tens and ones.
+_ROMAN_DIGITS = (
+    ("", "m", "mm", "mmm"),
+    ("", "c", "cc", "ccc", "cd", "d", "dc", "dcc", "dccc", "cm"),
+    ("", "x", "xx", "xxx", "xl", "l", "lx", "lxx", "lxxx", "xc"),
+    ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"),
+)
 
 # The implied ancestors of every element.
 _PAGE = (marks_of("html", {}), marks_of("body", {}))
@@ -39,13 +49,47 @@ _WHITE_SPACE = re.compile(r"[\t\n\f]| (?= )")
 _SPACES = re.compile(r"[ \t\n\f]+")
 
 
+def _number(element: Element, name: str, default: int) -> int:
+    found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(name, ""))
+    return int(found[1]) if found else default
+
+
+def _letters(number: int) -> str:
+    return _letters((number - 1) // 26) + chr(ord("a") + (number - 1) % 26) if number else ""
+
+
+def _spelled(number: int, kind: str) -> str:
+    """A list item's number in the style that a ``type`` attribute names, or in digits where that cannot write it."""
+    text = str(number)
+    if kind in ("a", "A") and number > 0:
+        text = _letters(number)
+    elif kind in ("i", "I") and 0 < number < 4000:
+        text = "".join(numerals[int(digit)] for numerals, digit in zip(_ROMAN_DIGITS, f"{number:04}"))
+    return text.upper() if kind.isupper() else text
+
+
+class _Numbering:
+    """Counts the items of an ordered list."""
+
+    def __init__(self, ordered: Element) -> None:
+        n_items = sum(isinstance(child, Element) and child.tag == "li" for child in ordered.children)
+        first, self._step = (n_items, -1) if "reversed" in ordered.attributes else (1, 1)
+        self._next = _number(ordered, "start", first)
+        self._kind = ordered.attributes.get("type", "1")
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self._next)
+        self._next = number + self._step
+        return f"{_spelled(number, item.attributes.get('type', self._kind))}. "
+
+
 class _Context(NamedTuple):
     """What an element inherits from its parent."""
 
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
-    numbers: list[int] | None = None
+    numbering: _Numbering | None = None
     lineage: tuple[Marks, ...] = ()
 
 
@@ -100,9 +144,11 @@ class _Flow:
         return self._lines
 
 
-def _number(element: Element, name: str, default: int) -> int:
-    found = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(name, ""))
-    return int(found[1]) if found else default
+def _label(control: Element) -> str:
+    """What an ``input`` shows, set off from the text around it."""
+    attributes = control.attributes
+    shown = attributes.get("value") or attributes.get("placeholder")
+    return f" {shown} " if shown and attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT else ""
 
 
 def _width(line: str) -> int:
@@ -170,6 +216,8 @@ class _Renderer:
             return
         if node.tag == "br":
             flow.break_line()
+        elif node.tag == "input":
+            self._render(_label(node), context, flow)
         elif display.startswith(("inline", "contents")):
             for child in node.children:
                 self._render(child, context, flow)
@@ -186,17 +234,12 @@ class _Renderer:
             flow.end_block()
             flow.add_lines(_aligned(rows))
         elif tag == "li" or tag in _INDENTS:
-            marker = _INDENTS.get(tag, "* ")
-            if tag == "li" and context.numbers:
-                number = _number(element, "value", context.numbers.pop())
-                context.numbers.append(number + 1)
-                marker = f"{number}. "
+            marker = context.numbering.marker(element) if tag == "li" and context.numbering else _INDENTS.get(tag, "* ")
             lines = enumerate(self.lines(element, context))
             flow.add_lines((" " * len(marker) if position else marker) + line for position, line in lines)
         else:
             if tag in LISTS:
-                numbers = [_number(element, "start", 1)] if tag == "ol" else None
-                context = context._replace(in_list=True, numbers=numbers)
+                context = context._replace(in_list=True, numbering=_Numbering(element) if tag == "ol" else None)
             elif tag == "details" and "open" not in element.attributes:
                 children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
             for child in children:
@@ -215,8 +258,11 @@ class _Renderer:
                 yield child, inherited
 
     def _rows(self, group: Element, context: _Context, flow: _Flow) -> Iterator[list[_Cell]]:
+        """The rows with the header first and the footer last. A row span of 0 reaches to the end of its group."""
+        parts = list(self._parts(group, ROW_GROUPS | {"tr"}, context, flow))
+        parts.sort(key=lambda part: _GROUP_ORDER.get(part[0].tag, 0))
         taken_until: dict[int, int] = {}
-        for number, (part, inherited) in enumerate(self._parts(group, ROW_GROUPS | {"tr"}, context, flow)):
+        for number, (part, inherited) in enumerate(parts):
             if part.tag != "tr":
                 yield from self._rows(part, inherited, flow)
                 continue
@@ -224,7 +270,8 @@ class _Renderer:
             for cell, in_cell in self._parts(part, CELLS, inherited, flow):
                 column = next(free for free in count(column) if taken_until.get(free, 0) <= number)
                 span = min(max(1, _number(cell, "colspan", 1)), _WIDEST_CELL_SPAN)
-                taken_until |= dict.fromkeys(range(column, column + span), number + _number(cell, "rowspan", 1))
+                height = _number(cell, "rowspan", 1) or len(parts)
+                taken_until |= dict.fromkeys(range(column, column + span), number + height)
                 row.append(_Cell(column, span, self.lines(cell, in_cell)))
                 column += span
             yield row

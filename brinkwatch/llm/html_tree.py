@@ -21,6 +21,7 @@ BLOCKS = HEADINGS.union(
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
 
+_IGNORING_FIRST_NEWLINE = frozenset(["listing", "pre", "textarea"])
 _WITHOUT_EFFECT = frozenset(["body", "colgroup", "head", "html"])
 _SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
 _ITEM_SCOPE = _SCOPE | LISTS | {"dl"}
@@ -62,7 +63,7 @@ def _unescape(text: str) -> str:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+    return {name.lower(): _unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
 def _for_every_screen(media: str) -> bool:
@@ -90,6 +91,8 @@ class Tree:
                 self._end(tag)
                 continue
             self._start(tag, _attributes(rest) if rest else {})
+            if tag in _IGNORING_FIRST_NEWLINE and source.startswith("\n", position):
+                position += 1
             if rest.endswith("/") and any(element.tag in ("math", "svg") for element in self._open):
                 self._close({tag}, _SCOPE)
             elif tag in _RAW_TEXT_ENDS:
