@@ -1,5 +1,9 @@
 """Marker files and existence checks on whichever file system a path names (local, HDFS or an object store)."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -60,3 +64,15 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     if system.exists(location) or not system.mkdirs(location):
         raise FileExistsError(f"Could not create a new folder at {path}")
     system.deleteOnExit(location)
+
+
+@contextmanager
+def short_lived_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a subfolder with a name of its own, and remove just that one when the block ends."""
+    path = f"{parent}/brinkwatch-{uuid.uuid4().hex}"
+    make_temporary_folder(spark, path)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
