@@ -8,13 +8,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from brinkwatch.llm.batches import numbered, offsets_of, split_words
+from brinkwatch.llm.batches import hashes_of, mix, numbered, offsets_of, split_words, unfolded
 
-# The increment and the multipliers of the SplitMix64 generator.
+# The increment of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _COLUMNS_AT_ONCE = 1024
 
@@ -28,36 +26,23 @@ class Bags(NamedTuple):
     sizes: np.ndarray
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> 30) * _MULTIPLIERS[0]
-    values = (values ^ values >> 27) * _MULTIPLIERS[1]
-    return values ^ values >> 31
-
-
 def _combined(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    return _mix(hashes + _STEP * (numbers.astype(np.uint64) + 1))
-
-
-def _unfolded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each index as often as its count says, and beside it 0, 1, ... up to that count."""
-    owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, np.arange(len(owners)) - offsets_of(counts)[owners]
+    return mix(hashes + _STEP * (numbers.astype(np.uint64) + 1))
 
 
 def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """The runs of ``width`` lower-cased words, by 64-bit hash. A shorter text, even a blank one, is one shingle."""
     words = split_words(texts)
-    spellings = pc.utf8_lower(words.vocabulary).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    hashes = hashes_of(pc.utf8_lower(words.vocabulary))
     padded = np.zeros(len(words.codes) + width * len(texts), np.uint64)
     padded[np.arange(len(words.codes)) + width * words.rows] = hashes[words.codes]
 
     sizes = np.maximum(words.counts - width + 1, 1)
-    rows, positions = _unfolded(sizes)
+    rows, positions = unfolded(sizes)
     starts = offsets_of(words.counts + width)[rows] + positions
     shingles = np.zeros(len(rows), np.uint64)
     for step in range(width):
-        shingles = _mix(shingles + padded[starts + step])
+        shingles = mix(shingles + padded[starts + step])
 
     numbers = numbered(_combined(shingles, rows))
     firsts = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
@@ -73,7 +58,7 @@ def signatures(bags: Bags, length: int) -> np.ndarray:
     from ``2^j`` to ``2^(j+1) - 1``, and ``j`` fair splits lead each of its points down to a level. A process stops
     once it has passed the largest slot of its bag, which for most shingles is at the first or second point.
     """
-    owners, tiers = _unfolded(np.frexp(bags.weights)[1])
+    owners, tiers = unfolded(np.frexp(bags.weights)[1])
     seeds, rates = _combined(bags.shingles[owners], tiers)[:, None], (1 << tiers)[:, None]
     rows, weights = bags.rows[owners, None], bags.weights[owners, None]
     clocks = np.zeros(rows.shape)
@@ -84,7 +69,7 @@ def signatures(bags: Bags, length: int) -> np.ndarray:
         numbers = np.arange(drawn, drawn + max(1, drawn // 2))
         drawn += len(numbers)
         for_time = _combined(seeds, numbers)
-        for_place = (_mix(for_time) >> 1).view(np.int64)
+        for_place = (mix(for_time) >> 1).view(np.int64)
         points = clocks - np.cumsum(np.log(((for_time >> 11) + 1) * 2.0**-53), axis=1) / rates
         levels = rates + (for_place & (rates - 1))
         targets = rows * length + ((for_place >> 31) * length >> 32)
@@ -107,7 +92,7 @@ def band_buckets(signature_rows: np.ndarray, bands: int) -> np.ndarray:
 
 def similarities(bags: Bags) -> np.ndarray:
     """The exact weighted Jaccard similarity of every two of a bounded number of bags, as a matrix."""
-    owners, copies = _unfolded(bags.weights)
+    owners, copies = unfolded(bags.weights)
     rows, elements = bags.rows[owners], numbered(_combined(bags.shingles[owners], copies))
 
     # Elements that the same bags hold, as all those of a shared passage are, make a single weighted column.

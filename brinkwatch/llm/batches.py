@@ -1,13 +1,15 @@
 """Working on many texts at once inside a task, in pieces small enough to bound its memory."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +20,15 @@ SLICE_BYTES = 1 << 20
 
 _IS_ALPHANUMERIC = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
+# The multipliers of the SplitMix64 generator.
+_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+
+
+def chunks(items: Iterator, size: int) -> Iterator[list]:
+    """The items in lists of ``size``, of which the last may be shorter."""
+    while chunk := list(islice(items, size)):
+        yield chunk
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
@@ -69,6 +80,35 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def unfolded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each index as often as its count says, and beside it 0, 1, ... up to that count."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - offsets_of(counts)[owners]
+
+
+def pack(numbers: Sequence[int] | np.ndarray) -> bytes:
+    """Compress whole numbers byte plane by byte plane, so that their empty high bytes cost nothing."""
+    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The reverse of ``pack``."""
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view("<i4")
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values one to one."""
+    values = (values ^ values >> 30) * _MULTIPLIERS[0]
+    values = (values ^ values >> 27) * _MULTIPLIERS[1]
+    return values ^ values >> 31
+
+
+def hashes_of(spellings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    encoded = spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def numbered(values: np.ndarray) -> np.ndarray:
     """A small number for each value, the same exactly for equal values."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -13,7 +13,7 @@ several times the size of the corpus.
 
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from brinkwatch.llm.batches import bytes_and_offsets, cut_bytes, map_slices, offsets_of, slices
+from brinkwatch.llm.batches import bytes_and_offsets, cut_bytes, map_slices, offsets_of, pack, slices, unpack
 from brinkwatch.llm.tables import bucketed, texts
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -63,15 +63,6 @@ def load_model(path: str | None = None) -> bytes:
     return model
 
 
-def _pack(numbers: Sequence[int] | np.ndarray) -> bytes:
-    """Compress whole numbers byte plane by byte plane, so that their empty high bytes cost nothing."""
-    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.ravel().view("<i4")
-
-
 def _split_chunks(marked: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of normalised texts, and how many each text has. A chunk begins with each run of markers."""
     data, text_offsets = bytes_and_offsets(marked)
@@ -109,9 +100,9 @@ def _describe_block(model: bytes, n_buckets: int, docs: pa.RecordBatch) -> dict:
     ]
     return {
         "doc_ids": [docs["doc_id"].to_pylist()],
-        "chunk_counts": [_pack(counts)],
-        "positions": [_pack(positions)],
-        "chunk_buckets": [_pack(buckets)],
+        "chunk_counts": [pack(counts)],
+        "positions": [pack(positions)],
+        "chunk_buckets": [pack(buckets)],
         "requests": [requests],
     }
 
@@ -130,8 +121,8 @@ def _answered_blocks(docs: DataFrame, model: bytes, block_bytes: int) -> DataFra
                 chunks = zstandard.decompress(request.pop("chunks")).split(_SEPARATOR)
                 table |= {chunk: np.array(segment(chunk), "<u4").tobytes() for chunk in chunks if chunk not in table}
                 found = [table[chunk] for chunk in chunks]
-                request["lengths"] = _pack([len(ids) // 4 for ids in found])
-                request["ids"] = _pack(np.frombuffer(b"".join(found), "<u4"))
+                request["lengths"] = pack([len(ids) // 4 for ids in found])
+                request["ids"] = pack(np.frombuffer(b"".join(found), "<u4"))
             yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
     n_buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -152,10 +143,10 @@ def _chunk_ids(block: dict) -> pa.ListArray:
     """The ids of a block's distinct chunks, in the order in which its positions number them."""
     answers = sorted(block["answers"] or [], key=lambda answer: answer["bucket"])
     lengths, ids = (
-        np.concatenate([np.empty(0, np.int32), *(_unpack(answer[part]) for answer in answers)])
+        np.concatenate([np.empty(0, np.int32), *(unpack(answer[part]) for answer in answers)])
         for part in ("lengths", "ids")
     )
-    asked_order = np.argsort(_unpack(block["chunk_buckets"]), kind="stable")
+    asked_order = np.argsort(unpack(block["chunk_buckets"]), kind="stable")
     return pa.ListArray.from_arrays(offsets_of(lengths), ids).take(np.argsort(asked_order))
 
 
@@ -164,7 +155,7 @@ def _place_ids(before: list[int], after: list[int], blocks: Iterator[pa.RecordBa
     before, after = np.array(before, np.int32), np.array(after, np.int32)
     for (block,) in (batch.slice(row, 1).to_pylist() for batch in blocks for row in range(batch.num_rows)):
         table = _chunk_ids(block)
-        positions = np.split(_unpack(block["positions"]), np.cumsum(_unpack(block["chunk_counts"]))[:-1])
+        positions = np.split(unpack(block["positions"]), np.cumsum(unpack(block["chunk_counts"]))[:-1])
         for start in range(0, len(positions), _TEXTS_PER_BATCH):
             part = slice(start, start + _TEXTS_PER_BATCH)
             ids = [np.concatenate([before, table.take(own).flatten().to_numpy(), after]) for own in positions[part]]

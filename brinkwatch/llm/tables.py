@@ -13,7 +13,7 @@ from brinkwatch.schemas import Schema, ddl
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``pages``, ``benchmark`` or ``labels``, from the Parquet file or folder of that name."""
+    """A corpus table, such as ``documents`` or ``pages``, from the Parquet file or folder of that name."""
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
@@ -38,12 +38,12 @@ def join_on_row_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, row_key() == keys["key"], how)
 
 
-def bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Store rows in the shared folder in hash buckets of ``key``, so that a join on it shuffles only its other side."""
+def bucketed(rows: DataFrame, key: str, folder: str | None = None) -> DataFrame:
+    """Store rows in a shared folder in hash buckets of ``key``, so that a join on it shuffles only its other side."""
     spark, name = rows.sparkSession, f"brinkwatch_{uuid.uuid4().hex}"
     limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
     n_buckets = min(int(spark.conf.get(setting)) for setting in limits)
-    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{folder or scratch_folder(spark)}/rows")
     stored = spark.table(name)
     # The catalog is needed only to pass the bucketing on to the plan. Dropping an external table leaves its files.
     spark.sql(f"DROP TABLE {name}")

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import uuid
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -11,13 +12,17 @@ from brinkwatch.runtime import small_table
 from tests.support import land
 
 # Names that the operators use for their own columns.
-CLASHING = "key row digest class class_id node size spans score verdict words shingle count block host original".split()
+CLASHING = """
+    key row digest class class_id node size spans score verdict words shingle count block host original
+    runs path shard rank depth
+""".split()
 
 _TABLES = {
     "documents": {"doc_id": pa.int64(), "text": pa.string()},
     "pages": {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()},
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
     "labels": {"doc_id": pa.int64(), "toxic": pa.int32()},
+    "conversations": {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()},
 }
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé".split()
 
@@ -56,6 +61,19 @@ def pages(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return _with_clashing_columns(small_table(spark, rows, {"page_id": "bigint", "url": "string", "html": "string"}))
 
 
+def conversations(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    """``(conv_id, turn, role, text)`` rows, with clashing columns likewise."""
+    schema = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
+    return _with_clashing_columns(small_table(spark, rows, schema))
+
+
+def store_folder(spark: SparkSession, folder: Path) -> str:
+    """An address of the folder that only the session's own file systems can open."""
+    table = f"store{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./data", folder.as_uri())
+    return f"viewfs://{table}/data"
+
+
 def corpus_folder(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A folder with all corpus tables; those not given are empty."""
     for name, columns in _TABLES.items():
