@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from brinkwatch.llm import (
     decontamination,
     html_text,
+    language_model,
     licenses,
     near_duplicates,
     pieces,
@@ -29,6 +30,9 @@ URL_RULES = (
 # The quarter of the documents whose labels are never learned from, so that they can measure the tagger.
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
+# The seventh of the documents that the language model never counts, so that their perplexity is that of new text.
+UNCOUNTED = "crc32(string(doc_id)) % 7 <=> 2"
+
 
 def token_digests(round_trips: DataFrame, *kept: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of their decoded text, and any ``kept`` columns."""
@@ -148,3 +152,19 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licence families that every document declares."""
     found = licenses.scan_licenses(read_table(spark, data_dir, "documents"), licenses.fit_license_model(spark))
     return found.withColumn("families", F.array_join("families", ","))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count a trigram model on six sevenths of the documents, and give every document's probability and perplexity."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_model.fit_language_model(docs.where(f"NOT ({UNCOUNTED})"))
+    return language_model.score_texts(docs, model).selectExpr(
+        "doc_id",
+        f"{UNCOUNTED} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.smoothing.n_tokens}L AS train_tokens",
+        "unigram_score AS base_score",
+        "score",
+        "perplexity",
+    )

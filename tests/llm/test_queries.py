@@ -38,6 +38,7 @@ def test_a_query_matches_its_statement(spark, small_dir, name):
         queries.duplicate_classes,
         queries.page_texts,
         queries.license_findings,
+        queries.language_model_scores,
         corpus_pipeline.run,
     ],
 )
