@@ -86,9 +86,9 @@ def unfolded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - offsets_of(counts)[owners]
 
 
-def pack(numbers: Sequence[int] | np.ndarray) -> bytes:
+def pack(numbers: Sequence[int] | np.ndarray, level: int = 3) -> bytes:
     """Compress whole numbers byte plane by byte plane, so that their empty high bytes cost nothing."""
-    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), level)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -98,9 +98,30 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one."""
-    values = (values ^ values >> 30) * _MULTIPLIERS[0]
-    values = (values ^ values >> 27) * _MULTIPLIERS[1]
-    return values ^ values >> 31
+    values = values ^ values >> 30
+    for multiplier, shift in zip(_MULTIPLIERS, (27, 31)):
+        values *= multiplier
+        values ^= values >> shift
+    return values
+
+
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and where each came from.
+
+    Sorting numbers is several times quicker than sorting indexes, so the indexes ride in the hashes' low bits. The
+    rare hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = hashes & ~low_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= low_bits
+    origins = keys.view(np.int64)
+    ascending = hashes[origins]
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        return ascending[mended], origins[mended]
+    return ascending, origins
 
 
 def hashes_of(spellings: pa.Array) -> np.ndarray:

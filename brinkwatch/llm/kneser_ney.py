@@ -18,13 +18,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from brinkwatch.llm.batches import hashes_of, mix, offsets_of, pack, split_words, unfolded, unpack
+from brinkwatch.llm.batches import hashes_of, offsets_of, pack, sorted_hashes, split_words, unpack
 
 BLOCK = {"doc_ids": "array<bigint>", "n_tokens": "bigint"} | dict.fromkeys(["lengths", "vocabulary", "codes"], "binary")
 
 # The marks of a text's start and end. They hold white space, so no word equals them.
 _MARKS = pa.array([" start", " end"])
 
+# Token hashes are random already, so a polynomial in any odd number spreads n-grams evenly.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 _CONTEXT = ("total", "n_once", "n_twice", "n_more")
 
 # The customary discounts for counts from which none can be estimated, as those of very small corpora.
@@ -67,43 +70,38 @@ class Smoothing:
 def tokenize(docs: pa.RecordBatch) -> dict:
     """One ``BLOCK`` row for these texts. Their tokens are the words between white space, with A-Z lowered."""
     words = split_words(pc.ascii_lower(docs["text"]))
-    bounds = offsets_of(words.counts + len(_MARKS))
-    codes = np.zeros(bounds[-1], np.uint32)
-    codes[bounds[1:] - 1] = 1
-    codes[np.arange(len(words.codes)) + len(_MARKS) * words.rows + 1] = words.codes + len(_MARKS)
+    # Words are numbered as they first appear, so a first appearance needs no number, which compresses better.
+    codes = np.where(np.diff(np.maximum.accumulate(words.codes), prepend=-1), 0, words.codes + len(_MARKS))
     return {
         "doc_ids": [docs["doc_id"].to_pylist()],
         "n_tokens": [len(words.codes) + docs.num_rows],
-        "lengths": [pack(np.diff(bounds))],
+        "lengths": [pack(words.counts)],
         "vocabulary": [hashes_of(pa.concat_arrays([_MARKS, words.vocabulary])).astype("<u8").tobytes()],
-        "codes": [pack(codes)],
+        "codes": [pack(codes, level=1)],
     }
 
 
 class Grams(NamedTuple):
-    """A block's distinct n-grams of one order as ascending ``hashes``, and the ``places`` at which they end.
+    """A block's distinct n-grams of one order, as ascending ``hashes``.
 
-    The places are grouped by n-gram, and each group begins at one of the ``firsts``.
+    ``numbers`` tells for each place which of them ends there. Where none does, the number is one past the last.
     """
 
     hashes: np.ndarray
-    places: np.ndarray
-    firsts: np.ndarray
+    numbers: np.ndarray
 
-    def sums(self, of_place: np.ndarray) -> np.ndarray:
-        """For each n-gram, the sum over its places."""
-        return np.add.reduceat(of_place[self.places], self.firsts, dtype=np.int64)
+    def count(self, places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """For each n-gram, at how many of the places it ends, or the sum of their whole-number weights."""
+        return np.bincount(self.numbers[places], weights, len(self.hashes)).astype(np.int64, copy=False)
 
-    def spread(self, of_gram: np.ndarray, n_places: int, elsewhere: float = 0.0) -> np.ndarray:
+    def spread(self, of_gram: np.ndarray, elsewhere: float = 0) -> np.ndarray:
         """For each place, the value of the n-gram that ends there."""
-        values = np.full(n_places, elsewhere)
-        values[self.places] = np.repeat(of_gram, np.diff(self.firsts, append=len(self.places)))
-        return values
+        return np.append(of_gram, elsewhere)[self.numbers]
 
 
-def group_starts(ascending: np.ndarray) -> np.ndarray:
-    """Where each stretch of equal values begins."""
-    return np.flatnonzero(np.append(True, ascending[1:] != ascending[:-1])[: len(ascending)])
+def opens_group(ascending: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    return np.append(True, ascending[1:] != ascending[:-1])[: len(ascending)]
 
 
 class Block:
@@ -111,29 +109,51 @@ class Block:
 
     def __init__(self, stored: pa.Table) -> None:
         self.doc_ids = stored["doc_ids"][0].values
-        self._lengths, codes = (unpack(stored[name][0].as_buffer()) for name in ("lengths", "codes"))
-        self._tokens = np.frombuffer(stored["vocabulary"][0].as_py(), "<u8")[codes]
-        self._n_before = unfolded(self._lengths)[1].astype(np.int32)
-
-    def _hashes(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The places at which an n-gram ends, and its hash for each. None reaches back past a start mark."""
-        hashes = self._tokens
+        self._vocabulary = np.frombuffer(stored["vocabulary"][0].as_py(), "<u8")
+        n_words, codes = (unpack(stored[name][0].as_buffer()) for name in ("lengths", "codes"))
+        self._lengths = n_words + len(_MARKS)
+        bounds = offsets_of(self._lengths)
+        self._starts = bounds[:-1]
+
+        self._codes = np.full(bounds[-1], -1)
+        self._codes[self._starts], self._codes[bounds[1:] - 1] = range(len(_MARKS))
+        words = np.flatnonzero(self._codes < 0)
+        self._codes[words] = codes
+        self._codes[words[codes == 0]] = np.arange(len(_MARKS), len(self._vocabulary))
+
+    def _places_after(self, n_before: int) -> np.ndarray:
+        """The places with exactly that many before them in their text."""
+        return self._starts[self._lengths > n_before] + n_before
+
+    def _hashes(self, order: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each place, or 0 where it would reach back past a start mark."""
+        hashes = tokens = self._vocabulary[self._codes]
         for _ in range(order - 1):
-            hashes = mix(np.roll(hashes, 1)) + self._tokens
-        places = np.flatnonzero(self._n_before >= order - 1)
-        return places, hashes[places]
+            hashes = np.roll(hashes, 1)
+            hashes *= _MULTIPLIER
+            hashes += tokens
+        for n_before in range(order - 1):
+            hashes[self._places_after(n_before)] = 0
+        return hashes
 
     def distinct(self, order: int) -> np.ndarray:
         """The ``hashes`` of ``grams`` alone, which are quicker to find."""
-        hashes = np.sort(self._hashes(order)[1])
-        return hashes[group_starts(hashes)]
+        ascending = np.sort(self._vocabulary if order == 1 else self._hashes(order))
+        return ascending.compress(opens_group(ascending) & (ascending > 0))
+
+    def _sorted(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All hashes in ascending order, their places, and which of them is the first of an n-gram."""
+        ascending, places = sorted_hashes(self._vocabulary if order == 1 else self._hashes(order))
+        n_missing = np.searchsorted(ascending, np.uint64(1))
+        return ascending[n_missing:], places[n_missing:], opens_group(ascending[n_missing:])
 
     def grams(self, order: int) -> Grams:
         """The n-grams of that order."""
-        places, hashes = self._hashes(order)
-        ascending = np.argsort(hashes)
-        firsts = group_starts(hashes := hashes[ascending])
-        return Grams(hashes[firsts], places[ascending], firsts)
+        ascending, places, is_first = self._sorted(order)
+        hashes = ascending.compress(is_first)
+        numbers = np.full(len(self._vocabulary if order == 1 else self._codes), len(hashes), np.int32)
+        numbers[places] = np.cumsum(is_first, dtype=np.int32) - 1
+        return Grams(hashes, (numbers[self._codes] if order == 1 else numbers).astype(np.intp))
 
     def tallies(self, order: int, granted: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the n-grams of that order, and what this block adds to their tallies.
@@ -141,43 +161,46 @@ class Block:
         Below the highest order, ``granted`` has a number for each of the block's n-grams of the next order. It is that
         n-gram's count in the whole corpus in exactly one block, which then speaks for it, and 0 in all others.
         """
-        grams, is_token = self.grams(order), self._n_before > 0
+        if granted is None and order > 1:
+            hashes, counts = np.unique(self._hashes(order), return_counts=True)
+            return hashes[1:], counts[1:, None]
+        grams = self.grams(order)
+        occurrences = [grams.count(np.flatnonzero(self._codes))] if order == 1 else []
         if granted is None:
-            columns = [is_token]
-        else:
-            longer, counts = self.grams(order + 1), np.zeros(len(self._tokens), np.int64)
-            counts[longer.places[longer.firsts]] = granted
-            following = np.roll(counts, -1)
-            opens_text = is_token & (self._n_before == order - 1)
-            columns = [opens_text | (counts > 0), following, following == 1, following == 2, following > 2]
-        return grams.hashes, np.column_stack([grams.sums(column) for column in columns + [is_token] * (order == 1)])
+            return grams.hashes, np.column_stack(2 * occurrences)
+
+        _, places, is_first = self._sorted(order + 1)
+        counts = np.zeros(len(self._codes), np.int64)
+        counts[places.compress(is_first)] = granted
+        ends = np.flatnonzero(counts)
+        counts, openings = counts[ends], self._places_after(order - 1) if order > 1 else ends[:0]
+        context = [grams.count(ends.compress(chosen) - 1) for chosen in (counts == 1, counts == 2, counts > 2)]
+        columns = [grams.count(np.append(ends, openings)), grams.count(ends - 1, counts), *context, *occurrences]
+        return grams.hashes, np.column_stack(columns)
 
     def scores(self, smoothing: Smoothing, tallies_of_order: Callable[[int], np.ndarray]) -> dict[str, np.ndarray]:
         """The columns of each text's scores. ``tallies_of_order`` gives the model's tallies of the block's n-grams."""
-        n_places, is_token = len(self._tokens), self._n_before > 0
-        starts = offsets_of(self._lengths)[:-1]
 
         def context_weights(context: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
             scale = 1 / np.maximum(context[..., 0], 1)
             freed = sum(context[..., k] * discount for k, discount in enumerate(smoothing.discounts[order - 1], 1))
             return scale, np.where(context[..., 0] > 0, freed * scale, 1)
 
-        probability = 1 / (smoothing.n_distinct + 1)
+        def over_tokens(of_place: np.ndarray) -> np.ndarray:
+            of_place[self._starts] = 0
+            return np.add.reduceat(of_place, self._starts)
+
+        columns, probability = {"n_tokens": self._lengths - 1}, 1 / (smoothing.n_distinct + 1)
         scale, fallback = context_weights(np.array(smoothing.empty_context), 1)
         for order, discounts in enumerate(smoothing.discounts, 1):
             grams, tallies = self.grams(order), tallies_of_order(order)
-            discounted = tallies[:, 0] - np.array([0, *discounts])[np.minimum(tallies[:, 0], 3)]
-            probability = grams.spread(discounted, n_places) * scale + fallback * probability
+            discounted = tallies[:, 0] - np.array([0, *discounts]).take(tallies[:, 0], mode="clip")
+            probability = grams.spread(discounted) * scale + fallback * probability
             if order == 1:
-                occurrences = grams.spread(tallies[:, -1], n_places)
+                add_one = (tallies[:, -1] + 1) / (smoothing.n_tokens + smoothing.n_distinct + 1)
+                columns["n_known"] = over_tokens(grams.spread(tallies[:, -1] > 0))
+                columns["unigram_score"] = over_tokens(grams.spread(np.log10(add_one)))
             if order < smoothing.order:
                 weights = context_weights(tallies[:, 1 : 1 + len(_CONTEXT)], order + 1)
-                scale, fallback = (np.roll(grams.spread(weight, n_places, 1.0), 1) for weight in weights)
-
-        add_one = (occurrences + 1) / (smoothing.n_tokens + smoothing.n_distinct + 1)
-        return {
-            "n_tokens": self._lengths - 1,
-            "n_known": np.add.reduceat(occurrences > 0, starts, dtype=np.int64),
-            "unigram_score": np.add.reduceat(np.log10(add_one) * is_token, starts),
-            "score": np.add.reduceat(np.log10(probability) * is_token, starts),
-        }
+                scale, fallback = (np.roll(grams.spread(weight, 1), 1) for weight in weights)
+        return columns | {"score": over_tokens(np.log10(probability))}

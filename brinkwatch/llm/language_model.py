@@ -15,7 +15,7 @@ interpolate. Blocks take turns in waves, so that questions and answers need far
 import json
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brinkwatch.llm import hash_shards, kneser_ney
-from brinkwatch.llm.batches import map_slices
-from brinkwatch.llm.kneser_ney import Block, Smoothing, group_starts, tally_names
+from brinkwatch.llm.batches import map_slices, sorted_hashes
+from brinkwatch.llm.kneser_ney import Block, Smoothing, opens_group, tally_names
 from brinkwatch.llm.tables import bucketed, texts
 from brinkwatch.runtime import scratch_folder, short_lived_folder, shuffles_released, written
 from brinkwatch.sources import files
@@ -51,12 +51,22 @@ _SCORES = pa.schema(
 class Sizing:
     """How the work is cut up. No result depends on it.
 
-    A task holds the texts of ``block_bytes``, or the n-grams that ``shard_tokens`` tokens send to one shard.
+    A task holds the texts of ``block_bytes``, or the n-grams that ``shard_tokens`` tokens send to one shard. A corpus
+    as large as the model's own is scored in that many ``waves``, and a smaller one in fewer.
     """
 
-    block_bytes: int = 6 << 20
+    block_bytes: int = 8 << 20
     shard_tokens: int = 1_500_000
-    waves: int = 8
+    waves: int = 7
+
+
+@dataclass(frozen=True)
+class Corpus:
+    """Texts as stored blocks of tokens, so that questions and answers refer to the same blocks after any retry."""
+
+    blocks: DataFrame
+    n_tokens: int
+    sizing: Sizing
 
 
 @dataclass(frozen=True)
@@ -78,11 +88,19 @@ def _table(schema: pa.Schema, n_rows: int, **columns) -> pa.Table:
     return pa.table([column(field) for field in schema], schema)
 
 
-def _blocks(docs: DataFrame, folder: str, sizing: Sizing) -> DataFrame:
-    """The tokenized texts. They are stored, so that questions and answers refer to the same blocks after any retry."""
-    blocks = map_slices(texts(docs), kneser_ney.tokenize, kneser_ney.BLOCK, size=sizing.block_bytes)
-    numbered = blocks.selectExpr("*", "monotonically_increasing_id() AS block")
-    return bucketed(numbered.selectExpr("*", "spark_partition_id() + block % 1024 AS turn"), "block", folder)
+@contextmanager
+def tokenized(docs: DataFrame, sizing: Sizing = Sizing()) -> Iterator[Corpus]:
+    """Tokenize documents once for any number of fits and scorings inside the block."""
+    with short_lived_folder(docs.sparkSession) as folder:
+        blocks = map_slices(texts(docs), kneser_ney.tokenize, kneser_ney.BLOCK, size=sizing.block_bytes)
+        blocks = blocks.selectExpr("*", "monotonically_increasing_id() AS block")
+        # Turns rise from block to block and from task to task, which deals the blocks evenly into waves.
+        stored = bucketed(blocks.selectExpr("*", f"spark_partition_id() + block % {1 << 33} AS turn"), "block", folder)
+        yield Corpus(stored, stored.agg(F.sum("n_tokens")).first()[0] or 0, sizing)
+
+
+def _as_corpus(docs: DataFrame | Corpus) -> AbstractContextManager[Corpus]:
+    return nullcontext(docs) if isinstance(docs, Corpus) else tokenized(docs)
 
 
 def _parcels(stored: pa.Table, order: int, n_shards: int, hashes: np.ndarray, tallies: np.ndarray | None) -> pa.Table:
@@ -102,11 +120,14 @@ def _add_up(parcels: pa.Table) -> pa.Table:
     """The grants for each parcel of one shard, and the shard's own n-grams and summary as a parcel without a block."""
     hashes, bounds = hash_shards.unpack_hashes(parcels)
     sent = hash_shards.unpack_tallies(parcels, 1).reshape(len(hashes), -1)
-    ascending = np.argsort(hashes)
-    firsts = group_starts(hashes := hashes[ascending])
-    tallies = np.column_stack([np.add.reduceat(column[ascending], firsts) for column in sent.T])
+    hashes, origins = sorted_hashes(hashes)
+    firsts = np.flatnonzero(opens_group(hashes))
+    running = sent.take(origins, axis=0)
+    np.cumsum(running, axis=0, out=running)
+    tallies = running.take(np.append(firsts[1:], len(hashes)) - 1, axis=0)
+    tallies[1:] -= tallies[:-1]
     granted = np.zeros((len(hashes), 1), np.int64)
-    granted[ascending[firsts], 0] = tallies[:, 0]
+    granted.put(origins[firsts], tallies[:, 0])
 
     address = {name: parcels[name] for name in _ADDRESS}
     grants = _table(_COUNTED, len(parcels), **address, **hash_shards.pack_tallies(granted, bounds))
@@ -136,9 +157,10 @@ def _with_replies(blocks: DataFrame, replies: DataFrame | None, compute, schema:
     return together.applyInArrow(lambda stored, own: compute(stored, own), from_arrow_schema(schema))
 
 
-def _count_order(sent: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def _count_order(sent: DataFrame, n_shards: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """The shards that the parcels add up to, and their grants. One write commits both, so they always agree."""
-    counted = sent.groupBy("shard").applyInArrow(_add_up, from_arrow_schema(_COUNTED))
+    by_shard = sent.repartitionById(n_shards, "shard").groupBy("shard")
+    counted = by_shard.applyInArrow(_add_up, from_arrow_schema(_COUNTED))
     counted = counted.withColumn("kind", F.expr("IF(block IS NULL, 'shard', 'grants')"))
     counted.write.parquet(f"{folder}/rows", partitionBy="kind", compression="zstd")
     stored = sent.sparkSession.read.schema(counted.schema).parquet(f"{folder}/rows")
@@ -146,17 +168,32 @@ def _count_order(sent: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     return stored.where("kind = 'shard'"), grants
 
 
+def _store_ngrams(corpus: Corpus, order: int, n_shards: int, folder: str) -> list[Row]:
+    """Count and store the n-grams of every length, and return a summary for each, the single tokens' first."""
+    spark, grants, counted, summaries = corpus.blocks.sparkSession, None, [], []
+    with shuffles_released(spark), ExitStack() as on_failure:
+        for length in range(order, 0, -1):
+            sent = _with_replies(corpus.blocks, grants, partial(_send_tallies, length, order, n_shards), _PARCEL)
+            until_stored = on_failure.enter_context(ExitStack())
+            shards, grants = _count_order(sent, n_shards, until_stored.enter_context(short_lived_folder(spark)))
+            counted.append((length, shards, until_stored))
+        # The compressed shards are unfolded last, each length making room for the next.
+        for length, shards, until_stored in counted:
+            with until_stored:
+                summaries.insert(0, shards.agg(*(F.sum(name).alias(name) for name in _SUMMARY)).fillna(0).first())
+                hash_shards.write_shards(shards, f"{folder}/ngrams/order={length}")
+    return summaries
+
+
 def _smoothing(summaries: list[Row]) -> Smoothing:
     discounts = [kneser_ney.estimate_discounts([row.n_1, row.n_2, row.n_3, row.n_4]) for row in summaries]
     tokens = summaries[0]
     # The start mark is stored as a context, but is no token.
-    n_more = tokens.n_grams - 1 - tokens.n_1 - tokens.n_2
+    n_more = max(0, tokens.n_grams - 1) - tokens.n_1 - tokens.n_2
     return Smoothing(discounts, [tokens.total, tokens.n_1, tokens.n_2, n_more], tokens.occurrences)
 
 
-def fit_language_model(
-    docs: DataFrame, order: int = ORDER, folder: str | None = None, sizing: Sizing = Sizing()
-) -> LanguageModel:
+def fit_language_model(docs: DataFrame | Corpus, order: int = ORDER, folder: str | None = None) -> LanguageModel:
     """Count all n-grams of every row's whole ``text`` up to ``order``, and store them in a new ``folder``.
 
     Tokens are the words between ASCII white space, with A-Z lowered, and one end after each text. N-grams are told
@@ -166,28 +203,13 @@ def fit_language_model(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    spark = docs.sparkSession
-    folder = (folder or scratch_folder(spark)).rstrip("/")
-    smoothing = Smoothing([kneser_ney.estimate_discounts([0] * 4)] * order, [0] * 4, 0)
-    with shuffles_released(spark), ExitStack() as cleanup:
-        counted: dict[int, tuple[DataFrame, ExitStack]] = {}
-        with short_lived_folder(spark) as block_folder:
-            blocks, grants = _blocks(docs, block_folder, sizing), None
-            n_tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
-            n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(n_tokens / sizing.shard_tokens))
-            for length in range(order if n_tokens else 0, 0, -1):
-                sent = _with_replies(blocks, grants, partial(_send_tallies, length, order, n_shards), _PARCEL)
-                until_stored = cleanup.enter_context(ExitStack())
-                shards, grants = _count_order(sent, until_stored.enter_context(short_lived_folder(spark)))
-                counted[length] = shards, until_stored
-
-        # Only now that the blocks are gone are the compressed shards unfolded, each order making room for the next.
-        summaries = []
-        for length, (shards, until_stored) in counted.items():
-            with until_stored:
-                summaries.insert(0, shards.agg(*(F.sum(name).alias(name) for name in _SUMMARY)).fillna(0).first())
-                hash_shards.write_shards(shards, f"{folder}/ngrams/order={length}")
-    model = LanguageModel(folder, n_shards, _smoothing(summaries) if summaries else smoothing)
+    with _as_corpus(docs) as corpus:
+        spark = corpus.blocks.sparkSession
+        folder = (folder or scratch_folder(spark)).rstrip("/")
+        n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(corpus.n_tokens / corpus.sizing.shard_tokens))
+        nothing = [Row(**dict.fromkeys(_SUMMARY, 0))] * order
+        summaries = _store_ngrams(corpus, order, n_shards, folder) if corpus.n_tokens else nothing
+    model = LanguageModel(folder, n_shards, _smoothing(summaries))
     files.write_marker(spark, f"{folder}/model.json", json.dumps({"n_shards": n_shards, **asdict(model.smoothing)}))
     return model
 
@@ -239,7 +261,7 @@ def _interpolate(smoothing: Smoothing, stored: pa.Table, answers: pa.Table) -> p
     return _table(_SCORES, len(block.doc_ids), doc_id=block.doc_ids, **block.scores(smoothing, tallies_of_order))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, sizing: Sizing = Sizing()) -> DataFrame:
+def score_texts(docs: DataFrame | Corpus, model: LanguageModel) -> DataFrame:
     """For every row its ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score`` and ``perplexity``.
 
     ``score`` is the log10 probability of the whole text and its end, and ``perplexity`` is ten to the power of minus
@@ -250,14 +272,13 @@ def score_texts(docs: DataFrame, model: LanguageModel, sizing: Sizing = Sizing()
     model without tokens all scores are 0. Null and repeated ids pass through, other columns are ignored, and no rows
     give none.
     """
-    spark, interpolate = docs.sparkSession, partial(_interpolate, model.smoothing)
-    sources = hash_shards.shard_sources(spark, f"{model.folder}/ngrams") if model.smoothing.n_tokens else None
-    with shuffles_released(spark), short_lived_folder(spark) as block_folder:
-        blocks = _blocks(docs, block_folder, sizing)
-        shards_filled = (blocks.agg(F.sum("n_tokens")).first()[0] or 1) / sizing.shard_tokens
-        n_waves = min(sizing.waves, math.ceil(shards_filled))
-        n_lanes, scored = math.ceil(shards_filled / n_waves / model.n_shards), []
-        for wave in (blocks.where(f"turn % {n_waves} = {number}") for number in range(n_waves)):
+    interpolate, n_counted, scored = partial(_interpolate, model.smoothing), model.smoothing.n_tokens, []
+    with _as_corpus(docs) as corpus, shuffles_released(spark := corpus.blocks.sparkSession):
+        sources = hash_shards.shard_sources(spark, f"{model.folder}/ngrams") if n_counted else None
+        n_tokens, sizing = max(1, corpus.n_tokens), corpus.sizing
+        n_waves = math.ceil(min(sizing.waves * n_tokens / max(n_tokens, n_counted), n_tokens / sizing.shard_tokens))
+        n_lanes = math.ceil(n_tokens / (n_waves * model.n_shards * sizing.shard_tokens))
+        for wave in (corpus.blocks.where(f"turn % {n_waves} = {number}") for number in range(n_waves)):
             answers = None if sources is None else _answers(wave, model, sources, n_lanes)
             scored.append(written(_with_replies(wave, answers, interpolate, _SCORES)))
     return reduce(DataFrame.unionByName, scored).selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")

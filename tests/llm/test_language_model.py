@@ -6,7 +6,7 @@ import zlib
 import pytest
 
 from brinkwatch.llm import hash_shards, queries
-from brinkwatch.llm.language_model import Sizing, fit_language_model, load_language_model, score_texts
+from brinkwatch.llm.language_model import Sizing, fit_language_model, load_language_model, score_texts, tokenized
 from tests.llm import plain
 from tests.llm.support import documents, odd_documents, store_folder
 from tests.support import landed_table
@@ -36,10 +36,13 @@ def assert_scores(scored, rows, model):
 def test_scores_match_a_model_over_tuples_of_words(spark, order, sizing):
     training = [*enumerate(chained_texts(1, 300)), *([] if sizing == FINE else odd_documents())]
     rows = training + list(enumerate([*chained_texts(2, 60), None, "never seen", "É é"], 1000))
-    model = fit_language_model(documents(spark, training), order, sizing=sizing)
+    with tokenized(documents(spark, training), sizing) as corpus:
+        model = fit_language_model(corpus, order)
     expected = plain.KneserNey((text for _, text in training), order)
     assert [list(own) for own in model.smoothing.discounts] == [pytest.approx(own[1:]) for own in expected.discounts]
-    assert_scores(score_texts(documents(spark, rows), model, sizing).drop("perplexity"), rows, expected)
+    with tokenized(documents(spark, rows), sizing) as corpus:
+        scored = score_texts(corpus, model)
+    assert_scores(scored.drop("perplexity"), rows, expected)
 
 
 def test_the_probabilities_after_any_context_add_up_to_one():
@@ -60,7 +63,8 @@ def test_a_stored_model_is_mapped_into_memory_and_prefers_real_word_order(spark,
     new = [text for text in chained_texts(3, 60) if len(text) > 100]
     rows = enumerate(new + [" ".join(text.split()[::-1]) for text in new])
     # Many more tokens than one shard answers at a time, so that each answers in several lanes.
-    scored = score_texts(documents(spark, rows), load_language_model(spark, folder), Sizing(1000, 100, 1))
+    with tokenized(documents(spark, rows), Sizing(block_bytes=1000, shard_tokens=100)) as corpus:
+        scored = score_texts(corpus, load_language_model(spark, folder))
     perplexities = [row.perplexity for row in scored.orderBy("doc_id").collect()]
     assert all(real < backwards for real, backwards in zip(perplexities, perplexities[len(new) :]))
     with pytest.raises(FileNotFoundError):
