@@ -4,45 +4,26 @@ from pyspark.sql import DataFrame
 
 from brinkwatch.functions.dates import iso_time, mail_time
 from brinkwatch.functions.text import trimmed
+from brinkwatch.sources.xml_text import field_text, has_root, with_guarded_text, without_doctype
 
 # Every element is declared as a list, because a feed may repeat any of them.
 _ITEM = "struct<title: array<string>, link: array<string>, pubDate: array<string>, updated: array<string>>"
 _DOCUMENT = f"channel array<struct<item: array<{_ITEM}>>>, _damage string"
 
-# The XML reader neither names the root element nor looks past its end, so both are checked on the text.
-_NOT_ELEMENTS = r"(?s)<!\[CDATA\[.*?(?:\]\]>|\z)|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^\[>]*+(?:\[.*?\]\s*)?>"
-_ONE_RSS_ELEMENT = r"(?s)^\s*<rss(?=[\s/>])[^>]*+(?:(?<=/)>|>(?>.*?</rss\s*>))\s*\z"
-
-# The XML reader also ignores entities that a feed declares itself. Short literal ones are therefore put in before
-# parsing. Those that point at files or at other entities never are, so a feed cannot read or inflate anything.
-_LITERAL = r"(?:[^{quote}&%]|&(?:#\w+|amp|lt|gt|quot|apos);){{0,200}}+"
-_DECLARED = "|".join(f"{quote}{_LITERAL.format(quote=quote)}{quote}" for quote in (r"\x22", r"\x27"))
-_DECLARATION = rf"<!ENTITY\s+([\w.:-]+)\s+({_DECLARED})"
-_AROUND_REFERENCES = r"(?s)<!\[CDATA\[.*?\]\]>|&[\w.:-]+;|[^<&]+|."
-
-# In a field, the reader returns nested tags as text. Marking them first tells them from text that looks like a tag.
-_MARK = "__nested__"
-_TO_MARK = r"(?s)<!\[CDATA\[.*?\]\]>|</?(?!(?:rss|channel|item|title|link|pubDate|updated)[\s/>])[A-Za-z_][\w.:-]*+"
-
-
-def _with_own_entities(text: str) -> str:
-    names, values = (f"regexp_extract_all({text}, r'{_DECLARATION}', {group})" for group in (1, 2))
-    declared = f"zip_with({names}, {values}, (n, v) -> array(concat('&', n, ';'), substr(v, 2, length(v) - 2)))"
-    pieces = f"regexp_extract_all({text}, r'{_AROUND_REFERENCES}', 0)"
-    replaced = f"aggregate({declared}, {pieces}, (parts, d) -> transform(parts, p -> IF(p = d[0], d[1], p)))"
-    return f"IF(contains({text}, '<!ENTITY'), array_join({replaced}, ''), {text})"
-
 
 def _field(name: str) -> str:
     """The text of an item's first element of that name."""
-    return trimmed(rf"regexp_replace(get(item.{name}, 0), r'</?[\w.:-]+{_MARK}[^<>]*>|{_MARK}', '')")
+    return trimmed(field_text(f"get(item.{name}, 0)"))
 
 
 def parse_feeds(responses: DataFrame) -> DataFrame:
-    """Add ``items``: the items of all channels in document order, or null unless the payload is well-formed RSS."""
+    """Add ``items``: the items of all channels in document order, or null unless the payload is well-formed RSS.
+
+    Entities that the feed declares are expanded. A feed that uses an external one, which is never read, or whose
+    entities would multiply its size beyond the limits in ``xml_text``, counts as ill-formed.
+    """
     text = r"trim(LEADING '\uFEFF' FROM payload)"
-    is_rss = f"regexp_replace({text}, r'{_NOT_ELEMENTS}', '') RLIKE r'{_ONE_RSS_ELEMENT}'"
-    prepared = f"regexp_replace({_with_own_entities(text)}, r'{_TO_MARK}', '$0{_MARK}')"
+    is_rss, prepared = has_root(text, "rss"), with_guarded_text(without_doctype(text))
     document = f"from_xml({prepared}, '{_DOCUMENT}', map('columnNameOfCorruptRecord', '_damage'))"
     items = "flatten(array_compact(coalesce(document.channel.item, array())))"
     return responses.selectExpr("*", f"IF({is_rss}, {document}, NULL) AS document").selectExpr(

@@ -13,6 +13,7 @@ from brinkwatch.functions.dates import iso_time, mail_time
 from brinkwatch.functions.sql import literal
 from brinkwatch.functions.text import trimmed
 from brinkwatch.sources.feeds import parse_feeds
+from brinkwatch.sources.xml_text import character
 
 # Feeds use the entities of HTML without declaring them. A map is searched in order, so the commonest comes first.
 _ENTITIES = {"&amp;": "&"} | {f"&{name}": text for name, text in html5.items() if name.endswith(";")}
@@ -55,18 +56,13 @@ def _masked(payload: str) -> str:
     return f"regexp_replace({plain}, r'{_SOURCE_BLOCK}', '')"
 
 
-def _character(code: str) -> str:
-    valid = f"{code} BETWEEN 1 AND {0x10FFFF} AND {code} NOT BETWEEN {0xD800} AND {0xDFFF}"
-    return f"IF({valid}, decode(unhex(lpad(hex({code}), 8, '0')), 'UTF-32'), '')"
-
-
 def _plain_text(markup: str) -> str:
     """The markup without tags, with entities resolved. A stray ``&`` or ``<`` stays as it is."""
     piece = rf"""CASE
         WHEN startswith(p, '<') AND length(p) > 1 THEN ''
         WHEN NOT startswith(p, '&') THEN p
-        WHEN p RLIKE r'^&#\d{{1,7}};' THEN {_character("int(substr(p, 3, length(p) - 3))")}
-        WHEN p RLIKE r'^&#[xX]\p{{XDigit}}{{1,6}};' THEN {_character("int(conv(substr(p, 4, length(p) - 4), 16, 10))")}
+        WHEN p RLIKE r'^&#\d{{1,7}};' THEN {character("int(substr(p, 3, length(p) - 3))")}
+        WHEN p RLIKE r'^&#[xX]\p{{XDigit}}{{1,6}};' THEN {character("int(conv(substr(p, 4, length(p) - 4), 16, 10))")}
         ELSE {_lookup(_ENTITIES, "p")} END"""
     return trimmed(f"array_join(transform(regexp_extract_all({markup}, r'{_TEXT_PIECE}', 0), p -> {piece}), '')")
 

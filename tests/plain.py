@@ -23,6 +23,10 @@ def feed_items(payload: str | None) -> list[ElementTree.Element] | None:
     return root.findall("channel/item") if root.tag == "rss" else None
 
 
+def _text(element: ElementTree.Element | None) -> str:
+    return "" if element is None else "".join(element.itertext()).strip(string.whitespace)
+
+
 def _published(mail: str, iso: str) -> datetime | None:
     attempts = []
     if found := re.fullmatch(r"(?:\w{3}, )?(\d\d? \w{3} \d{4} \d\d:\d\d:\d\d) (GMT|UTC|[+-]\d{4})", mail):
@@ -47,9 +51,7 @@ def feed_entries(folder: str | Path) -> list[dict]:
     entries = []
     for response in distinct_responses(folder, "feed_responses"):
         for position, item in enumerate(feed_items(response.pop("payload")) or [], start=1):
-            title, link, mail, iso = (
-                item.findtext(name, "").strip(string.whitespace) for name in ("title", "link", "pubDate", "updated")
-            )
+            title, link, mail, iso = (_text(item.find(name)) for name in ("title", "link", "pubDate", "updated"))
             fields = {"entry_pos": position, "title": title, "link": link, "published_utc": _published(mail, iso)}
             entries.append(response | fields)
     return entries

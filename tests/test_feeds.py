@@ -1,6 +1,7 @@
 """Feed parsing, the news table and salvage. The damaged feeds are made up for these tests."""
 
 import random
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -142,6 +143,73 @@ def test_declared_entities_and_nested_tags_give_plain_text(spark, tmp_path):
     assert titles == [(0, "Acme & Co &co;"), (1, "a bold c <i> <u>")]
 
 
+def titled(*titles, declared=None):
+    items = "".join(f"<item><title>{title}</title><link>after</link></item>" for title in titles)
+    return f"{'' if declared is None else f'<!DOCTYPE rss [{declared}]>'}<rss><channel>{items}</channel></rss>"
+
+
+def titles_by_response(spark, folder, payloads):
+    land(folder, "feed_responses", as_responses(payloads))
+    found = records(ingest.feed_entries(spark, folder), "response_id", "entry_pos")
+    by_response, expected = defaultdict(list), defaultdict(list)
+    for rows, grouped in ((found, by_response), (plain.feed_entries(folder), expected)):
+        for row in rows:
+            grouped[row["response_id"]].append((row["title"], row["link"]))
+    for number, payload in sorted(enumerate(payloads), key=lambda numbered: len(numbered[1])):
+        assert by_response[number] == expected[number], payload
+    return [[title for title, _ in by_response[number]] for number in range(len(payloads))]
+
+
+def test_entities_of_any_length_and_depth_are_expanded_unless_they_explode(spark, tmp_path):
+    def tower(height, width, base):
+        floors = (f"<!ENTITY e{floor + 1} '{f'&e{floor};' * width}'>" for floor in range(height))
+        return titled(f"&e{height};", declared=f"<!ENTITY e0 '{base}'>{''.join(floors)}")
+
+    (tmp_path / "private.txt").write_text("never read")
+    whole_item = "<!ENTITY item '<item><title>made</title></item>'>"
+    expected = {
+        titled("&a;", "next", declared=f"<!ENTITY a '{'x' * 201}'>"): ["x" * 201, "next"],
+        titled("&a;&a;", declared=f"<!ENTITY a '{'long ' * 100_000}'>"): [("long " * 200_000).strip()],
+        titled("&b;", declared='<!ENTITY b "&a;B"><!ENTITY a "A"><!ENTITY a "ignored">'): ["AB"],
+        f"<!DOCTYPE rss [{whole_item}]><rss><channel>&item;&item;</channel></rss>": ["made", "made"],
+        titled("my__nested__title", "a <link>b</link> c", "&lt;!&lt;b>"): ["my__nested__title", "a b c", "<!<b>"],
+        tower(300, 1, "deep"): ["deep"],
+        tower(4, 10, "ha"): ["ha" * 10_000],
+        tower(9, 200, "ha"): [],
+        tower(9, 200, ""): [],
+        titled("&a;", declared='<!ENTITY a "&b;"><!ENTITY b "&a;">'): [],
+        titled("unused", declared='<!ENTITY a "&a;"><!ENTITY b "<open>">'): ["unused"],
+        titled("&b;", declared=f"<!ENTITY a SYSTEM '{tmp_path.as_uri()}/private.txt'><!ENTITY b '&a;'>"): [],
+    }
+    assert titles_by_response(spark, tmp_path, list(expected)) == list(expected.values())
+
+
+def test_random_entities_and_nested_tags_match_a_strict_parser(spark, tmp_path):
+    chance = random.Random(5)
+    texts = ["x", " y ", "!", ">", "'", "]", "é", "&amp;", "&lt;", "&#x3C;i/>", "&#38;#60;", "&#34;"]
+    texts += ["&a;", "&b;", "&c;", "<![CDATA[<b>&a;&lt;]]>", "<!-- &z; <i> -->", "<?note &z;?>", "<br/>", "\n"]
+
+    def content(depth, damage):
+        parts = chance.choices(texts + ["<i>", "</i>", "&z;", "<&a;/>"] * damage, k=chance.randint(0, 3))
+        if depth and chance.random() < 0.5:
+            tag = chance.choice(["b", "link", "title", "item", "channel"])
+            attribute = chance.choice(["", "", " k='>'", " k='&gt;&lt;' l='&quot;'", " k='&c;'"])
+            parts.insert(chance.randint(0, len(parts)), f"<{tag}{attribute}>{content(depth - 1, damage)}</{tag}>")
+        return "".join(parts)
+
+    def payload():
+        damage = chance.random() < 0.15
+        values = {name: content(1, damage) for name in "abc"}
+        if not damage:
+            values = {name: re.sub(f"&[a-{name}];", "", value) for name, value in values.items()}
+        declared = [f'<!ENTITY {name} "{value}">' for name, value in values.items()]
+        declared += ['<!-- <!ENTITY a "no"> ]> -->', "<!ELEMENT rss ANY>", "\n"]
+        return titled(content(2, damage), content(2, False), declared="".join(chance.sample(declared, len(declared))))
+
+    found = titles_by_response(spark, tmp_path, [payload() for _ in range(2000)])
+    assert 0.5 < sum(map(bool, found)) / len(found) < 0.95
+
+
 def test_salvage_is_not_misled_by_sources_comments_or_cdata(spark):
     payloads = [
         "<feed><entry><source><title>Feed name</title></source><title>Story</title></entry></feed>",
