@@ -2,7 +2,8 @@
 
 Pulls are reduced once to the price that each month's end knew. Every month-end of a ticker then becomes a series of
 its own, on the calendar of that time, and all series go through the ordinary feature steps together. A series holds
-just the sessions that its last row reaches back to, so the rows shuffled grow with the history, not with its square.
+just the sessions that its last row reaches back to, and a price is copied only to the month-ends that it can affect.
+The rows made and shuffled therefore grow with the history, not with its square.
 """
 
 from pyspark.sql import DataFrame
@@ -50,6 +51,53 @@ def _calendars(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _month_ends(calendars: DataFrame) -> DataFrame:
+    """A row per ``as_of``, with its ``number`` in time order and its ``last_date``. It is always safe to broadcast."""
+    ends = calendars.groupBy("as_of", "reaches_to", "n_sessions").agg(F.expr("max(date) AS last_date"))
+    listed = ends.selectExpr("sort_array(collect_list(struct(*))) AS ends")
+    return written(listed.selectExpr("posexplode(ends) AS (number, month_end)").select("number", "month_end.*"))
+
+
+def _versions(monthly: DataFrame, month_ends: DataFrame) -> DataFrame:
+    """The prices, each with month-end numbers: the ``first`` to know it, and the first at which it is ``replaced``.
+
+    A price that a month-end no longer reaches may still be carried forward into its reach. It is ``superseded`` once a
+    later date is out of reach as well and has a price that no pull withdraws.
+    """
+    ends = month_ends.selectExpr("collect_list(struct(*))").scalar().alias("ends")
+
+    def n_ends(column: str, condition: str, name: str) -> DataFrame:
+        """For each day or month, of which there are few, how many month-ends meet the condition."""
+        values = monthly.select(column).distinct().select(column, ends)
+        return F.broadcast(values.selectExpr(column, f"size(filter(ends, e -> {condition})) AS {name}"))
+
+    n_month_ends = month_ends.count()
+    pulls = "PARTITION BY ticker, date ORDER BY known_from DESC"
+    later_dates = "PARTITION BY ticker ORDER BY unix_date(date) DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return (
+        monthly.join(n_ends("known_from", "e.as_of < known_from", "first"), "known_from")
+        .join(n_ends("date", f"e.reaches_to <= date OR e.n_sessions <= {FACTOR_REACH}", "out_of_reach"), "date")
+        .repartition("ticker")
+        .selectExpr(
+            "*",
+            f"lag(first, 1, {n_month_ends}) OVER ({pulls}) AS replaced",
+            f"IF(every(price IS NOT NULL) OVER ({pulls}), greatest(first, out_of_reach), NULL) AS settled",
+        )
+        .where("price IS NOT NULL")
+        .selectExpr("ticker", "date", "price", "first", "replaced", f"min(settled) OVER ({later_dates}) AS superseded")
+    )
+
+
+def _within_reach(versions: DataFrame, month_ends: DataFrame) -> DataFrame:
+    """Each price beside the month-ends whose last row it can affect."""
+    return (
+        versions.selectExpr("*", "least(replaced, superseded) AS until")
+        .where("first < until")
+        .selectExpr("ticker", "date", "price", "explode(sequence(first, until - 1)) AS number")
+        .join(F.broadcast(month_ends), "number")
+    )
+
+
 def month_end_scores(
     monthly: DataFrame,
     issuers: DataFrame,
@@ -60,25 +108,16 @@ def month_end_scores(
 ) -> DataFrame:
     """The ``date``, ``price`` and ``score`` of each ticker's latest scored row as of each month's first day."""
     calendars = _calendars(monthly)
-    # One row per month, which therefore fits in every task.
-    spans = calendars.groupBy("as_of", "reaches_to").agg(F.expr("max(date) AS last_date"))
-    month_ends = F.inline(spans.selectExpr("collect_list(struct(*))").scalar())
+    month_ends = _month_ends(calendars)
     calendars = sized_for_join(calendars.drop("reaches_to"))
-
-    successor = "lead(known_from) OVER (PARTITION BY ticker, date ORDER BY known_from) AS known_until"
-    known = (
-        monthly.repartition("ticker")
-        .selectExpr("*", successor)
-        .where("price IS NOT NULL")
-        .select("*", month_ends)
-        .where("known_from <= as_of AND (known_until IS NULL OR as_of < known_until)")
-    )
-    tallies = None
-    if headlines is not None:
-        tallies = daily_tallies(headlines, _KNOWN_FROM).select("*", month_ends).where("known_from <= as_of")
-
-    def latest_scores(prices: DataFrame, news: DataFrame | None) -> DataFrame:
-        facts = None if news is None else sentiment_from_tallies(news.selectExpr("* EXCEPT (ticker)", _SERIES))
+    versions = _versions(monthly, month_ends)
+    tallies = None if headlines is None else daily_tallies(headlines, _KNOWN_FROM)
+
+    def latest_scores(prices: DataFrame, wanted_news: DataFrame, key: str) -> DataFrame:
+        facts = None
+        if tallies is not None:
+            news = tallies.join(wanted_news, key).where("known_from <= as_of")
+            facts = sentiment_from_tallies(news.selectExpr("* EXCEPT (ticker)", _SERIES))
         filled = fill_prices(prices.selectExpr("date", "price", _SERIES), calendars, facts, scope="as_of")
         countries = issuers.selectExpr("ticker AS name", "country")
         factors = price_factors(filled).join(countries, F.expr("ticker.name = name"))
@@ -87,21 +126,21 @@ def month_end_scores(
         )
         return latest_rows(scored, ["as_of", "ticker"], ["price", "score"])
 
-    recent = known.groupBy(*exprs("as_of", "ticker", "greatest(date, reaches_to) AS day"))
+    recent = _within_reach(versions, month_ends).groupBy(*exprs("as_of", "ticker", "greatest(date, reaches_to) AS day"))
     recent = recent.agg(F.expr("max_by(price, date) AS price")).withColumnRenamed("day", "date")
-    last_news = None if tallies is None else tallies.where("date = last_date")
-    last_dates = spans.selectExpr("as_of", "last_date AS date")
-    current = written(latest_scores(recent, last_news).join(F.broadcast(last_dates), ["as_of", "date"], "semi"))
-
-    # Only a zero divisor can cost a scored series its last row. Those few are redone from their whole history.
-    series = ["as_of", "ticker"]
-    zeroed = monthly.where("price = 0").select("ticker").distinct().select("ticker", month_ends)
-    open_series = written(zeroed.join(current, series, "anti").select(*series))
+    last_dates = F.broadcast(month_ends.selectExpr("as_of", "last_date AS date"))
+    current = written(latest_scores(recent, last_dates, "date").join(last_dates, ["as_of", "date"], "semi"))
+
+    # Only a zero divisor within reach can cost a series its last row. Those few are redone from their whole history.
+    zeroed = sized_for_join(written(monthly.where("price = 0").select("ticker").distinct()))
+    versions = versions.join(zeroed, "ticker", "semi")
+    at_risk = _within_reach(versions.where("price = 0"), month_ends).select("ticker", "number", "as_of").distinct()
+    open_series = written(at_risk.join(current, ["as_of", "ticker"], "anti"))
     if open_series.isEmpty():
         return current
     open_series = sized_for_join(open_series)
-    all_news = None if tallies is None else tallies.join(open_series, series)
-    return current.unionByName(latest_scores(known.join(open_series, series), all_news))
+    histories = versions.join(open_series, "ticker").where("first <= number AND number < replaced")
+    return current.unionByName(latest_scores(histories, open_series, "ticker"))
 
 
 def restatements(replayed: DataFrame, final_scores: DataFrame, cutoff: float = DEFAULTS.cutoff) -> DataFrame:

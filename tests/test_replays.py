@@ -1,6 +1,7 @@
 """Jobs that run the pipeline many times at once give what separate runs over cut-down inputs would."""
 
 import logging
+import random
 from datetime import date
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 
 from brinkwatch import Settings
 from brinkwatch.learning import watchlists
+from brinkwatch.operators import replay
 from brinkwatch.plans import runs, scoring
 from brinkwatch.plans.market import Market
 from brinkwatch.schemas import FEATURES
@@ -59,6 +61,36 @@ def test_a_price_that_stays_at_zero_keeps_its_last_scored_row(spark, small_dir,
     assert_replayed(found, landing, tmp_path, [date(2020, month, 1) for month in range(2, 10)])
 
 
+def test_withdrawn_and_late_prices_are_carried_as_they_were_known(spark, small_dir, tmp_path):
+    landing, chance = tmp_path / "landing", random.Random(6)
+    copy_landed(small_dir, landing, "macro_readings", "risk_models")
+    land(landing, "issuers", [{"ticker": f"T{number}"} for number in range(41)])
+    land(landing, "headlines", [])
+    pulls = {("T40", n, n): 100.0 + n % 7 for n in range(300)}
+    for ticker in range(40):
+        for n in chance.sample(range(150), 4):
+            for pulled in (n, *chance.sample(range(n, 300), 2)):
+                pulls[f"T{ticker}", n, pulled] = chance.choice([None, None, 0.0, *map(float, range(1, 5))])
+    columns = ("ticker", "trade_date", "pulled_at", "adj_close")
+    quotes = [(ticker, day(n), at(str(day(pulled))), price) for (ticker, n, pulled), price in pulls.items()]
+    land(landing, "daily_quotes", [dict(zip(columns, quote)) for quote in quotes])
+    found = scoring.replay_month_end_scores(spark, landing).toArrow()
+    assert_replayed(found, landing, tmp_path, [date(2020, month, 1) for month in range(2, 12)])
+
+
+def test_twice_the_history_makes_about_twice_the_rows(spark):
+    def rows_made(n_days):
+        days = spark.range(n_days).selectExpr("date_add(DATE '2018-01-01', int(id)) AS date", "1.0D AS price")
+        # Every price is restated at the very end, as after a split.
+        pulls = f"explode(array(add_months(trunc(date, 'MM'), 1), date_add(DATE '2018-03-01', {n_days}))) AS known_from"
+        monthly = days.selectExpr("'A' AS ticker", "*", pulls)
+        month_ends = replay._month_ends(replay._calendars(monthly))
+        return replay._within_reach(replay._versions(monthly, month_ends), month_ends).count()
+
+    shorter, longer = rows_made(1500), rows_made(3000)
+    assert shorter < 4 * 1500 and 1.9 < longer / shorter < 2.1
+
+
 def test_each_watchlist_gets_what_a_run_of_its_own_would(spark, small_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "brinkwatch")
     tickers = sorted(landed_table(small_dir, "issuers")["ticker"].to_pylist())
