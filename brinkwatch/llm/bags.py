@@ -3,6 +3,7 @@
 The weighted Jaccard similarity of two bags is the sum of their smaller counts over the sum of their larger counts.
 """
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,44 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _COLUMNS_AT_ONCE = 1024
 
 
+@dataclass(frozen=True)
+class Likeness:
+    """When texts count as near duplicates, and how they are searched for.
+
+    Signatures of up to ``signature_length`` values are cut into the longest bands that miss a pair at the ``threshold``
+    with a probability of at most ``most_missed``. By default those are 32 bands of 6, which miss 6e-5 of such pairs.
+    ``block_shingles`` bounds the work of a task, which holds about two blocks at a time.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.8
+    most_missed: float = 1e-3
+    signature_length: int = 192
+    block_shingles: int = 500_000
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or self._missed(1, self.threshold) > self.most_missed:
+            raise ValueError(f"No bands of {self.signature_length} values find pairs at {self.threshold} that surely")
+
+    def _missed(self, rows_per_band: int, similarity: float) -> float:
+        return (1 - similarity**rows_per_band) ** (self.signature_length // rows_per_band)
+
+    @property
+    def rows_per_band(self) -> int:
+        """How many values of the signature make a band."""
+        lengths = range(1, self.signature_length + 1)
+        return max(rows for rows in lengths if self._missed(rows, self.threshold) <= self.most_missed)
+
+    @property
+    def bands(self) -> int:
+        """How many buckets each text falls into."""
+        return self.signature_length // self.rows_per_band
+
+    def recall(self, similarity: float) -> float:
+        """The probability that two texts of that similarity share a bucket."""
+        return 1 - self._missed(self.rows_per_band, similarity)
+
+
 class Bags(NamedTuple):
     """For each distinct shingle of each text, the text's row, the shingle's hash and its count; and each bag's size."""
 
@@ -90,26 +129,42 @@ def band_buckets(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     return buckets.view(np.int64)
 
 
-def similarities(bags: Bags) -> np.ndarray:
-    """The exact weighted Jaccard similarity of every two of a bounded number of bags, as a matrix."""
+def elements_of(bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+    """The bags as plain sets with the same similarities: the row and a hash for each copy of each shingle."""
     owners, copies = unfolded(bags.weights)
-    rows, elements = bags.rows[owners], numbered(_combined(bags.shingles[owners], copies))
+    return bags.rows[owners], _combined(bags.shingles[owners], copies)
+
+
+def set_similarities(rows: np.ndarray, elements: np.ndarray, weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of every two of a bounded number of sets, whose elements each have one weight in all.
+
+    ``sizes`` are the total weights of the sets, and may include elements that are left out because nobody shares them.
+    """
+    elements = numbered(elements)
+    holders, element_weights = np.zeros(elements.max() + 1, np.uint64), np.zeros(elements.max() + 1)
+    element_weights[elements] = weights
 
-    # Elements that the same bags hold, as all those of a shared passage are, make a single weighted column.
-    holders = np.zeros(elements.max() + 1, np.uint64)
+    # Elements that the same sets hold, as all those of a shared passage are, make a single weighted column.
     np.add.at(holders, elements, _combined(np.uint64(0), rows))
     shared = np.flatnonzero(np.bincount(elements) > 1)
-    _, chosen, column_weights = np.unique(holders[shared], return_index=True, return_counts=True)
+    _, chosen, merged = np.unique(holders[shared], return_index=True, return_inverse=True)
+    column_weights = np.bincount(merged, element_weights[shared])
     columns = np.full(len(holders), -1)
     columns[shared[chosen]] = np.arange(len(chosen))
     rows, columns = rows[columns[elements] >= 0], columns[elements[columns[elements] >= 0]]
 
-    overlaps = np.zeros((len(bags.sizes), len(bags.sizes)))
+    overlaps = np.zeros((len(sizes), len(sizes)))
     for start in range(0, len(chosen), _COLUMNS_AT_ONCE):
-        weights = column_weights[start : start + _COLUMNS_AT_ONCE]
-        inside = (columns >= start) & (columns < start + len(weights))
-        held = np.zeros((len(bags.sizes), len(weights)))
+        own_weights = column_weights[start : start + _COLUMNS_AT_ONCE]
+        inside = (columns >= start) & (columns < start + len(own_weights))
+        held = np.zeros((len(sizes), len(own_weights)))
         held[rows[inside], columns[inside] - start] = 1
-        overlaps += (held * weights) @ held.T
-    np.fill_diagonal(overlaps, bags.sizes)
-    return np.divide(overlaps, bags.sizes[:, None] - overlaps + bags.sizes, out=overlaps)
+        overlaps += (held * own_weights) @ held.T
+    np.fill_diagonal(overlaps, sizes)
+    return np.divide(overlaps, sizes[:, None] - overlaps + sizes, out=overlaps)
+
+
+def similarities(bags: Bags) -> np.ndarray:
+    """The exact weighted Jaccard similarity of every two of a bounded number of bags, as a matrix."""
+    rows, elements = elements_of(bags)
+    return set_similarities(rows, elements, np.ones(len(rows)), bags.sizes)

@@ -6,13 +6,11 @@ bucket is capped, and no pairs of documents are ever listed:
 1. Exact copies are merged. Texts that share band buckets, directly or through others, form a neighbourhood.
 2. A task verifies a tile, a bounded set of texts, and returns only links enough to span it. Most neighbourhoods are
    one tile. A larger one is cut into a ring of overlapping tiles, which unites any number of close copies.
-3. That may miss links between the classes of a large neighbourhood. A text can have such a link only if most of its
-   shingles occur in other classes, which rules out texts that merely share a passage. The rest are cut into blocks,
-   and every two blocks that may hold different classes make a tile.
+3. That may miss links between the classes of a large neighbourhood. ``crowds`` finds those, bucket by bucket and
+   without moving any text again.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,43 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import exprs
-from brinkwatch.llm.bags import band_buckets, shingle_bags, signatures, similarities
+from brinkwatch.llm.bags import Likeness, band_buckets, shingle_bags, signatures, similarities
 from brinkwatch.llm.batches import map_slices
+from brinkwatch.llm.crowds import links_between_classes
 from brinkwatch.llm.tables import text_of, texts
-from brinkwatch.operators.components import component_roots, lowest_connected
-from brinkwatch.operators.joins import lookup_join, salted_join
+from brinkwatch.llm.tiles import block_share, spanning_links
+from brinkwatch.operators.components import component_roots
+from brinkwatch.operators.joins import lookup_join
 from brinkwatch.runtime import written
 
 _SIGNED_AT_ONCE = 64
-_TEXTS_PER_BLOCK = 600
-_BLOCKS_PER_TASK = 1000
 
 # In the graph of neighbourhoods, numbers from here on stand for buckets rather than texts.
 _FIRST_BUCKET_NODE = 1 << 62
 
-# The side of a block whose texts come from many small classes.
-_MIXED = -1
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """When texts count as near duplicates, and how they are searched for.
-
-    The default bands miss a pair at the threshold with a probability of 6e-5, and one at 0.9 with 3e-11.
-    ``block_shingles`` bounds the work of a task, which holds about two blocks at a time.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 32
-    rows_per_band: int = 6
-    block_shingles: int = 500_000
-
-    def blocks_filled(self) -> Column:
-        """How many blocks a group of texts fills. Short texts count for more, which bounds their number in a block."""
-        return F.sum(F.greatest(F.col("size") / self.block_shingles, F.lit(1 / _TEXTS_PER_BLOCK)))
-
-
 FIVE_WORD_SHINGLES = Likeness()
 
 
@@ -66,11 +41,11 @@ def _digest() -> Column:
 
 
 def _sign(likeness: Likeness, docs: pa.RecordBatch) -> dict:
-    sizes, buckets = [], []
+    sizes, buckets, bands, length = [], [], likeness.bands, likeness.bands * likeness.rows_per_band
     for start in range(0, docs.num_rows, _SIGNED_AT_ONCE):
         bags = shingle_bags(docs["text"].slice(start, _SIGNED_AT_ONCE), likeness.shingle_words)
         sizes.extend(bags.sizes)
-        buckets.extend(band_buckets(signatures(bags, likeness.bands * likeness.rows_per_band), likeness.bands))
+        buckets.extend(band_buckets(signatures(bags, length), bands))
     return {"doc_id": docs["doc_id"], "digest": docs["digest"], "size": sizes, "buckets": buckets}
 
 
@@ -86,24 +61,22 @@ def _distinct_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _tie_bucket_mates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In rows sorted by bucket, tie each text to the first of its bucket, unless all of it is one class.
+    """In rows sorted by bucket, tie each text to the first of its bucket.
 
-    A batch's first and last bucket may go on elsewhere, so they are tied in any case, and to a node of their own.
+    A batch's first and last bucket may go on elsewhere, so they are also tied to a node of their own.
     """
     for batch in filter(len, batches):
-        buckets, nodes, classes = (batch[name].to_numpy() for name in ("bucket", "node", "class"))
+        buckets, nodes = (batch[name].to_numpy() for name in ("bucket", "node"))
         _, firsts, runs = np.unique(buckets, return_index=True, return_inverse=True)
-        undecided = np.minimum.reduceat(classes, firsts) < np.maximum.reduceat(classes, firsts)
-        undecided[[0, -1]] = True
-        tied, outer = np.flatnonzero(undecided[runs]), firsts[[0, -1]]
+        tied, outer = np.flatnonzero(nodes != nodes[firsts[runs]]), firsts[[0, -1]]
         ones = np.append(nodes[tied], _FIRST_BUCKET_NODE + buckets[outer] % _FIRST_BUCKET_NODE)
         yield pa.record_batch({"one": ones, "other": np.append(nodes[firsts[runs[tied]]], nodes[outer])})
 
 
 def _in_neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with another ``class``, each with its ``hood``. Sorting spreads hot buckets."""
+    """The nodes that share a bucket with another, each with its ``hood``. Sorting spreads hot buckets."""
     ties = (
-        nodes.select("node", "class", F.explode("buckets").alias("bucket"))
+        nodes.select("node", F.explode("buckets").alias("bucket"))
         .orderBy("bucket", "node")
         .mapInArrow(_tie_bucket_mates, "one bigint, other bigint")
     )
@@ -112,24 +85,15 @@ def _in_neighbourhoods(nodes: DataFrame) -> DataFrame:
     return written(nodes.drop("buckets").join(members, "node"))
 
 
-def _verified_links(tiled: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links that span the similar texts of each ``tile``."""
-
-    def verify(tile: pa.Table) -> pa.Table:
-        nodes, bags = tile["node"].to_numpy(), shingle_bags(tile["text"].combine_chunks(), likeness.shingle_words)
-        linked = np.nonzero(np.triu(similarities(bags) >= likeness.threshold, 1))
-        return pa.table({"node": nodes, "root": nodes[lowest_connected(len(nodes), *linked)]})
-
-    # A fixed task count: tiles are small to read but slow to verify, and must not be merged by input size.
-    tasks = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = tiled.select("tile", "node", "text").repartition(tasks, "tile").groupBy("tile")
-    return tiles.applyInArrow(verify, "node bigint, root bigint")
+def _compare_texts(width: int, tile: pa.Table) -> np.ndarray:
+    return similarities(shingle_bags(tile["text"].combine_chunks(), width))
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """Each ``node`` that has a neighbourhood, with its ``text`` and the ``n_blocks`` of that ``hood``."""
     members = _in_neighbourhoods(nodes.withColumn("class", F.col("node")))
-    crowded = members.groupBy("hood").agg(F.ceil(likeness.blocks_filled()).alias("n_blocks")).where("n_blocks > 2")
+    n_blocks = F.ceil(F.sum(block_share(F.col("size"), likeness))).alias("n_blocks")
+    crowded = members.groupBy("hood").agg(n_blocks).where("n_blocks > 2")
     members = lookup_join(members, written(crowded), ["hood"], "left").fillna(1, "n_blocks")
     wanted = written(members.select("digest", "node", "hood", "n_blocks"))
     found = lookup_join(docs.select(_digest(), text_of().alias("text")), wanted, ["digest"])
@@ -142,46 +106,6 @@ def _ring_tiles(candidates: DataFrame) -> DataFrame:
     return places.selectExpr("concat_ws(' ', hood, place) AS tile", "node", "text")
 
 
-def _list_shingles(width: int, nodes: pa.RecordBatch) -> dict:
-    bags = shingle_bags(nodes["text"], width)
-    owners = {name: nodes[name].take(bags.rows) for name in ("node", "class")}
-    return owners | {"shingle": bags.shingles.view(np.int64), "weight": bags.weights}
-
-
-def _exposed(classed: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes with so much of their weight in shingles of other classes that a link to one is possible."""
-    schema = dict.fromkeys(["node", "class", "shingle", "weight"], "bigint")
-    shingles = map_slices(classed, partial(_list_shingles, likeness.shingle_words), schema)
-    shared = shingles.groupBy("shingle").agg(F.expr("min(class) < max(class) AS shared")).where("shared")
-    weights = lookup_join(shingles, written(shared.select("shingle")), ["shingle"], "semi").groupBy("node", "class")
-    return written(
-        weights.agg(F.sum("weight").alias("shared"))
-        .join(nodes.select("node", "size", "buckets"), "node")
-        .where(F.col("shared") / F.col("size") >= likeness.threshold)
-    )
-
-
-def _rival_tiles(rivals: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """Tiles in which every two rivals of different classes meet. A large class is not compared with itself."""
-    large = rivals.groupBy("class").agg(likeness.blocks_filled().alias("filled")).where("filled >= 1")
-    sides = lookup_join(rivals, written(large.selectExpr("class", "class AS side")), ["class"], "left")
-    sides = sides.fillna(_MIXED, "side")
-    counts = sides.groupBy("hood", "side").agg(F.ceil(likeness.blocks_filled()).alias("n_blocks"))
-    blocked = written(
-        lookup_join(sides, written(counts), ["hood", "side"]).selectExpr(
-            "node", "hood", "side", "concat_ws(' ', hood, side, pmod(xxhash64(node), n_blocks)) AS block"
-        )
-    )
-    blocks = blocked.drop("node").distinct()
-    others = blocks.selectExpr("hood", "side AS other_side", "block AS other")
-    meetings = (
-        salted_join(blocks, others, ["hood"], rows_per_task=_BLOCKS_PER_TASK)
-        .where(f"block <= other AND (side != other_side OR side = {_MIXED})")
-        .selectExpr("concat_ws(' ', block, other) AS tile", "explode(array_distinct(array(block, other))) AS block")
-    )
-    return lookup_join(lookup_join(candidates.select("node", "text"), blocked, ["node"]), written(meetings), ["block"])
-
-
 def _with_classes(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup_join(nodes, roots, ["node"], "left").selectExpr("* EXCEPT (root)", "coalesce(root, node) AS class")
 
@@ -190,12 +114,13 @@ def _duplicated_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``digest``, ``class``, ``class_id`` and ``class_size`` for the texts in classes of more than one row."""
     nodes = _distinct_texts(docs, likeness)
     candidates = _candidates(docs, nodes, likeness)
-    roots = component_roots(_verified_links(_ring_tiles(candidates), likeness))
+    compare = partial(_compare_texts, likeness.shingle_words)
+    roots = component_roots(spanning_links(_ring_tiles(candidates), compare, likeness))
 
     crowded = candidates.where("n_blocks > 1").select("node", "text")
-    if not crowded.isEmpty():
-        rivals = _in_neighbourhoods(_exposed(_with_classes(crowded, roots), nodes, likeness))
-        roots = component_roots(roots.unionByName(_verified_links(_rival_tiles(rivals, crowded, likeness), likeness)))
+    links = None if crowded.isEmpty() else links_between_classes(_with_classes(crowded, roots), nodes, likeness)
+    if links is not None:
+        roots = component_roots(roots.unionByName(links))
 
     classed = _with_classes(nodes.drop("buckets"), roots)
     classes = classed.groupBy("class").agg(*exprs("min(doc_id) AS class_id", "sum(copies) AS class_size"))
@@ -207,15 +132,20 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = FIVE_WORD_SHING
     """For every row its ``doc_id``, the ``class_id``, which is the lowest id in its class, and the ``class_size``.
 
     A similarity exactly at the threshold links. Null and blank texts form one class, and texts shorter than a shingle
-    match only word for word. Repeated rows are copies like any other. A null id names a class only if that has no
-    other. No rows give none.
+    match only word for word. A text of any length counts whole, and one longer than a block fills several. Repeated
+    rows are copies like any other. A null id names a class only if that has no other. Other columns are ignored, and
+    no rows give none.
     """
     found = lookup_join(docs.select("doc_id", _digest()), _duplicated_texts(docs, likeness), ["digest"], "left")
     return found.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(class_size, 1) AS class_size")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = FIVE_WORD_SHINGLES) -> DataFrame:
-    """Exactly one row of each class, one with its lowest id, with all its columns."""
+    """Exactly one row of each of the ``near_duplicate_classes``, one with its lowest id.
+
+    So of all null and blank texts one stays, and of repeated rows one. Other columns pass through whatever their names,
+    and no rows give none.
+    """
     duplicated = _duplicated_texts(docs, likeness)
     rows = lookup_join(docs.select(F.struct("*").alias("row"), _digest()), duplicated, ["digest"], "left")
     firsts = rows.where("class IS NOT NULL AND row.doc_id <=> class_id").dropDuplicates(["class"])

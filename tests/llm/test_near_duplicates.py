@@ -1,16 +1,17 @@
 """Signatures are unbiased, and classes equal those of comparing every text with every other."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from brinkwatch.llm import bags, near_duplicates
+from brinkwatch.llm import bags, crowds, near_duplicates, tiles
 from brinkwatch.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, in_any_order, odd_documents, prose
+from tests.support import landed_table
 
 
 def bag(text, width=5):
@@ -23,10 +24,14 @@ def similarity(one, other):
     return overlap / (one.total() + other.total() - overlap)
 
 
-def brute_force(rows):
-    counted, classes = [bag(text) for _, text in rows], list(range(len(rows)))
-    for one, other in combinations(range(len(rows)), 2):
-        if classes[one] != classes[other] and similarity(counted[one], counted[other]) >= 0.8:
+def brute_force(rows, threshold=0.8):
+    """Compare every two texts that have any shingle in common."""
+    counted, classes, holders = [bag(text) for _, text in rows], list(range(len(rows))), defaultdict(list)
+    for number, shingles in enumerate(counted):
+        for shingle in shingles:
+            holders[shingle].append(number)
+    for one, other in {pair for own in set(map(tuple, holders.values())) for pair in combinations(own, 2)}:
+        if classes[one] != classes[other] and similarity(counted[one], counted[other]) >= threshold:
             classes = [classes[one] if label == classes[other] else label for label in classes]
     for (doc_id, _), label in zip(rows, classes):
         ids = [member for (member, _), own in zip(rows, classes) if own == label]
@@ -83,19 +88,55 @@ def test_no_link_is_lost_in_groups_that_span_many_tiles(spark):
     assert in_any_order(found) == in_any_order(brute_force(rows))
 
 
-def test_close_copies_and_shared_passages_cost_linear_work(spark, monkeypatch):
-    shipped, verify = [], near_duplicates._verified_links
+@pytest.fixture
+def shipped(monkeypatch):
+    """Counts the texts and the profiles that are sent to tiles."""
+    counts = Counter()
 
-    def counting(tiled, likeness):
-        shipped.append(tiled.count())
-        return verify(tiled, likeness)
+    def counting(tiled, compare, likeness):
+        counts["texts" if "text" in tiled.columns else "profiles"] += tiled.count()
+        return tiles.spanning_links(tiled, compare, likeness)
 
-    monkeypatch.setattr(near_duplicates, "_verified_links", counting)
+    for module in (near_duplicates, crowds):
+        monkeypatch.setattr(module, "spanning_links", counting)
+    return counts
+
+
+def test_close_copies_and_shared_passages_cost_linear_work(spark, shipped):
     texts = [f"{prose(1, 100)} {number}" for number in range(400)]
     texts += [f"{prose(2, 70)} {prose(seed, 30)}" for seed in range(100, 500)]
+    # Every two of these fall just short of the threshold.
+    texts += [f"{prose(3, 104)} {seed} {prose(seed, 12)}" for seed in range(500, 900)]
     found = near_duplicate_classes(documents(spark, enumerate(texts)), Likeness(block_shingles=1500))
-    assert found.select("class_id").distinct().count() == 401
-    assert sum(shipped) <= 2 * len(texts)
+    assert found.select("class_id").distinct().count() == 801
+    assert shipped.total() <= 2 * len(texts)
+
+
+@pytest.mark.parametrize("texts_per_block", [3, 50])
+def test_boilerplate_meets_only_in_shared_buckets_and_loses_no_link(spark, monkeypatch, shipped, texts_per_block):
+    monkeypatch.setattr(tiles, "TEXTS_PER_BLOCK", texts_per_block)
+    draw, paragraphs = random.Random(2), [prose(seed, 40) for seed in range(13)]
+    rows = [(number, "\n".join(draw.sample(paragraphs, 5))) for number in range(300)]
+    expected = in_any_order(brute_force(rows))
+    assert 20 < sum(size > 1 for *_, size in expected) < 200
+    assert in_any_order(near_duplicate_classes(documents(spark, rows)).collect()) == expected
+    assert shipped["texts"] <= 2 * len(rows) and shipped["profiles"] <= Likeness().bands * len(rows)
+
+
+@pytest.mark.parametrize("threshold, bands, rows_per_band", [(0.5, 64, 3), (0.8, 32, 6), (0.9, 19, 10), (1, 1, 192)])
+def test_bands_follow_from_the_threshold(threshold, bands, rows_per_band):
+    likeness = Likeness(threshold=threshold)
+    assert (likeness.bands, likeness.rows_per_band) == (bands, rows_per_band)
+    assert likeness.recall(threshold) >= 0.999
+    with pytest.raises(ValueError, match="No bands"):
+        Likeness(threshold=threshold / 100)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_every_near_copy_among_the_given_documents_is_found(spark, medium_dir, threshold):
+    rows = [(row["doc_id"], row["text"]) for row in landed_table(medium_dir, "documents").to_pylist()]
+    found = near_duplicate_classes(documents(spark, rows), Likeness(threshold=threshold)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, threshold))
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
