@@ -1,12 +1,16 @@
 """Finding and redacting credentials.
 
 Three patterns catch the well-known forms. Other secrets are recognised by their novelty: a compressor that already
-knows the surrounding text and the corpus's common identifiers spends few bytes on a name, a path or a placeholder,
-but nearly a byte on each character of a random key. Such strings are reported where the context speaks of secrets.
+knows the surrounding text and the corpus's common identifiers spends few bytes on a name, a path or a placeholder. On a
+key it spends as many as on a random string of the same alphabet and length in the same place, however long that is.
+Such strings are reported where the context speaks of secrets.
 """
 
+import random
 import re
+import string
 from collections.abc import Iterator, Sequence
+from statistics import fmean
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +24,7 @@ from brinkwatch.llm.tables import text_of, texts
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "novel")
-MIN_NOVELTY = 0.7
+MIN_NOVELTY = 0.82
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -31,9 +35,39 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _SENSITIVE_STEMS = "pass|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie"
 _SENSITIVE = re.compile(rf"(?i:(?:{_SENSITIVE_STEMS})(?:word|wd|phrase|orization)?s?)(?![a-z])", re.ASCII)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_SHORTEST_CANDIDATE = 16
+_CANDIDATE = re.compile(rf"(?!\.|(?<=\\)[nrt])[A-Za-z0-9+/_.-]{{{_SHORTEST_CANDIDATE},}}(?<!\.)={{0,2}}")
 _URL_USER = re.compile(r"://[^\s/:@]+:$")
-_PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])")
+
+# A key may be only a part of a candidate: between its dots, or else between all its separators.
+_PARTS = [re.compile(rf"[A-Za-z0-9{joining}]{{{_SHORTEST_CANDIDATE},}}={{0,2}}") for joining in ("+/_-", "+")]
+
+# The lines of a key's body, after any header fields. In source code and JSON their ends are escaped or quoted.
+_LINE_GAP = r"""(?:\s\+(?=\s)|[\s"',]|\\++[rn])++"""
+_PRIVATE_KEY = re.compile(
+    rf"""-----BEGIN\ [A-Z0-9\ ]*PRIVATE\ KEY(?:\ BLOCK)?-----
+         (?:{_LINE_GAP} [A-Za-z-]++:\ [^\n\\]*+)*+ (?:{_LINE_GAP})?
+         ( [A-Za-z0-9+/=]{{{_SHORTEST_CANDIDATE},}}+ (?:{_LINE_GAP} [A-Za-z0-9+/=]{{{_SHORTEST_CANDIDATE},}}+)*+
+           (?: (?:{_LINE_GAP} [A-Za-z0-9+/=]++){{1,2}} (?=(?:{_LINE_GAP})?-----END) )? )""",
+    re.VERBOSE,
+)
+
+# The alphabets in which keys are written, smaller ones first: decimal, hexadecimal, letters, base 32, 36 and 62.
+_ALPHABETS = (
+    string.digits,
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.ascii_letters,
+    string.ascii_uppercase + "234567",
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits,
+)
+_ALPHANUMERIC = re.compile("[A-Za-z0-9]+")
+_RANDOM_STRINGS = 3
+
+# A layout that would not hold this much even if filled at random, such as a rule of dashes, is no place for a key.
+_FEWEST_SECRET_BYTES = 8
 
 # Every text that can hold a span matches this, so the others need not leave Arrow.
 _WORTH_SCANNING = rf"(?i:{_SENSITIVE_STEMS})|://[^\s/:@]+:|{_ACCESS.pattern}|{_HEX.pattern}"
@@ -58,7 +92,7 @@ _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(),
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``. Only novel spans have a ``novelty``, in bytes per character."""
+    """Code points from ``start`` up to ``end``. Only novel spans have a ``novelty``."""
 
     start: int
     end: int
@@ -77,19 +111,36 @@ class NoveltyMeter:
     def __init__(self, identifiers: Sequence[str]) -> None:
         known = _folded(" ".join([*CODE_WORDS, *identifiers]))
         dictionary = zstandard.ZstdCompressionDict(known, zstandard.DICT_TYPE_RAWCONTENT)
-        parameters = zstandard.ZstdCompressionParameters.from_level(16, source_size=4096, dict_size=len(dictionary))
+        # Shorter matches would occur in keys by chance.
+        parameters = zstandard.ZstdCompressionParameters.from_level(
+            16, source_size=4096, dict_size=len(dictionary), min_match=4
+        )
         dictionary.precompute_compress(compression_params=parameters)
         self._compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
-        # Leading every input, these words also set the letter frequencies where the surroundings are too short for it.
-        self._preamble = " ".join(CODE_WORDS)
+        # This leads every input, to set the letter frequencies where the surroundings are too short for it. Written
+        # forwards, it would be a single match of the dictionary and count no letter.
+        self._preamble = " ".join(CODE_WORDS)[::-1]
+
+    def novelty(self, text: str, start: int, end: int) -> float:
+        """The marginal bytes of ``text[start:end]``, over those of random strings of its alphabet and its layout.
 
-    def bytes_per_character(self, text: str, start: int, end: int) -> float:
-        """The marginal cost of ``text[start:end]``. Its copies nearby are left out, or a repeated key would hide."""
+        That is about 1 for a key of any length. The surroundings end at any copy of it, or a repeated key would hide.
+        """
         candidate = text[start:end]
-        before = self._preamble + text[max(0, start - _SURROUNDINGS) : start].replace(candidate, "")
-        after = text[end : end + _SURROUNDINGS].replace(candidate, "")
-        with_it, without = (len(self._compress(_folded(before + middle + after))) for middle in (candidate, ""))
-        return (with_it - without) / len(candidate)
+        reach = _SURROUNDINGS + len(candidate)
+        before = self._preamble + text[max(0, start - reach) : start].rpartition(candidate)[2][-_SURROUNDINGS:]
+        after = text[end : end + reach].partition(candidate)[0][:_SURROUNDINGS]
+        used, draw = set(candidate) & set(_ALPHABETS[-1]), random.Random(len(candidate))
+        alphabet = next(letters for letters in _ALPHABETS if used.issubset(letters))
+
+        def size_with(middle: str) -> int:
+            return len(self._compress(_folded(before + middle + after)))
+
+        def random_alike() -> str:
+            return _ALPHANUMERIC.sub(lambda run: "".join(draw.choices(alphabet, k=len(run[0]))), candidate)
+
+        without, if_random = size_with(""), fmean(size_with(random_alike()) for _ in range(_RANDOM_STRINGS))
+        return (size_with(candidate) - without) / max(if_random - without, _FEWEST_SECRET_BYTES)
 
 
 def _base_spans(text: str) -> Iterator[Span]:
@@ -98,6 +149,12 @@ def _base_spans(text: str) -> Iterator[Span]:
         yield from (Span(*match.span(), kind) for match in matches)
 
 
+def _novelties(text: str, start: int, end: int, meter: NoveltyMeter) -> Iterator[float]:
+    """The novelty of a candidate and then of its parts. A token with readable claims is still secret as a whole."""
+    parts = (part.span() for pattern in _PARTS for part in pattern.finditer(text, start, end))
+    return (meter.novelty(text, *place) for place in dict.fromkeys([(start, end), *parts]))
+
+
 def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> Iterator[Span]:
     """Private key bodies, and strings that follow a sensitive word on their line or a user name in a URL."""
     bodies = [match.span(1) for match in _PRIVATE_KEY.finditer(text)]
@@ -107,7 +164,8 @@ def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> Iterator
     for start, end, in_private_key in sorted(candidates, key=lambda candidate: (candidate[0], not candidate[2])):
         lead = text[max(reported_until, start - _REACH) : start].rpartition("\n")[2]
         if start >= reported_until and (in_private_key or _SENSITIVE.search(lead) or _URL_USER.search(lead)):
-            if (novelty := meter.bytes_per_character(text, start, end)) >= min_novelty:
+            novelty = next((own for own in _novelties(text, start, end, meter) if own >= min_novelty), None)
+            if novelty is not None:
                 reported_until = end
                 yield Span(start, end, "novel", novelty)
 
@@ -147,7 +205,8 @@ def find_secrets(
 ) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row's whole text; ``identifiers`` default to the corpus's own.
 
-    Null and empty texts have no spans. Repeated rows are each answered, and no rows give none.
+    A novelty of exactly ``min_novelty`` is reported. Null and empty texts have no spans, and texts and keys of any
+    length are scanned whole. Repeated rows are each answered, other columns are ignored, and no rows give none.
     """
     identifiers = common_identifiers(docs) if identifiers is None else identifiers
     return texts(docs).select("doc_id", secret_spans(F.col("text"), identifiers, min_novelty).alias("spans"))
@@ -167,7 +226,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with one ``mask`` for each group of overlapping spans and ``n_chars``, if any, to match.
 
-    Rows without a span, those with a null text too, stay exactly as they are.
+    Rows without a span, those with a null text too, stay exactly as they are, and so do all other columns, whatever
+    their names. Texts of any length are scanned whole, repeated rows stay repeated, and no rows give none.
     """
     identifiers = common_identifiers(docs) if identifiers is None else identifiers
 

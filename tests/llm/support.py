@@ -1,6 +1,8 @@
 """Small corpora for the tests. All texts are made up."""
 
+import base64
 import random
+import textwrap
 import uuid
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -39,6 +41,12 @@ def prose(seed: int, n_words: int) -> str:
     return "".join(word() + draw.choices([" ", ", ", ". ", ".\n"], [40, 2, 3, 1])[0] for _ in range(n_words)).strip()
 
 
+def private_key(seed: int, n_bytes: int) -> str:
+    """A made-up PEM block of random bytes. That of a 2048-bit RSA key has about 1190."""
+    lines = textwrap.wrap(base64.b64encode(random.Random(seed).randbytes(n_bytes)).decode(), 64)
+    return "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"])
+
+
 def odd_documents() -> list[tuple[int | None, str | None]]:
     """Nulls, blanks, unusual characters, a very long text, a repeated row and a repeated id."""
     texts = [None, "", " \t\r\n", "x", "a\0b", "  two  spaces ", "▁marker▁ ▁", "İ ΣΟΣ \N{KELVIN SIGN} 😀 漢字"]

@@ -1,14 +1,18 @@
 """Patterns find the known forms, and novelty the rest. Every credential here is made up for the test."""
 
+import base64
 import hashlib
+import json
 import random
 import re
 import string
+from statistics import fmean
 
 import pytest
 
 from brinkwatch.llm import queries, secret_scan
-from tests.llm.support import corpus_folder, documents, in_any_order, odd_documents, prose
+from tests.llm.support import corpus_folder, documents, in_any_order, odd_documents, private_key, prose
+from tests.support import tuples
 
 KEY = "q7Zx2LpV9wRt4KbN8mYc3HdF6sJg1AeU"
 PATTERNS = {
@@ -55,17 +59,72 @@ def test_only_incompressible_strings_in_a_sensitive_context_are_novel(spark):
         "auth_key => YOUR_SECRET_ACCESS_TOKEN_HERE": [],
         "signingKey := loadDefaultCredentialsProvider()": [],
         f"bearer {'x' * 40}": [],
+        f"key {'-' * 60}": [],
+        "token = self.settings.credentials.default_provider.": [],
+        "key: /usr/local/share/application/certificates/server.pem": [],
+        f"key = production_server_application_{KEY}": [f"production_server_application_{KEY}"],
+        "-----BEGIN PRIVATE KEY-----\nInsertYourPrivateKeyHere\n-----END PRIVATE KEY-----": [],
     }
     found = secret_scan.find_secrets(documents(spark, enumerate(expected))).orderBy("doc_id").collect()
     for (text, secrets), row in zip(expected.items(), found, strict=True):
         assert [text[span.start : span.end] for span in row.spans if span.kind == "novel"] == secrets, text
 
 
-@pytest.mark.parametrize("alphabet", [string.hexdigits[:16], string.ascii_letters + string.digits])
-def test_random_keys_are_nearly_always_novel(alphabet):
-    draw, meter = random.Random(1), secret_scan.NoveltyMeter([])
-    texts = ["".join(draw.choices(alphabet, k=24)) + " " + prose(seed, seed) for seed in range(100)]
-    assert sum(meter.bytes_per_character(text, 0, 24) >= secret_scan.MIN_NOVELTY for text in texts) >= 97
+def share_found_whole(spark, secrets_in_texts):
+    docs = documents(spark, enumerate(text for _, text in secrets_in_texts))
+    found = secret_scan.find_secrets(docs, identifiers=[]).orderBy("doc_id").collect()
+    return fmean(
+        secret in [text[span.start : span.end] for span in row.spans if span.kind == "novel"]
+        for (secret, text), row in zip(secrets_in_texts, found, strict=True)
+    )
+
+
+def announced(secret, seed):
+    return secret, f"{prose(seed, seed)}\nAuthorization: Bearer {secret}. {prose(seed + 1, 100 - seed)}"
+
+
+def web_token(draw, length):
+    claims = json.dumps({"sub": prose(draw.random(), length // 10), "iat": draw.randrange(10**10)})
+    parts = b'{"alg":"HS256","typ":"JWT"}', claims.encode(), draw.randbytes(32)
+    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
+
+
+@pytest.mark.parametrize("length", [24, 32, 64, 200, 512, 1600, 3200])
+def test_random_keys_of_every_length_are_nearly_always_found_whole(spark, length):
+    draw, alphanumerics = random.Random(1), string.ascii_letters + string.digits
+    for alphabet in ("0123456789abcdef", "0123456789ABCDEF", alphanumerics, f"{alphanumerics}+/"):
+        keys = [announced("".join(draw.choices(alphabet, k=length)), seed) for seed in range(100)]
+        assert share_found_whole(spark, keys) >= 0.97, alphabet
+    assert share_found_whole(spark, [announced(web_token(draw, length), seed) for seed in range(100)]) >= 0.97
+    blocks = [private_key(seed, length * 3 // 4) for seed in range(100)]
+    assert share_found_whole(spark, [(block.split("-----")[2].strip(), block) for block in blocks]) >= 0.97
+
+
+def test_private_keys_are_masked_whole_however_they_are_quoted(spark):
+    block = private_key(1, 1190)
+    head, body, foot = re.fullmatch(r"(?s)(.*?)\n(.*)\n(.*)", block).groups()
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0011"
+    forms = [
+        lambda key: f"{head}\n{key}\n{foot}\nand on it goes",
+        lambda key: json.dumps({"pem": f"{head}\n{key}\n{foot}\n"}),
+        lambda key: f"{head}\n{key}\n{foot}".replace("\n", '\\n" +\r\n    "'),
+        lambda key: f"{head}\n{fields}\n\n{key}\n{foot}",
+        lambda key: f"{head}\n{key}\nthe rest was cut off",
+    ]
+    masked = secret_scan.redact_secrets(documents(spark, enumerate(form(body) for form in forms)))
+    assert [row.text for row in masked.orderBy("doc_id").collect()] == [form("[SECRET]") for form in forms]
+
+
+def test_novelty_is_the_ratio_of_two_marginal_sizes():
+    meter, text = secret_scan.NoveltyMeter([]), f"{prose(1, 30)} {{}} {prose(2, 30)}"
+
+    def novelty(candidate):
+        return meter.novelty(text.format(candidate), text.index("{"), text.index("{") + len(candidate))
+
+    key = random.Random(1).randbytes(400).hex()
+    assert novelty(key) == pytest.approx(1, abs=0.1)
+    assert novelty(key[:400] * 2) == pytest.approx(1 / 2, abs=0.1)
+    assert novelty(key[:200] * 4) == pytest.approx(1 / 4, abs=0.1)
 
 
 def test_a_name_that_the_corpus_knows_is_no_secret(spark):
@@ -81,3 +140,8 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_the_rest(spark):
     docs = documents(spark, rows)
     masked = [(1, "é😀 [SECRET]' then bearer [SECRET]"), (2, "[SECRET]."), *rows[2:]]
     assert in_any_order(secret_scan.redact_secrets(docs).collect()) == in_any_order(documents(spark, masked).collect())
+
+
+def test_redaction_recounts_only_the_texts_that_it_changes(spark):
+    docs = documents(spark, [(1, f"é bearer {KEY}"), (2, "clean"), (3, None)]).selectExpr("*", "-1 AS n_chars")
+    assert tuples(secret_scan.redact_secrets(docs), "doc_id", "n_chars") == [(1, 17), (2, -1), (3, -1)]
