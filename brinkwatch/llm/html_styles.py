@@ -2,11 +2,14 @@
 
 Selectors may combine tags, classes and ids, also of parents and ancestors. Rules with other selectors, and those inside
 ``@media`` and the like, depend on the reader or the device and are left out.
+
+Selectors are read from the left into a trie, and a walk over the page keeps the beginnings that its open elements have
+matched. An element meets only the steps that lead on from those and that need one of its own marks.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Set
 from typing import NamedTuple
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
@@ -29,32 +32,18 @@ class _Rank(NamedTuple):
     position: int
 
 
-class _Selector(NamedTuple):
-    """The marks that an element needs, and from there outwards those of ancestors, each with whether it is a parent."""
-
-    own: Marks
-    above: tuple[tuple[Marks, bool], ...]
-
-    def fits(self, lineage: Sequence[Marks]) -> bool:
-        places = [len(lineage) - 1] if self.own <= lineage[-1] else []
-        for needed, is_parent in self.above:
-            reachable = [place - 1 for place in places if place] if is_parent else range(max(places, default=0))
-            places = [place for place in reachable if needed <= lineage[place]]
-        return bool(places)
-
-
-def marks_of(tag: str, attributes: Mapping[str, str]) -> Marks:
-    """The marks of an element."""
+def _marks_of(tag: str, attributes: Mapping[str, str]) -> Marks:
     classes = [f".{name}" for name in attributes.get("class", "").split()]
     return frozenset(["*", tag, f"#{attributes.get('id', '')}", *classes])
 
 
-def _selector(source: str) -> _Selector:
-    parts = re.split(f"({_COMBINATOR})", source)[::-1]
-    own, *above = (
-        frozenset(mark if mark[0] in ".#" else mark.lower() for mark in _MARK.findall(part)) for part in parts[::2]
-    )
-    return _Selector(own, tuple(zip(above, (">" in combinator for combinator in parts[1::2]))))
+def _steps(source: str) -> list[tuple[bool, Marks]]:
+    """The parts of a selector: whether each must be a child of the one before, and the marks that it needs."""
+    parts = ["", *re.split(f"({_COMBINATOR})", source)]
+    return [
+        (">" in combinator, frozenset(mark if mark[0] in ".#" else mark.lower() for mark in _MARK.findall(compound)))
+        for combinator, compound in zip(parts[::2], parts[1::2])
+    ]
 
 
 def _specificity(source: str) -> tuple[int, int, int]:
@@ -80,29 +69,50 @@ def _unconditional_rules(sheet: str) -> Iterator[tuple[str, dict[tuple[str, bool
 
 
 class Styles:
-    """The rules of some style sheets, filed under a mark that they need. It is false if there are none."""
+    """The rules of some style sheets, for one walk that enters and leaves each element. False if there are none."""
 
     def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules: dict[str, dict[tuple[_Selector, str], tuple[_Rank, str]]] = defaultdict(dict)
-        rules = (rule for sheet in sheets for rule in _unconditional_rules(sheet))
-        for position, (source, declared) in enumerate(rules):
-            selector = _selector(source)
-            filed = self._rules[min(selector.own)]
+        rules = [(_steps(source), source, own) for sheet in sheets for source, own in _unconditional_rules(sheet)]
+        uses = Counter(mark for needed in {needed for steps, *_ in rules for _, needed in steps} for mark in needed)
+        # The beginnings of selectors are numbered from the empty one's 0. A step is filed under its rarest mark.
+        numbers: dict[tuple[int, bool, Marks], int] = {}
+        self._steps: dict[tuple[bool, str], dict[int, dict[Marks, int]]] = defaultdict(lambda: defaultdict(dict))
+        self._declared: dict[int, dict[str, tuple[_Rank, str, str]]] = defaultdict(dict)
+        self._open = Counter([0])
+        for position, (steps, source, declared) in enumerate(rules):
+            beginning = 0
+            for is_child, needed in steps:
+                onwards = self._steps[is_child, min(needed, key=uses.get)][beginning]
+                beginning = onwards[needed] = numbers.setdefault((beginning, is_child, needed), len(numbers) + 1)
             for (name, important), value in declared.items():
-                ranked = _Rank(important, False, _specificity(source), position), value
-                filed[selector, name] = max(ranked, filed.get((selector, name), ranked))
+                ranked = _Rank(important, False, _specificity(source), position), name, value
+                self._declared[beginning][name] = max(ranked, self._declared[beginning].get(name, ranked))
 
     def __bool__(self) -> bool:
-        return bool(self._rules)
-
-    def of(self, lineage: Sequence[Marks], inline: str) -> dict[str, str]:
-        """The winning values for the last element of a ``lineage``, whose style attribute is ``inline``."""
-        rivals = [
-            (rank, name, value)
-            for mark in (self._rules.keys() & lineage[-1] if lineage else ())
-            for (selector, name), (rank, value) in self._rules[mark].items()
-            if selector.fits(lineage)
-        ]
+        return bool(self._steps)
+
+    def enter(self, tag: str, attributes: Mapping[str, str], of_parent: Set[int]) -> Set[int]:
+        """The beginnings that end at this element, given those that end at its parent. They stay open until left."""
+        marks, matched = _marks_of(tag, attributes), {}
+        for mark in marks:
+            for is_child, reached in ((False, self._open.keys()), (True, of_parent)):
+                if reached and (onwards := self._steps.get((is_child, mark))):
+                    tried = (step for beginning in onwards.keys() & reached for step in onwards[beginning].items())
+                    matched |= {number: None for needed, number in tried if needed <= marks}
+        self._open.update(matched.keys())
+        # Of two views of keys, an intersection reads only the smaller.
+        return matched.keys()
+
+    def leave(self, matched: Set[int]) -> None:
+        """Undo ``enter``."""
+        for beginning in matched:
+            self._open[beginning] -= 1
+            if not self._open[beginning]:
+                del self._open[beginning]
+
+    def of(self, matched: Set[int], inline: str) -> dict[str, str]:
+        """The winning values for an element with these matches, whose style attribute is ``inline``."""
+        rivals = [ranked for beginning in matched for ranked in self._declared.get(beginning, {}).values()]
         for (name, important), value in _declared(inline).items():
             rivals.append((_Rank(important, True, (), 0), name, value))
         return {name: value for _, name, value in sorted(rivals)}

@@ -2,12 +2,12 @@
 
 Nothing visible is dropped, navigation and footers included. Blocks stand on lines of their own, paragraphs are a blank
 line apart, lists get markers and indents, and table cells are aligned in columns. Pages need no shuffle.
+
+The walk keeps a stack of its own and writes each line once, so any depth is rendered, in time linear in the page.
 """
 
 import re
-import unicodedata
-from collections.abc import Iterable, Iterator
-from itertools import accumulate, count, zip_longest
+from collections.abc import Callable, Iterable, Iterator, Set
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.llm.batches import map_slices
-from brinkwatch.llm.html_styles import Marks, Styles, marks_of
+from brinkwatch.llm.html_styles import Styles
+from brinkwatch.llm.html_tables import COLUMN_GAP, PAGE_WIDTH, Cell, Slots, aligned
 from brinkwatch.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, Tree
 from brinkwatch.llm.tables import text_of
 
-# Wider tables are page layout rather than data, and are not padded.
-PAGE_WIDTH = 200
-
-_COLUMN_GAP = 2
-_WIDEST_CELL_SPAN = 100
+# The largest spans that the HTML standard allows.
+_MOST_COLUMNS_SPANNED = 1000
+_MOST_ROWS_SPANNED = 65534
 
 # The default style sheet of browsers, as far as it affects plain text.
 _NOT_SHOWN = frozenset("audio canvas datalist defs desc metadata rp template video".split())
@@ -42,9 +41,6 @@ _ROMAN_DIGITS = (
     ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix"),
 )
 
-# The implied ancestors of every element.
-_PAGE = (marks_of("html", {}), marks_of("body", {}))
-
 _WHITE_SPACE = re.compile(r"[\t\n\f]| (?= )")
 _SPACES = re.compile(r"[ \t\n\f]+")
 
@@ -72,8 +68,7 @@ class _Numbering:
     """Counts the items of an ordered list."""
 
     def __init__(self, ordered: Element) -> None:
-        n_items = sum(isinstance(child, Element) and child.tag == "li" for child in ordered.children)
-        first, self._step = (n_items, -1) if "reversed" in ordered.attributes else (1, 1)
+        first, self._step = (len(_children(ordered, {"li"})), -1) if "reversed" in ordered.attributes else (1, 1)
         self._next = _number(ordered, "start", first)
         self._kind = ordered.attributes.get("type", "1")
 
@@ -84,19 +79,14 @@ class _Numbering:
 
 
 class _Context(NamedTuple):
-    """What an element inherits from its parent."""
+    """What an element inherits from its parent. ``room`` is what the columns of outer tables leave of the page."""
 
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
     numbering: _Numbering | None = None
-    lineage: tuple[Marks, ...] = ()
-
-
-class _Cell(NamedTuple):
-    column: int
-    span: int
-    lines: list[str]
+    matched: Set[int] = frozenset()
+    room: int = PAGE_WIDTH
 
 
 class _Flow:
@@ -106,6 +96,9 @@ class _Flow:
         self._lines: list[str] = []
         self._pieces: list[str] = []
         self._spaced = False
+        # The margin inside each open box, and the markers of the innermost boxes, which have no line yet.
+        self._margins = [0]
+        self._markers: list[str] = []
 
     def write(self, text: str, preformatted: bool) -> None:
         if preformatted:
@@ -127,18 +120,35 @@ class _Flow:
     def end_block(self, spaced: bool = False) -> None:
         if self._pieces:
             self.break_line()
-        self._spaced |= spaced
+        self._spaced |= spaced and not self._markers
 
     def add_lines(self, lines: Iterable[str]) -> None:
         for line in lines:
+            if not (line := line.rstrip(" ")) and (self._markers or not self._lines):
+                continue
             if self._spaced and self._lines and self._lines[-1]:
                 self._lines.append("")
-            self._spaced = False
-            if (line := line.rstrip(" ")) or self._lines:
-                self._lines.append(line)
+            # Margins end at the edge of the page, or they would grow with the square of the depth.
+            margin = " " * min(self._margins[-1 - len(self._markers)], PAGE_WIDTH)
+            self._lines.append(margin + "".join(self._markers) + line if line else "")
+            self._spaced, self._markers = False, []
+
+    def open_box(self, marker: str) -> None:
+        """Put the marker before the next line, and indent the following ones as far."""
+        self._margins.append(self._margins[-1] + len(marker))
+        self._markers.append(marker)
+
+    def close_box(self) -> None:
+        self.end_block()
+        self._margins.pop()
+        if self._markers:
+            self._markers.pop()
+        else:
+            self.finish()
 
     def finish(self) -> list[str]:
         self.end_block()
+        self._spaced = False
         while self._lines and not self._lines[-1]:
             self._lines.pop()
         return self._lines
@@ -151,32 +161,26 @@ def _label(control: Element) -> str:
     return f" {shown} " if shown and attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT else ""
 
 
-def _width(line: str) -> int:
-    """The columns that a line takes in a fixed-width font."""
-    if line.isascii():
-        return len(line)
-    return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in line if not unicodedata.combining(char))
-
-
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    """The lines of a table. One too wide for the page has tabs between its cells, or its tall cells stacked."""
-    cells = sorted((cell for row in rows for cell in row), key=lambda cell: cell.span)
-    widths = [0] * max((cell.column + cell.span for cell in cells), default=0)
-    for column, span, lines in cells:
-        needed = max((_width(line) + _COLUMN_GAP for line in lines), default=0)
-        widths[column + span - 1] += max(0, needed - sum(widths[column : column + span]))
-    starts = [0, *accumulate(widths)]
-    for row in rows:
-        if starts[-1] <= PAGE_WIDTH:
-            for texts in zip_longest(*(cell.lines for cell in row), fillvalue=""):
-                line = ""
-                for cell, text in zip(row, texts):
-                    line += " " * (starts[cell.column] - _width(line)) + text if text else ""
-                yield line
-        elif any(len(cell.lines) > 1 for cell in row):
-            yield from (line for cell in row for line in cell.lines)
+def _children(parent: Element, tags: Set[str]) -> list[Element]:
+    return [child for child in parent.children if isinstance(child, Element) and child.tag in tags]
+
+
+def _most_cells(table: Element) -> int:
+    rows = (row for group in (table, *_children(table, ROW_GROUPS)) for row in _children(group, {"tr"}))
+    return max((len(_children(row, CELLS)) for row in rows), default=0)
+
+
+# A piece of rendering that yields the pieces that must be done before it can go on.
+_Work = Iterator["_Work"]
+
+
+def _carry_out(work: _Work) -> None:
+    stack = [work]
+    while stack:
+        if (inner := next(stack[-1], None)) is None:
+            stack.pop()
         else:
-            yield "\t".join("".join(cell.lines) for cell in row)
+            stack.append(inner)
 
 
 class _Renderer:
@@ -185,102 +189,112 @@ class _Renderer:
     def __init__(self, style_sheets: Iterable[str]) -> None:
         self._styles = Styles(style_sheets)
 
-    def lines(self, element: Element, context: _Context) -> list[str]:
-        flow = _Flow()
-        for child in element.children:
-            self._render(child, context, flow)
-        return flow.finish()
-
-    def _styled(self, element: Element, context: _Context) -> tuple[str, _Context]:
+    def _enter(self, element: Element, context: _Context) -> tuple[str, _Context]:
         """The element's ``display`` value, and what its children inherit."""
         tag, attributes = element.tag, element.attributes
+        if self._styles:
+            context = context._replace(matched=self._styles.enter(tag, attributes, context.matched))
         if tag in _NOT_SHOWN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
             return "none", context
         style = {"white-space": "pre"} if tag in _PREFORMATTED else {}
-        if self._styles:
-            context = context._replace(lineage=(*(context.lineage or _PAGE), marks_of(tag, attributes)))
-        if self._styles or "style" in attributes:
-            style |= self._styles.of(context.lineage, attributes.get("style", ""))
+        if context.matched or "style" in attributes:
+            style |= self._styles.of(context.matched, attributes.get("style", ""))
         if "visibility" in style and style["visibility"] != "inherit":
             context = context._replace(visible=style["visibility"] not in ("collapse", "hidden"))
         if "white-space" in style:
             context = context._replace(preformatted=style["white-space"].startswith("pre"))
         return style.get("display", "block" if tag in _ON_OWN_LINES else "inline"), context
 
-    def _render(self, node: Element | str, context: _Context, flow: _Flow) -> None:
-        if isinstance(node, str):
-            flow.write(node if context.visible else " ", context.preformatted)
-            return
-        display, context = self._styled(node, context)
-        if display == "none":
-            return
-        if node.tag == "br":
-            flow.break_line()
-        elif node.tag == "input":
-            self._render(_label(node), context, flow)
-        elif display.startswith(("inline", "contents")):
-            for child in node.children:
-                self._render(child, context, flow)
-        else:
-            spaced = node.tag in _SPACED and not (context.in_list and node.tag in LISTS)
-            flow.end_block(spaced)
-            self._render_block(node, context, flow)
-            flow.end_block(spaced)
-
-    def _render_block(self, element: Element, context: _Context, flow: _Flow) -> None:
+    def nodes(self, nodes: Iterable[Element | str], context: _Context, flow: _Flow) -> _Work:
+        for node in nodes:
+            if isinstance(node, str):
+                flow.write(node if context.visible else " ", context.preformatted)
+                continue
+            display, inside = self._enter(node, context)
+            if display == "none":
+                pass
+            elif node.tag == "br":
+                flow.break_line()
+            elif node.tag == "input":
+                yield self.nodes([_label(node)], inside, flow)
+            elif display.startswith(("inline", "contents")):
+                yield self.nodes(node.children, inside, flow)
+            else:
+                spaced = node.tag in _SPACED and not (inside.in_list and node.tag in LISTS)
+                flow.end_block(spaced)
+                yield self._block(node, inside, flow)
+                flow.end_block(spaced)
+            self._styles.leave(inside.matched)
+
+    def _block(self, element: Element, context: _Context, flow: _Flow) -> _Work:
         tag, children = element.tag, element.children
         if tag == "table":
-            rows = list(self._rows(element, context, flow))
-            flow.end_block()
-            flow.add_lines(_aligned(rows))
-        elif tag == "li" or tag in _INDENTS:
+            return self._table(element, context, flow)
+        if tag == "li" or tag in _INDENTS:
             marker = context.numbering.marker(element) if tag == "li" and context.numbering else _INDENTS.get(tag, "* ")
-            lines = enumerate(self.lines(element, context))
-            flow.add_lines((" " * len(marker) if position else marker) + line for position, line in lines)
-        else:
-            if tag in LISTS:
-                context = context._replace(in_list=True, numbering=_Numbering(element) if tag == "ol" else None)
-            elif tag == "details" and "open" not in element.attributes:
-                children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
-            for child in children:
-                self._render(child, context, flow)
+            return self._box(marker, element, context, flow)
+        if tag in LISTS:
+            context = context._replace(in_list=True, numbering=_Numbering(element) if tag == "ol" else None)
+        elif tag == "details" and "open" not in element.attributes:
+            children = _children(element, {"summary"})[:1]
+        return self.nodes(children, context, flow)
+
+    def _box(self, marker: str, element: Element, context: _Context, flow: _Flow) -> _Work:
+        flow.end_block()
+        flow.open_box(marker)
+        yield self.nodes(element.children, context, flow)
+        flow.close_box()
 
     def _parts(
-        self, parent: Element, tags: frozenset[str], context: _Context, flow: _Flow
-    ) -> Iterator[tuple[Element, _Context]]:
-        """The shown children with these tags. Captions and stray content go to the flow, above the table."""
-        for child in parent.children:
-            if isinstance(child, str) or child.tag not in tags:
-                self._render(child, context, flow)
-                continue
-            display, inherited = self._styled(child, context)
+        self, parent: Element, tags: Set[str], context: _Context, flow: _Flow, render: Callable[..., _Work]
+    ) -> _Work:
+        """Render the shown children with these tags, headers first and footers last. The others go before them."""
+        strays = (child for child in parent.children if isinstance(child, str) or child.tag not in tags)
+        yield self.nodes(strays, context, flow)
+        for part in sorted(_children(parent, tags), key=lambda child: _GROUP_ORDER.get(child.tag, 0)):
+            display, inside = self._enter(part, context)
             if display != "none":
-                yield child, inherited
-
-    def _rows(self, group: Element, context: _Context, flow: _Flow) -> Iterator[list[_Cell]]:
-        """The rows with the header first and the footer last. A row span of 0 reaches to the end of its group."""
-        parts = list(self._parts(group, ROW_GROUPS | {"tr"}, context, flow))
-        parts.sort(key=lambda part: _GROUP_ORDER.get(part[0].tag, 0))
-        taken_until: dict[int, int] = {}
-        for number, (part, inherited) in enumerate(parts):
-            if part.tag != "tr":
-                yield from self._rows(part, inherited, flow)
-                continue
-            row, column = [], 0
-            for cell, in_cell in self._parts(part, CELLS, inherited, flow):
-                column = next(free for free in count(column) if taken_until.get(free, 0) <= number)
-                span = min(max(1, _number(cell, "colspan", 1)), _WIDEST_CELL_SPAN)
-                height = _number(cell, "rowspan", 1) or len(parts)
-                taken_until |= dict.fromkeys(range(column, column + span), number + height)
-                row.append(_Cell(column, span, self.lines(cell, in_cell)))
-                column += span
-            yield row
+                yield render(part, inside)
+            self._styles.leave(inside.matched)
+
+    def _table(self, table: Element, context: _Context, flow: _Flow) -> _Work:
+        """A single column needs no aligning. Where outer tables leave no room, the cells of a row share its line."""
+        n_cells, slots = _most_cells(table), Slots()
+        rows: list[list[Cell]] = []
+
+        def cell(element: Element, inside: _Context) -> _Work:
+            if n_cells == 1:
+                yield self._box("", element, inside, flow)
+            elif context.room <= 0:
+                yield self.nodes([*element.children, " "], inside, flow)
+            else:
+                span = min(max(1, _number(element, "colspan", 1)), _MOST_COLUMNS_SPANNED)
+                column = slots.take(span, min(_number(element, "rowspan", 1), _MOST_ROWS_SPANNED) or None)
+                own, room = _Flow(), context.room - (n_cells - 1) * (1 + COLUMN_GAP)
+                yield self.nodes(element.children, inside._replace(room=room), own)
+                rows[-1].append(Cell(column, span, own.finish()))
+
+        def row_or_group(element: Element, inside: _Context) -> _Work:
+            if element.tag == "tr":
+                rows.append([])
+                yield self._parts(element, CELLS, inside, flow, cell)
+                slots.end_row()
+                flow.end_block()
+            else:
+                slots.clear()
+                yield self._parts(element, {"tr"}, inside, flow, row_or_group)
+                slots.clear()
+
+        yield self._parts(table, ROW_GROUPS | {"tr"}, context, flow, row_or_group)
+        flow.end_block()
+        flow.add_lines(aligned(rows) if any(rows) else ())
 
 
 def render(source: str) -> tuple[str | None, str]:
     """A page's title, if it has one, and its visible text."""
-    tree = Tree(source)
-    return tree.title, "\n".join(_Renderer(tree.style_sheets).lines(tree.root, _Context()))
+    tree, flow = Tree(source), _Flow()
+    _carry_out(_Renderer(tree.style_sheets).nodes([tree.root], _Context(), flow))
+    return tree.title, "\n".join(flow.finish())
 
 
 def _render_pages(pages: pa.RecordBatch) -> dict:
@@ -291,8 +305,9 @@ def _render_pages(pages: pa.RecordBatch) -> dict:
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``title`` and the visible ``text`` of every row's whole ``html``.
 
-    Null or empty markup gives a null title and an empty text, and broken markup is read as browsers read it.
-    Repeated rows are each answered, and no rows give none.
+    Null or empty markup gives a null title and an empty text, and broken markup is read as browsers read it. Pages of
+    any length and depth are rendered whole. Of equally specific style rules the later wins. Repeated rows are each
+    answered, other columns are ignored, and no rows give none.
     """
     sources = pages.select(F.col("page_id").cast("bigint"), text_of("html").alias("html"))
     return map_slices(sources, _render_pages, {"page_id": "bigint", "title": "string", "text": "string"}, "html")

@@ -2,10 +2,7 @@
 
 import html
 import re
-from collections.abc import Collection
-
-# Deeper elements become siblings of the deepest one. Their text is kept.
-MAX_DEPTH = 128
+from collections.abc import Set
 
 # Element categories of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -22,7 +19,7 @@ _VOID = frozenset("area base br col embed frame hr img input link meta param sou
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title xmp".split()
 
 _IGNORING_FIRST_NEWLINE = frozenset(["listing", "pre", "textarea"])
-_WITHOUT_EFFECT = frozenset(["body", "colgroup", "head", "html"])
+_NEVER_OPENED = frozenset(["body", "colgroup", "head", "html"])
 _SCOPE = CELLS | {"button", "caption", "object", "table", "template"}
 _ITEM_SCOPE = _SCOPE | LISTS | {"dl"}
 _TABLE_SCOPE = frozenset(["table", "template"])
@@ -52,6 +49,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 class Element:
     """A tag with its attributes and its children, which are elements and strings."""
 
+    __slots__ = ("attributes", "children", "tag")
+
     def __init__(self, tag: str, attributes: dict[str, str]) -> None:
         self.tag = tag
         self.attributes = attributes
@@ -71,13 +70,20 @@ def _for_every_screen(media: str) -> bool:
 
 
 class Tree:
-    """The ``root`` element of a page, with its ``title`` and ``style_sheets``. Any string is a valid page."""
+    """The ``root`` element of a page, with its ``title`` and ``style_sheets``. Any string is a valid page.
+
+    The open elements are also filed by tag, so a tag costs the same at any depth.
+    """
 
     def __init__(self, source: str) -> None:
-        self.root = Element("body", {})
+        self.root, body = Element("html", {}), Element("body", {})
+        self.root.children.append(body)
         self.title: str | None = None
         self.style_sheets: list[str] = []
-        self._open = [self.root]
+        # An inline element that ends before the blocks inside it leaves a gap.
+        self._open: list[Element | None] = [body]
+        self._depths: dict[str, list[int]] = {}
+        self._inline_depths: list[int] = []
 
         source = source.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\uFEFF")
         position = 0
@@ -85,7 +91,11 @@ class Tree:
             self._add_text(_unescape(source[position : markup.start()]))
             position = markup.end()
             closing, tag, rest = markup.groups()
-            if tag is None or (tag := tag.lower()) in _WITHOUT_EFFECT:
+            if tag is None or (tag := tag.lower()) in _NEVER_OPENED:
+                if tag in ("html", "body") and not closing and "template" not in self._depths:
+                    implied = self.root if tag == "html" else body
+                    for name, value in _attributes(rest).items():
+                        implied.attributes.setdefault(name, value)
                 continue
             if closing:
                 self._end(tag)
@@ -93,7 +103,7 @@ class Tree:
             self._start(tag, _attributes(rest) if rest else {})
             if tag in _IGNORING_FIRST_NEWLINE and source.startswith("\n", position):
                 position += 1
-            if rest.endswith("/") and any(element.tag in ("math", "svg") for element in self._open):
+            if rest.endswith("/") and ("svg" in self._depths or "math" in self._depths):
                 self._close({tag}, _SCOPE)
             elif tag in _RAW_TEXT_ENDS:
                 start, position = position, _RAW_TEXT_ENDS[tag].search(source, position).start()
@@ -105,35 +115,50 @@ class Tree:
             self._open[-1].children.append(text)
 
     def _add_raw_text(self, tag: str, text: str) -> None:
-        if self._depth_of({"template"}, ()):
+        if "template" in self._depths:
             return
         if tag == "style" and _for_every_screen(self._open[-1].attributes.get("media", "")):
             self.style_sheets.append(text)
-        elif tag == "title" and self.title is None and not self._depth_of({"svg"}, ()):
+        elif tag == "title" and self.title is None and "svg" not in self._depths:
             self.title = " ".join(_unescape(text).split())
         elif tag in ("textarea", "xmp"):
             self._add_text(_unescape(text) if tag == "textarea" else text)
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         element = Element(tag, attributes)
-        if tag not in _VOID:
-            del self._open[MAX_DEPTH:]
         self._open[-1].children.append(element)
         if tag not in _VOID:
+            self._depths.setdefault(tag, []).append(len(self._open))
+            if tag not in BLOCKS:
+                self._inline_depths.append(len(self._open))
             self._open.append(element)
 
-    def _depth_of(self, tags: Collection[str], scope: Collection[str]) -> int:
+    def _remove(self, depth: int = -1) -> None:
+        """End the innermost open element, or the innermost inline one at its ``depth``."""
+        tag, self._open[depth] = self._open[depth].tag, None
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
+        if tag not in BLOCKS:
+            self._inline_depths.pop()
+        while self._open[-1] is None:
+            self._open.pop()
+
+    def _remove_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._remove()
+
+    def _innermost(self, tags: Set[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if tag in self._depths], default=0)
+
+    def _depth_of(self, tags: Set[str], scope: Set[str]) -> int:
         """Where the innermost open element with one of the tags is, or 0 if an element of ``scope`` shields it."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if (tag := self._open[depth].tag) in tags:
-                return depth
-            if tag in scope:
-                break
-        return 0
-
-    def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(scope) else 0
+
+    def _close(self, tags: Set[str], scope: Set[str]) -> bool:
         if depth := self._depth_of(tags, scope):
-            del self._open[depth:]
+            self._remove_from(depth)
         return depth > 0
 
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
@@ -145,7 +170,7 @@ class Tree:
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE)
         if tag in HEADINGS and self._open[-1].tag in HEADINGS:
-            self._open.pop()
+            self._remove()
         elif tag == "table":
             self._close({"table"}, _SCOPE)
         elif tag == "a":
@@ -155,14 +180,14 @@ class Tree:
     def _start_table_part(self, tag: str, attributes: dict[str, str]) -> None:
         parents = {"tr", *ROW_GROUPS} if tag in CELLS else ROW_GROUPS if tag == "tr" else ()
         if depth := self._depth_of({"table", *parents}, _TABLE_SCOPE):
-            del self._open[depth + 1 :]
+            self._remove_from(depth + 1)
             if tag in CELLS and self._open[-1].tag != "tr":
                 self._push("tr", {})
             self._push(tag, attributes)
 
     def _end(self, tag: str) -> None:
         if tag == self._open[-1].tag:
-            self._open.pop()
+            self._remove()
         elif tag == "br":
             self._push("br", {})
         elif tag == "table" or tag in TABLE_PARTS:
@@ -171,9 +196,10 @@ class Tree:
             if not self._close({"p"}, _SCOPE):
                 self._open[-1].children.append(Element("p", {}))
         elif tag == "template":
-            self._close({tag}, ())
+            self._close({tag}, frozenset())
         elif tag in BLOCKS or tag in _SCOPE:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _ITEM_SCOPE if tag in _SIBLINGS else _SCOPE)
         elif depth := self._depth_of({tag}, _SCOPE):
             # A misnested inline end tag leaves the blocks that began inside it open.
-            self._open[depth:] = [element for element in self._open[depth:] if element.tag in BLOCKS]
+            while self._inline_depths and self._inline_depths[-1] >= depth:
+                self._remove(self._inline_depths[-1])

@@ -2,7 +2,9 @@
 
 import pytest
 
+from brinkwatch.llm.html_tables import PAGE_WIDTH
 from brinkwatch.llm.html_text import render
+from tests.llm.support import prose
 
 
 @pytest.mark.parametrize(
@@ -37,3 +39,28 @@ def test_form_controls_show_their_values_unless_they_conceal_them():
 
 def test_only_the_first_newline_of_preformatted_text_is_markup():
     assert render("<p>before<pre>\n  code\n\nend</pre>")[1] == "before\n\n  code\n\nend"
+
+
+def as_table(rows):
+    return f"<table>{''.join('<tr><td>' + '<td>'.join(row) for row in rows)}</table>"
+
+
+def test_a_wide_table_wraps_inside_its_columns_and_sets_its_rows_apart():
+    rows = [[f"row{number}", prose(number, 60).upper(), prose(number + 9, 90)] for number in range(3)]
+    blocks = [block.split("\n") for block in render(as_table(rows))[1].split("\n\n")]
+    assert max(len(line) for lines in blocks for line in lines) <= PAGE_WIDTH
+    cuts = slice(0, 6), slice(6, third := blocks[0][0].rindex("  ") + 2), slice(third, None)
+    found = [[" ".join(line[cut] for line in lines).split() for cut in cuts] for lines in blocks]
+    assert found == [[cell.split() for cell in row] for row in rows]
+
+
+def test_many_columns_and_wide_spans_stay_aligned():
+    numbers = "".join(f"<td>{number}" for number in range(160))
+    first, second = render(f"<table><tr>{numbers}<tr><td colspan=150>a<td>b</table>")[1].split("\n")
+    assert second.index("b") == first.index("150")
+
+
+def test_wrapping_leaves_an_inner_table_whole_and_quotations_indented():
+    inner = as_table([["a b c d e f g h i j", "k"], ["l", "m"]])
+    lines = render(as_table([[inner, f"<blockquote>{prose(1, 100)}"]]))[1].split("\n")
+    assert [line[:26] for line in lines[:3]] == ["a b c d e f g h i j  k    ", f"{'l':21}m    ", " " * 26]

@@ -1,5 +1,9 @@
 """Style sheets hide exactly the text that a browser would hide."""
 
+import random
+import re
+from itertools import count
+
 import pytest
 
 from brinkwatch.llm.html_text import render
@@ -35,3 +39,62 @@ def test_only_sheets_for_the_screen_apply():
 
 def test_a_drawing_does_not_name_the_page():
     assert render("<svg><title>icon</title></svg><title>Page</title>text") == ("Page", "text")
+
+
+@pytest.mark.parametrize(
+    "source, text",
+    [
+        ("<body hidden>no", ""),
+        ("<html style='display: none'><p>no", ""),
+        ("<style>.js .m {display: none}</style><body class=js>yes<p class=m>no", "yes"),
+        ("<style>html.a > #b i {display: none}</style>yes<i>no</i><html class=a><body id=b><body id=c>", "yes"),
+        ("<template><body hidden></template>yes", "yes"),
+    ],
+)
+def test_the_attributes_of_the_page_and_its_body_count(source, text):
+    assert render(source)[1] == text
+
+
+def fits(steps, lineage):
+    *outer, (is_child, needed) = steps
+    ends = [len(lineage) - 1] if is_child else range(len(lineage))
+    return bool(lineage) and set(needed) <= lineage[-1] and (not outer or any(fits(outer, lineage[:n]) for n in ends))
+
+
+def random_page(draw):
+    """Markup with random rules and nesting, and the words that trying every rule on every element leaves visible."""
+    tags, classes, numbers = ["div", "span", "section"], [".a", ".b", ".c"], count()
+    styles = [("display", "none"), ("display", "block"), ("visibility", "hidden"), ("visibility", "visible")]
+
+    def step():
+        return draw.random() < 0.3, draw.sample(tags, draw.randint(0, 1)) + draw.sample(classes, draw.randint(1, 2))
+
+    def content(lineage, shown, visible):
+        markup, words = f" w{(number := next(numbers))} ", [f"w{number}"] * (shown and visible)
+        for _ in range(draw.randint(1, 2) if len(lineage) < 7 else 0):
+            tag, own = draw.choice(tags), draw.sample(classes, draw.randint(0, 2))
+            inner = [*lineage, {tag, *own}]
+            style = dict(style for steps, style in by_rank if fits(steps, inner))
+            is_visible = {"hidden": False, "visible": True}.get(style.get("visibility"), visible)
+            inside, seen = content(inner, shown and style.get("display") != "none", is_visible)
+            markup += f"<{tag} class='{''.join(own).replace('.', ' ')}'>{inside}</{tag}>"
+            words += seen
+        return markup, words
+
+    def specificity(rule):
+        marks = [mark for _, needed in rule[0] for mark in needed]
+        return sum(mark in classes for mark in marks), len(marks)
+
+    rules = [([step() for _ in range(draw.randint(1, 3))], draw.choice(styles)) for _ in range(8)]
+    by_rank, sheet = sorted(rules, key=specificity), ""
+    for steps, (name, value) in rules:
+        selector = "".join((">" if is_child else " ") + "".join(needed) for is_child, needed in steps)
+        sheet += f"{selector[1:]} {{{name}: {value}}}"
+    markup, words = content([], True, True)
+    return f"<style>{sheet}</style>{markup}", words
+
+
+def test_random_trees_show_what_trying_every_rule_on_every_element_shows():
+    for seed in range(300):
+        source, words = random_page(random.Random(seed))
+        assert re.findall(r"w\d+", render(source)[1]) == words, source

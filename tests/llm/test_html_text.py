@@ -2,6 +2,8 @@
 
 import random
 import re
+import sys
+from itertools import count
 
 import pytest
 
@@ -20,7 +22,7 @@ LAYOUTS = {
     "<table><caption>Cap</caption>stray<td>漢字<td>b<tr><td>c<td>d</table>": "Cap\nstray\n漢字  b\nc     d",
     "<table><tr><td rowspan=2>a<td>b<td>c<tr><td colspan=2>d</table>": "a  b  c\n   d",
     "<table><tr><td>a<br>bbb<td><table><tr><td>c<td>d</table></table>": "a    c  d\nbbb",
-    f"<table><tr><td>{'x' * 300}<td>y<tr><td>a<td>b</table>": f"{'x' * 300}\ty\na\tb",
+    f"<table><tr><td>{'x' * 300}<td>y<tr><td>a<td>b</table>": f"{'x' * 300}  y\n{'a':302}b",
     "<b><p>one</b> two</p></div></span>three</p>four": "one two\n\nthree\n\nfour",
     "<p title='a>b'>x</body></html>y<td>z": "xyz",
 }
@@ -58,6 +60,45 @@ def test_any_depth_keeps_its_text(opening):
     assert render(f"{opening}x " * 3000)[1].count("x") == 3000
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<table><tr><td>"])
+@pytest.mark.parametrize("depth", [126, 130, 20_000])
+def test_depth_changes_neither_what_is_hidden_nor_how_a_table_is_aligned(opening, depth):
+    inner = "<div hidden><p>HIDDEN</p></div><table><tr><td>name<td>n<tr><td>x<td>100</table>"
+    assert render(opening * depth + inner)[1] == "name  n\nx     100"
+
+
+GROWING = {
+    "rules by ancestor": lambda n: f"<style>.c{n} span {{display: none}}</style><p class=c{n}>a<span>b</span>",
+    "rules by descendant": lambda n: f"<style>div .c{n} {{display: none}}</style><div>a<b class=c{n}>b</b></div>",
+    "rules by two classes": lambda n: f"<style>.a.c{n} {{display: none}}</style><b class='a c{n}'>b</b>",
+    "deep with rules": lambda n: "<style>div b {display: none}</style><div>a<b>b</b>",
+    "misnested": lambda n: "<b>" if n % 3 == 0 else "<div>x" if n % 3 == 1 else "</i></li><img/>",
+    "nested lists": lambda n: "<ul><li>x",
+    "nested tables": lambda n: "<table><td>x<td>",
+    "tall cells": lambda n: "<table>" * (n == 0) + "<tr><td rowspan=0>x",
+}
+
+
+@pytest.mark.parametrize("kind", GROWING)
+def test_twice_the_page_takes_about_twice_the_work(kind):
+    def n_lines_run(n_pieces):
+        source, steps = "".join(map(GROWING[kind], range(n_pieces))), count()
+
+        def trace(*_):
+            next(steps)
+            return trace
+
+        before = sys.gettrace()
+        sys.settrace(trace)
+        try:
+            render(source)
+        finally:
+            sys.settrace(before)
+        return next(steps)
+
+    assert n_lines_run(800) < 2.2 * n_lines_run(400)
+
+
 def test_tag_soup_loses_no_word():
     draw = random.Random(1)
     tags = "p div b a ul ol li table tr td th tbody caption h1 h2 pre br dl dd select option button".split()
