@@ -5,25 +5,23 @@ because a payload may itself hold something that looks like one. So each task fi
 range and where the chain of successors that starts there leaves the range. Pointer jumping from the start of the
 file then keeps the candidates that are really reachable, in a number of passes logarithmic in the ranges of a file.
 
-Archives must lie where both Spark and PyArrow reach them: on a shared mount, HDFS, S3 or GCS.
+Archives may lie on any of the session's file systems; ``byte_ranges`` gets their bytes to the tasks.
 """
 
 import io
-import math
 import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from datetime import UTC, datetime
 from typing import BinaryIO, NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brinkwatch.functions.sql import exprs
+from brinkwatch.llm.byte_ranges import byte_ranges, open_range
 from brinkwatch.llm.tables import text_of
 from brinkwatch.operators.joins import lookup_join
 from brinkwatch.runtime import written
@@ -31,18 +29,14 @@ from brinkwatch.runtime import written
 RANGE_BYTES = 8 << 20
 MIN_REVISIT_BYTES = 1000
 
-_RANGES_PER_TASK = 16
 _BATCH_BYTES = 4 << 20
 _PIECE_BYTES = 16 << 10
 
-# These bound the work that something in a payload can cause by looking like the start of a record.
-_MOST_HEADER_LINES = 1000
-_MOST_HEADER_BYTES = 64 << 20
-
 _LINE_END = "\r\n"
 _RECORD_END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _VERSION_BYTES = 10
+_ANY_VERSION = "WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 
 # Record columns and the header fields that they come from. The page id is an extension field.
@@ -55,6 +49,7 @@ _FIELDS = {
     "stated_digest": "warc-payload-digest",
     "page_id": "warc-page-id",
 }
+_READ_FIELDS = frozenset(["content-type", *_FIELDS.values()])
 _RECORD = pa.schema(
     {
         "archive": pa.string(),
@@ -84,7 +79,8 @@ def write_archives(
 
     Of equal payloads with at least ``min_revisit_bytes``, the one with the largest id (then URL) is stored as a
     response, and the others are revisits of it. Null ``html`` is an empty payload, a null URL is ``about:blank``,
-    and line breaks in a URL are percent-encoded. A repeated row gives a repeated record.
+    and line breaks in a URL are percent-encoded. A repeated row gives a repeated record, a payload of any length
+    is stored whole, other columns are ignored, and no rows give an empty archive.
     """
     payload = F.col("payload")
     captures = pages.select(F.struct("page_id", "url").alias("page"), text_of("html").alias("payload"))
@@ -132,11 +128,6 @@ class _Record(NamedTuple):
     successor: int
 
 
-def _open(archive: str) -> BinaryIO:
-    system, path = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", archive), safe="/:@"))
-    return io.BufferedReader(system.open_input_file(path), 1 << 18)
-
-
 class _Member(io.RawIOBase):
     """The gzip member at a stream's position, inflated only as far as it is read."""
 
@@ -162,33 +153,43 @@ class _Member(io.RawIOBase):
         return self._stream.tell() - len(self._inflater.unused_data)
 
 
-def _header(stream: BinaryIO) -> dict[str, str] | None:
-    """The fields of the header at the stream's position, if it is well-formed and states a length."""
+def _header(stream: BinaryIO, wanted: Container[str]) -> dict[str, str] | None:
+    """The length and the ``wanted`` fields of the header at the stream's position, if it is well-formed.
+
+    A header may be of any size. It is read in pieces, and nothing is kept of its other fields.
+    """
     if not _VERSION.fullmatch(stream.read(_VERSION_BYTES)):
         return None
-    fields, name, room = {}, None, _MOST_HEADER_BYTES
-    for _ in range(_MOST_HEADER_LINES):
-        room -= len(raw := stream.readline(room))
-        line = raw.decode(errors="replace")
-        if name is not None and line.startswith((" ", "\t")):
-            fields[name] += f" {line.strip()}"
-        elif ":" in line:
-            name, _, value = line.partition(":")
-            fields[name := name.lower()] = value.strip()
-        else:
-            break
-    return fields if line == _LINE_END and re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")) else None
+    values, name, starts_line = {"content-length": bytearray()}, None, True
+    while (piece := stream.readline(_PIECE_BYTES)) != _LINE_END.encode() or not starts_line:
+        if not piece or len(values["content-length"]) > _PIECE_BYTES:
+            return None
+        is_new_field = starts_line and (name is None or not piece.startswith((b" ", b"\t")))
+        starts_line = piece.endswith(b"\n")
+        if is_new_field:
+            name, colon, piece = piece.partition(b":")
+            if not colon:
+                return None
+            if (name := name.decode(errors="replace").lower()) in wanted or name in values:
+                values[name] = bytearray()
+        if name in values:
+            values[name] += piece
+    unfolded = (b" ".join(line.strip() for line in value.split(b"\n")).strip() for value in values.values())
+    fields = {name: value.decode(errors="replace") for name, value in zip(values, unfolded)}
+    return fields if re.fullmatch("[0-9]{1,18}", fields["content-length"]) else None
 
 
 def _plain_record(stream: BinaryIO, size: int, with_block: bool) -> _Record | None:
-    if (fields := _header(stream)) is None:
+    if (fields := _header(stream, _READ_FIELDS if with_block else ())) is None:
         return None
     length = int(fields["content-length"])
     if (successor := stream.tell() + length + len(_RECORD_END)) > size:
         return None
     block = stream.read(length) if with_block else b""
     stream.seek(successor - len(_RECORD_END))
-    return _Record(fields, block, successor) if stream.read(len(_RECORD_END)) == _RECORD_END else None
+    # A task that was handed its range cannot look past it. It takes such an end on trust, until the record is read.
+    end = stream.read(len(_RECORD_END))
+    return _Record(fields, block, successor) if end == _RECORD_END or not (end or with_block) else None
 
 
 def _gzipped_record(stream: BinaryIO, with_block: bool) -> _Record | None:
@@ -196,7 +197,7 @@ def _gzipped_record(stream: BinaryIO, with_block: bool) -> _Record | None:
     member = _Member(stream)
     inflated, kept = io.BufferedReader(member), []
     try:
-        if (fields := _header(inflated)) is None:
+        if (fields := _header(inflated, _READ_FIELDS if with_block else ())) is None:
             return None
         left = int(fields["content-length"])
         while piece := inflated.read(min(left, _PIECE_BYTES)):
@@ -217,14 +218,31 @@ def _record_at(stream: BinaryIO, offset: int, size: int, with_block: bool) -> _R
     return _gzipped_record(stream, with_block) if is_gzipped else _plain_record(stream, size, with_block)
 
 
+def _openings(data: bytes) -> Iterator[int]:
+    """Where a gzip member or a plain record may begin.
+
+    Of the version lines that follow other text on their line, as one after a gzip member does, only the first after an
+    empty line counts. The others lie in its header, if it has one, so that no header is read over and over.
+    """
+    yield from (match.start() for match in re.finditer(_GZIP_MAGIC, data))
+    last = None
+    for start in (match.start() for match in _VERSION.finditer(data)):
+        if last is None or data.startswith(b"\n", start - 1) or data.find(_RECORD_END, last, start) >= 0:
+            yield start
+        last = start
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(batch.num_rows))
+
+
 def _find_candidates(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every offset that looks like a record, and the first of its successors that is no candidate of this range."""
-    for part in (row for batch in ranges for row in batch.to_pylist()):
+    for part in _rows(ranges):
         start, end, targets = part["start"], part["end"], {}
-        with _open(part["archive"]) as stream:
+        with open_range(part) as stream:
             stream.seek(start)
-            data = stream.read(end - start + _VERSION_BYTES)
-            offsets = [start + match.start() for magic in (_VERSION, _GZIP_MAGIC) for match in re.finditer(magic, data)]
+            offsets = (start + opening for opening in _openings(stream.read(end - start + _VERSION_BYTES)))
             for offset in sorted(offset for offset in offsets if offset < end):
                 if record := _record_at(stream, offset, part["size"], with_block=False):
                     targets[offset] = record.successor
@@ -251,8 +269,8 @@ def _reachable(candidates: DataFrame, most_hops: int) -> DataFrame:
 
 
 def _records_in(part: dict) -> Iterator[dict]:
-    offset = part["entry"]
-    with _open(part["archive"]) as stream:
+    offset = part["start"]
+    with open_range(part) as stream:
         while offset < part["end"]:
             place = {"archive": part["archive"], "offset": offset}
             if (record := _record_at(stream, offset, part["size"], with_block=True)) is None:
@@ -269,7 +287,7 @@ def _records_in(part: dict) -> Iterator[dict]:
 
 def _read_ranges(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for row in (row for batch in ranges for part in batch.to_pylist() for row in _records_in(part)):
+    for row in (row for part in _rows(ranges) for row in _records_in(part)):
         rows.append(row)
         held += sum(len(value) for value in row.values() if isinstance(value, bytes | str))
         if held >= _BATCH_BYTES:
@@ -282,30 +300,13 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     """A row per record of the archives under ``path``: its place, main header fields, ``http_head`` and ``payload``.
 
     Archives may be plain or gzipped record by record. Where one is cut off or damaged, a last row of the type
-    ``unreadable`` gives the offset; a header of over 1000 lines or 64 MiB counts as damage. Only the blocks of
-    reachable records are ever held in memory. Empty files and empty folders give no rows.
+    ``unreadable`` gives the offset. Headers and payloads may be of any size, and only the blocks of reachable records
+    are ever inflated into memory. Empty files and empty folders give no rows.
     """
-    archives = spark.read.format("binaryFile").load(path).selectExpr("path AS archive", "length AS size")
-    ranges = written(
-        archives.where("size > 0")
-        .selectExpr("*", f"explode(sequence(0L, size - 1, {range_bytes}L)) AS start")
-        .selectExpr("*", f"least(start + {range_bytes}, size) AS end")
-    )
-    n_ranges, last_start = ranges.agg(F.count("*"), F.max("start")).first()
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_ranges / _RANGES_PER_TASK))
-
-    candidates = written(ranges.repartition(tasks).mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATE)))
-    entries = (
-        _reachable(candidates, (last_start or 0) // range_bytes)
-        .groupBy("archive", F.expr(f"offset - offset % {range_bytes} AS start"))
-        .agg(F.min("offset").alias("entry"))
-    )
-    entered = (
-        ranges.join(entries, ["archive", "start"], "left")
-        .withColumn("entry", F.expr("IF(start = 0, 0L, entry)"))
-        .where("entry IS NOT NULL")
-    )
-    records = entered.repartition(tasks).mapInArrow(_read_ranges, from_arrow_schema(_RECORD))
+    ranges = byte_ranges(spark, path, range_bytes, _ANY_VERSION)
+    candidates = written(ranges.whole().mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATE)))
+    entered = ranges.from_offsets(_reachable(candidates, ranges.most_per_file - 1))
+    records = entered.mapInArrow(_read_ranges, from_arrow_schema(_RECORD))
     return records.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 

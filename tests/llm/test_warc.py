@@ -9,43 +9,86 @@ import pytest
 
 from brinkwatch.llm import queries, warc
 from brinkwatch.operators import joins
-from tests.llm.support import corpus_folder, in_any_order, pages, prose
+from tests.llm.support import corpus_folder, in_any_order, pages, prose, store_folder
 from tests.support import tuples
 
 
-def record(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+def record(block: bytes, fields: bytes = b"") -> bytes:
+    return b"WARC/1.0\r\nWARC-Type: resource\r\n%sContent-Length: %d\r\n\r\n%s\r\n\r\n" % (fields, len(block), block)
+
+
+def read_in_sequence(archive):
+    """The file name, offset and payload of each record, found by reading one after the other."""
+    data, offset = archive.read_bytes(), 0
+    while offset < len(data):
+        block_start = data.index(b"\r\n\r\n", offset) + 4
+        fields = dict(line.split(b": ", 1) for line in data[offset : block_start - 4].split(b"\r\n")[1:])
+        block_end = block_start + int(fields[b"Content-Length"])
+        yield archive.name, offset, data[block_start:block_end].split(b"\r\n\r\n", 1)[1]
+        offset = block_end + 4
+
+
+@pytest.fixture(params=["mounted", "only through Spark"])
+def address(request, spark, tmp_path):
+    """An address of the test's folder."""
+    return str(tmp_path) if request.param == "mounted" else store_folder(spark, tmp_path)
+
+
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2500")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 @pytest.mark.parametrize("range_bytes", [700, warc.RANGE_BYTES])
-def test_records_inside_payloads_are_not_taken_for_real(spark, tmp_path, range_bytes):
+@pytest.mark.usefixtures("small_splits")
+def test_records_inside_payloads_are_not_taken_for_real(spark, tmp_path, address, range_bytes):
     nested = record(b"forged").decode() * 80
     htmls = [nested, None, "", "é😀\r\n\r\nWARC/1.1\r\n\0", f"x{nested}", prose(1, 2000), "\r\n\r\n"]
     rows = [(number, f"http://a.example/{number}", html) for number, html in enumerate(htmls)]
     rows += [(None, None, "nameless"), (9, "http://a.example/\r\nContent-Length: 0", "injected"), rows[3]]
-    folder = str(tmp_path / "with space")
+    folder = f"{address}/with space"
     warc.write_archives(pages(spark, rows).coalesce(2), folder)
 
-    found = warc.read_archives(spark, folder, range_bytes).select("page_id", "url", "payload", "record_type").collect()
-    assert in_any_order((*row[:2], bytes(row.payload), row.record_type) for row in found) == in_any_order(
+    found = warc.read_archives(spark, folder, range_bytes).collect()
+    assert sorted((row.archive.partition("with space/")[2], row.offset, bytes(row.payload)) for row in found) == sorted(
+        entry for archive in tmp_path.glob("with space/part-*") for entry in read_in_sequence(archive)
+    )
+    assert in_any_order((row.page_id, row.url, bytes(row.payload), row.record_type) for row in found) == in_any_order(
         (page_id, (url or "about:blank").replace("\r\n", "%0D%0A"), (html or "").encode(), "response")
         for page_id, url, html in rows
     )
 
 
-def test_gzip_members_and_damage(spark, tmp_path):
+def test_gzip_members_and_damage(spark, tmp_path, address):
     inner = gzip.compress(record(b"forged"))
     blocks = [b"first", inner * 20, b"third"]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record(block), compresslevel=0) for block in blocks))
     (tmp_path / "b.warc").write_bytes(record(b"whole") + record(b"cut off" * 100)[:-30])
     (tmp_path / "c.warc").write_bytes(b"not an archive")
     (tmp_path / "d.warc").write_bytes(b"")
-    found = tuples(warc.read_archives(spark, str(tmp_path), 400), "archive", "offset", "record_type", "payload")
+    found = tuples(warc.read_archives(spark, address, 400), "archive", "offset", "record_type", "payload")
     expected = [("resource", block) for block in [*blocks, b"whole"]] + [("unreadable", b"")] * 2
     assert [row[2:] for row in found] == expected
     assert [row[1] for row in found[-2:]] == [len(record(b"whole")), 0]
 
 
+def test_a_header_of_any_size_is_read(spark, tmp_path, address):
+    fields = b"Note: WARC/1.0\r\n" * 30_000 + b"WARC-Target-URI: %s\r\n\tfolded\r\n" % (b"u" * 100_000)
+    records = [record(b"first"), record(b"large", fields), *(record(b"%d" % number) for number in range(50))]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = tuples(warc.read_archives(spark, address, 300_000), "archive", "offset", "url", "payload")
+    expected = [(None, b"first"), (f"{'u' * 100_000} folded", b"large"), *((None, b"%d" % n) for n in range(50))]
+    assert [row[2:] for row in found] == 2 * expected
+
+
+def test_the_round_trip_works_in_a_folder_that_only_spark_can_open(spark, small_dir, tmp_path):
+    found = queries.warc_round_trip(spark, small_dir, store_folder(spark, tmp_path)).collect()
+    assert found and in_any_order(found) == in_any_order(queries.warc_round_trip(spark, small_dir).collect())
+
+
 def test_large_cut_off_and_overfull_gzip_members(spark, tmp_path):
     large = prose(2, 40_000).encode()
     (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(record(block)) for block in (large, b"", b"cut"))[:-3])
