@@ -1,10 +1,13 @@
 """Tagging toxic spans with a conditional random field, and scoring documents by its marginals.
 
-The tagger learns from labelled tokens. Where only whole documents are labelled, the token labels are induced first:
-a word or word part is a cue if it is far more frequent in toxic documents, in more settings than chance explains.
+A token is described by its spelling, its word parts and the pairs that it forms with its neighbours. The tagger learns
+from labelled tokens. Where only whole documents are labelled, ``cues`` induces token labels first, and the fitted field
+then refines them with the knowledge that every toxic document holds a toxic token.
+
 Fitting uses a sample of bounded size. Tagging reads every word of every text, and needs no shuffle.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,15 +20,18 @@ from pyspark.sql import functions as F
 from brinkwatch.functions.sql import exprs
 from brinkwatch.llm import crf
 from brinkwatch.llm.batches import Words, bytes_and_offsets, offsets_of, outside_punctuation, slices, split_words
+from brinkwatch.llm.cues import descriptions, induced_tags, joined_tokens, word_pairs
 from brinkwatch.llm.tables import text_of, texts
 from brinkwatch.runtime import written
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.3
 
-# Besides its whole spelling, a word is described by these slices of it.
-_AFFIXES = ((0, 3), (0, 4), (0, 5), (0, 6), (0, 7), (0, 8), (-4, None))
 _BIAS, _UNKNOWN = 0, -1
-_FEWEST_TEXTS_PER_CUE = 3
+
+# A pair becomes a feature if both its words are toxic this often. Rarer ones would only be learnt by heart.
+_FEWEST_TOXIC_PAIRS = 2
 
 # Smaller marginals are background noise. Added up, they would make every long text look toxic.
 _NOTICEABLE = 0.1
@@ -36,23 +42,33 @@ _ONE_TOKEN_SUFFICES = (-5.0, 9.1)
 _VERDICT = "struct<score: double, spans: array<struct<start: bigint, end: bigint, probability: double>>>"
 
 
-def _descriptions(vocabulary: pa.Array) -> list[pa.Array]:
-    lowered = pc.utf8_lower(vocabulary)
-    return [lowered, *(pc.utf8_slice_codeunits(lowered, start, stop) for start, stop in _AFFIXES)]
-
-
 def _feature_numbers(vocabulary: pa.Array, known: Sequence[pa.Array]) -> np.ndarray:
     """For each spelling, the bias and the numbers of its descriptions among the ``known`` ones."""
     firsts = 1 + offsets_of([len(values) for values in known])
     numbers = (
         pc.add(pc.index_in(described, values), first).fill_null(_UNKNOWN).to_numpy()
-        for described, values, first in zip(_descriptions(vocabulary), known, firsts)
+        for described, values, first in zip(descriptions(vocabulary), known, firsts)
     )
     return np.stack([np.full(len(vocabulary), _BIAS), *numbers], axis=1, dtype=np.int32)
 
 
-def _joined(words: Words) -> np.ndarray:
-    return np.diff(words.rows, prepend=-1) == 0
+def _pair_numbers(words: Words, known: Sequence[pa.Array], pairs: pa.Array) -> np.ndarray:
+    """For each token, the feature number of the known pair that it ends. The pair's first word has the next."""
+    if not len(pairs):
+        return np.full(len(words.codes), _UNKNOWN)
+    found = pc.index_in(word_pairs(words), pairs).fill_null(_UNKNOWN).to_numpy()
+    return np.where(joined_tokens(words) & (found != _UNKNOWN), 1 + sum(map(len, known)) + 2 * found, _UNKNOWN)
+
+
+def _features(words: Words, known: Sequence[pa.Array], pairs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of feature numbers, and which of them describes each token. Tokens outside known pairs share their rows."""
+    of_spelling, ending = _feature_numbers(words.vocabulary, known), _pair_numbers(words, known, pairs)
+    beginning = np.roll(np.where(ending == _UNKNOWN, _UNKNOWN, ending + 1), -1)
+    paired, kinds = np.flatnonzero((ending != _UNKNOWN) | (beginning != _UNKNOWN)), words.codes.copy()
+    kinds[paired] = len(of_spelling) + np.arange(len(paired))
+    in_pairs = np.column_stack([of_spelling[words.codes[paired]], ending[paired], beginning[paired]])
+    alone = np.pad(of_spelling, ((0, 0), (0, 2)), constant_values=_UNKNOWN)
+    return np.concatenate([alone, in_pairs], dtype=np.int32), kinds
 
 
 def _code_point_bounds(whole_texts: pa.Array, words: Words, tokens: np.ndarray) -> np.ndarray:
@@ -74,25 +90,27 @@ def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field: the descriptions seen on toxic tokens, a weight for the bias and for each, and the coupling.
+    """A fitted field: the descriptions and word pairs of toxic tokens, weights for them and a bias, and the coupling.
 
     The ``calibration`` is the intercept and slope that turn a text's evidence into the log-odds that it is toxic.
     """
 
     known: Sequence[pa.Array]
+    pairs: pa.Array
     weights: np.ndarray
     coupling: float
     calibration: tuple[float, float] = _ONE_TOKEN_SUFFICES
 
     def marginals(self, words: Words) -> np.ndarray:
         """The probability that each token is toxic."""
-        emission = np.append(self.weights, 0.0)[_feature_numbers(words.vocabulary, self.known)].sum(axis=1)
-        return crf.forward_backward(emission[words.codes], self.coupling, _joined(words)).tokens
+        features, kinds = _features(words, self.known, self.pairs)
+        emission = np.append(self.weights, 0.0)[features].sum(axis=1)
+        return crf.forward_backward(emission[kinds], self.coupling, joined_tokens(words)).tokens
 
     def tag(self, whole_texts: pa.Array, threshold: float = THRESHOLD) -> pa.StructArray:
         """Each text's ``score`` and its ``spans``, the runs of tokens whose marginals reach ``threshold``."""
         words = split_words(whole_texts, outside_punctuation)
-        joined, marginals = _joined(words), self.marginals(words)
+        joined, marginals = joined_tokens(words), self.marginals(words)
         intercept, slope = self.calibration
         scores = 1 / (1 + np.exp(-intercept - slope * _evidence(words, marginals)))
 
@@ -118,12 +136,17 @@ class Tagger:
 
 def _fit(words: Words, tags: np.ndarray, penalty: float) -> Tagger:
     toxic_spellings = words.vocabulary.take(np.unique(words.codes[tags]))
-    known = [described.unique().sort() for described in _descriptions(toxic_spellings)]
+    known = [described.unique().sort() for described in descriptions(toxic_spellings)]
+    joined = joined_tokens(words)
+    toxic_pairs, n_uses = np.unique(word_pairs(words)[tags & np.roll(tags, 1) & joined], return_counts=True)
+    pairs = pa.array(toxic_pairs[n_uses >= _FEWEST_TOXIC_PAIRS])
     if not tags.any():
-        return Tagger(known, np.array([-np.inf]), 0.0)
-    n_features = 1 + sum(map(len, known))
-    features, kinds = np.unique(_feature_numbers(words.vocabulary, known), axis=0, return_inverse=True)
-    return Tagger(known, *crf.fit(features, kinds[words.codes], tags, _joined(words), n_features, penalty))
+        log.warning("The labels of %d texts reveal no toxic token, so no text will be found toxic", len(words.counts))
+        return Tagger(known, pairs, np.array([-np.inf]), 0.0)
+    features, kinds = _features(words, known, pairs)
+    features, merged = np.unique(features, axis=0, return_inverse=True)
+    n_features = 1 + sum(map(len, known)) + 2 * len(pairs)
+    return Tagger(known, pairs, *crf.fit(features, merged.take(kinds, out=kinds), tags, joined, n_features, penalty))
 
 
 def fit_on_spans(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]], penalty: float = 0.5) -> Tagger:
@@ -138,39 +161,6 @@ def fit_on_spans(examples: Sequence[tuple[str, Sequence[tuple[int, int]]]], pena
     return _fit(words, np.array(tags, bool), penalty)
 
 
-def _in_new_settings(words: Words, in_toxic_text: np.ndarray) -> np.ndarray:
-    """The tokens that stand between neighbours they have not had before. Copied passages thus count only once."""
-    fresh = np.zeros(len(words.codes), np.int8)
-    for side in (1, -1):
-        settings = words.codes << 32 | np.roll(words.codes, side) << 1 | in_toxic_text
-        fresh[np.unique(settings, return_index=True)[1]] += 1
-    return np.flatnonzero(fresh == 2)
-
-
-def _induced_tags(words: Words, toxic: np.ndarray, min_lift: float, chance_cues: float = 0.1) -> np.ndarray:
-    """Tag the tokens of toxic texts that bear a cue. Luck is expected to add ``chance_cues`` per kind of cue."""
-    in_toxic_text = toxic[words.rows]
-    if in_toxic_text.all() or not in_toxic_text.any():
-        return np.zeros_like(in_toxic_text)
-    witnesses = _in_new_settings(words, in_toxic_text)
-    rows, spellings = np.divmod(np.unique(words.rows[witnesses] << 32 | words.codes[witnesses]), 1 << 32)
-    base = np.clip(toxic[rows].sum() / max(1, len(rows)), 1e-9, 1 - 1e-9)
-    bears_cue = np.zeros(len(words.vocabulary), bool)
-    for described in _descriptions(words.vocabulary):
-        of_spelling = described.dictionary_encode().indices.to_numpy()
-        features, size = of_spelling[spellings], len(of_spelling)
-        n_uses, n_toxic = np.bincount(features, minlength=size), np.bincount(features, toxic[rows], size)
-        n_texts = np.bincount(np.unique((rows << 32 | features)[toxic[rows]]) % (1 << 32), minlength=size)
-        precision = np.clip(n_toxic / np.maximum(n_uses, 1), 1e-9, 1 - 1e-9)
-        # Chernoff's bound on the chance of so many toxic uses, times the features that are frequent enough to try.
-        surprise = n_toxic * np.log(precision / base) + (n_uses - n_toxic) * np.log((1 - precision) / (1 - base))
-        rivals = size - np.searchsorted(np.sort(n_uses), n_uses)
-        significant = (rivals * np.exp(-surprise) <= chance_cues) & (n_texts >= _FEWEST_TEXTS_PER_CUE)
-        lift = precision / (1 - precision) * (1 - base) / base
-        bears_cue |= (significant & (lift >= min_lift))[of_spelling]
-    return in_toxic_text & bears_cue[words.codes]
-
-
 def _calibration(evidence: np.ndarray, toxic: np.ndarray, pull: float = 0.3) -> tuple[float, float]:
     """Logistic regression of the labels on the evidence by damped Newton steps, pulled gently towards the default."""
     design, point = np.column_stack([np.ones(len(evidence)), evidence]), np.array(_ONE_TOKEN_SUFFICES)
@@ -183,12 +173,20 @@ def _calibration(evidence: np.ndarray, toxic: np.ndarray, pull: float = 0.3) ->
         point += step * np.log1p(reach) / reach
 
 
+def _likely_culprits(words: Words, marginals: np.ndarray, unexplained: np.ndarray) -> np.ndarray:
+    """The tokens of the ``unexplained`` texts that are more likely toxic than not, given that one of the text's is."""
+    any_toxic = -np.expm1(np.bincount(words.rows, np.log1p(-np.minimum(marginals, 1 - 1e-12)), len(words.counts)))
+    return unexplained[words.rows] & (marginals > any_toxic[words.rows] / 2)
+
+
 def _fit_on_flags(whole_texts: pa.Array, toxic: np.ndarray, min_lift: float, penalty: float) -> Tagger:
     words = split_words(whole_texts, outside_punctuation)
-    tags = _induced_tags(words, toxic, min_lift)
+    tags = induced_tags(words, toxic, min_lift)
     tagger = _fit(words, tags, penalty)
     if not tags.any():
         return tagger
+    if (culprits := _likely_culprits(words, tagger.marginals(words), toxic & (words.total(tags) == 0))).any():
+        tagger = _fit(words, tags | culprits, penalty)
     return replace(tagger, calibration=_calibration(_evidence(words, tagger.marginals(words)), toxic))
 
 
@@ -228,7 +226,8 @@ def fit_on_documents(
 
     The sample holds at most ``max_texts`` texts and ``max_bytes``, and no text larger than a twentieth of that. Null
     ids and flags are ignored, and of conflicting flags the toxic one counts. A cue must be ``min_lift`` times as
-    frequent in toxic texts as in others. Without any cue, nothing is ever tagged.
+    frequent in toxic texts as in others. Without any cue, as with no rows, a warning is logged and nothing is ever
+    tagged. Other columns are ignored.
     """
     sample = _sample(docs, labels, max_texts, max_bytes)
     flags = sample["toxic"].to_numpy().astype(bool)
@@ -238,11 +237,16 @@ def fit_on_documents(
 def score_toxicity(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1 and the offending ``spans`` for every row's whole text.
 
-    Null and wordless texts get the lowest score. Repeated rows are each answered, and no rows give none.
+    Null and wordless texts get the lowest score, and length alone does not raise it. A marginal of exactly
+    ``threshold`` is part of a span. Repeated rows are each answered, other columns are ignored, and no rows give none.
     """
     return docs.select("doc_id", tagger.verdict(text_of(), threshold).alias("verdict")).select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, that score below ``threshold``."""
+    """The rows whose whole text scores below ``threshold``; one that scores exactly that goes.
+
+    Null and wordless texts get the lowest score, and so stay. Repeated rows are each judged, other columns pass through
+    whatever their names, and no rows give none.
+    """
     return docs.where(tagger.verdict(text_of(), threshold).score < threshold)

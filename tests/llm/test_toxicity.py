@@ -1,5 +1,6 @@
 """Marginals are exact, and the tagger finds insults it was never shown in place. The insults are made up."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -27,6 +28,22 @@ def test_marginals_equal_a_sum_over_all_taggings(size, coupling):
     assert found.pairs == pytest.approx(weights @ pairs / weights.sum())
 
 
+def test_the_fit_reaches_the_optimum_of_the_likelihood_summed_over_all_taggings():
+    features, kinds = np.array([[0, -1], [0, 1], [0, 2]]), np.array([0, 1, 1, 2, 0, 0, 2, 1, 0, 2, 1])
+    tags, joined = np.array([0, 1, 1, 1, 0, 0, 0, 1, 0, 0, 0], bool), np.arange(11) % 6 > 0
+
+    def statistics(tagging):
+        uses = [tagging @ (features[kinds] == feature).any(axis=1) for feature in range(3)]
+        return [*uses, tagging @ (np.roll(tagging, 1) * joined)]
+
+    every, point = np.array([statistics(np.array(tagging)) for tagging in product([0, 1], repeat=11)]), np.zeros(4)
+    for _ in range(3000):
+        weights = np.exp(every @ point)
+        point += 0.05 * (statistics(tags.astype(int)) - weights @ every / weights.sum() - 0.5 * point)
+    weights, coupling = crf.fit(features, kinds, tags, joined, 3, penalty=0.5, tolerance=1e-13)
+    assert [*weights, coupling] == pytest.approx(point, abs=1e-4)
+
+
 def test_a_harmless_word_is_tagged_beside_an_insult():
     examples = [(f"blorp face {prose(seed, 20)}", [(0, 10)]) for seed in range(60)]
     examples += [(f"{prose(seed, 10)} face {prose(seed + 1, 10)}", []) for seed in range(300)]
@@ -55,19 +72,47 @@ def test_document_labels_are_enough_to_locate_insults(spark, tagger):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_an_insult_made_of_two_harmless_words_is_learnt_from_document_labels(spark):
+    def text(seed, first, second):
+        return f"{prose(seed, 20)} {first} {prose(seed + 1000, 20)} {second} {prose(seed + 2000, 20)}"
+
+    texts = [text(seed, "wet sock", "") if seed < 150 else text(seed, "sock", "wet") for seed in range(600)]
+    labels = small_table(spark, [(seed, int(seed < 150)) for seed in range(600)], LABELS)
+    learned = toxicity.fit_on_documents(documents(spark, enumerate(texts)), labels)
+    tagged = learned.tag(pa.array(["you Wet Sock!", "a wet day", "one sock", "sock wet"])).to_pylist()
+    assert [[(span["start"], span["end"]) for span in text["spans"]] for text in tagged] == [[(4, 12)], [], [], []]
+    assert [text["score"] >= toxicity.THRESHOLD for text in tagged] == [True, False, False, False]
+
+
+def test_repeated_rows_are_each_scored_and_a_score_at_the_threshold_is_toxic(spark, tagger):
+    docs = documents(spark, [(1, "snarg")] * 2)
+    first, second = toxicity.score_toxicity(docs, tagger).collect()
+    assert first == second
+    undecided = replace(tagger, calibration=(0.0, 0.0))
+    assert [toxicity.drop_toxic(docs, undecided, threshold).count() for threshold in (0.5, 0.501)] == [0, 2]
+
+
 def test_only_toxic_rows_are_dropped(spark, tagger):
     kept = toxicity.drop_toxic(documents(spark, [*odd_documents(), (1, "snarg"), (None, "snarg")]), tagger)
     assert in_any_order(kept.collect()) == in_any_order(documents(spark, odd_documents()).collect())
 
 
 @pytest.mark.parametrize("flag", [0, 1, None])
-def test_labels_of_one_kind_teach_nothing(spark, flag):
+def test_labels_of_one_kind_teach_nothing_and_say_so(spark, caplog, flag):
     docs = documents(spark, [(1, "snarg"), (2, None)])
     learned = toxicity.fit_on_documents(docs, small_table(spark, [(1, flag), (2, flag)], LABELS))
     assert toxicity.drop_toxic(docs, learned).count() == 2
+    assert "no toxic token" in caplog.text
 
 
 def test_held_out_documents_are_judged_well(spark, medium_dir):
     scores = queries.toxicity_scores(spark, medium_dir).where("held_out")
     judged = scores.join(read_table(spark, medium_dir, "labels"), "doc_id")
     assert judged.selectExpr("2 * sum(toxic * predicted) / sum(toxic + predicted)").first()[0] > 0.85
+
+
+def test_a_handful_of_toxic_examples_is_enough_to_learn_something(spark, small_dir):
+    judged = queries.toxicity_scores(spark, small_dir).join(read_table(spark, small_dir, "labels"), "doc_id").collect()
+    clean, toxic = (np.array([row.score for row in judged if row.toxic == label]) for label in (0, 1))
+    assert (toxic[:, None] > clean).mean() > 0.7
+    assert (toxic >= toxicity.THRESHOLD).mean() > 0.5 and clean.max() < toxicity.THRESHOLD
