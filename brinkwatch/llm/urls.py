@@ -201,12 +201,17 @@ def judge_urls(
     """For every page the columns of ``apply_rules``, always with a ``verdict``, and its host's two scores.
 
     Where no rule fits, a host is blocked if its distrust reaches ``min_distrust`` and exceeds ``trust_weight`` times
-    its trust; a tie, an unknown host and a missing URL are allowed. ``seeds`` replaces the table of ``seed_hosts``.
-    Null ``html`` has no links. Repeated rows are each answered, and no rows give none.
+    its trust; a tie, an unknown host and a missing URL are allowed. A host that is only in part a seed of distrust is
+    judged by what reaches it along links, so a rule on one of its paths does not spill over to its others. ``seeds``
+    replaces the table of ``seed_hosts``. Null ``html`` has no links, and pages of any length are read whole. Repeated
+    rows are each answered, other columns are ignored, and no rows give none.
     """
     ruled = apply_rules(pages, rules)
-    scores = written(propagate(host_links(pages), seed_hosts(ruled) if seeds is None else seeds, damping, tolerance))
-    suspect = f"distrust >= {min_distrust} AND distrust > {trust_weight} * trust"
+    seeds = written(seed_hosts(ruled) if seeds is None else seeds)
+    partial_seeds = seeds.groupBy("host").agg(F.sum("distrust").alias("own")).where("own > 0 AND own < 1")
+    scores = written(propagate(host_links(pages), seeds, damping, tolerance).join(partial_seeds, "host", "left"))
+    held_against = "distrust - coalesce(own, 0)"
+    suspect = f"{held_against} >= {min_distrust} AND {held_against} > {trust_weight} * trust"
     return (
         lookup_join(ruled, scores, ["host"], "left")
         .fillna(0.0, ["trust", "distrust"])

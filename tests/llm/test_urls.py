@@ -84,3 +84,15 @@ def test_pointing_at_spam_blocks_a_host_unless_it_is_vouched_for(spark):
     rows = [(1, f"http://{host}/", "".join(f"<a href=//{to}>x</a>" for to in links[host])) for host in links]
     blocked = urls.judge_urls(pages(spark, rows), queries.URL_RULES, trust_weight=1.0).where("verdict = 'block'")
     assert tuples(blocked, "host") == [("casino.net",), ("farm.net",), ("feeder.net",)]
+
+
+def test_a_blocked_path_counts_against_those_who_link_to_it_but_not_against_its_own_host(spark):
+    rows = [(1, "http://shop.com/de/", ""), (2, "http://shop.com/en/", ""), (3, "http://a.net", "<a href=//shop.com>")]
+    judged = urls.judge_urls(pages(spark, rows), queries.URL_RULES)
+    assert tuples(judged, "page_id", "verdict") == [(1, "block"), (2, "allow"), (3, "block")]
+
+
+def test_distrust_that_only_equals_the_weighted_trust_does_not_block(spark):
+    seeds = spark.sql("VALUES ('tied', 0.5D, 1D), ('worse', 0.25D, 1D) AS seeds(host, trust, distrust)")
+    judged = urls.judge_urls(pages(spark, [(1, "http://tied/", ""), (2, "http://worse/", "")]), [], seeds)
+    assert tuples(judged, "page_id", "verdict") == [(1, "allow"), (2, "block")]
