@@ -160,7 +160,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """For every row: ``doc_id``, ``n_words``, ``n_hit``, the sorted ``item_ids`` as strings, and ``contaminated``.
 
     Null and wordless texts have no words, in either table, and are never hit. An item with a null id hits but is not
-    listed; one given twice counts once. Repeated documents are each answered. An empty benchmark hits nothing.
+    listed; one given twice counts once. Repeated documents are each answered. An empty benchmark hits nothing. Texts
+    of any length are searched whole, other columns are ignored, and no documents give no rows.
     """
     windows = written(_item_windows(benchmark, matching))
     occurrences = written(_occurrences(docs, windows, matching))
@@ -179,6 +180,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = WORD_FOR_WORD) -> DataFrame:
-    """The rows, with all their columns, that ``find_contamination`` does not call contaminated."""
+    """The rows that ``find_contamination`` does not call contaminated.
+
+    Null and wordless texts stay, and repeated rows stay or go together. Other columns pass through whatever their
+    names, and no rows give none.
+    """
     occurrences = _occurrences(docs, written(_item_windows(benchmark, matching)), matching)
     return join_on_row_key(docs, _coverage(occurrences, matching).where("contaminated"), "anti")

@@ -180,7 +180,7 @@ def encode(
     """``doc_id`` and ``ids`` for every row, exactly as the library would encode its whole ``text``.
 
     A null or empty text gives only the begin and end ids. A text longer than ``block_bytes`` is a block of its own.
-    Null and repeated ids pass through, and no rows give no rows.
+    Null and repeated ids pass through, other columns are ignored, and no rows give no rows.
     """
     blocks = _answered_blocks(docs, model, block_bytes)
     return blocks.mapInArrow(_id_placer(model, add_begin, add_end), "doc_id bigint, ids array<int>")

@@ -203,7 +203,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     """Every row's measures, ``base_failed``, ``kept``, ``quality`` and the ``objections`` that rules raised.
 
     A text is kept if it passes ``BASE_FAILURE`` and its ``quality``, the posterior, is at least ``min_probability``.
-    Null and blank texts have no words and fail. Repeated rows each count and are each answered; no rows give none.
+    Null and blank texts have no words and fail, and texts of any length are measured whole. Repeated rows each count
+    and are each answered, other columns are ignored, and no rows give none.
     """
     measured = written(measure(docs))
     quality, failed = fit_label_model(measured, rules).probability(), F.expr(BASE_FAILURE)

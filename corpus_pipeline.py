@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder with the other tables. Its
 result is stored in the shared folder, so a failure later on never repeats it.
+
+In every stage texts of any length count whole, and no documents give none. All but the last pass further columns
+through, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +16,40 @@ from brinkwatch.runtime import written
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger, fitted on the labelled ones among them, finds toxic."""
+    """Drop the documents that a tagger, fitted on the labelled ones among them, finds toxic.
+
+    Null and empty texts stay, a score exactly at the threshold goes, and repeated rows are each judged. Where the
+    labels reveal nothing, a warning is logged and all documents stay.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_on_documents(docs, training_labels(spark, sf_dir)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies.
+
+    Null and empty texts are one group, repeated rows are copies, and a similarity exactly at the threshold links.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty benchmark drops nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its credentials masked."""
+    """Keep every document, with its credentials masked. Null, empty and clean texts stay exactly as they are."""
     return secret_scan.redact_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document's SentencePiece ids as ``packed_ids``, with digests to verify them and their decoded text."""
+    """Give every document's SentencePiece ids as ``packed_ids``, with digests to verify them and their decoded text.
+
+    A null or empty text gives only the begin and end ids, and repeated rows are each answered.
+    """
     return token_digests(pieces.round_trip(docs, pieces.load_model()), "packed_ids")
 
 

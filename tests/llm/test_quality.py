@@ -62,3 +62,10 @@ def test_verdicts_agree_with_labels_that_were_never_seen(spark, medium_dir):
     labelled = verdicts.join(read_table(spark, medium_dir, "labels"), "doc_id")
     kept = dict(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98 and kept[0] < 0.1
+
+
+def test_a_posterior_of_exactly_one_half_keeps_its_text(spark, monkeypatch):
+    guesses = np.full(len(quality.RULES), 0.5)
+    monkeypatch.setattr(quality, "fit_label_model", lambda _, rules: quality.LabelModel(rules, 0.5, guesses, guesses))
+    judged = quality.judge_quality(documents(spark, [(1, prose(1, 100))])).first()
+    assert (judged.quality, judged.kept) == (0.5, True)

@@ -13,7 +13,7 @@ from brinkwatch.llm import pieces, queries
 from brinkwatch.llm.statements import statements
 from brinkwatch.llm.tables import read_table
 from brinkwatch.runtime import written
-from tests.llm.support import corpus_folder, in_any_order, odd_documents, prose
+from tests.llm.support import corpus_folder, in_any_order, odd_documents, private_key, prose
 from tests.support import assert_same_rows
 
 
@@ -73,3 +73,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     decoded = [(row.doc_id, library.decode(np.frombuffer(row.packed_ids, "<u4").tolist())) for row in tokens]
     assert len(decoded) == docs.count()
     assert {*clean, (403, "log in with [SECRET] today")} <= set(decoded)
+
+
+def test_a_whole_run_keeps_a_private_key_out_of_the_tokens(spark, tmp_path):
+    text, key = prose(1, 200), private_key(1, 1190)
+    folder = corpus_folder(tmp_path, documents=[(1, text), (2, f"{text} more"), (3, key), (4, None)])
+    library = SentencePieceProcessor(model_proto=pieces.load_model())
+    masked = "\n".join([key.splitlines()[0], "[SECRET]", key.splitlines()[-1]])
+    tokens = corpus_pipeline.run(spark, folder).collect()
+    found = {row.doc_id: np.frombuffer(row.packed_ids, "<u4").tolist() for row in tokens}
+    assert found == dict(zip([1, 3, 4], library.encode([text, masked, ""], add_bos=True, add_eos=True)))
