@@ -1,11 +1,15 @@
-"""The wordings by which licences are usually announced, and look-alikes that announce none."""
+"""The wordings by which licences are usually announced, their full texts, and look-alikes that announce none."""
+
+import re
+from importlib import resources
 
 UNKNOWN = "unknown"
 
 # The names and abbreviations of each licence family.
 NAMES = {
-    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"),
+    "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPL"),
     "apache": ("Apache License, Version 2.0", "Apache License", "Apache-2.0", "Apache Software License"),
+    "artistic": ("Artistic License", "Artistic-2.0"),
     "bsd": ("BSD License", "BSD-3-Clause", "BSD-2-Clause", "BSD-style license"),
     "cc-by": ("Creative Commons Attribution License", "Creative Commons Attribution 4.0", "CC BY 4.0", "CC BY 3.0"),
     "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "CC BY-NC", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0"),
@@ -13,10 +17,10 @@ NAMES = {
     "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "CC BY-SA", "CC BY-SA 4.0", "CC BY-SA 3.0"),
     "epl": ("Eclipse Public License", "EPL-2.0", "EPL-1.0"),
     "gfdl": ("GNU Free Documentation License", "GFDL"),
-    "gpl": ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),
-    "lgpl": ("GNU Lesser General Public License", "GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "gpl": ("GNU General Public License", "GNU GPL", "GPL-2.0", "GPL-3.0", "GPL"),
+    "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1", "LGPL"),
     "mit": ("MIT License", "MIT", "Expat License"),
-    "mpl": ("Mozilla Public License", "MPL-2.0"),
+    "mpl": ("Mozilla Public License", "MPL-2.0", "MPL"),
     "public-domain": ("CC0 1.0", "CC0", "Unlicense", "Creative Commons Zero"),
 }
 
@@ -88,15 +92,31 @@ OTHER_SENTENCES = (
     "Permission was granted to use the hall free of charge",
 )
 
+# Shorter sentences of a licence, such as its headings, could stand in any text.
+_FEWEST_WORDS_PER_CLAUSE = 8
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n[^\w\n]*\n")
+
+
+def announcements() -> list[tuple[str, str]]:
+    """Every grant with every name, as its family and its wording. The made-up names belong to the unknown family."""
+    named = NAMES | {UNKNOWN: OTHER_NAMES}
+    return [(family, grant.format(name)) for family, names in named.items() for name in names for grant in GRANTS]
+
 
-def notices() -> list[tuple[str, str]]:
-    """Every template, as its family and its wording."""
-    granted = [(family, grant.format(name)) for family, names in NAMES.items() for name in names for grant in GRANTS]
-    return granted + [(family, sentence) for family, sentences in SENTENCES.items() for sentence in sentences]
+def set_phrases() -> list[tuple[str, str]]:
+    """The ``SENTENCES`` and their look-alikes, likewise."""
+    phrased = SENTENCES | {UNKNOWN: OTHER_SENTENCES}
+    return [(family, sentence) for family, sentences in phrased.items() for sentence in sentences]
 
 
-def training_wordings() -> list[tuple[str, str]]:
-    """The templates and the look-alikes. Sentences are repeated, to weigh up against a name with all its grants."""
-    others = [grant.format(name) for name in OTHER_NAMES for grant in GRANTS] + 3 * list(OTHER_SENTENCES)
-    sentences = [(family, sentence) for family, sentences in SENTENCES.items() for sentence in sentences]
-    return notices() + 5 * sentences + [(UNKNOWN, wording) for wording in others]
+def clauses() -> list[tuple[str, str]]:
+    """The sentences of the public licence texts, and of the ordinary prose, in the folders of ``license_texts``."""
+    return sorted(
+        {
+            (family.name, " ".join(words))
+            for family in resources.files(__package__).joinpath("license_texts").iterdir()
+            for text in family.iterdir()
+            for sentence in _SENTENCE_END.split(text.read_text(encoding="utf-8"))
+            if len(words := re.findall(r"\S*\w\S*", sentence)) >= _FEWEST_WORDS_PER_CLAUSE
+        }
+    )

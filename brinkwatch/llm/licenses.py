@@ -1,23 +1,27 @@
 """Finding licence notices with a paragraph classifier, in DataFrame operations only.
 
 A multinomial logistic regression over the words and word pairs of a paragraph names its licence family, or "unknown".
-Its probabilities, and the readiness to say "unknown", are calibrated on held-out examples. A prediction stands only
-if the paragraph also holds most word pairs of one of that family's templates.
+Its probabilities, and the readiness to say "unknown", are calibrated on held-out wordings. A prediction stands only
+if the paragraph also holds most word pairs of one of that family's templates, which are its usual notices and the
+sentences of its full texts. Licences quote and name each other, so a document's licence is the family with the most
+confirmed wording, not that of its surest paragraph.
 
 Every paragraph of every text is looked at, but only the numbers of the n-grams that the model knows leave the scan.
 """
 
 import json
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import exprs
-from brinkwatch.llm.license_notices import TRIMMINGS, UNKNOWN, notices, training_wordings
+from brinkwatch.llm.license_notices import TRIMMINGS, UNKNOWN, announcements, clauses, set_phrases
 from brinkwatch.llm.tables import literal_table, row_key, text_of
 from brinkwatch.runtime import written
 
@@ -29,21 +33,41 @@ FUNCTION_WORDS = """
 
 # A paragraph ends with a line that ends a sentence, or before a line without words. Wrapped sentences stay whole.
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|(?=[^\p{L}\p{N}\n]*+\n))"
-_ARTICLES = ("the", "a", "an")
+_SKIPPED_WORDS = ("the", "a", "an", "v", "version")
+
+# A grant that is denied, up to where its sentence turns or ends.
+_DENIAL = (
+    r"(?:\bnot|n't|\bnever|\bno longer)\s+(?:be(?:en)?\s+)?"
+    r"(?:licensed|released|distributed|published|available)\s+under\b.*?(?=\bbut\b|[,;]|\.(?!\d)|\z)"
+)
+
+# In an SPDX expression, a licence and the operator after it.
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_OPERAND = rf"((?:{_SPDX_TAG}|\G(?!\A))[ (]*[\w.+-]+(?: WITH [\w.-]+)?\)*) (?i:OR|AND)(?= )"
+
+MIN_SIMILARITY = 0.8
 
 _VOCABULARY = {"feature": "int", "gram": "string"}
 _VARIANTS = 8
+_FEWEST_CLAUSE_PAIRS = 10
 _EXAMPLES_PER_TASK = 20_000
 _MOST_ITERATIONS = 2000
 _TEMPERATURES = (0.5, 0.6, 0.7, 0.85, 1.0, 1.2, 1.5, 2.0)
 _UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 
-def _words(paragraph: Column) -> Column:
-    spelled = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
-    for article in _ARTICLES:
-        words = F.array_remove(words, article)
+def _replaced_if_holding(text: Column, sign: str, pattern: str, replacement: str) -> Column:
+    """``regexp_replace`` for a pattern that is rare, and that only a text with ``sign`` in it can match."""
+    return F.when(text.contains(sign), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
+def _words(lowered: Column) -> Column:
+    """The words and numbers of a paragraph, so that "GPLv3", "GPL version 3" and "GPL-3" read alike."""
+    spelled = F.replace(F.replace(lowered, F.lit("licenc"), F.lit("licens")), F.lit("gplv"), F.lit("gpl "))
+    affirmed = _replaced_if_holding(spelled, "under", f"(?s){_DENIAL}", "")
+    words = F.regexp_extract_all(affirmed, F.lit(r"\p{L}+|\p{N}+"), 0)
+    for skipped in _SKIPPED_WORDS:
+        words = F.array_remove(words, skipped)
     return words
 
 
@@ -51,7 +75,7 @@ def _grams(paragraphs: DataFrame) -> DataFrame:
     """In place of each row's ``paragraph``, a row for every word and word pair of it."""
     kept = [name for name in paragraphs.columns if name != "paragraph"]
     return (
-        paragraphs.select(*kept, _words(F.col("paragraph")).alias("words"))
+        paragraphs.select(*kept, _words(F.lower("paragraph")).alias("words"))
         .selectExpr("*", "posexplode_outer(words) AS (position, word)")
         .selectExpr(*kept, "explode_outer(array(word, concat(word, ' ', get(words, position + 1)))) AS gram")
     )
@@ -67,7 +91,10 @@ def _total(numbers: Column) -> Column:
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A weight for each n-gram and family, and each family's templates as numbers of word pairs. "Unknown" is first."""
+    """Weights for each family and the first n-grams of the ``vocabulary``, and the families' templates.
+
+    "Unknown" is the first family. Templates are numbers of word pairs, which may be too rare to have weights.
+    """
 
     families: list[str]
     vocabulary: list[str]
@@ -75,6 +102,11 @@ class LicenseModel:
     intercepts: np.ndarray
     templates: list[list[list[int]]]
 
+    @property
+    def n_words(self) -> int:
+        """How many entries of the vocabulary are single words. They come before the pairs."""
+        return sum(" " not in gram for gram in self.vocabulary)
+
     def featurize(self, paragraphs: DataFrame) -> DataFrame:
         """Replace ``paragraph`` by the numbers of its known n-grams, the ``features``. Rows without any vanish."""
         vocabulary = literal_table(paragraphs.sparkSession, enumerate(self.vocabulary), _VOCABULARY)
@@ -85,33 +117,50 @@ class LicenseModel:
         """The score of each family for a row's ``features``."""
         weights = _constant(self.weights.round(4).tolist(), "array<array<double>>")
         return F.aggregate(
-            "features",
+            F.filter("features", lambda feature: feature < len(self.weights)),
             _constant(self.intercepts.tolist(), "array<double>"),
             lambda logits, feature: F.zip_with(logits, weights[feature], lambda one, other: one + other),
         )
 
-    def similarity(self, family_number: Column) -> Column:
-        """The largest share of a template of that family that a row's ``features`` hold."""
+    def comparisons(self, family_number: Column) -> Column:
+        """For each template of that family, its ``size`` and its pairs that are ``held`` by a row's ``features``."""
         templates = _constant(self.templates, "array<array<array<int>>>")[family_number]
-        shares = F.transform(templates, lambda grams: F.size(F.array_intersect(grams, "features")) / F.size(grams))
-        return F.coalesce(F.array_max(shares), F.lit(0.0))
 
+        def compared(pairs: Column) -> Column:
+            return F.struct(F.array_intersect("features", pairs).alias("held"), F.size(pairs).alias("size"))
 
-def template_examples(spark: SparkSession) -> DataFrame:
-    """``(family, paragraph)`` rows: the known wordings with trimmings added and words dropped, and lone words."""
-    wordings = literal_table(
-        spark,
-        [(number, *example) for number, example in enumerate(training_wordings())],
-        {"number": "int", "family": "string", "wording": "string"},
-    )
+        return F.transform(templates, compared)
+
+
+def _variants(spark: SparkSession, wordings: Sequence[tuple[str, str]], n_variants: int) -> DataFrame:
+    """Each ``family`` and ``wording`` as that many paragraphs, with trimmings added and, in most, words dropped."""
     variant = F.col("variant")
     survivors = F.filter(
-        F.split("wording", " "), lambda _, at: (variant < 3) | (F.pmod(F.xxhash64("number", variant, at), 10) > 0)
+        F.split("wording", " "), lambda _, at: (variant % 8 < 3) | (F.pmod(F.xxhash64("wording", variant, at), 10) > 0)
     )
-    trimming = F.lit(list(TRIMMINGS))[F.pmod(F.hash("number", variant), len(TRIMMINGS))]
-    varied = wordings.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
-    lone_words = wordings.select(F.lit(UNKNOWN), F.explode(_words(F.col("wording"))))
-    return varied.select("family", F.concat_ws(" ", survivors, trimming).alias("paragraph")).union(lone_words)
+    trimming = F.when(variant > 0, F.lit(list(TRIMMINGS))[F.pmod(F.hash("wording", variant), len(TRIMMINGS))])
+    return (
+        literal_table(spark, wordings, {"family": "string", "wording": "string"})
+        .withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(n_variants - 1))))
+        .select("family", "wording", F.concat_ws(" ", survivors, trimming).alias("paragraph"))
+    )
+
+
+def split_examples(spark: SparkSession, labelled: DataFrame | None = None) -> DataFrame:
+    """A numbered ``example`` with ``family``, ``paragraph`` and ``held_out`` for the built-in wordings and your own.
+
+    A sixth of the wordings is held out, each with all its variants, and of those every paragraph that reads like one in
+    training is dropped. Set phrases are too few to spare any, and are repeated to weigh up against the announcements.
+    """
+    varied = _variants(spark, announcements(), _VARIANTS).union(_variants(spark, clauses(), 1))
+    if labelled is not None:
+        varied = varied.union(labelled.select("family", "paragraph", "paragraph"))
+    phrases = _variants(spark, set_phrases(), 5 * _VARIANTS).withColumn("held_out", F.lit(False))
+    examples = varied.withColumn("held_out", F.pmod(F.hash(_words(F.lower("wording"))), 6) == 0).union(phrases)
+    numbering = {"example": F.monotonically_increasing_id(), "words": _words(F.lower("paragraph"))}
+    examples = written(examples.withColumns(numbering))
+    training = examples.where("NOT held_out")
+    return training.unionByName(examples.where("held_out").join(training, "words", "anti"))
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
@@ -135,58 +184,82 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     return replace(model, weights=model.weights / best.temperature, intercepts=intercepts)
 
 
+def _commonest_grams(examples: DataFrame, size: int) -> list[str]:
+    """The most frequent n-grams that are not just function words, single words first."""
+    telling = F.exists(F.split("gram", " "), lambda word: ~word.isin(FUNCTION_WORDS))
+    counted = _grams(examples.select("paragraph")).where(telling).groupBy("gram").count()
+    grams = [row.gram for row in counted.orderBy(F.desc("count"), F.hash("gram")).take(size)]
+    return sorted(grams, key=lambda gram: " " in gram)
+
+
 def _with_templates(spark: SparkSession, model: LicenseModel) -> LicenseModel:
-    wordings = literal_table(spark, notices(), {"family": "string", "wording": "string"})
-    rows = sorted(model.featurize(wordings.withColumn("paragraph", F.col("wording"))).collect())
-    templates = [[] for _ in model.families]
+    """Add the notices, and those sentences of the full texts that no other family's texts nearly repeat."""
+    wordings = [(*notice, False) for notice in announcements() + set_phrases()] + [(*own, True) for own in clauses()]
+    table = literal_table(spark, wordings, {"family": "string", "wording": "string", "is_clause": "boolean"})
+    table, weighted = table.withColumn("paragraph", F.col("wording")), set(model.vocabulary)
+    every_gram = _commonest_grams(table, sum(len(wording) for _, wording, _ in wordings))
+    rare_pairs = [gram for gram in every_gram if " " in gram and gram not in weighted]
+    model = replace(model, vocabulary=model.vocabulary + rare_pairs)
+    rows, n_words = sorted(model.featurize(table).collect()), model.n_words
+    clauses_with = defaultdict(list)
+    for number, row in enumerate(rows):
+        for feature in row.features if row.is_clause else ():
+            clauses_with[feature].append(number)
+
+    templates = {family: set() for family in model.families}
     for row in rows:
-        if pairs := [feature for feature in row.features if " " in model.vocabulary[feature]]:
-            templates[model.families.index(row.family)].append(pairs)
-    return replace(model, templates=templates)
+        pairs = tuple(feature for feature in row.features if feature >= n_words)
+        in_others = Counter(other for pair in pairs for other in clauses_with[pair] if rows[other].family != row.family)
+        is_own = len(pairs) >= _FEWEST_CLAUSE_PAIRS and max(in_others.values(), default=0) < MIN_SIMILARITY * len(pairs)
+        if pairs and row.family != UNKNOWN and (is_own or not row.is_clause):
+            templates[row.family].add(pairs)
+    return replace(model, templates=[sorted(map(list, own)) for own in templates.values()])
 
 
 def fit_license_model(
     spark: SparkSession,
     labelled: DataFrame | None = None,
     max_labelled: int = 100_000,
-    max_features: int = 20_000,
+    max_features: int = 3000,
     penalty: float = 1e-4,
 ) -> LicenseModel:
-    """Fit on ``template_examples`` and on up to ``max_labelled`` rows of ``family`` and ``paragraph`` of your own.
+    """Fit on the built-in wordings and on up to ``max_labelled`` rows of ``family`` and ``paragraph`` of your own.
 
-    A fifth of the examples is held out for calibration. ``max_features`` bounds the vocabulary, which is broadcast.
+    The rows that ``split_examples`` holds out serve to calibrate. ``max_features`` bounds the n-grams that get weights.
+    They are broadcast together with the word pairs of the built-in templates.
     """
-    examples = template_examples(spark)
     if labelled is not None:
-        own = labelled.select("family", "paragraph").dropna()
-        examples = examples.union(own.orderBy(F.xxhash64("paragraph")).limit(max_labelled))
-    examples = written(examples.withColumn("example", F.monotonically_increasing_id()))
+        labelled = labelled.select("family", "paragraph").dropna().orderBy(F.xxhash64("paragraph")).limit(max_labelled)
+    examples = split_examples(spark, labelled)
     counts = dict(examples.groupBy("family").count().collect())
     families = [UNKNOWN, *sorted(counts.keys() - {UNKNOWN})]
     label = (F.array_position(F.lit(families), F.col("family")) - 1).cast("int").alias("label")
-    examples, held_out = examples.select("example", label, "paragraph"), F.pmod(F.hash("example"), 5) == 0
+    examples = examples.select("example", label, "held_out", "paragraph")
 
-    telling = F.exists(F.split("gram", " "), lambda word: ~word.isin(FUNCTION_WORDS))
-    training = _grams(examples.where(~held_out)).where(telling).groupBy("example", "label")
+    vocabulary = _commonest_grams(examples.where("NOT held_out"), max_features)
+    training = _grams(examples.where("NOT held_out")).groupBy("example", "label")
     tasks = 1 + sum(counts.values()) // _EXAMPLES_PER_TASK
     training = written(training.agg(F.collect_set("gram").alias("grams")).repartition(tasks))
-    vectorizer = CountVectorizer(inputCol="grams", outputCol="features", vocabSize=max_features).fit(training)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features")
     regression = LogisticRegression(
-        family="multinomial", regParam=penalty, standardization=False, maxIter=_MOST_ITERATIONS, tol=1e-4
+        family="multinomial", regParam=penalty, standardization=False, maxIter=_MOST_ITERATIONS, tol=2e-3
     )
     fitted = regression.fit(vectorizer.transform(training))
     if fitted.summary.totalIterations >= _MOST_ITERATIONS:
         raise ArithmeticError(f"The licence classifier did not converge in {_MOST_ITERATIONS} iterations")
 
     weights, intercepts = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
-    model = LicenseModel(families, vectorizer.vocabulary, weights, intercepts, templates=[])
-    return _with_templates(spark, _calibrated(model, examples.where(held_out)))
+    model = LicenseModel(families, vocabulary, weights, intercepts, templates=[])
+    return _with_templates(spark, _calibrated(model, examples.where("held_out")))
 
 
 def _notices(docs: DataFrame, model: LicenseModel, min_probability: float, min_similarity: float) -> DataFrame:
-    paragraphs = docs.select(row_key().alias("key"), F.split(text_of(), _PARAGRAPH_END).alias("paragraphs"))
+    text = _replaced_if_holding(text_of(), _SPDX_TAG, _SPDX_OPERAND, f"$1\n\n{_SPDX_TAG}")
+    paragraphs = docs.select(row_key().alias("key"), F.split(text, _PARAGRAPH_END).alias("paragraphs"))
+    share = "size(template.held) / template.size"
     return (
         model.featurize(paragraphs.selectExpr("key", "posexplode_outer(paragraphs) AS (number, paragraph)"))
+        .where(f"array_max(features) >= {model.n_words}")
         .withColumn("logits", model.logits())
         .withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
         .withColumn("total", _total(F.col("odds")))
@@ -197,45 +270,60 @@ def _notices(docs: DataFrame, model: LicenseModel, min_probability: float, min_s
             "number",
             F.lit(model.families)[F.col("label")].alias("family"),
             F.expr("own / total AS probability"),
-            model.similarity(F.col("label")).alias("similarity"),
+            model.comparisons(F.col("label")).alias("compared"),
         )
-        .withColumn("confirmed", F.col("similarity") >= min_similarity)
+        .selectExpr(
+            "* EXCEPT (compared)",
+            f"coalesce(array_max(transform(compared, template -> {share})), 0) AS similarity",
+            f"size(array_distinct(flatten(filter(compared, template -> {share} >= {min_similarity}).held))) AS n_pairs",
+        )
+        .withColumn("confirmed", F.col("n_pairs") > 0)
     )
 
 
 def find_notices(
-    docs: DataFrame, model: LicenseModel, min_probability: float = 0.3, min_similarity: float = 0.8
+    docs: DataFrame, model: LicenseModel, min_probability: float = 0.3, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """A row per document, ``paragraph`` number and likely ``family``, with whether a template has ``confirmed`` it."""
+    """A row per document, ``paragraph`` number and likely ``family``, with whether a template has ``confirmed`` it.
+
+    A paragraph needs a known word pair to be classified. Each licence of an SPDX expression is a paragraph of its own,
+    and a grant that is denied ("not licensed under") is passed over.
+    """
     found = _notices(docs, model, min_probability, min_similarity)
     return found.selectExpr("key.doc_id", "number AS paragraph", "family", "probability", "similarity", "confirmed")
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel, min_probability: float = 0.3, min_similarity: float = 0.8
+    docs: DataFrame, model: LicenseModel, min_probability: float = 0.3, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
-    """For every row its likeliest confirmed ``license`` with the ``probability``, and all confirmed ``families``.
+    """For every row the ``license`` with the most ``evidence``, its surest ``probability``, and all ``families``.
 
-    ``n_notices`` and ``n_unconfirmed`` count predictions. Without a confirmed one, as for null and empty texts, the
-    licence is "unknown" and the probability null. Ties go to the later name. Repeated rows are each answered, and no
-    rows give none.
+    Evidence is the number of word pairs in confirmed templates, times their paragraph's probability, summed over the
+    whole text. ``n_notices`` and ``n_unconfirmed`` count predictions. Without a confirmed one, as for null and empty
+    texts, the licence is "unknown" and the probability null. Ties go to the later name. Repeated rows are each
+    answered, other columns are ignored, and no rows give none.
     """
-    found = _notices(docs, model, min_probability, min_similarity).groupBy("key")
-    summaries = found.agg(
-        *exprs(
-            "max(struct(probability, family)) FILTER (WHERE confirmed) AS best",
-            "collect_set(family) FILTER (WHERE confirmed) AS families",
-            "count_if(confirmed) AS n_notices",
-            "count_if(NOT confirmed) AS n_unconfirmed",
-        )
+    by_family = exprs(
+        "round(sum(n_pairs * probability), 9) AS evidence",
+        "max(probability) FILTER (WHERE confirmed) AS probability",
+        "count_if(confirmed) AS n_notices",
+        "count_if(NOT confirmed) AS n_unconfirmed",
+    )
+    by_document = exprs(
+        "max(struct(evidence, family, probability)) FILTER (WHERE n_notices > 0) AS best",
+        "collect_set(family) FILTER (WHERE n_notices > 0) AS families",
+        "sum(n_notices) AS n_notices",
+        "sum(n_unconfirmed) AS n_unconfirmed",
     )
+    found = _notices(docs, model, min_probability, min_similarity)
     return (
         docs.select(row_key().alias("key"))
-        .join(summaries, "key", "left")
+        .join(found.groupBy("key", "family").agg(*by_family).groupBy("key").agg(*by_document), "key", "left")
         .selectExpr(
             "key.doc_id",
             f"coalesce(best.family, '{UNKNOWN}') AS license",
             "best.probability",
+            "coalesce(best.evidence, 0) AS evidence",
             "coalesce(sort_array(families), array()) AS families",
             "coalesce(n_notices, 0) AS n_notices",
             "coalesce(n_unconfirmed, 0) AS n_unconfirmed",

@@ -1,5 +1,13 @@
 """Notices are recognised in wordings that were not trained on, and look-alikes stay unknown."""
 
+import re
+import textwrap
+from dataclasses import replace
+from importlib import resources
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 from brinkwatch.llm import licenses
@@ -17,6 +25,11 @@ HELD_OUT = {
     "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl",
     "© 2019 Example Ltd. All Rights Reserved.": "proprietary",
+    "Licensed under GPL v3.": "gpl",
+    "This work is licensed under the GNU General Public License, version 3.": "gpl",
+    "Released under LGPLv3.": "lgpl",
+    "This file is not licensed under the MIT License.": "unknown",
+    "It is no longer released under the GPL 2.0 but available under the Apache License.": "apache",
     "Licensed under the Frobnicator Shared Source License.": "unknown",
     "He lost his driving license and reserved all the seats on the bus.": "unknown",
     "A general and the public met an Apache elder at MIT.": "unknown",
@@ -43,6 +56,72 @@ def test_each_paragraph_has_its_own_family(spark, model):
     assert (summary.families, summary.n_notices, summary.n_unconfirmed) == (["mit", "proprietary"], 2, 1)
 
 
+def test_every_licence_of_an_spdx_expression_counts(spark, model):
+    expressions = ["MIT OR Apache-2.0", "(GPL-2.0 WITH Linux-syscall-note OR BSD-3-Clause) AND MIT"]
+    docs = documents(spark, enumerate(f"// SPDX-License-Identifier: {expression}" for expression in expressions))
+    found = licenses.scan_licenses(docs, model).orderBy("doc_id").collect()
+    assert [row.families for row in found] == [["apache", "mit"], ["bsd", "gpl", "mit"]]
+
+
+def assert_named(spark, model, texts):
+    found = licenses.scan_licenses(documents(spark, enumerate(text for _, text in texts)), model)
+    assert tuples(found, "doc_id", "license") == list(enumerate(family for family, _ in texts))
+
+
+def test_full_texts_get_their_own_family_however_they_are_wrapped(spark, model):
+    folders = resources.files("brinkwatch.llm").joinpath("license_texts").iterdir()
+    texts = [(folder.name, file.read_text()) for folder in folders for file in folder.iterdir()]
+
+    def as_comment(text):
+        return "\n#\n".join(textwrap.indent(textwrap.fill(part, 57), "# ") for part in text.split("\n\n"))
+
+    assert_named(spark, model, texts + [(family, as_comment(text)) for family, text in texts])
+
+
+def test_versions_that_the_model_has_never_seen(spark, model):
+    versions = {"gfdl": "GFDL-1.2", "gpl": "GPL-1", "lgpl": "LGPL-2"}
+    files = {family: Path("/usr/share/common-licenses", name) for family, name in versions.items()}
+    if not all(file.exists() for file in files.values()):
+        pytest.skip("This system does not ship the older licence texts")
+    assert_named(spark, model, [(family, file.read_text()) for family, file in files.items()])
+
+
+def test_no_calibration_wording_occurs_in_training(spark):
+    examples = licenses.split_examples(spark).collect()
+    training, held_out = ([row for row in examples if row.held_out == side] for side in (False, True))
+    assert not {row.wording for row in training} & {row.wording for row in held_out}
+    assert not {tuple(row.words) for row in training} & {tuple(row.words) for row in held_out}
+    assert len({row.wording for row in held_out if row.family == "unknown"}) > 10
+
+
+def plain_notices(model, paragraph):
+    words = [word for word in re.findall(r"[a-z]+|\d+", paragraph.lower()) if word not in ("the", "a", "an", "version")]
+    grams = {*words, *map(" ".join, pairwise(words))}
+    features = {number for number, gram in enumerate(model.vocabulary) if gram in grams}
+    odds = np.exp(model.intercepts + model.weights[list(features)].sum(axis=0))
+    for family, own, templates in list(zip(model.families, odds, model.templates))[1:]:
+        yield family, own / odds.sum(), max(len(features.intersection(pairs)) / len(pairs) for pairs in templates)
+
+
+def test_probabilities_and_template_scores_match_a_plain_version(spark, model):
+    paragraphs = [
+        "The library is distributed under the GNU General Public License, version 2.",
+        "You may copy and distribute the work, and the Licensor offers no warranty.",
+        "Available under a Creative Commons license to the general public.",
+    ]
+    found = licenses.find_notices(documents(spark, [(1, "\n".join(paragraphs))]), model, min_probability=0)
+    expected = [(number, *row) for number, text in enumerate(paragraphs) for row in plain_notices(model, text)]
+    found = tuples(found, "paragraph", "family", "probability", "similarity")
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2:] for row in found] == [pytest.approx(row[2:], abs=1e-3) for row in expected]
+
+
+def test_equal_evidence_goes_to_the_later_name(spark, model):
+    undecided = replace(model, weights=0 * model.weights, intercepts=0 * model.intercepts)
+    docs = documents(spark, enumerate(["License: MPL.\nLicense: GPL.", "License: GPL.\nLicense: MPL."]))
+    assert tuples(licenses.scan_licenses(docs, undecided, min_probability=0), "license") == [("mpl",)] * 2
+
+
 def test_odd_rows(spark, model):
     noticed = [(None, f"{prose(1, 30_000)}.\nReleased under the MIT License.")] * 2
     found = licenses.scan_licenses(documents(spark, odd_documents() + noticed), model)
