@@ -98,7 +98,7 @@ def plain_notices(model, paragraph):
     words = [word for word in re.findall(r"[a-z]+|\d+", paragraph.lower()) if word not in ("the", "a", "an", "version")]
     grams = {*words, *map(" ".join, pairwise(words))}
     features = {number for number, gram in enumerate(model.vocabulary) if gram in grams}
-    odds = np.exp(model.intercepts + model.weights[list(features)].sum(axis=0))
+    odds = np.exp(model.intercepts + sum(own for number, own in enumerate(model.weights) if number in features))
     for family, own, templates in list(zip(model.families, odds, model.templates))[1:]:
         yield family, own / odds.sum(), max(len(features.intersection(pairs)) / len(pairs) for pairs in templates)
 
