@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brinkwatch.learning import clusters
 from brinkwatch.learning.logistic import holdout_report, score_holdout
-from brinkwatch.operators import monitoring, peers, ties, watchlists
+from brinkwatch.operators import monitoring, peers, stress, ties, watchlists
 from brinkwatch.operators.explanations import latest_explanations
 from brinkwatch.operators.splits import chronological_split
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import written
 from brinkwatch.settings import DEFAULTS, Settings
+from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
 
 
@@ -78,3 +79,12 @@ def news_contagion_scores(spark: SparkSession, data_dir: str, settings: Settings
 def issuer_risk_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, k: int = 5) -> DataFrame:
     """Sort issuers into peer groups by their typical return, volatility and drawdown."""
     return clusters.risk_clusters(Market(spark, data_dir, settings).factors, k)
+
+
+def stress_test_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store each issuer's score under every past month's conditions, and count the flagged per country and sector."""
+    market = Market(spark, data_dir, settings)
+    stressed = stress.stressed_scores(market.features, market.issuers, market.model)
+    return stress.stress_summary(Workspace(spark, out_dir).stressed_scores.store(stressed), settings.cutoff)

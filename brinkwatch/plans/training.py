@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinkwatch.learning import calibration, challenger, experiments, logistic
+from brinkwatch.functions.sql import literal
+from brinkwatch.learning import calibration, challenger, experiments, logistic, promotion
+from brinkwatch.learning.model import Model
 from brinkwatch.learning.moments import training_moments
 from brinkwatch.operators import splits
 from brinkwatch.operators.explanations import latest_explanations, with_scores
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import small_table
+from brinkwatch.runtime import small_table, written
 from brinkwatch.schemas import FEATURES
 from brinkwatch.settings import DEFAULTS, Settings
+from brinkwatch.sources.releases import Releases
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
 
+RETRAINED = "retrained"
+
 _MOMENTS = {
     "feature": "string",
     "feature_pos": "int",
@@ -118,3 +123,33 @@ def calibrate_scores(spark: SparkSession, data_dir: str, settings: Settings = DE
 def nonlinear_challenger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score the holdout with a random forest, to see whether the linear model leaves signal unused."""
     return challenger.forest_scores(Market(spark, data_dir, settings).training_split())
+
+
+def _with_model(models: DataFrame, name: str, model: Model) -> DataFrame:
+    named = model.to_table(models.sparkSession).selectExpr("*", f"{literal(name)} AS model_name")
+    return models.where(f"model_name != {literal(name)}").unionByName(named)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Retrain, compare all models on the holdout, and publish a release with the one that has earned it.
+
+    The model to beat goes by the name in the settings. It is the landed one of that name until ``out_dir`` has a
+    release, and from then on the one that serves there.
+    """
+    market, releases = Market(spark, data_dir, settings), Releases(Workspace(spark, out_dir))
+    labeled, serving, incumbent = written(market.labeled), releases.serving(), settings.model_name
+    split = logistic.training_split(labeled, settings.train_share)
+    to_beat = Model.from_rows(serving.model_rows().collect()) if serving else market.model
+    models = _with_model(market.landed.read("risk_models"), RETRAINED, logistic.fit_logistic(split.train))
+    models = _with_model(models, incumbent, to_beat)
+
+    decided = split.test.join(labeled.where("fwd_ret_30d IS NULL"), ["ticker", "date"], "anti")
+    comparison = promotion.compare_models(decided, models, incumbent)
+    winner = comparison.where("serving").first().model_name
+    if winner != incumbent:
+        fallback = models.where(f"model_name = {literal(incumbent)}")
+    else:
+        fallback = serving.stored.fallback_model.read_optional() if serving else None
+    return releases.publish(labeled, models, winner, fallback, comparison).stored.comparison.read()

@@ -165,6 +165,18 @@ SCORES: Schema = {
     "model_name": "string",
 }
 EXPLANATIONS: Schema = {"ticker": "string", "date": "date", "score": "double", **dict.fromkeys(CONTRIBUTIONS, "double")}
+MODEL_COMPARISON: Schema = {
+    "model_name": "string",
+    **dict.fromkeys(("n_rows", "n_tickers"), "bigint"),
+    **dict.fromkeys(("auc", "gain", "gain_se"), "double"),
+    "serving": "boolean",
+}
+STRESSED_SCORES: Schema = {
+    "ticker": "string",
+    "month": "date",
+    **dict.fromkeys(("country", "sector"), "string"),
+    **dict.fromkeys(("base_score", "stressed_score"), "double"),
+}
 
 WATCHLIST_MODELS: Schema = {"watchlist_id": "bigint", **MODEL}
 WATCHLIST_METRICS: Schema = {"watchlist_id": "bigint", "status": "string", **METRICS}

@@ -30,6 +30,12 @@ def count(spark: SparkSession, folder: str) -> int:
     return len(system.listStatus(location)) if system.exists(location) else 0
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, none if it is missing."""
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files under a folder."""
     system, location = _locate(spark, folder)

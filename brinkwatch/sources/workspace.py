@@ -27,11 +27,15 @@ class Workspace:
 
         self.model = Table(spark, str(model_dir or f"{root}/models/trained"), schemas.LANDED["risk_models"])
         self.country_models = Table(spark, f"{root}/models/by_country", schemas.COUNTRY_MODELS)
+        self.contenders = Table(spark, f"{root}/models/contenders", schemas.LANDED["risk_models"])
+        self.fallback_model = Table(spark, f"{root}/models/fallback", schemas.LANDED["risk_models"])
         self.scores = self.by_ticker("scores", schemas.SCORES, ["ticker"])
 
         self.metrics = Table(spark, f"{root}/reports/metrics", schemas.METRICS, "json")
         self.coefficients = Table(spark, f"{root}/reports/coefficients", schemas.COEFFICIENTS, "csv")
         self.explanations = Table(spark, f"{root}/reports/latest_explanations", schemas.EXPLANATIONS, "csv")
+        self.comparison = Table(spark, f"{root}/reports/model_comparison", schemas.MODEL_COMPARISON, "json")
+        self.stressed_scores = Table(spark, f"{root}/reports/stressed_scores", schemas.STRESSED_SCORES)
 
         self.news_export = Table(spark, f"{root}/exports/news", schemas.NEWS_EXPORT, "csv")
         self.watchlist_sheets = Table(spark, f"{root}/exports/watchlist_sheets", schemas.WATCHLIST_SHEETS)

@@ -16,6 +16,7 @@ FIXED_SIZES = {
 NEED_TRAINING_ROWS = {
     "fit_logistic",
     "nonlinear_challenger",
+    "retrain_and_promote",
     "run_all_stages",
     "source_ablation",
     "train_and_score",
