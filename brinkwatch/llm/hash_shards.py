@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brinkwatch.llm.batches import bytes_and_offsets, cut_bytes, mix, numbered, offsets_of
+from brinkwatch.llm.batches import bytes_and_offsets, cut_bytes, mix, numbered
 
 HASHES = {"low_gaps": pa.binary(), "high_gaps": pa.binary()}
 TALLIES = {"small": pa.binary(), "large": pa.binary()}

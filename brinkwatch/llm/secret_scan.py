@@ -42,6 +42,9 @@ _URL_USER = re.compile(r"://[^\s/:@]+:$")
 # A key may be only a part of a candidate: between its dots, or else between all its separators.
 _PARTS = [re.compile(rf"[A-Za-z0-9{joining}]{{{_SHORTEST_CANDIDATE},}}={{0,2}}") for joining in ("+/_-", "+")]
 
+# The short names with which a dotted candidate may begin, and which can announce a key as the text before it can.
+_LABELS = re.compile(rf"(?:[^.]{{0,{_SHORTEST_CANDIDATE - 1}}}\.)*+")
+
 # The lines of a key's body, after any header fields. In source code and JSON their ends are escaped or quoted.
 _LINE_GAP = r"""(?:\s\+(?=\s)|[\s"',]|\\++[rn])++"""
 _PRIVATE_KEY = re.compile(
@@ -163,7 +166,8 @@ def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> Iterator
     reported_until = 0
     for start, end, in_private_key in sorted(candidates, key=lambda candidate: (candidate[0], not candidate[2])):
         lead = text[max(reported_until, start - _REACH) : start].rpartition("\n")[2]
-        if start >= reported_until and (in_private_key or _SENSITIVE.search(lead) or _URL_USER.search(lead)):
+        is_announced = _SENSITIVE.search(f"{lead} {_LABELS.match(text, start, end)[0]}") or _URL_USER.search(lead)
+        if start >= reported_until and (in_private_key or is_announced):
             novelty = next((own for own in _novelties(text, start, end, meter) if own >= min_novelty), None)
             if novelty is not None:
                 reported_until = end

@@ -53,6 +53,7 @@ def test_only_incompressible_strings_in_a_sensitive_context_are_novel(spark):
         f"client.setPrivateKey('{KEY}'); retryWithKey('{KEY}')": [KEY, KEY],
         f"postgres://admin:{KEY}@db.example/main": [KEY],
         f"-----BEGIN RSA PRIVATE KEY-----\n{KEY}\n{KEY[::-1]}\n-----END RSA PRIVATE KEY-----": [f"{KEY}\n{KEY[::-1]}"],
+        f"vault.secret.{KEY}": [f"vault.secret.{KEY}"],
         f"the build is called {KEY}": [],
         f"the keyboard's author wrote {KEY}": [],
         f"auth key\n{KEY}": [],
