@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training: archiving, extraction, filtering, deduplication, tokenizing.
 
 Operators take DataFrames and read only the columns that they name, so further columns never interfere. A null text
-counts as an empty one, ids may be null, and a row that is given twice is answered twice. ``queries`` applies each
-operator to the tables of a folder.
+counts as an empty one, ids may be null, and a row that is given twice is answered twice. ``queries`` applies the
+operators to the tables of a folder.
 """

@@ -1,4 +1,4 @@
-"""Each corpus operator applied, with production settings, to the whole tables of a folder."""
+"""The corpus operators applied, with production settings, to the whole tables of a folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
