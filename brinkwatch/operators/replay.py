@@ -132,8 +132,8 @@ def month_end_scores(
     current = written(latest_scores(recent, last_dates, "date").join(last_dates, ["as_of", "date"], "semi"))
 
     # Only a zero divisor within reach can cost a series its last row. Those few are redone from their whole history.
-    zeroed = sized_for_join(written(monthly.where("price = 0").select("ticker").distinct()))
-    versions = versions.join(zeroed, "ticker", "semi")
+    zeroed = monthly.where("price = 0").select("ticker").distinct()
+    versions = written(_versions(monthly.join(zeroed, "ticker", "semi"), month_ends))
     at_risk = _within_reach(versions.where("price = 0"), month_ends).select("ticker", "number", "as_of").distinct()
     open_series = written(at_risk.join(current, ["as_of", "ticker"], "anti"))
     if open_series.isEmpty():

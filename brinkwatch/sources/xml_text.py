@@ -144,6 +144,7 @@ def _guarded(piece: str) -> str:
         WHEN startswith({piece}, '<![CDATA[') THEN concat('<', replace(substr({piece}, 2), '<', '<!'))
         WHEN {piece} RLIKE r'^<[^!?<>][^<>\x22\x27]*+[\x22\x27]'
             THEN regexp_replace({piece}, r'>(?!\z)|&(?:gt|#0*62|#x0*3[eE]);', '-')
+        WHEN NOT contains({piece}, '&lt;') AND NOT contains({piece}, '&#') THEN {piece}
         ELSE regexp_replace({piece}, r'&(?:lt|#0*60|#x0*3[cC]);', '$0!') END"""
 
 
