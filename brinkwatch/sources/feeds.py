@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 
 from brinkwatch.functions.dates import iso_time, mail_time
 from brinkwatch.functions.text import trimmed
-from brinkwatch.sources.xml_text import field_text, has_root, with_guarded_text, without_doctype
+from brinkwatch.sources.xml_text import field_text, has_root, with_exact_names, with_guarded_text, without_doctype
+
+_FIELDS = ("title", "link", "pubDate", "updated")
 
 # Every element is declared as a list, because a feed may repeat any of them.
-_ITEM = "struct<title: array<string>, link: array<string>, pubDate: array<string>, updated: array<string>>"
+_ITEM = f"struct<{', '.join(f'{name}: array<string>' for name in _FIELDS)}>"
 _DOCUMENT = f"channel array<struct<item: array<{_ITEM}>>>, _damage string"
 
 
@@ -19,11 +21,13 @@ def _field(name: str) -> str:
 def parse_feeds(responses: DataFrame) -> DataFrame:
     """Add ``items``: the items of all channels in document order, or null unless the payload is well-formed RSS.
 
-    Entities that the feed declares are expanded. A feed that uses an external one, which is never read, or whose
-    entities would multiply its size beyond the limits in ``xml_text``, counts as ill-formed.
+    Names are case-sensitive, and entities that the feed declares are expanded. A feed counts as ill-formed if it uses
+    an external entity, which is never read, if its entities would multiply its size beyond the limits in ``xml_text``,
+    or if it nests elements deeper than the thousand levels that Spark's reader accepts.
     """
     text = r"trim(LEADING '\uFEFF' FROM payload)"
-    is_rss, prepared = has_root(text, "rss"), with_guarded_text(without_doctype(text))
+    is_rss = has_root(text, "rss")
+    prepared = with_exact_names(with_guarded_text(without_doctype(text)), ("channel", "item", *_FIELDS))
     document = f"from_xml({prepared}, '{_DOCUMENT}', map('columnNameOfCorruptRecord', '_damage'))"
     items = "flatten(array_compact(coalesce(document.channel.item, array())))"
     return responses.selectExpr("*", f"IF({is_rss}, {document}, NULL) AS document").selectExpr(
@@ -37,7 +41,7 @@ def feed_entries(responses: DataFrame, limit: int | None = None) -> DataFrame:
     An item is dated by its ``pubDate``, failing that by its ``updated``, and otherwise stays undated.
     """
     items = "items" if limit is None else f"slice(items, 1, {limit})"
-    fields = (f"{_field(name)} AS {name}" for name in ("title", "link", "pubDate", "updated"))
+    fields = (f"{_field(name)} AS {name}" for name in _FIELDS)
     return (
         parse_feeds(responses.dropDuplicates(["response_id"]))
         .selectExpr("response_id", "ticker", "pulled_at", f"posexplode_outer({items}) AS (pos, item)")

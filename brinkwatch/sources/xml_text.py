@@ -1,10 +1,11 @@
 """Expressions that close the gaps between Spark's XML reader and a conforming parser.
 
-The reader ignores the entities that a document declares, neither names the root element nor looks past its end, and
-returns the tags inside a field as if they were text. All of that is settled on the document's text, inside the JVM.
+The reader ignores the entities that a document declares, neither names the root element nor looks past its end, matches
+names in any case, and returns the tags inside a field as if they were text. All of that is settled on the document's
+text, inside the JVM.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 # Expanding entities may make a document this many times as long, or this long if that is more. Parsers commonly set
 # these limits against documents that are built to explode.
@@ -12,18 +13,23 @@ MOST_GROWTH = 100
 ALWAYS_ALLOWED_BYTES = 8 << 20
 
 _QUOTED = r"\x22[^\x22]*+\x22|\x27[^\x27]*+\x27"
-_NAME = r"[\p{L}_:][\p{L}\p{M}\p{N}_:.-]*+"
+_NAME = r"[\p{L}_:][\p{L}\p{M}\p{N}\xB7_:.-]*+"
 _REMARK = r"<!--.*?-->|<\?.*?\?>"
 _CDATA = r"<!\[CDATA\[.*?\]\]>"
 _TAG = rf"</?{_NAME}(?:[^<>&\x22\x27]++|{_QUOTED})*+>"
 _CHARACTER_REFERENCE = r"&#(?:\d++|x\p{XDigit}++);"
 
 _ENTITY = rf"<!ENTITY\s++({_NAME})\s++({_QUOTED}|(?:SYSTEM|PUBLIC)(?:[^<>\x22\x27]++|{_QUOTED})*+)\s*+>"
+_PARAMETER_ENTITY = rf"\A<!ENTITY\s++%\s++({_NAME})\s++({_QUOTED})?"
 _OTHER_DECLARATION = rf"<!(?:ELEMENT|ATTLIST|NOTATION|ENTITY\s++%)\s(?:[^<>\x22\x27]++|{_QUOTED})*+>"
 _IN_DOCTYPE = rf"{_ENTITY}|{_OTHER_DECLARATION}|{_REMARK}|%{_NAME};|\s++"
 _DOCTYPE = rf"<!DOCTYPE\s(?:[^<>\[\x22\x27]++|{_QUOTED})*+(?:\[((?:{_IN_DOCTYPE})*+)\]\s*+)?>"
 _PROLOG = rf"(?s)\A((?:\s++|{_REMARK})*+){_DOCTYPE}"
 
+# Comments and processing instructions as the standard has them, for the places where the reader does not check them.
+_ALLOWED = r"[^\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_SOUND_REMARK = rf"<!--(?>{_ALLOWED}*?--)>|(?:\A<\?|<\?(?!(?i:xml)[\s?])){_NAME}(?:\s{_ALLOWED}*?)??\?>"
+
 _PREDEFINED = "'amp', 'lt', 'gt', 'quot', 'apos'"
 
 # Text that makes any document ill-formed.
@@ -78,10 +84,15 @@ def _safe_anywhere(piece: str) -> str:
     return f"IF(startswith({piece}, '<') OR contains({piece}, ']]>'), {piece}, {escaped})"
 
 
+def _unquoted(value: str) -> str:
+    """A declared value without its quotes, and with the characters that it refers to by number."""
+    pieces = _pieces(f"substr({value}, 2, length({value}) - 2)", _CHARACTER_REFERENCE, "[^&]++")
+    return _rewritten(pieces, _referenced_character)
+
+
 def _replacement(value: str) -> str:
     """What a reference to an entity with that declared value turns into. An external entity is never read."""
-    literal = _pieces(f"substr({value}, 2, length({value}) - 2)", _CHARACTER_REFERENCE, "[^&]++")
-    markup = _markup_pieces(_rewritten(literal, _referenced_character))
+    markup = _markup_pieces(_unquoted(value))
     internal = _let("markup", markup, f"IF({_stands_alone('markup')}, {_rewritten('markup', _safe_anywhere)}, NULL)")
     return f"coalesce(IF({value} RLIKE '^[A-Z]', NULL, {internal}), {_ILL_FORMED})"
 
@@ -103,26 +114,65 @@ def _entities(declarations: str) -> str:
     )
 
 
+def _one_level() -> str:
+    """The ``parts`` with each reference to the ``entities`` replaced once, or null if they would outgrow ``room``."""
+    number = "nullif(int(array_position(entities.references, part)), 0)"
+    size = f"aggregate(parts, 0L, (total, part) -> total + coalesce(element_at(sizes, {number}), octet_length(part)))"
+    level = f"flatten(transform(parts, part -> coalesce(element_at(entities.expansions, {number}), array(part))))"
+    return f"CASE WHEN NOT arrays_overlap(parts, entities.references) THEN parts WHEN {size} <= room THEN {level} END"
+
+
+def _given_entities(entities: str, body: str) -> str:
+    """The ``body``, in which ``_one_level`` replaces references to these entities."""
+    sizes = "transform(entities.expansions, expansion -> octet_length(array_join(expansion, '')))"
+    return _let("entities", entities, _let("sizes", sizes, body))
+
+
+def _parameter_entities(parts: str) -> str:
+    """Like ``_entities``, for those that stand for declarations. An external one is never read, and stands for none."""
+    name, value = (f"regexp_extract(entity, r'{_PARAMETER_ENTITY}', {group})" for group in (1, 2))
+    is_whole = rf"held RLIKE r'(?s)\A(?:{_IN_DOCTYPE})*+\z'"
+    expansion = _let("held", _unquoted(value), f"IF({is_whole}, {_pieces('held', _IN_DOCTYPE)}, array({_ILL_FORMED}))")
+    references = f"transform(declared, entity -> concat('%', {name}, ';'))"
+    return _let(
+        "declared",
+        f"filter({parts}, part -> part RLIKE r'{_PARAMETER_ENTITY}')",
+        f"named_struct('references', {references}, 'expansions', transform(declared, entity -> {expansion}))",
+    )
+
+
+def _spelled_out(declarations: str) -> str:
+    """The declarations with parameter entities put in, or null if those are broken, circular or outgrow ``room``.
+
+    A level may bring new parameter entities to light, so each looks for them afresh.
+    """
+    entities = _parameter_entities("parts")
+    step = f"IF(exists(parts, part -> startswith(part, '%')), {_given_entities(entities, _one_level())}, parts)"
+    is_broken = f"array_contains(parts, {_ILL_FORMED}) OR arrays_overlap(parts, {entities}.references)"
+    return f"""aggregate(
+        sequence(0, regexp_count({declarations}, 'ENTITY')),
+        {_pieces(declarations, _IN_DOCTYPE)},
+        (parts, unused) -> {step},
+        parts -> IF({is_broken}, NULL, array_join(parts, '')))"""
+
+
 def _expanded(body: str, declarations: str, most_bytes: str) -> str:
     """The body with references replaced level by level, or null before a level would outgrow ``most_bytes``.
 
     There are as many levels as entities. A reference that is left after them is part of a cycle, and the reader rejects
     it. Of two declarations of a name the first counts.
     """
-    number = "nullif(int(array_position(entities.references, part)), 0)"
-    sizes = "transform(entities.expansions, parts -> octet_length(array_join(parts, '')))"
-    size = f"aggregate(parts, 0L, (total, part) -> total + coalesce(element_at(sizes, {number}), octet_length(part)))"
-    level = f"flatten(transform(parts, part -> coalesce(element_at(entities.expansions, {number}), array(part))))"
-    step = f"CASE WHEN NOT arrays_overlap(parts, entities.references) THEN parts WHEN {size} <= room THEN {level} END"
-    parts = f"aggregate(entities.references, {_around_references(body)}, (parts, unused) -> {step})"
-    expanded = _let("room", most_bytes, _let("sizes", sizes, f"array_join({parts}, '')"))
-    return f"IF({_stands_alone(_markup_pieces(body))}, {_let('entities', _entities(declarations), expanded)}, NULL)"
+    parts = f"aggregate(entities.references, {_around_references(body)}, (parts, unused) -> {_one_level()})"
+    entities = _let("declarations", _spelled_out(declarations), _entities("declarations"))
+    expanded = _let("room", most_bytes, _given_entities(entities, f"array_join({parts}, '')"))
+    return f"IF({_stands_alone(_markup_pieces(body))}, {expanded}, NULL)"
 
 
 def without_doctype(text: str) -> str:
     """The document without its type declaration, and with the entities that it declares put in.
 
-    Entities may be of any length, hold markup and refer to each other. Only their total growth is limited.
+    Entities may be of any length, hold markup, refer to each other and be declared through parameter entities. Only
+    their total growth is limited.
     """
     body, declarations = f"regexp_replace({text}, r'{_PROLOG}', '$1 ')", f"regexp_extract({text}, r'{_PROLOG}', 2)"
     most_bytes = f"greatest({ALWAYS_ALLOWED_BYTES}L, {MOST_GROWTH}L * octet_length({text}))"
@@ -133,10 +183,18 @@ def without_doctype(text: str) -> str:
 
 
 def has_root(text: str, name: str) -> str:
-    """Whether the document is a single element of that name, if it is well-formed at all."""
-    not_elements = rf"(?s)<!\[CDATA\[.*?(?:\]\]>|\z)|{_REMARK}|{_DOCTYPE}"
-    one_element = rf"(?s)^\s*<{name}(?=[\s/>])[^>]*+(?:(?<=/)>|>(?>.*?</{name}\s*>))\s*\z"
-    return f"regexp_replace({text}, r'{not_elements}', '') RLIKE r'{one_element}'"
+    """Whether the document is a single element of that name, provided that its first element is well-formed.
+
+    Only white space, comments and processing instructions may follow it. Elements of the same name may stand inside.
+    """
+    # Remarks vanish, and a CDATA section shrinks to a word of text.
+    not_elements = rf"(?s)<!\[(CDATA)\[.*?(?:\]\]>|\z)|{_SOUND_REMARK}"
+    bare = f"regexp_replace(regexp_replace({text}, r'{_PROLOG}', ' '), r'{not_elements}', '$1')"
+    named = rf"{name}(?=[\s/>])(?:[^<>\x22\x27]++|{_QUOTED})*+"
+    enclosed = rf"(?s)\A\s*+<{named}(?:(?<=/)>|(?<!/)>.*</{name}\s*>)[ \t\r\n]*+\z"
+    tags = f"regexp_extract_all(bare, r'</?{named}>', 0)"
+    closes_last = _let("tags", tags, _stands_alone("slice(tags, 2, greatest(size(tags) - 2, 0))"))
+    return _let("bare", bare, f"bare RLIKE r'{enclosed}' AND {closes_last}")
 
 
 def _guarded(piece: str) -> str:
@@ -156,6 +214,15 @@ def with_guarded_text(text: str) -> str:
     return _rewritten(_pieces(text, r"(?:[^<]++|<[^!?<>][^<>\x22\x27]*+>)++", _CDATA, _REMARK, _TAG), _guarded)
 
 
+def with_exact_names(guarded: str, names: Sequence[str]) -> str:
+    """A document ``with_guarded_text`` in which no element differs from one of the names only in case.
+
+    Such an element gets an underscore after its name, as do those that it could then be mistaken for.
+    """
+    listed = "|".join(names)
+    return rf"regexp_replace({guarded}, r'</?+(?!(?:{listed})[\s/>])(?iu:{listed})_*+(?=[\s/>])', '$0_')"
+
+
 def field_text(field: str) -> str:
     """All the text inside a field that was read from a document ``with_guarded_text``."""
     return f"regexp_replace({field}, '(<)!|<[^>]*>', '$1')"

@@ -210,6 +210,55 @@ def test_random_entities_and_nested_tags_match_a_strict_parser(spark, tmp_path):
     assert 0.5 < sum(map(bool, found)) / len(found) < 0.95
 
 
+def test_names_are_case_sensitive_and_the_root_may_recur_inside(spark, tmp_path):
+    expected = {
+        rss("<item><Title>no</Title><title>yes</title><LINK>no</LINK></item>"): ["yes"],
+        rss("<Item><title>no</title></Item>", "<item><TITLE/></item>"): [""],
+        rss("<item><Title>mismatched</Title_></item>"): [],
+        "<rss><Channel><item><title>no</title></item></Channel></rss>": [],
+        titled("<![CDATA[<Title>]]>&lt;Link> <Title>inner</Title>"): ["<Title><Link> inner"],
+        titled("a <rss>b<rss/></rss> <rss v='/>'>c</rss>", "next"): ["a b c", "next"],
+        titled("&a·b;", declared="<!ENTITY a·b 'dotted'>"): ["dotted"],
+    }
+    assert titles_by_response(spark, tmp_path, list(expected)) == list(expected.values())
+
+
+def test_what_surrounds_the_root_is_judged_as_by_a_strict_parser(spark, tmp_path):
+    sound = ["", "\n", "<!-- </rss> -->", "<!---->", "<?note?>", "<?xml-stylesheet href='a'?>"]
+    doubtful = ["<?xml version='1.0'?>", "<!DOCTYPE rss>", "<![CDATA[]]>", "<!-- a -- b -->", "<!-- \x01 -->", "<? ?>"]
+    extras = [*sound, *doubtful, "\f", "x", "<rss/>", "<rss></rss>", "<rss>", "</rss>", "<other/>"]
+    payloads = [before + titled("t") + after for before in extras for after in extras]
+    payloads += [titled("t") + first + second for first in extras for second in extras]
+    assert sum(map(bool, titles_by_response(spark, tmp_path, payloads))) == (2 * len(sound) + 2) * len(sound)
+
+
+def test_parameter_entities_declare_further_entities(spark, tmp_path):
+    (tmp_path / "outside.dtd").write_text("<!ENTITY a 'never read'>")
+    names = """<!ENTITY % names "<!ENTITY a 'Acme'>">"""
+    tower = "".join(f"<!ENTITY % t{floor + 1} '{f'&#37;t{floor};' * 200}'>" for floor in range(9))
+    expected = {
+        f"{names}%names;": "Acme",
+        f"{names}%names;<!ENTITY a 'second'>": "Acme",
+        f"{names}<!ENTITY a 'first'>%names;": "first",
+        f"{names}<!ENTITY % outer '&#37;names;'>%outer;": "Acme",
+        """<!ENTITY % outer "<!ENTITY &#37; inner '<!ENTITY a &#34;deep&#34;>'>">%outer;%inner;""": "deep",
+        f"{names}<!-- %names; --><!ENTITY a '&#37;names;'>": "%names;",
+        f"<!ENTITY % far SYSTEM '{tmp_path.as_uri()}/outside.dtd'>%far;": None,
+        names: None,
+        f"{names}%names;<!ENTITY % cut '<!ENTITY b'>%cut;": None,
+        f"{names}%names;<!ENTITY % loop '&#37;loop;'>%loop;": None,
+        f"{names}%names;<!ENTITY % t0 '<!-- ha -->'>{tower}%t9;": None,
+    }
+    land(tmp_path, "feed_responses", as_responses(titled("&a;", declared=declared) for declared in expected))
+    found = dict(tuples(ingest.feed_entries(spark, tmp_path), "response_id", "title"))
+    assert [found.get(number) for number in range(len(expected))] == list(expected.values())
+
+
+def test_a_feed_too_deep_for_the_reader_is_salvaged(spark):
+    deep = rss(f"<item>{'<x>' * 1001}{'</x>' * 1001}<title>kept</title></item>")
+    assert [row["title"] for row in salvaged(spark, deep)] == ["kept"]
+
+
 def test_salvage_is_not_misled_by_sources_comments_or_cdata(spark):
     payloads = [
         "<feed><entry><source><title>Feed name</title></source><title>Story</title></entry></feed>",
