@@ -36,22 +36,35 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _SENSITIVE_STEMS = "pass|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie"
 _SENSITIVE = re.compile(rf"(?i:(?:{_SENSITIVE_STEMS})(?:word|wd|phrase|orization)?s?)(?![a-z])", re.ASCII)
 _SHORTEST_CANDIDATE = 16
-_CANDIDATE = re.compile(rf"(?!\.|(?<=\\)[nrt])[A-Za-z0-9+/_.-]{{{_SHORTEST_CANDIDATE},}}(?<!\.)={{0,2}}")
+
+# JSON may escape the slashes of a key, and a URL its slashes, plus signs and padding.
+_CANDIDATE = re.compile(
+    rf"""(?=[A-Za-z0-9+/_.%\\-]{{{_SHORTEST_CANDIDATE}}}) (?!\.|(?<=\\)[nrt])
+         ( (?: \.*+ (?:[A-Za-z0-9+/_-]++|\\/|%2[BFbf]) )++ ) (?:=|%3[Dd]){{0,2}}""",
+    re.VERBOSE,
+)
 _URL_USER = re.compile(r"://[^\s/:@]+:$")
 
+# A line end after which a value is still to come, and what stands between the strings of a list or of a concatenation.
+_VALUE_FOLLOWS = re.compile(r"""(?:[:=(\[\\]|[>|]-?)[\t\r\x20]*+\n[\s"'-]*+\Z""")
+_NEXT_STRING = re.compile(r"""["'][\s,+]++["']|["']?[\t\r\x20]*+\n\s*+-\x20++["']?""")
+
 # A key may be only a part of a candidate: between its dots, or else between all its separators.
 _PARTS = [re.compile(rf"[A-Za-z0-9{joining}]{{{_SHORTEST_CANDIDATE},}}={{0,2}}") for joining in ("+/_-", "+")]
 
 # The short names with which a dotted candidate may begin, and which can announce a key as the text before it can.
 _LABELS = re.compile(rf"(?:[^.]{{0,{_SHORTEST_CANDIDATE - 1}}}\.)*+")
 
-# The lines of a key's body, after any header fields. In source code and JSON their ends are escaped or quoted.
-_LINE_GAP = r"""(?:\s\+(?=\s)|[\s"',]|\\++[rn])++"""
+# The lines of a key's body, after any header fields. In source code, JSON and HTML their ends are escaped, quoted or
+# tags, and in comments and mail replies each line begins with a mark.
+_LINE_MARKS = r"(?:[\t\x20]*+(?:[#>*;]++|(?://++|--)(?=\s)))*+"
+_LINE_GAP = rf"""(?:\s\+(?=\s)|(?:\n|\\++[rn]|<br\x20?/?>){_LINE_MARKS}|[\s"',])++"""
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
 _PRIVATE_KEY = re.compile(
     rf"""-----BEGIN\ [A-Z0-9\ ]*PRIVATE\ KEY(?:\ BLOCK)?-----
-         (?:{_LINE_GAP} [A-Za-z-]++:\ [^\n\\]*+)*+ (?:{_LINE_GAP})?
-         ( [A-Za-z0-9+/=]{{{_SHORTEST_CANDIDATE},}}+ (?:{_LINE_GAP} [A-Za-z0-9+/=]{{{_SHORTEST_CANDIDATE},}}+)*+
-           (?: (?:{_LINE_GAP} [A-Za-z0-9+/=]++){{1,2}} (?=(?:{_LINE_GAP})?-----END) )? )""",
+         (?:{_LINE_GAP} [A-Za-z-]++:\ (?:(?!-----|<br)[^\n\\])*+)*+ (?:{_LINE_GAP})?
+         ( {_BASE64}{{{_SHORTEST_CANDIDATE},}}+ (?:{_LINE_GAP} {_BASE64}{{{_SHORTEST_CANDIDATE},}}+)*+
+           (?: (?:{_LINE_GAP} {_BASE64}++){{1,2}} (?=(?:{_LINE_GAP})?-----END) )? )""",
     re.VERBOSE,
 )
 
@@ -158,16 +171,25 @@ def _novelties(text: str, start: int, end: int, meter: NoveltyMeter) -> Iterator
     return (meter.novelty(text, *place) for place in dict.fromkeys([(start, end), *parts]))
 
 
+def _is_announced(text: str, start: int, end: int, reported_until: int) -> bool:
+    """Whether a candidate stands in a sensitive context. A sensitive word is used up by the secret after it."""
+    since = max(reported_until, start - 3 * _REACH)
+    if 0 < since == reported_until and _NEXT_STRING.fullmatch(text, since, start):
+        return True
+    lead = _VALUE_FOLLOWS.sub(" ", text[since:start])[-_REACH:].rpartition("\n")[2]
+    return bool(_SENSITIVE.search(f"{lead} {_LABELS.match(text, start, end)[0]}") or _URL_USER.search(lead))
+
+
 def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> Iterator[Span]:
-    """Private key bodies, and strings that follow a sensitive word on their line or a user name in a URL."""
-    bodies = [match.span(1) for match in _PRIVATE_KEY.finditer(text)]
-    candidates = [(*span, True) for span in bodies] + [(*match.span(), False) for match in _CANDIDATE.finditer(text)]
-    # A sensitive word is used up by the secret that it announces.
+    """Private key bodies, and strings that follow a sensitive word, a user name in a URL or a secret in a list.
+
+    The sensitive word stands on the string's line, or on the line before if that ends where its value should begin.
+    """
+    bodies = [(*match.span(1), True) for match in _PRIVATE_KEY.finditer(text)]
+    strings = [(*match.span(), False) for match in _CANDIDATE.finditer(text) if len(match[1]) >= _SHORTEST_CANDIDATE]
     reported_until = 0
-    for start, end, in_private_key in sorted(candidates, key=lambda candidate: (candidate[0], not candidate[2])):
-        lead = text[max(reported_until, start - _REACH) : start].rpartition("\n")[2]
-        is_announced = _SENSITIVE.search(f"{lead} {_LABELS.match(text, start, end)[0]}") or _URL_USER.search(lead)
-        if start >= reported_until and (in_private_key or is_announced):
+    for start, end, in_private_key in sorted(bodies + strings, key=lambda candidate: (candidate[0], not candidate[2])):
+        if start >= reported_until and (in_private_key or _is_announced(text, start, end, reported_until)):
             novelty = next((own for own in _novelties(text, start, end, meter) if own >= min_novelty), None)
             if novelty is not None:
                 reported_until = end

@@ -6,7 +6,9 @@ import json
 import random
 import re
 import string
+import time
 from statistics import fmean
+from urllib.parse import quote
 
 import pytest
 
@@ -111,11 +113,47 @@ def test_private_keys_are_masked_whole_however_they_are_quoted(spark):
         lambda key: f"{head}\n{key}\n{foot}".replace("\n", '\\n" +\r\n    "'),
         lambda key: f"{head}\n{fields}\n\n{key}\n{foot}",
         lambda key: f"{head}\n{key}\nthe rest was cut off",
+        lambda key: json.dumps(f"{head}\n{key}\n{foot}").replace("/", "\\/"),
+        *(
+            lambda key, line_end=line_end: f"\n{head}\n{fields}\n\n{key}\n{foot}".replace("\n", line_end)
+            for line_end in ("\n# ", "\n  // ", "\n * ", "\n-- ", "\r\n> > ", "<br>", "<br />\n")
+        ),
     ]
     masked = secret_scan.redact_secrets(documents(spark, enumerate(form(body) for form in forms)))
     assert [row.text for row in masked.orderBy("doc_id").collect()] == [form("[SECRET]") for form in forms]
 
 
+def test_keys_on_the_next_line_and_in_lists_are_masked(spark):
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(string.ascii_letters + string.digits, k=40)) for _ in range(3)]
+    secret = [
+        "api_key:\n  {}",
+        f'"client_secret":\r\n{" " * 40}"{{}}"',
+        "SECRET_KEY = (\n    '{}'\n    '{}'\n)",
+        "auth: >-\n  {}",
+        "export AUTH=\\\n  {}",
+        "<key>\n  {}\n</key>",
+        "keys = ['{}', '{}', '{}', 'your_production_value']",
+        "keys:\n  - {}\n  - '{}'\n  - {}",
+    ]
+    harmless = ["auth:\n  build: {}", "builds = ['{}', '{}']", "', '{}'", "The key is lost.\n{}"]
+    docs = documents(spark, enumerate(form.format(*keys) for form in secret + harmless))
+    expected = [form.replace("{}", "[SECRET]") for form in secret] + [form.format(*keys) for form in harmless]
+    assert [row.text for row in secret_scan.redact_secrets(docs).orderBy("doc_id").collect()] == expected
+
+
+def test_keys_with_escaped_characters_are_found_whole(spark):
+    keys = [base64.b64encode(random.Random(seed).randbytes(64)).decode() for seed in range(100)]
+    for escaped in ([key.replace("/", "\\/") for key in keys], [quote(key, safe="") for key in keys]):
+        assert share_found_whole(spark, [announced(key, seed) for seed, key in enumerate(escaped)]) >= 0.97
+
+
+def test_a_line_full_of_key_headers_is_not_read_again_for_each():
+    started = time.process_time()
+    assert not secret_scan._PRIVATE_KEY.search("-----BEGIN PRIVATE KEY----- a: " * 50_000)
+    assert time.process_time() - started < 10
+
+
 def test_novelty_is_the_ratio_of_two_marginal_sizes():
     meter, text = secret_scan.NoveltyMeter([]), f"{prose(1, 30)} {{}} {prose(2, 30)}"
 
