@@ -107,7 +107,7 @@ class _Blocks:
     def matches(self, places: np.ndarray, lags: np.ndarray, room: np.ndarray, backwards: bool) -> np.ndarray:
         """How many words in a row, from ``places`` on or before them and at most ``room``, recur ``lags`` later."""
         matched = np.zeros_like(places)
-        for level, names in reversed(list(enumerate(self._names))):
+        for level, names in reversed(list(enumerate(self._names[: int(room.max(initial=0)).bit_length()]))):
             width = 1 << level
             tried = np.flatnonzero(matched + width <= room)
             firsts = places[tried] + (-matched[tried] - width if backwards else matched[tried])
@@ -129,9 +129,11 @@ def _scan_lags(codes: np.ndarray, segments: Segments, min_length: int) -> np.nda
         scans, steps = unfolded((lengths[owners] - lags) // strides)
         anchors = bounds[owners[scans]] + (steps + 1) * strides[scans] - 1
         hit = words[anchors] == words[anchors + lags[scans]]
-        anchors, owners, lags = anchors[hit], owners[scans[hit]], lags[scans[hit]]
+        anchors, owners, lags, strides = anchors[hit], owners[scans[hit]], lags[scans[hit]], strides[scans[hit]]
 
-        starts = anchors - blocks.matches(anchors, lags, anchors - bounds[owners], backwards=True)
+        # A match that reaches back to the anchor before it is left to that one, so a long loop is extended once a lag.
+        behind = blocks.matches(anchors, lags, np.minimum(strides, anchors - bounds[owners]), backwards=True)
+        anchors, owners, lags, starts = np.stack([anchors, owners, lags, anchors - behind])[:, behind < strides]
         ends = anchors + lags + blocks.matches(anchors, lags, bounds[owners + 1] - anchors - lags, backwards=False)
         runs = np.column_stack([origins[starts], origins[ends - 1] + 1, lags])
         found.append(runs[ends - starts >= np.maximum(min_length, 2 * lags)])
