@@ -209,6 +209,8 @@ def _scan(batch: pa.Array, meter: NoveltyMeter, min_novelty: float) -> Iterator[
 def common_identifiers(docs: DataFrame, size: int = 2000, min_documents: int = 3) -> list[str]:
     """The ``size`` camel-case and snake-case names that occur in the most documents, the commonest last."""
     compound = r"(?<![A-Za-z0-9_])[A-Za-z][a-z]{1,15}+(?:[_A-Z][a-z]{2,15}+){1,7}(?![A-Za-z0-9_])"
+    # Every such name has a joint, which is far quicker to look for, and which prose rarely has.
+    docs = docs.where(text_of().rlike(f"[_{string.ascii_uppercase}](?<=[a-z].)[a-z]{{2}}"))
     names = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(text_of(), F.lit(compound), 0))).alias("name"))
     counted = names.groupBy("name").count().where(F.col("count") >= min_documents)
     return [row.name for row in reversed(counted.orderBy(F.desc("count"), "name").take(size))]
