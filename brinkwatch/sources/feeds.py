@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame
 
 from brinkwatch.functions.dates import iso_time, mail_time
 from brinkwatch.functions.text import trimmed
-from brinkwatch.sources.xml_text import field_text, has_root, with_exact_names, with_guarded_text, without_doctype
+from brinkwatch.sources.xml_text import (
+    field_text,
+    has_root,
+    read_document,
+    with_exact_names,
+    with_guarded_text,
+    without_doctype,
+)
 
 _FIELDS = ("title", "link", "pubDate", "updated")
 
 # Every element is declared as a list, because a feed may repeat any of them.
 _ITEM = f"struct<{', '.join(f'{name}: array<string>' for name in _FIELDS)}>"
-_DOCUMENT = f"channel array<struct<item: array<{_ITEM}>>>, _damage string"
+_DOCUMENT = f"channel array<struct<item: array<{_ITEM}>>>"
+
+# The root, a channel, an item and a field.
+_LEVELS = 4
 
 
 def _field(name: str) -> str:
@@ -21,17 +31,17 @@ def _field(name: str) -> str:
 def parse_feeds(responses: DataFrame) -> DataFrame:
     """Add ``items``: the items of all channels in document order, or null unless the payload is well-formed RSS.
 
-    Names are case-sensitive, and entities that the feed declares are expanded. A feed counts as ill-formed if it uses
-    an external entity, which is never read, if its entities would multiply its size beyond the limits in ``xml_text``,
-    or if it nests elements deeper than the thousand levels that Spark's reader accepts.
+    Names are case-sensitive, entities that the feed declares are expanded, and elements may have any depth and any
+    attributes. A feed counts as ill-formed if it uses an external entity, which is never read, or if its entities would
+    multiply its size beyond the limits in ``xml_text``.
     """
     text = r"trim(LEADING '\uFEFF' FROM payload)"
     is_rss = has_root(text, "rss")
     prepared = with_exact_names(with_guarded_text(without_doctype(text)), ("channel", "item", *_FIELDS))
-    document = f"from_xml({prepared}, '{_DOCUMENT}', map('columnNameOfCorruptRecord', '_damage'))"
+    document = read_document(prepared, _DOCUMENT, _LEVELS)
     items = "flatten(array_compact(coalesce(document.channel.item, array())))"
     return responses.selectExpr("*", f"IF({is_rss}, {document}, NULL) AS document").selectExpr(
-        *responses.columns, f"IF(document IS NOT NULL AND document._damage IS NULL, {items}, NULL) AS items"
+        *responses.columns, f"IF(document IS NOT NULL, {items}, NULL) AS items"
     )
 
 

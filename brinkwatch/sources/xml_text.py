@@ -1,8 +1,8 @@
 """Expressions that close the gaps between Spark's XML reader and a conforming parser.
 
 The reader ignores the entities that a document declares, neither names the root element nor looks past its end, matches
-names in any case, and returns the tags inside a field as if they were text. All of that is settled on the document's
-text, inside the JVM.
+names in any case, limits depth and attributes, and returns the tags inside a field as if they were text. All of that is
+settled on the document's text, inside the JVM.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +12,10 @@ from collections.abc import Callable, Sequence
 MOST_GROWTH = 100
 ALWAYS_ALLOWED_BYTES = 8 << 20
 
+# Spark's reader takes no more levels of elements or attributes of an element than this, and no longer attribute value.
+_MOST_READ = 1000
+_LONGEST_VALUE_READ = 1 << 19
+
 _QUOTED = r"\x22[^\x22]*+\x22|\x27[^\x27]*+\x27"
 _NAME = r"[\p{L}_:][\p{L}\p{M}\p{N}\xB7_:.-]*+"
 _REMARK = r"<!--.*?-->|<\?.*?\?>"
@@ -223,6 +227,80 @@ def with_exact_names(guarded: str, names: Sequence[str]) -> str:
     return rf"regexp_replace({guarded}, r'</?+(?!(?:{listed})[\s/>])(?iu:{listed})_*+(?=[\s/>])', '$0_')"
 
 
+def _may_exceed_reader(text: str) -> str:
+    """False only for a document that is too small to meet any of the reader's limits."""
+    many = (f"regexp_count({text}, '{mark}') >= {_MOST_READ}" for mark in ("</", "="))
+    return f"(octet_length({text}) >= {_LONGEST_VALUE_READ} OR {' OR '.join(many)})"
+
+
+def _without_attributes(piece: str) -> str:
+    """A tag loses its attributes, provided that they are well-formed. Any other piece stays as it is."""
+    space, legal = r"[ \t\r\n]", r"\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}"
+    reference = rf"&(?:amp|lt|gt|quot|apos);|{_CHARACTER_REFERENCE}"
+    values = (rf"{quote}(?:[{legal}&&[^<&{quote}]]++|{reference})*+{quote}" for quote in (r"\x22", r"\x27"))
+    attribute = rf"{space}++({_NAME}){space}*+={space}*+(?:{'|'.join(values)})"
+    names = f"regexp_extract_all({piece}, r'{attribute}', 1)"
+    references = f"array_distinct(regexp_extract_all({piece}, r'{_CHARACTER_REFERENCE}', 0))"
+    is_sound = rf"""{piece} RLIKE r'\A<{_NAME}(?:{attribute})*+{space}*+/?>\z'
+        AND {_let("names", names, "size(names) = size(array_distinct(names))")}
+        AND forall({references}, named -> {_referenced_character("named")} RLIKE r'\A[{legal}]\z')"""
+    bare = f"concat(regexp_extract({piece}, r'^<{_NAME}', 0), IF(endswith({piece}, '/>'), '/>', '>'))"
+    return f"IF(startswith({piece}, '<') AND contains({piece}, '=') AND {is_sound}, {bare}, {piece})"
+
+
+def _by_depth(tags: str, closing: bool) -> str:
+    """The ``depth``, ``place`` and ``piece`` of the opening or the closing ones among the tags, in that order.
+
+    A depth follows from a tag's rank among all tags and among those of its own kind, so no running sum is needed.
+    """
+    ranked = f"transform({tags}, (tag, rank) -> named_struct('rank', rank, 'place', tag.place, 'piece', tag.piece))"
+    chosen = f"filter({ranked}, tag -> startswith(tag.piece, '</') = {closing})"
+    depth = "tag.rank - 2 * own" if closing else "2 * own - tag.rank + 1"
+    placed = f"named_struct('depth', {depth}, 'place', tag.place, 'piece', tag.piece)"
+    return f"sort_array(transform({chosen}, (tag, own) -> {placed}))"
+
+
+def simplified(text: str, levels: int) -> str:
+    """The document within the reader's limits: without attributes, and with elements below ``levels`` dissolved.
+
+    All text stays inside the same elements of the upper levels, and an ill-formed document stays ill-formed. For that
+    the tags are matched here: at each depth, the names must close in the order in which they open.
+    """
+    placed = f"named_struct('depth', 0, 'place', place, 'piece', {_without_attributes('piece')})"
+    pieces = f"transform({_markup_pieces(text)}, (piece, place) -> {placed})"
+    is_paired = "part.piece RLIKE '^<[^!?]' AND NOT endswith(part.piece, '/>')"
+    named = f"tag -> concat(tag.depth, ' ', regexp_extract(tag.piece, r'^</?({_NAME})'))"
+    is_matched = rf"""transform(opening, {named}) = transform(closing, {named})
+        AND forall(closing, tag -> tag.piece RLIKE r'\A</{_NAME}\s*+>\z')"""
+    emptied = r"regexp_replace(part.piece, r'(?s)\A</?(.*)>\z', '<$1/>')"
+    parts = f"""transform(
+        concat(opening, closing, filter(pieces, part -> NOT ({is_paired}))),
+        part -> named_struct('place', part.place, 'piece', IF(part.depth > {levels}, {emptied}, part.piece)))"""
+    body = f"IF({is_matched}, array_join(sort_array({parts}).piece, ''), {_ILL_FORMED})"
+    body = _let("opening", _by_depth("tags", closing=False), _let("closing", _by_depth("tags", closing=True), body))
+    return _let("pieces", pieces, _let("tags", f"filter(pieces, part -> {is_paired})", body))
+
+
+def read_document(prepared: str, schema: str, levels: int) -> str:
+    """The struct of the ``schema``, which reaches ``levels`` deep, or null if the document is ill-formed.
+
+    Only a large document that the reader refuses is ``simplified`` and read a second time.
+    """
+    fields = f"{schema}, _damage string"
+    text = f"IF(is_retry, {simplified('prepared', levels)}, prepared)"
+    is_sound = "(found IS NOT NULL AND found._damage IS NULL)"
+    attempt = f"""IF(
+        is_retry AND ({is_sound} OR NOT {_may_exceed_reader("prepared")}),
+        found,
+        from_xml({text}, '{fields}', map('columnNameOfCorruptRecord', '_damage')))"""
+    attempts = f"""aggregate(
+        array(false, true),
+        CAST(NULL AS struct<{fields}>),
+        (found, is_retry) -> {attempt},
+        found -> IF({is_sound}, found, NULL))"""
+    return _let("prepared", prepared, attempts)
+
+
 def field_text(field: str) -> str:
     """All the text inside a field that was read from a document ``with_guarded_text``."""
     return f"regexp_replace({field}, '(<)!|<[^>]*>', '$1')"

@@ -268,3 +268,39 @@ def test_salvage_is_not_misled_by_sources_comments_or_cdata(spark):
     found = salvage_entries(table(spark, LANDED["feed_responses"], as_responses(payloads)))
     expected = [(0, 1, "Story"), (1, 1, "An <item> &amp; more"), (2, 1, "Société &bogus;"), (2, 2, "Next")]
     assert tuples(found, "response_id", "entry_pos", "title") == expected
+
+
+def nested(depth, inside):
+    return f"{'<b>' * depth}{inside}{'</b>' * depth}"
+
+
+def test_no_depth_and_no_attributes_cost_a_feed_its_items(spark, tmp_path):
+    many = " ".join(f"a{number}='{number}'" for number in range(1500))
+    picture = f"<img src='data:image/png;base64,{'QUJD' * 200_000}'/>"
+    expected = {titled(nested(depth, "x<br/>"), "next"): ["x", "next"] for depth in (*range(993, 1003), 20_000)}
+    expected |= {f"<rss><channel><item/>{nested(depth, '<br/>')}</channel></rss>": [""] for depth in range(996, 1001)}
+    expected |= {
+        titled("<i>a " * 2000 + "z</i>" * 2000): ["a " * 2000 + "z" * 2000],
+        titled("&deep;", declared=f"<!ENTITY deep '{nested(1200, 'declared')}'>"): ["declared"],
+        titled(f"a<i {many}>b</i>"): ["ab"],
+        titled(f"a{picture}b"): ["ab"],
+        titled(f"<i {many} a7='again'/>"): [],
+        titled(nested(1200, "<i><u></i></u>")): [],
+        titled(nested(1200, "<i></i k='1'>")): [],
+        titled(nested(1200, "<i k='&#0;'/>")): [],
+        titled(nested(1200, "<i k='&z;'/>")): [],
+    }
+    assert titles_by_response(spark, tmp_path, list(expected)) == list(expected.values())
+
+
+def test_random_damage_to_a_very_deep_feed_is_rejected_exactly_when_a_strict_parser_rejects_it(spark, tmp_path):
+    chance = random.Random(7)
+    whole = """a <i k='v&amp;&#65;' l="w">&lt; <![CDATA[<b>]]><!-- <u> --><title>c</title> <br /></i >\nd"""
+    payloads = []
+    for _ in range(300):
+        start = chance.randrange(len(whole))
+        patch = chance.choice(["", "", "<", ">", "&", "/", " ", "x", '"', "=", "]]>", "</i>", "<i>", " k='x'"])
+        damaged = whole[:start] + patch + whole[start + chance.choice([0, 1, 7]) :]
+        payloads.append(chance.choice([titled(nested(1000, damaged)), titled(damaged, nested(1000, "deep"))]))
+    found = titles_by_response(spark, tmp_path, payloads)
+    assert 0.1 < sum(map(bool, found)) / len(found) < 0.9
