@@ -9,7 +9,8 @@ one of its senders. That block alone credits the n-gram to its suffix and to its
 This gives the counts of distinct neighbours that Kneser-Ney needs, without ever shuffling the words of an n-gram.
 
 For scoring, blocks ask the shards about their n-grams, a task maps each shard into memory and answers, and the blocks
-interpolate. Blocks take turns in waves, so that questions and answers need far less disk than the model.
+interpolate. Blocks take turns in waves, so that questions and answers need far less disk than the model. The model's
+own texts need not ask: their tallies name the same n-grams, so the shards can answer while they add up.
 """
 
 import json
@@ -40,7 +41,7 @@ _PARCEL = pa.schema(_ADDRESS | hash_shards.HASHES | hash_shards.TALLIES)
 
 # What a shard knows of its n-grams as a whole. ``n_1`` to ``n_4`` of them have the counts 1 to 4.
 _SUMMARY = ("n_grams", "total", "occurrences", "n_1", "n_2", "n_3", "n_4")
-_COUNTED = pa.schema([*_PARCEL, *(pa.field(name, pa.int64()) for name in _SUMMARY)])
+_COUNTED = pa.schema([*_PARCEL, *(pa.field(name, pa.int64()) for name in _SUMMARY), pa.field("kind", pa.string())])
 
 _SCORES = pa.schema(
     dict.fromkeys(["doc_id", "n_tokens", "n_known"], pa.int64()) | dict.fromkeys(["unigram_score", "score"], "double")
@@ -79,11 +80,11 @@ class LanguageModel:
 
 
 def _table(schema: pa.Schema, n_rows: int, **columns) -> pa.Table:
-    """A table with a plain number repeated in every row, and with nulls for the columns that are not given."""
+    """A table with a plain value repeated in every row, and with nulls for the columns that are not given."""
 
     def column(field: pa.Field) -> pa.Array:
         values = columns.get(field.name)
-        return pa.repeat(pa.scalar(values, field.type), n_rows) if isinstance(values, int | None) else values
+        return pa.repeat(pa.scalar(values, field.type), n_rows) if isinstance(values, int | str | None) else values
 
     return pa.table([column(field) for field in schema], schema)
 
@@ -116,32 +117,45 @@ def _send_tallies(order: int, highest: int, n_shards: int, stored: pa.Table, gra
     return _parcels(stored, order, n_shards, *Block(stored).tallies(order, granted))
 
 
-def _add_up(parcels: pa.Table) -> pa.Table:
-    """The grants for each parcel of one shard, and the shard's own n-grams and summary as a parcel without a block."""
-    hashes, bounds = hash_shards.unpack_hashes(parcels)
-    sent = hash_shards.unpack_tallies(parcels, 1).reshape(len(hashes), -1)
-    hashes, origins = sorted_hashes(hashes)
-    firsts = np.flatnonzero(opens_group(hashes))
-    running = sent.take(origins, axis=0)
+def _sums(parcels: pa.Table, origins: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The parcels' tallies, taken in the order of ``origins`` and added up from each of the ``firsts`` to the next."""
+    running = hash_shards.unpack_tallies(parcels, 1).reshape(len(origins), -1).take(origins, axis=0)
     np.cumsum(running, axis=0, out=running)
-    tallies = running.take(np.append(firsts[1:], len(hashes)) - 1, axis=0)
+    tallies = running.take(np.append(firsts[1:], len(origins)) - 1, axis=0)
     tallies[1:] -= tallies[:-1]
-    granted = np.zeros((len(hashes), 1), np.int64)
-    granted.put(origins[firsts], tallies[:, 0])
+    return tallies
+
+
+def _add_up(parcels: pa.Table, answering: bool) -> pa.Table:
+    """One ``shard`` with its n-grams and summary, and for each of its parcels the ``grants`` and maybe ``answers``."""
+    hashes, bounds = hash_shards.unpack_hashes(parcels)
+    hashes, origins = sorted_hashes(hashes)
+    firsts = np.flatnonzero(is_first := opens_group(hashes))
+    tallies = _sums(parcels, origins, firsts)
+    replies = {"grants": np.zeros((len(hashes), 1), np.int64)}
+    replies["grants"].put(origins[firsts], tallies[:, 0])
+    if answering:
+        numbers = np.empty_like(origins)
+        numbers[origins] = np.cumsum(is_first) - 1
+        replies["answers"] = tallies.take(numbers, axis=0)
 
     address = {name: parcels[name] for name in _ADDRESS}
-    grants = _table(_COUNTED, len(parcels), **address, **hash_shards.pack_tallies(granted, bounds))
+    replied = [
+        _table(_COUNTED, len(parcels), kind=kind, **address, **hash_shards.pack_tallies(values, bounds))
+        for kind, values in replies.items()
+    ]
     whole, counts = np.array([0, len(firsts)]), tallies[:, 0]
     summary = len(counts), counts.sum(), tallies[:, -1].sum(), *np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
     shard = _table(
         _COUNTED,
         1,
+        kind="shard",
         shard=address["shard"][:1],
         **hash_shards.pack_hashes(hashes[firsts], whole),
         **hash_shards.pack_tallies(tallies, whole),
         **dict(zip(_SUMMARY, map(int, summary))),
     )
-    return pa.concat_tables([grants, shard])
+    return pa.concat_tables([*replied, shard])
 
 
 def _with_replies(blocks: DataFrame, replies: DataFrame | None, compute, schema: pa.Schema) -> DataFrame:
@@ -157,32 +171,41 @@ def _with_replies(blocks: DataFrame, replies: DataFrame | None, compute, schema:
     return together.applyInArrow(lambda stored, own: compute(stored, own), from_arrow_schema(schema))
 
 
-def _count_order(sent: DataFrame, n_shards: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The shards that the parcels add up to, and their grants. One write commits both, so they always agree."""
+@dataclass(frozen=True)
+class _Counted:
+    """The rows of ``_add_up`` for the n-grams of one length. They stay on disk until ``storage`` is closed."""
+
+    rows: DataFrame
+    storage: ExitStack
+
+    @property
+    def shards(self) -> DataFrame:
+        return self.rows.where("kind = 'shard'")
+
+    def replies(self, kind: str) -> DataFrame:
+        return self.rows.where(F.col("kind") == kind).select(*_ADDRESS, *hash_shards.TALLIES)
+
+    def summary(self) -> Row:
+        return self.shards.agg(*(F.sum(name).alias(name) for name in _SUMMARY)).fillna(0).first()
+
+
+def _count_order(sent: DataFrame, n_shards: int, answering: bool, storage: ExitStack) -> _Counted:
+    """The shards that the parcels add up to, and their replies. One write commits both, so they always agree."""
+    path = f"{storage.enter_context(short_lived_folder(sent.sparkSession))}/rows"
     by_shard = sent.repartitionById(n_shards, "shard").groupBy("shard")
-    counted = by_shard.applyInArrow(_add_up, from_arrow_schema(_COUNTED))
-    counted = counted.withColumn("kind", F.expr("IF(block IS NULL, 'shard', 'grants')"))
-    counted.write.parquet(f"{folder}/rows", partitionBy="kind", compression="zstd")
-    stored = sent.sparkSession.read.schema(counted.schema).parquet(f"{folder}/rows")
-    grants = stored.where("kind = 'grants'").select("block", "shard", *hash_shards.TALLIES)
-    return stored.where("kind = 'shard'"), grants
-
-
-def _store_ngrams(corpus: Corpus, order: int, n_shards: int, folder: str) -> list[Row]:
-    """Count and store the n-grams of every length, and return a summary for each, the single tokens' first."""
-    spark, grants, counted, summaries = corpus.blocks.sparkSession, None, [], []
-    with shuffles_released(spark), ExitStack() as on_failure:
-        for length in range(order, 0, -1):
-            sent = _with_replies(corpus.blocks, grants, partial(_send_tallies, length, order, n_shards), _PARCEL)
-            until_stored = on_failure.enter_context(ExitStack())
-            shards, grants = _count_order(sent, n_shards, until_stored.enter_context(short_lived_folder(spark)))
-            counted.append((length, shards, until_stored))
-        # The compressed shards are unfolded last, each length making room for the next.
-        for length, shards, until_stored in counted:
-            with until_stored:
-                summaries.insert(0, shards.agg(*(F.sum(name).alias(name) for name in _SUMMARY)).fillna(0).first())
-                hash_shards.write_shards(shards, f"{folder}/ngrams/order={length}")
-    return summaries
+    counted = by_shard.applyInArrow(lambda parcels: _add_up(parcels, answering), from_arrow_schema(_COUNTED))
+    counted.write.parquet(path, partitionBy="kind", compression="zstd")
+    return _Counted(sent.sparkSession.read.schema(counted.schema).parquet(path), storage)
+
+
+def _count(corpus: Corpus, order: int, n_shards: int, answering: bool, storage: ExitStack) -> dict[int, _Counted]:
+    """Count the n-grams of every length, the longest first."""
+    grants, counted = None, {}
+    for length in range(order, 0, -1):
+        sent = _with_replies(corpus.blocks, grants, partial(_send_tallies, length, order, n_shards), _PARCEL)
+        counted[length] = _count_order(sent, n_shards, answering, storage.enter_context(ExitStack()))
+        grants = counted[length].replies("grants")
+    return counted
 
 
 def _smoothing(summaries: list[Row]) -> Smoothing:
@@ -193,6 +216,31 @@ def _smoothing(summaries: list[Row]) -> Smoothing:
     return Smoothing(discounts, [tokens.total, tokens.n_1, tokens.n_2, n_more], tokens.occurrences)
 
 
+def _fit(
+    docs: DataFrame | Corpus, order: int, folder: str | None, scoring: bool
+) -> tuple[LanguageModel, DataFrame | None]:
+    if order < 1:
+        raise ValueError("order must be at least 1")
+    spark, scored = (docs.blocks if isinstance(docs, Corpus) else docs).sparkSession, None
+    folder = (folder or scratch_folder(spark)).rstrip("/")
+    with shuffles_released(spark), ExitStack() as storage:
+        with _as_corpus(docs) as corpus:
+            n_needed = math.ceil(corpus.n_tokens / corpus.sizing.shard_tokens)
+            n_shards = max(spark.sparkContext.defaultParallelism, n_needed)
+            counted = _count(corpus, order, n_shards, scoring, storage) if corpus.n_tokens else {}
+            summaries = [counted[length].summary() for length in sorted(counted)]
+            smoothing = _smoothing(summaries or [Row(**dict.fromkeys(_SUMMARY, 0))] * order)
+            if scoring:
+                replies = [own.replies("answers") for own in counted.values()]
+                scored = _scores(corpus.blocks, reduce(DataFrame.unionByName, replies) if replies else None, smoothing)
+        # The compressed shards are unfolded last, when the blocks are gone, each length making room for the next.
+        for length, own in counted.items():
+            with own.storage:
+                hash_shards.write_shards(own.shards, f"{folder}/ngrams/order={length}")
+    files.write_marker(spark, f"{folder}/model.json", json.dumps({"n_shards": n_shards, **asdict(smoothing)}))
+    return LanguageModel(folder, n_shards, smoothing), scored
+
+
 def fit_language_model(docs: DataFrame | Corpus, order: int = ORDER, folder: str | None = None) -> LanguageModel:
     """Count all n-grams of every row's whole ``text`` up to ``order``, and store them in a new ``folder``.
 
@@ -201,17 +249,14 @@ def fit_language_model(docs: DataFrame | Corpus, order: int = ORDER, folder: str
     text longer than a block is a block of its own, and columns other than ``doc_id`` and ``text`` are ignored. No rows
     give a model without tokens. Without a folder the model lasts as long as the application.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
-    with _as_corpus(docs) as corpus:
-        spark = corpus.blocks.sparkSession
-        folder = (folder or scratch_folder(spark)).rstrip("/")
-        n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(corpus.n_tokens / corpus.sizing.shard_tokens))
-        nothing = [Row(**dict.fromkeys(_SUMMARY, 0))] * order
-        summaries = _store_ngrams(corpus, order, n_shards, folder) if corpus.n_tokens else nothing
-    model = LanguageModel(folder, n_shards, _smoothing(summaries))
-    files.write_marker(spark, f"{folder}/model.json", json.dumps({"n_shards": n_shards, **asdict(model.smoothing)}))
-    return model
+    return _fit(docs, order, folder, scoring=False)[0]
+
+
+def fit_and_score(
+    docs: DataFrame | Corpus, order: int = ORDER, folder: str | None = None
+) -> tuple[LanguageModel, DataFrame]:
+    """``fit_language_model``, and ``score_texts`` of the same rows under it, without shuffling their n-grams twice."""
+    return _fit(docs, order, folder, scoring=True)
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
@@ -261,6 +306,11 @@ def _interpolate(smoothing: Smoothing, stored: pa.Table, answers: pa.Table) -> p
     return _table(_SCORES, len(block.doc_ids), doc_id=block.doc_ids, **block.scores(smoothing, tallies_of_order))
 
 
+def _scores(blocks: DataFrame, answers: DataFrame | None, smoothing: Smoothing) -> DataFrame:
+    scored = written(_with_replies(blocks, answers, partial(_interpolate, smoothing), _SCORES))
+    return scored.selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
+
+
 def score_texts(docs: DataFrame | Corpus, model: LanguageModel) -> DataFrame:
     """For every row its ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score``, ``score`` and ``perplexity``.
 
@@ -272,7 +322,7 @@ def score_texts(docs: DataFrame | Corpus, model: LanguageModel) -> DataFrame:
     model without tokens all scores are 0. Null and repeated ids pass through, other columns are ignored, and no rows
     give none.
     """
-    interpolate, n_counted, scored = partial(_interpolate, model.smoothing), model.smoothing.n_tokens, []
+    n_counted, scored = model.smoothing.n_tokens, []
     with _as_corpus(docs) as corpus, shuffles_released(spark := corpus.blocks.sparkSession):
         sources = hash_shards.shard_sources(spark, f"{model.folder}/ngrams") if n_counted else None
         n_tokens, sizing = max(1, corpus.n_tokens), corpus.sizing
@@ -280,5 +330,5 @@ def score_texts(docs: DataFrame | Corpus, model: LanguageModel) -> DataFrame:
         n_lanes = math.ceil(n_tokens / (n_waves * model.n_shards * sizing.shard_tokens))
         for wave in (corpus.blocks.where(f"turn % {n_waves} = {number}") for number in range(n_waves)):
             answers = None if sources is None else _answers(wave, model, sources, n_lanes)
-            scored.append(written(_with_replies(wave, answers, interpolate, _SCORES)))
-    return reduce(DataFrame.unionByName, scored).selectExpr("*", "pow(10, -score / n_tokens) AS perplexity")
+            scored.append(_scores(wave, answers, model.smoothing))
+    return reduce(DataFrame.unionByName, scored)

@@ -157,9 +157,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count a trigram model on six sevenths of the documents, and give every document's probability and perplexity."""
     docs = read_table(spark, data_dir, "documents")
-    with language_model.tokenized(docs.where(f"NOT ({UNCOUNTED})")) as counted:
-        model = language_model.fit_language_model(counted)
-        scored = language_model.score_texts(counted, model)
+    model, scored = language_model.fit_and_score(docs.where(f"NOT ({UNCOUNTED})"))
     return scored.unionByName(language_model.score_texts(docs.where(UNCOUNTED), model)).selectExpr(
         "doc_id",
         f"{UNCOUNTED} AS held_out",

@@ -6,7 +6,14 @@ import zlib
 import pytest
 
 from brinkwatch.llm import hash_shards, queries
-from brinkwatch.llm.language_model import Sizing, fit_language_model, load_language_model, score_texts, tokenized
+from brinkwatch.llm.language_model import (
+    Sizing,
+    fit_and_score,
+    fit_language_model,
+    load_language_model,
+    score_texts,
+    tokenized,
+)
 from tests.llm import plain
 from tests.llm.support import documents, odd_documents, store_folder
 from tests.support import landed_table
@@ -45,6 +52,14 @@ def test_scores_match_a_model_over_tuples_of_words(spark, order, sizing):
     assert_scores(scored.drop("perplexity"), rows, expected)
 
 
+@pytest.mark.parametrize("order, sizing", [(1, Sizing()), (4, Sizing(block_bytes=3000, shard_tokens=6000))])
+def test_texts_that_are_scored_while_they_are_counted_get_the_same_scores(spark, order, sizing):
+    rows = [*enumerate(chained_texts(1, 300)), *odd_documents()]
+    with tokenized(documents(spark, rows), sizing) as corpus:
+        _, scored = fit_and_score(corpus, order)
+    assert_scores(scored.drop("perplexity"), rows, plain.KneserNey((text for _, text in rows), order))
+
+
 def test_the_probabilities_after_any_context_add_up_to_one():
     model = plain.KneserNey(chained_texts(1, 300), 3)
     assert all(own != [0, 0.5, 1, 1.5] for own in model.discounts[1:])
