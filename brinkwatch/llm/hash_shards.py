@@ -47,9 +47,10 @@ class Shard(NamedTuple):
 
 def cut_by_shard(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The shards that ascending hashes fall into, and where each one's hashes begin and the last one's end."""
-    shards = ((hashes >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
-    firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-    return shards[firsts], np.append(firsts, len(hashes))
+    lowest = ((np.arange(n_shards, dtype=np.uint64) << 32) + (n_shards - 1)) // n_shards << 32
+    bounds = np.append(np.searchsorted(hashes, lowest), len(hashes))
+    shards = np.flatnonzero(np.diff(bounds))
+    return shards.astype(np.int32), np.append(bounds[shards], len(hashes))
 
 
 def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -63,7 +64,8 @@ def _joined(parcels: pa.Table, column: str, kind: np.dtype | str) -> tuple[np.nd
 
 def pack_hashes(hashes: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
     """The ``HASHES`` columns of the parcels between consecutive ``bounds``, none of which may be empty."""
-    gaps = np.diff(hashes, prepend=np.uint64(0)).astype("<u8", copy=False)
+    gaps = np.empty(len(hashes), "<u8")
+    np.subtract(hashes[1:], hashes[:-1], out=gaps[1:])
     gaps[bounds[:-1]] = hashes[bounds[:-1]]
     return {name: _cut(gaps.view(_GAP)[name], bounds) for name in _GAP.names}
 
@@ -73,8 +75,9 @@ def unpack_hashes(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     (low, bounds), (high, _) = (_joined(parcels, name, _GAP[name]) for name in _GAP.names)
     gaps = np.empty(len(low), _GAP)
     gaps["low_gaps"], gaps["high_gaps"] = low, high
-    sums = np.cumsum(gaps.view("<u8"))
-    return sums - np.repeat(np.append(np.uint64(0), sums[bounds[1:-1] - 1]), np.diff(bounds)), bounds
+    steps = gaps.view("<u8")
+    steps[bounds[1:-1]] -= np.add.reduceat(steps, bounds[:-1])[:-1]
+    return np.cumsum(steps, out=steps), bounds
 
 
 def pack_tallies(tallies: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
@@ -87,10 +90,10 @@ def pack_tallies(tallies: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]
 
 
 def unpack_tallies(parcels: pa.Table, width: int) -> np.ndarray:
-    """The rows of ``width`` tallies of all parcels, one after another."""
-    small, _ = _joined(parcels, "small", "u1")
-    values = small.astype(np.int64)
-    values[small == _ESCAPE] = _joined(parcels, "large", "<i8")[0]
+    """The rows of ``width`` tallies of all parcels, one after another, in a type that holds any sum of them."""
+    (small, _), (large, _) = _joined(parcels, "small", "u1"), _joined(parcels, "large", "<i8")
+    values = small.astype(np.int32 if _ESCAPE * len(small) + large.sum() < 1 << 31 else np.int64)
+    values[small == _ESCAPE] = large
     return values.reshape(-1, width)
 
 

@@ -96,7 +96,7 @@ class Grams(NamedTuple):
 
     def spread(self, of_gram: np.ndarray, elsewhere: float = 0) -> np.ndarray:
         """For each place, the value of the n-gram that ends there."""
-        return np.append(of_gram, elsewhere)[self.numbers]
+        return np.append(of_gram, elsewhere).take(self.numbers)
 
 
 def opens_group(ascending: np.ndarray) -> np.ndarray:
@@ -127,11 +127,11 @@ class Block:
 
     def _hashes(self, order: int) -> np.ndarray:
         """The hash of the n-gram that ends at each place, or 0 where it would reach back past a start mark."""
-        hashes = tokens = self._vocabulary[self._codes]
-        for _ in range(order - 1):
-            hashes = np.roll(hashes, 1)
+        tokens = self._vocabulary.take(self._codes)
+        hashes = np.roll(tokens, order - 1)
+        for n_back in reversed(range(order - 1)):
             hashes *= _MULTIPLIER
-            hashes += tokens
+            hashes[n_back:] += tokens[: -n_back or None]
         for n_before in range(order - 1):
             hashes[self._places_after(n_before)] = 0
         return hashes
@@ -147,6 +147,11 @@ class Block:
         n_missing = np.searchsorted(ascending, np.uint64(1))
         return ascending[n_missing:], places[n_missing:], opens_group(ascending[n_missing:])
 
+    def _first_places(self, order: int) -> np.ndarray:
+        """For each n-gram of that order, one place at which it ends."""
+        _, places, is_first = self._sorted(order)
+        return places.compress(is_first)
+
     def grams(self, order: int) -> Grams:
         """The n-grams of that order."""
         ascending, places, is_first = self._sorted(order)
@@ -169,14 +174,17 @@ class Block:
         if granted is None:
             return grams.hashes, np.column_stack(2 * occurrences)
 
-        _, places, is_first = self._sorted(order + 1)
-        counts = np.zeros(len(self._codes), np.int64)
-        counts[places.compress(is_first)] = granted
+        counts = np.zeros(len(self._codes), granted.dtype)
+        counts[self._first_places(order + 1)] = granted
         ends = np.flatnonzero(counts)
         counts, openings = counts[ends], self._places_after(order - 1) if order > 1 else ends[:0]
-        context = [grams.count(ends.compress(chosen) - 1) for chosen in (counts == 1, counts == 2, counts > 2)]
-        columns = [grams.count(np.append(ends, openings)), grams.count(ends - 1, counts), *context, *occurrences]
-        return grams.hashes, np.column_stack(columns)
+        tallies = np.empty((len(grams.hashes), 1 + len(_CONTEXT)), granted.dtype)
+        tallies[:, 0] = grams.count(np.append(ends, openings))
+        contexts = np.subtract(ends, 1, out=ends)
+        tallies[:, 1] = grams.count(contexts, counts)
+        for column, chosen in enumerate((counts == 1, counts == 2, counts > 2), 2):
+            tallies[:, column] = grams.count(contexts.compress(chosen))
+        return grams.hashes, np.column_stack([tallies, *occurrences]) if occurrences else tallies
 
     def scores(self, smoothing: Smoothing, tallies_of_order: Callable[[int], np.ndarray]) -> dict[str, np.ndarray]:
         """The columns of each text's scores. ``tallies_of_order`` gives the model's tallies of the block's n-grams."""
@@ -194,13 +202,16 @@ class Block:
         scale, fallback = context_weights(np.array(smoothing.empty_context), 1)
         for order, discounts in enumerate(smoothing.discounts, 1):
             grams, tallies = self.grams(order), tallies_of_order(order)
-            discounted = tallies[:, 0] - np.array([0, *discounts]).take(tallies[:, 0], mode="clip")
-            probability = grams.spread(discounted) * scale + fallback * probability
+            scale *= grams.spread(tallies[:, 0] - np.array([0, *discounts]).take(tallies[:, 0], mode="clip"))
+            probability *= fallback
+            probability += scale
+            del scale, fallback
             if order == 1:
                 add_one = (tallies[:, -1] + 1) / (smoothing.n_tokens + smoothing.n_distinct + 1)
                 columns["n_known"] = over_tokens(grams.spread(tallies[:, -1] > 0))
                 columns["unigram_score"] = over_tokens(grams.spread(np.log10(add_one)))
             if order < smoothing.order:
-                weights = context_weights(tallies[:, 1 : 1 + len(_CONTEXT)], order + 1)
-                scale, fallback = (np.roll(grams.spread(weight, 1), 1) for weight in weights)
+                context = tallies[:, 1 : 1 + len(_CONTEXT)]
+                scale, fallback = (np.roll(grams.spread(own, 1), 1) for own in context_weights(context, order + 1))
+                del grams, tallies, context
         return columns | {"score": over_tokens(np.log10(probability))}

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from brinkwatch.llm import hash_shards, kneser_ney
 from brinkwatch.llm.batches import map_slices, sorted_hashes
 from brinkwatch.llm.kneser_ney import Block, Smoothing, opens_group, tally_names
-from brinkwatch.llm.tables import bucketed, texts
+from brinkwatch.llm.tables import bucketed, evenly_keyed, texts
 from brinkwatch.runtime import scratch_folder, short_lived_folder, shuffles_released, written
 from brinkwatch.sources import files
 
@@ -94,9 +94,9 @@ def tokenized(docs: DataFrame, sizing: Sizing = Sizing()) -> Iterator[Corpus]:
     """Tokenize documents once for any number of fits and scorings inside the block."""
     with short_lived_folder(docs.sparkSession) as folder:
         blocks = map_slices(texts(docs), kneser_ney.tokenize, kneser_ney.BLOCK, size=sizing.block_bytes)
-        blocks = blocks.selectExpr("*", "monotonically_increasing_id() AS block")
         # Turns rise from block to block and from task to task, which deals the blocks evenly into waves.
-        stored = bucketed(blocks.selectExpr("*", f"spark_partition_id() + block % {1 << 33} AS turn"), "block", folder)
+        blocks = blocks.selectExpr("*", f"spark_partition_id() + monotonically_increasing_id() % {1 << 33} AS turn")
+        stored = bucketed(evenly_keyed(blocks, "block"), "block", folder)
         yield Corpus(stored, stored.agg(F.sum("n_tokens")).first()[0] or 0, sizing)
 
 
@@ -120,7 +120,7 @@ def _send_tallies(order: int, highest: int, n_shards: int, stored: pa.Table, gra
 def _sums(parcels: pa.Table, origins: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     """The parcels' tallies, taken in the order of ``origins`` and added up from each of the ``firsts`` to the next."""
     running = hash_shards.unpack_tallies(parcels, 1).reshape(len(origins), -1).take(origins, axis=0)
-    np.cumsum(running, axis=0, out=running)
+    np.cumsum(running, axis=0, dtype=running.dtype, out=running)
     tallies = running.take(np.append(firsts[1:], len(origins)) - 1, axis=0)
     tallies[1:] -= tallies[:-1]
     return tallies
@@ -132,11 +132,12 @@ def _add_up(parcels: pa.Table, answering: bool) -> pa.Table:
     hashes, origins = sorted_hashes(hashes)
     firsts = np.flatnonzero(is_first := opens_group(hashes))
     tallies = _sums(parcels, origins, firsts)
-    replies = {"grants": np.zeros((len(hashes), 1), np.int64)}
+    hashes = hashes[firsts]
+    replies = {"grants": np.zeros((len(origins), 1), tallies.dtype)}
     replies["grants"].put(origins[firsts], tallies[:, 0])
     if answering:
-        numbers = np.empty_like(origins)
-        numbers[origins] = np.cumsum(is_first) - 1
+        numbers = np.empty(len(origins), np.int32)
+        numbers[origins] = np.cumsum(is_first, dtype=np.int32) - 1
         replies["answers"] = tallies.take(numbers, axis=0)
 
     address = {name: parcels[name] for name in _ADDRESS}
@@ -151,7 +152,7 @@ def _add_up(parcels: pa.Table, answering: bool) -> pa.Table:
         1,
         kind="shard",
         shard=address["shard"][:1],
-        **hash_shards.pack_hashes(hashes[firsts], whole),
+        **hash_shards.pack_hashes(hashes, whole),
         **hash_shards.pack_tallies(tallies, whole),
         **dict(zip(_SUMMARY, map(int, summary))),
     )

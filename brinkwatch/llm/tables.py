@@ -11,6 +11,8 @@ from brinkwatch.operators.joins import sized_for_join
 from brinkwatch.runtime import scratch_folder, written
 from brinkwatch.schemas import Schema, ddl
 
+_GOLDEN = (5**0.5 - 1) / 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table, such as ``documents`` or ``pages``, from the Parquet file or folder of that name."""
@@ -38,12 +40,29 @@ def join_on_row_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     return docs.join(keys, row_key() == keys["key"], how)
 
 
+def _n_buckets(spark: SparkSession) -> int:
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    return min(int(spark.conf.get(setting)) for setting in limits)
+
+
+def evenly_keyed(rows: DataFrame, key: str) -> DataFrame:
+    """Give each of a few large rows a 64-bit ``key`` of its own, such that ``bucketed`` deals them out evenly.
+
+    Left to chance, the fullest bucket would get several times its share. So neighbouring tasks aim at neighbouring
+    buckets, each moves on by the golden section, and a row tries keys until one hashes to the bucket that it aims at.
+    """
+    n_buckets = _n_buckets(rows.sparkSession)
+    aim = f"pmod(shiftright({key}, 33) + bigint({key} % {1 << 33} * {_GOLDEN * n_buckets}D), {n_buckets})"
+    tried = f"transform(sequence(0, {8 * n_buckets}), attempt -> xxhash64({key}, attempt))"
+    chosen = f"coalesce(get(filter({tried}, own -> pmod(hash(own), {n_buckets}) = {aim}), 0), {key})"
+    return rows.withColumn(key, F.monotonically_increasing_id()).withColumn(key, F.expr(chosen))
+
+
 def bucketed(rows: DataFrame, key: str, folder: str | None = None) -> DataFrame:
     """Store rows in a shared folder in hash buckets of ``key``, so that a join on it shuffles only its other side."""
     spark, name = rows.sparkSession, f"brinkwatch_{uuid.uuid4().hex}"
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    n_buckets = min(int(spark.conf.get(setting)) for setting in limits)
-    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{folder or scratch_folder(spark)}/rows")
+    path = f"{folder or scratch_folder(spark)}/rows"
+    rows.write.bucketBy(_n_buckets(spark), key).saveAsTable(name, "parquet", path=path)
     stored = spark.table(name)
     # The catalog is needed only to pass the bucketing on to the plan. Dropping an external table leaves its files.
     spark.sql(f"DROP TABLE {name}")

@@ -2,7 +2,10 @@
 
 import random
 import zlib
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from brinkwatch.llm import hash_shards, queries
@@ -14,6 +17,7 @@ from brinkwatch.llm.language_model import (
     score_texts,
     tokenized,
 )
+from brinkwatch.llm.tables import evenly_keyed
 from tests.llm import plain
 from tests.llm.support import documents, odd_documents, store_folder
 from tests.support import landed_table
@@ -110,3 +114,18 @@ def test_the_query_never_counts_the_held_out_documents(spark, small_dir):
     assert_scores(scored.select("doc_id", "n_tokens", "n_known", "base_score", "score"), rows, expected)
     assert {row.doc_id for row in scored.where("held_out").collect()} == held_out
     assert scored.select("train_tokens").distinct().collect() == [(expected.occurrences.total(),)]
+
+
+@pytest.mark.parametrize("n_tasks", [1, 8])
+def test_blocks_are_dealt_evenly_to_the_buckets(spark, n_tasks):
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = evenly_keyed(spark.range(64 * n_buckets, numPartitions=n_tasks), "block")
+    rows = keyed.selectExpr("block", f"pmod(hash(block), {n_buckets}) AS bucket").collect()
+    assert len({row.block for row in rows}) == len(rows)
+    assert max(Counter(row.bucket for row in rows).values()) <= 67
+
+
+def test_tallies_whose_sum_outgrows_32_bits_are_added_up_exactly():
+    tallies = np.array([[2**31 - 300], [299], [1]])
+    unpacked = hash_shards.unpack_tallies(pa.table(hash_shards.pack_tallies(tallies, np.array([0, 1, 3]))), 1)
+    assert unpacked.sum(dtype=unpacked.dtype) == 2**31
