@@ -1,6 +1,8 @@
 """Working on many texts at once inside a task, in pieces small enough to bound its memory."""
 
+import ctypes
 import math
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice, pairwise
@@ -23,6 +25,20 @@ _IS_ALPHANUMERIC = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in ran
 # The multipliers of the SplitMix64 generator.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The numbers of two settings of mallopt(3).
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
+
+
+def reuse_freed_memory() -> None:
+    """Have this worker keep up to 256 MB of freed arrays for the next ones, for as long as it lives.
+
+    The GNU allocator otherwise returns large arrays to the system, which has to map and clear their pages anew for
+    every block. Other allocators are left as they are.
+    """
+    if platform.libc_ver()[0] == "glibc":
+        for setting, n_bytes in ((_M_TRIM_THRESHOLD, 256 << 20), (_M_MMAP_THRESHOLD, 32 << 20)):
+            ctypes.CDLL(None).mallopt(setting, n_bytes)
+
 
 def chunks(items: Iterator, size: int) -> Iterator[list]:
     """The items in lists of ``size``, of which the last may be shorter."""

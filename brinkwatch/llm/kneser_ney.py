@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from brinkwatch.llm.batches import hashes_of, offsets_of, pack, sorted_hashes, split_words, unpack
+from brinkwatch.llm.batches import hashes_of, offsets_of, pack, reuse_freed_memory, sorted_hashes, split_words, unpack
 
 BLOCK = {"doc_ids": "array<bigint>", "n_tokens": "bigint"} | dict.fromkeys(["lengths", "vocabulary", "codes"], "binary")
 
@@ -69,6 +69,7 @@ class Smoothing:
 
 def tokenize(docs: pa.RecordBatch) -> dict:
     """One ``BLOCK`` row for these texts. Their tokens are the words between white space, with A-Z lowered."""
+    reuse_freed_memory()
     words = split_words(pc.ascii_lower(docs["text"]))
     # Words are numbered as they first appear, so a first appearance needs no number, which compresses better.
     codes = np.where(np.diff(np.maximum.accumulate(words.codes), prepend=-1), 0, words.codes + len(_MARKS))
@@ -108,6 +109,7 @@ class Block:
     """The texts of one ``BLOCK`` row, each between its marks, as one row of places."""
 
     def __init__(self, stored: pa.Table) -> None:
+        reuse_freed_memory()
         self.doc_ids = stored["doc_ids"][0].values
         self._vocabulary = np.frombuffer(stored["vocabulary"][0].as_py(), "<u8")
         n_words, codes = (unpack(stored[name][0].as_buffer()) for name in ("lengths", "codes"))

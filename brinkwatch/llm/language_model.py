@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from brinkwatch.llm import hash_shards, kneser_ney
-from brinkwatch.llm.batches import map_slices, sorted_hashes
+from brinkwatch.llm.batches import map_slices, reuse_freed_memory, sorted_hashes
 from brinkwatch.llm.kneser_ney import Block, Smoothing, opens_group, tally_names
 from brinkwatch.llm.tables import bucketed, evenly_keyed, texts
 from brinkwatch.runtime import scratch_folder, short_lived_folder, shuffles_released, written
@@ -128,6 +128,7 @@ def _sums(parcels: pa.Table, origins: np.ndarray, firsts: np.ndarray) -> np.ndar
 
 def _add_up(parcels: pa.Table, answering: bool) -> pa.Table:
     """One ``shard`` with its n-grams and summary, and for each of its parcels the ``grants`` and maybe ``answers``."""
+    reuse_freed_memory()
     hashes, bounds = hash_shards.unpack_hashes(parcels)
     hashes, origins = sorted_hashes(hashes)
     firsts = np.flatnonzero(is_first := opens_group(hashes))
