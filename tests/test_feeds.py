@@ -254,9 +254,11 @@ def test_parameter_entities_declare_further_entities(spark, tmp_path):
     assert [found.get(number) for number in range(len(expected))] == list(expected.values())
 
 
-def test_a_feed_too_deep_for_the_reader_is_salvaged(spark):
+def test_a_very_deep_feed_is_read_when_sound_and_salvaged_when_cut_off(spark, tmp_path):
     deep = rss(f"<item>{'<x>' * 1001}{'</x>' * 1001}<title>kept</title></item>")
-    assert [row["title"] for row in salvaged(spark, deep)] == ["kept"]
+    payloads = [deep, deep.replace("</channel></rss>", "")]
+    assert titles_by_response(spark, tmp_path, payloads) == [["kept"], []]
+    assert [(row["response_id"], row["title"]) for row in salvaged(spark, *payloads)] == [(1, "kept")]
 
 
 def test_salvage_is_not_misled_by_sources_comments_or_cdata(spark):
