@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinkwatch.runtime import checkpointed
@@ -11,6 +11,19 @@ from brinkwatch.runtime import checkpointed
 BROADCAST_ROWS = 500_000
 BROADCAST_TEXT_BYTES = 32 << 20
 ROWS_PER_TASK = 1_000_000
+SORTED_ROWS_PER_TASK = 500_000
+
+_COUNTING_BUCKETS = 1 << 14
+_SIEVE_WORDS = 1 << 19
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks, in whole waves of the cores, can sort that many rows without spilling.
+
+    Spark sizes tasks by compressed bytes, and a price history takes many times those in memory.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(-(-n_rows // (cores * SORTED_ROWS_PER_TASK)), 1)
 
 
 def _fits_broadcast(known: DataFrame, limit: int | None = None) -> bool:
@@ -38,6 +51,14 @@ def hot_keys(counts: DataFrame, keys: Sequence[str], rows_per_task: int | None =
     return sized_for_join(hot) if hot.count() else None
 
 
+def hot_keys_among(rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> DataFrame | None:
+    """The ``hot_keys`` of uncounted rows. Keys are shuffled for counting only if a hash bucket of them overflows."""
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), _COUNTING_BUCKETS)).count()
+    if (buckets.agg(F.max("count")).first()[0] or 0) <= (rows_per_task or ROWS_PER_TASK):
+        return None
+    return hot_keys(rows.groupBy(*keys).count(), keys, rows_per_task)
+
+
 class SaltedRows:
     """The skewed side of a join, with each hot key split into shares of about ``rows_per_task`` rows.
 
@@ -83,3 +104,19 @@ def lookup_join(skewed: DataFrame, known: DataFrame, keys: Sequence[str], how: s
     if _fits_broadcast(known):
         return skewed.join(F.broadcast(known), list(keys), how)
     return salted_join(skewed, known.hint("merge"), keys, how)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match one of the stored ``wanted`` in all its columns, for a small part of a large table.
+
+    Keys that are too many to broadcast are sent as a Bloom filter first, so that few other rows are shuffled.
+    """
+    keys = wanted.columns
+    if _fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), keys, "semi")
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({hashed}, 18), {_SIEVE_WORDS}) AS _word"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12))
+    sieve = wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    likely = rows.selectExpr("*", word).join(F.broadcast(sieve), "_word").where(f"(({bits}) & ~_bits) = 0")
+    return salted_join(checkpointed(likely.select(*rows.columns)), wanted.hint("merge"), keys, "semi")

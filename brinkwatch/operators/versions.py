@@ -19,15 +19,27 @@ def _moved(price: str, window: str) -> str:
     return f"int(row_number() OVER ({window}) > 1 AND NOT {price} <=> lag(price) OVER ({window}))"
 
 
-def _versions_of_quiet_days(pulls: DataFrame) -> DataFrame:
-    """One shuffle by ticker and day serves every step."""
+def _versions_of_quiet_days(pulls: DataFrame, n_tasks: int) -> DataFrame:
+    """One shuffle and one sort serve every step, and leave each task with neighbouring days."""
     in_day = "PARTITION BY ticker, date ORDER BY pulled_at"
     return (
-        pulls.selectExpr("*", f"{_moved('price', in_day)} AS moved")
-        .selectExpr("*", f"int(1 + sum(moved) OVER ({in_day})) AS version")
-        .groupBy(*VERSION_KEY)
-        .agg(*exprs(*_OF_VERSION))
-        .selectExpr("*", "lead(valid_from) OVER (PARTITION BY ticker, date ORDER BY version) AS valid_to")
+        pulls.repartitionByRange(n_tasks, "date", "ticker")
+        .distinct()
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({in_day}) AS pull_no",
+            f"lag(price) OVER ({in_day}) AS previous",
+            f"count(*) OVER ({in_day} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS day_pulls",
+        )
+        .where("pull_no = 1 OR NOT price <=> previous")
+        .selectExpr(
+            *PRICE_KEY,
+            f"row_number() OVER ({in_day}) AS version",
+            "price",
+            "pulled_at AS valid_from",
+            f"coalesce(lead(pull_no) OVER ({in_day}), day_pulls + 1) - pull_no AS n_pulls",
+            f"lead(pulled_at) OVER ({in_day}) AS valid_to",
+        )
     )
 
 
@@ -55,12 +67,12 @@ def _versions_of_busy_days(pulls: DataFrame) -> DataFrame:
     return versions.join(endings.hint("merge"), VERSION_KEY, "left")
 
 
-def price_versions(pulls: DataFrame, busy: DataFrame | None = None) -> DataFrame:
-    """The versions that follow from all the distinct pulls of some days. A pull whose price differs opens one.
+def price_versions(pulls: DataFrame, n_tasks: int, busy: DataFrame | None = None) -> DataFrame:
+    """The versions that follow from all the pulls of some days, repeats counted once. A new price opens one.
 
     Each of the tickers and days in ``busy`` is spread over many tasks.
     """
     if busy is None:
-        return _versions_of_quiet_days(pulls)
-    quiet = _versions_of_quiet_days(pulls.join(busy, PRICE_KEY, "anti"))
-    return quiet.unionByName(_versions_of_busy_days(pulls.join(busy, PRICE_KEY, "semi")))
+        return _versions_of_quiet_days(pulls, n_tasks)
+    quiet = _versions_of_quiet_days(pulls.join(busy, PRICE_KEY, "anti"), n_tasks)
+    return quiet.unionByName(_versions_of_busy_days(pulls.join(busy, PRICE_KEY, "semi").distinct()))

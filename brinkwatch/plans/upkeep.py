@@ -3,18 +3,19 @@
 from datetime import UTC, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brinkwatch.functions.dates import utc_day
 from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.operators.features import feature_rows, features_from_daily
-from brinkwatch.operators.joins import ROWS_PER_TASK, hot_keys
+from brinkwatch.operators.joins import ROWS_PER_TASK, hot_keys_among, rows_with_keys, tasks_for
 from brinkwatch.operators.news import daily_tallies, news_from_feeds, sentiment_from_tallies
 from brinkwatch.operators.prices import as_pulls, daily_prices, in_universe, latest_pulls, prices_since
 from brinkwatch.operators.refresh import affected_tickers, feature_changes, refresh_calendar
 from brinkwatch.operators.stories import STORY_KEY, batch_stories, combine_stories
 from brinkwatch.operators.versions import PRICE_KEY, price_versions
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import cached, checkpointed
+from brinkwatch.runtime import checkpointed, written
 from brinkwatch.schemas import PULLS
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.keyed import KeyedTable
@@ -33,21 +34,44 @@ def _yearly_batches(rows: DataFrame, replay_last: bool) -> list[tuple[int, DataF
     return batches + batches[-1:] if replay_last else batches
 
 
+def _not_yet_applied(arrived: DataFrame, applied: DataFrame) -> DataFrame:
+    """The arrived pulls that are not among the applied ones. Only those from the same span of time are compared."""
+    first, last = arrived.selectExpr("unix_micros(min(pulled_at))", "unix_micros(max(pulled_at))").first()
+    if first is None:
+        return arrived
+    overlap = applied.where(f"pulled_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
+    if not overlap.count():
+        return arrived
+    both = arrived.selectExpr("*", "true AS is_new").union(overlap.selectExpr("*", "false"))
+    return written(both.groupBy(*PULLS).agg(*exprs("every(is_new) AS is_new")).where("is_new").select(*PULLS))
+
+
+def _pulls_of_same_days(new: DataFrame, applied: DataFrame) -> DataFrame:
+    """The applied pulls of the tickers and days that have a new one."""
+    revisited = new.where(F.col("date") <= applied.selectExpr("max(date)").scalar())
+    return written(rows_with_keys(applied, checkpointed(revisited.select(*PRICE_KEY).distinct())))
+
+
 def apply_quotes(stored: Workspace, quotes: DataFrame, pulls_per_task: int = ROWS_PER_TASK) -> None:
     """Merge a batch of quotes into the price versions. Batches may come in any order, overlap and be repeated.
 
-    The days that the batch touches are rebuilt from all their pulls, which never leaves a day with fewer versions.
+    The days that get a new pull are rebuilt from all their pulls, which never leaves a day with fewer versions.
     Pulls are noted as applied last, so an interrupted batch is simply given again.
     """
-    with cached(as_pulls(quotes).selectExpr(*PULLS, "true AS is_new")) as arrived:
-        applied = stored.applied_pulls.matching(arrived.select(*PRICE_KEY).distinct()).selectExpr(*PULLS, "false")
-        pulls = checkpointed(arrived.union(applied).groupBy(*PULLS).agg(*exprs("every(is_new) AS is_new")))
-    n_pulls, n_new = pulls.selectExpr("count(*)", "count_if(is_new)").first()
-    if n_new:
-        days = pulls.groupBy(*PRICE_KEY).count()
-        busy = hot_keys(days, PRICE_KEY, pulls_per_task) if n_pulls > pulls_per_task else None
-        stored.price_versions.upsert(price_versions(pulls, busy), tidy=False)
-        stored.applied_pulls.insert(pulls.where("is_new"))
+    new = as_pulls(quotes).select(*PULLS)
+    applied = stored.applied_pulls.inserted() if stored.applied_pulls.exists() else None
+    if applied is not None:
+        new = _not_yet_applied(new, applied)
+    if not (n_new := new.count()):
+        return
+    earlier = new.limit(0) if applied is None else _pulls_of_same_days(new, applied)
+    pulls, n_pulls = new.unionByName(earlier), n_new + earlier.count()
+    busy = hot_keys_among(pulls, PRICE_KEY, pulls_per_task) if n_pulls > pulls_per_task else None
+    n_tasks = tasks_for(stored.spark, n_pulls)
+    stored.price_versions.upsert(price_versions(pulls, n_tasks, busy), tidy=False, grouped=True)
+    # A day may be busy with copies of one pull, which must be reduced before they meet in one range.
+    ranged = (new if busy is None else new.distinct()).repartitionByRange(n_tasks, "date", "ticker", "pulled_at")
+    stored.applied_pulls.insert(ranged.distinct(), grouped=True)
 
 
 def apply_news(table: KeyedTable, news: DataFrame, batch: int) -> None:

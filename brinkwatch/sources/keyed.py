@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import is_in, literal
-from brinkwatch.operators.joins import broadcast_if_small, lookup_join
+from brinkwatch.operators.joins import broadcast_if_small, lookup_join, tasks_for
 from brinkwatch.runtime import checkpointed, empty_table
 from brinkwatch.schemas import Schema, ddl
 from brinkwatch.sources import files
@@ -85,6 +85,10 @@ class KeyedTable:
         """Like ``read``, but a table that does not exist yet has no rows."""
         return self.read() if self.exists() else empty_table(self.spark, self.schema)
 
+    def inserted(self) -> DataFrame:
+        """The rows of a table that only ever takes an ``insert``, read without looking for replaced ones."""
+        return self._scan(self._required_commit()).selectExpr(*self.schema)
+
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows joined to ``wanted`` on the columns they share. Only its partitions are scanned.
 
@@ -111,38 +115,45 @@ class KeyedTable:
         stored, given = (table.select(*self.key).distinct() for table in (self._scan(commit), rows))
         return stored.join(given, self.key, "anti").isEmpty()
 
-    def write(self, rows: DataFrame) -> None:
-        """Replace the whole table. ``rows`` may be computed from it."""
+    def write(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Replace the whole table. ``rows`` may be computed from it.
+
+        ``grouped`` says that each task's rows fall in few partitions, so that they can be written without a shuffle.
+        It affects only the number of files.
+        """
         last = self._last_commit()
         generation = last.generation + 1 if last else 0
         base = rows.selectExpr(*self.schema, "0 AS batch")
-        size = self._save(base, self._folder(generation), self._new_partition, ["batch", "part"])
+        size = self._save(base, self._folder(generation), self._new_partition, ["batch", "part"], grouped)
         # An empty base needs its folder too.
         files.write_marker(self.spark, f"{self._folder(generation)}/batch=0/_SUCCESS")
         self._record(_Commit(generation, 0, self._new_partition, size, 0))
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None, tidy: bool = True) -> None:
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, tidy: bool = True, grouped: bool = False
+    ) -> None:
         """Let ``rows`` take the place of all stored rows that have one of their keys or a key of ``removed``.
 
         A load of several batches turns ``tidy`` off and calls the method of that name once at its end.
         """
         last = self._last_commit()
         if last is None:
-            self.write(rows)
+            self.write(rows, grouped)
             return
         changes = rows.selectExpr(*self.schema)
         if removed is not None:
             changes = changes.unionByName(removed.selectExpr(*self.key, "true AS _removed"), allowMissingColumns=True)
-        size = self._save(changes, f"{self._folder(last.generation)}/batch={last.batch + 1}", last.partition, ["part"])
+        folder = f"{self._folder(last.generation)}/batch={last.batch + 1}"
+        size = self._save(changes, folder, last.partition, ["part"], grouped)
         if not size:
             return
         self._record(replace(last, batch=last.batch + 1, change_bytes=last.change_bytes + size))
         if tidy:
             self.tidy()
 
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, grouped: bool = False) -> None:
         """Add rows whose keys are new. They replace nothing, so only the number of batches calls for a compaction."""
-        self.upsert(rows, tidy=False)
+        self.upsert(rows, tidy=False, grouped=grouped)
         if self._required_commit().batch >= _MOST_BATCHES:
             self.compact()
 
@@ -153,8 +164,13 @@ class KeyedTable:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all batches into a new base."""
-        self.write(self.read())
+        """Fold all batches into a new base. One shuffle both finds the newest rows and groups them for writing."""
+        commit = self._required_commit()
+        rows = self._scan(commit)
+        n_tasks = tasks_for(self.spark, rows.count())
+        has_key = " AND ".join(f"{column} IS NOT NULL" for column in self.key)
+        ranged = rows.where(f"batch = 0 OR {has_key}").repartitionByRange(n_tasks, "part", *self.key)
+        self.write(self._current(ranged, commit, ["part"]), grouped=commit.partition == self._new_partition)
 
     def _folder(self, generation: int) -> str:
         return f"{self.path}/{'odd' if generation % 2 else 'even'}"
@@ -187,15 +203,16 @@ class KeyedTable:
             return rows
         return rows.where(is_in("part", wanted.selectExpr(f"collect_set({commit.partition})").first()[0]))
 
-    def _current(self, rows: DataFrame, commit: _Commit) -> DataFrame:
+    def _current(self, rows: DataFrame, commit: _Commit, within: Sequence[str] = ()) -> DataFrame:
         if commit.batch:
-            rows = rows.selectExpr("*", f"max(batch) OVER (PARTITION BY {', '.join(self.key)}) AS _newest")
+            rows = rows.selectExpr("*", f"max(batch) OVER (PARTITION BY {', '.join([*within, *self.key])}) AS _newest")
             rows = rows.where("batch = _newest AND _removed IS NULL")
         return rows.drop("_removed", "_newest", "batch", "part")
 
-    def _save(self, rows: DataFrame, folder: str, partition: str, folders: list[str]) -> int:
+    def _save(self, rows: DataFrame, folder: str, partition: str, folders: list[str], grouped: bool) -> int:
         """Write the rows and return their size. Rebalancing gives a small partition one file and splits a large one."""
         order = dict.fromkeys([*folders, *self.key, *(["date"] if "date" in self.schema else [])])
-        placed = rows.selectExpr("*", f"{partition} AS part").hint("rebalance", "part").sortWithinPartitions(*order)
+        placed = rows.selectExpr("*", f"{partition} AS part")
+        placed = (placed if grouped else placed.hint("rebalance", "part")).sortWithinPartitions(*order)
         placed.write.save(folder, "parquet", "overwrite", folders, partitionOverwriteMode="static")
         return files.size(self.spark, folder)
