@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from brinkwatch.functions.sql import array, exprs, literal
+from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.learning.families import STANDARD, fit_groups, fit_in_memory
 from brinkwatch.learning.model import SCALE_GUARD
 from brinkwatch.operators.features import completed_features
-from brinkwatch.operators.joins import SaltedRows, lookup_join, sized_for_join
+from brinkwatch.operators.joins import SaltedRows, lookup_join, salted_join, tasks_for
 from brinkwatch.operators.metrics import classification_metrics
 from brinkwatch.operators.news import daily_sentiment
-from brinkwatch.operators.prices import fill_prices, price_factors, trading_calendar
+from brinkwatch.operators.prices import fill_gaps, price_factors
 from brinkwatch.operators.ranking import number_within
 from brinkwatch.operators.splits import is_complete
 from brinkwatch.operators.watchlists import MEMBERSHIPS_PER_TASK
@@ -36,6 +36,24 @@ def memberships(watchlists: DataFrame) -> DataFrame:
     return watchlists.selectExpr(*_ID, "country", "start_date", "explode(members) AS ticker")
 
 
+def _member_calendars(members: SaltedRows, prices: DataFrame) -> DataFrame:
+    """Per member and ``stretch`` of 64 days, bits for the watchlist's ``sessions`` and for the ``unpriced`` ones."""
+    day = "pmod(unix_date(date), 64)"
+    bit = f"shiftleft(1L, {day})"
+    stretches = prices.groupBy("ticker", F.expr(f"date_sub(date, {day}) AS stretch"))
+    days = stretches.agg(*exprs(f"bit_or({bit}) AS quoted", f"bit_or(IF(price IS NULL, 0L, {bit})) AS priced"))
+    from_start = "quoted & shiftleft(-1L, greatest(datediff(start_date, stretch), 0)) AS quoted"
+    own = members.join(days).where("datediff(start_date, stretch) < 64")
+    own = written(own.selectExpr(*_ID, "ticker", "stretch", "priced", from_start))
+    calendars = own.groupBy(*_ID, "stretch").agg(F.expr("bit_or(quoted) AS sessions"))
+    shared = salted_join(members.rows, calendars, _ID, rows_per_task=MEMBERSHIPS_PER_TASK)
+    return written(
+        shared.join(own, [*_ID, "ticker", "stretch"], "left").selectExpr(
+            *_ID, "ticker", "country", "stretch", "sessions", "sessions & ~coalesce(priced, 0L) AS unpriced"
+        )
+    )
+
+
 def member_features(
     members: DataFrame,
     prices: DataFrame,
@@ -45,21 +63,32 @@ def member_features(
 ) -> DataFrame:
     """Feature rows on each watchlist's own calendar. ``ticker`` is a struct of ``watchlist_id`` and ``name``."""
     salted = SaltedRows(members, ["ticker"], MEMBERSHIPS_PER_TASK)
-    series = "struct(watchlist_id, ticker AS name, country) AS ticker"
+    # With the name first, a ticker's series lie side by side, and what they have in common is compressed away.
+    series = "struct(ticker AS name, watchlist_id, country) AS ticker"
     own_prices = salted.join(prices).where("date >= start_date")
-    calendars = sized_for_join(written(trading_calendar(own_prices, scope="watchlist_id")))
+    calendars = _member_calendars(salted, prices)
+    n_tasks = tasks_for(prices.sparkSession, calendars.selectExpr("sum(bit_count(sessions))").first()[0] or 0)
+    gaps = (
+        calendars.where("unpriced != 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS day")
+        .where("getbit(unpriced, day) = 1")
+        .selectExpr("date_add(stretch, day) AS date", series)
+    )
     news = None
     if headlines is not None:
         news = salted.join(daily_sentiment(headlines)).selectExpr("date", *NEWS_FEATURES, series)
-    filled = fill_prices(own_prices.selectExpr("date", "price", series), calendars, news, scope="watchlist_id")
+    filled = fill_gaps(own_prices.selectExpr("date", "price", series), gaps, news, n_tasks)
     return completed_features(price_factors(filled).selectExpr("*", "ticker.country"), annual_macro, settings)
 
 
 def split_rows(labeled: DataFrame, train_share: float = DEFAULTS.train_share) -> DataFrame:
-    """The complete rows, with ``is_train`` set on the earlier share of each watchlist's."""
+    """The complete rows, with ``is_train`` set on the earlier share of each watchlist's. ``labeled`` is read twice."""
     complete = labeled.where(is_complete()).select(*_ID, "date", "ticker", "distress", *FEATURES)
-    ranked = number_within(complete, _ID, ["date", "ticker"])
-    return ranked.selectExpr(*complete.columns, f"rank <= {train_share}BD * group_size AS is_train")
+    # Only the keys are ranked. Each watchlist's last training row then divides its rows where they are.
+    ranked = number_within(complete.select(*_ID, "date", "ticker"), _ID, ["date", "ticker"])
+    ends = ranked.where(f"rank = floor({train_share}BD * group_size)").selectExpr(*_ID, "struct(date, ticker) AS _end")
+    divided = lookup_join(complete, written(ends), _ID, "left")
+    return divided.selectExpr(*complete.columns, "coalesce(struct(date, ticker) <= _end, false) AS is_train")
 
 
 def training_status(watchlists: DataFrame, split: DataFrame) -> DataFrame:
@@ -97,16 +126,17 @@ def fit_models(split: DataFrame, statuses: DataFrame, rows_in_task: int = ROWS_F
 
 def with_own_scores(rows: DataFrame, models: DataFrame) -> DataFrame:
     """The rows whose watchlist has a model, with its ``score`` and one ``contrib_<feature>`` per feature."""
-    lists = (
-        array(*(f"max(IF(feature = '{feature}', {part}, NULL))" for feature in FEATURES)) + f" AS {part}s"
+    parts = (
+        f"max(IF(feature = '{feature}', {part}, NULL)) AS {part}_{at}"
+        for at, feature in enumerate(FEATURES)
         for part in ("feature_mean", "feature_scale", "weight")
     )
-    wide = written(models.groupBy(*_ID).agg(*exprs(*lists, "max(intercept) AS intercept")))
+    wide = written(models.groupBy(*_ID).agg(*exprs(*parts, "max(intercept) AS intercept")))
     terms, contributions = [], []
     for at, feature in enumerate(FEATURES):
-        value, scale = f"coalesce({feature}, 0)", f"feature_scales[{at}]"
-        terms.append(f"weights[{at}] * ({value} - feature_means[{at}]) / {scale}")
-        contributions.append(f"{value} * weights[{at}] / ({scale} + {literal(SCALE_GUARD)}) + 0D AS contrib_{feature}")
+        value, scale = f"coalesce({feature}, 0)", f"feature_scale_{at}"
+        terms.append(f"weight_{at} * ({value} - feature_mean_{at}) / {scale}")
+        contributions.append(f"{value} * weight_{at} / ({scale} + {literal(SCALE_GUARD)}) + 0D AS contrib_{feature}")
     score = f"1 / (1 + exp(-(intercept + {' + '.join(terms)}))) AS score"
     return lookup_join(rows, wide, _ID).selectExpr(*rows.columns, *contributions, score)
 

@@ -4,13 +4,14 @@ Pulls are reduced to one row per ticker and day by a partial aggregate before an
 From there on the calendar bounds a ticker's rows, and a single shuffle by ticker serves all windows.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brinkwatch.functions.numbers import finite, growth
-from brinkwatch.functions.sql import HISTORY, exprs, literal
+from brinkwatch.functions.sql import HISTORY, array, exprs, literal
 from brinkwatch.operators.rolling import with_deviation, with_peak
 from brinkwatch.settings import DEFAULTS
 
@@ -37,16 +38,41 @@ def as_pulls(quotes: DataFrame) -> DataFrame:
     )
 
 
+def per_day(rows: DataFrame, aggregates: Mapping[str, str], also_by: Sequence[str] = (), n_days: int = 14) -> DataFrame:
+    """The named ``aggregates`` of each ticker, date and value of the columns ``also_by``.
+
+    Stretches of ``n_days`` are aggregated side by side in one row and unfolded after the shuffle. The key thus travels
+    once per stretch, and a ticker's days stay next to each other, which lets the next shuffle compress them.
+    """
+    lists = (
+        array(*(f"{aggregate} FILTER (WHERE _day = {day})" for day in range(n_days))) + f" AS {name}"
+        for name, aggregate in aggregates.items()
+    )
+    picks = (f"{name}[_day] AS {name}" for name in aggregates)
+    return (
+        rows.selectExpr("*", f"coalesce(pmod(unix_date(date), {n_days}), 0) AS _day")
+        .groupBy("ticker", F.expr("date_sub(date, _day) AS _start"), *also_by)
+        .agg(*exprs("bit_or(shiftleft(1L, _day)) AS _present", *lists))
+        .selectExpr("*", f"explode(sequence(0, {n_days - 1})) AS _day")
+        .where("getbit(_present, _day) = 1")
+        .selectExpr("ticker", "date_add(_start, _day) AS date", *also_by, *picks)
+    )
+
+
 def latest_pulls(pulls: DataFrame) -> DataFrame:
     """The latest pull of each ticker and day, even if it has no price. Its result can be fed back with more pulls."""
-    return pulls.groupBy("ticker", "date").agg(
-        *exprs(
-            "max_by(price, pulled_at) AS price",
-            "max_by(volume, pulled_at) AS volume",
-            "max(pulled_at) AS pulled_at",
-            "min(first_pulled_at) AS first_pulled_at",
-        )
-    )
+    aggregates = {
+        "price": "max_by(price, pulled_at)",
+        "volume": "max_by(volume, pulled_at)",
+        "pulled_at": "max(pulled_at)",
+        "first_pulled_at": "min(first_pulled_at)",
+    }
+    return per_day(pulls, aggregates, n_days=7)
+
+
+def latest_prices(pulls: DataFrame) -> DataFrame:
+    """Just the ticker, date and price of ``latest_pulls``."""
+    return per_day(pulls, {"price": "max_by(price, pulled_at)"})
 
 
 def in_universe(rows: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS.start_date) -> DataFrame:
@@ -128,6 +154,34 @@ def fill_prices(
     )
 
 
+def fill_gaps(prices: DataFrame, gaps: DataFrame, facts: DataFrame | None, n_tasks: int) -> DataFrame:
+    """The prices and facts that ``fill_prices`` gives, for series whose calendars are too many to broadcast.
+
+    ``gaps`` lists each ticker's calendar dates without a price. They ride on the one shuffle by ticker, so no calendar
+    is joined. Tasks take ranges of tickers, which keeps similar series together.
+    """
+    events = prices.where("price IS NOT NULL").unionByName(gaps, allowMissingColumns=True)
+    events = events.selectExpr("ticker", "date", "price", "true AS is_session")
+    attached = []
+    if facts is not None:
+        attached = [column for column in facts.columns if column not in ("ticker", "date")]
+        events = events.unionByName(facts, allowMissingColumns=True)
+
+    # A day's facts sort after its session and take its place, having inherited the price.
+    order = f"{HISTORY}, is_session NULLS LAST"
+    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
+    carried = events.repartitionByRange(n_tasks, "ticker").selectExpr(
+        "ticker",
+        "date",
+        f"last(price, true) {so_far} AS price",
+        f"max(IF(is_session, date, NULL)) {so_far} AS session_date",
+        f"lead(date) OVER ({order}) AS next_date",
+        *attached,
+    )
+    kept = carried.where("price IS NOT NULL AND date = session_date AND NOT date <=> next_date")
+    return kept.drop("session_date", "next_date")
+
+
 def prices_since(prices: DataFrame, first_day: str) -> DataFrame:
     """The prices from the expression ``first_day`` on, with each ticker's last earlier price moved up to that day.
 

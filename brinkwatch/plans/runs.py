@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from brinkwatch.functions.sql import exprs
 from brinkwatch.learning import watchlists
 from brinkwatch.operators.labels import with_labels
-from brinkwatch.operators.prices import as_pulls, latest_pulls
+from brinkwatch.operators.prices import as_pulls, latest_prices
 from brinkwatch.operators.splits import is_complete
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import timed, written
-from brinkwatch.schemas import PRICES
+from brinkwatch.runtime import COMPACT, timed, written
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
@@ -92,11 +91,12 @@ def run_all_watchlists(
     market, stored = Market(spark, data_dir, settings), Workspace(spark, out_dir)
     members = watchlists.memberships(market.watchlists)
     with timed("prices"):
-        prices = written(latest_pulls(as_pulls(market.landed.read("daily_quotes"))).select(*PRICES))
+        prices = written(latest_prices(as_pulls(market.landed.read("daily_quotes"))), **COMPACT)
     with timed("features and labels"):
         features = watchlists.member_features(members, prices, market.annual_macro, market.headlines, settings)
         labeled = with_labels(features, settings.horizon, settings.threshold)
-        labeled = written(labeled.selectExpr("* EXCEPT (ticker)", "ticker.watchlist_id", "ticker.name AS ticker"))
+        labeled = labeled.selectExpr("* EXCEPT (ticker)", "ticker.watchlist_id", "ticker.name AS ticker")
+        labeled = written(labeled.drop("country", "fwd_ret_30d", "label_date"), **COMPACT)
     with timed("models"):
         split = watchlists.split_rows(labeled, settings.train_share)
         statuses = written(watchlists.training_status(market.watchlists, split))
@@ -105,5 +105,5 @@ def run_all_watchlists(
         if skipped := dict(sorted(statuses.where("status != 'ok'").groupBy("status").count().collect())):
             log.warning("Watchlists that cannot be trained: %s; see %s", skipped, stored.watchlist_metrics.path)
     with timed("scores"):
-        stored.watchlist_scores.write(watchlists.with_own_scores(labeled, models))
+        stored.watchlist_scores.write(watchlists.with_own_scores(labeled, models), grouped=True)
     return watchlists.member_summary(members, statuses, labeled, stored.watchlist_scores.read())

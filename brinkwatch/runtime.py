@@ -20,6 +20,13 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+# A daily row takes a few bytes in a file and over a hundred in a task's hash table or sort buffer.
+TASK_BYTES = 16 << 20
+
+# Parquet options for tables with a row per ticker and day.
+COMPACT = {"compression": "zstd"}
 
 
 @contextmanager
@@ -78,20 +85,37 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Have the actions and streams started in the block aim at no more than ``TASK_BYTES`` of input per task."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    before = {setting: spark.conf.get(setting, None) for setting in _TASK_SIZES}
+    for setting, chosen in before.items():
+        spark.conf.set(setting, min(as_bytes(chosen), TASK_BYTES) if chosen else TASK_BYTES)
+    try:
+        yield
+    finally:
+        for setting, chosen in before.items():
+            if chosen:
+                spark.conf.set(setting, chosen)
+            else:
+                spark.conf.unset(setting)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, **options: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table: readers prune its columns and joins know its measured size.
 
     Loops that join a table with itself need this: a checkpoint inherits a size estimate that squares with every pass,
     until planning alone takes hours.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ the newest batch that mentions a key wins, and batches are folded into a new bas
 
 import json
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from brinkwatch.functions.sql import is_in, literal
 from brinkwatch.operators.joins import broadcast_if_small, lookup_join, tasks_for
-from brinkwatch.runtime import checkpointed, empty_table
+from brinkwatch.runtime import COMPACT, checkpointed, empty_table, small_tasks
 from brinkwatch.schemas import Schema, ddl
 from brinkwatch.sources import files
 from brinkwatch.sources.tables import IncompleteTableError
@@ -214,5 +215,6 @@ class KeyedTable:
         order = dict.fromkeys([*folders, *self.key, *(["date"] if "date" in self.schema else [])])
         placed = rows.selectExpr("*", f"{partition} AS part")
         placed = (placed if grouped else placed.hint("rebalance", "part")).sortWithinPartitions(*order)
-        placed.write.save(folder, "parquet", "overwrite", folders, partitionOverwriteMode="static")
+        with small_tasks(rows.sparkSession) if grouped else nullcontext():
+            placed.write.save(folder, "parquet", "overwrite", folders, partitionOverwriteMode="static", **COMPACT)
         return files.size(self.spark, folder)

@@ -7,6 +7,9 @@ from brinkwatch.runtime import scratch_folder
 from brinkwatch.sources.keyed import KeyedTable, by_hash, by_period
 from brinkwatch.sources.tables import Table
 
+# Every scoring task writes a file to each bucket, so their number must not grow with the cluster.
+_WATCHLIST_BUCKETS = 16
+
 
 class Workspace:
     """The tables that jobs keep under one folder. Without a folder they last as long as the application."""
@@ -52,7 +55,7 @@ class Workspace:
 
         self.watchlist_models = Table(spark, f"{root}/watchlists/models", schemas.WATCHLIST_MODELS)
         self.watchlist_metrics = Table(spark, f"{root}/watchlists/metrics", schemas.WATCHLIST_METRICS)
-        buckets = by_hash(spark, "watchlist_id")
+        buckets = f"int(pmod(xxhash64(watchlist_id), {_WATCHLIST_BUCKETS}))"
         self.watchlist_scores = KeyedTable(
             spark, f"{root}/watchlists/scores", schemas.WATCHLIST_SCORES, ["watchlist_id", "ticker"], buckets
         )

@@ -6,7 +6,8 @@ import re
 import pytest
 
 from brinkwatch.operators import joins
-from brinkwatch.plans import upkeep
+from brinkwatch.operators.prices import latest_prices
+from brinkwatch.plans import runs, upkeep
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
@@ -80,3 +81,21 @@ def test_a_batch_of_pulls_is_shuffled_once_for_each_table(spark, landing, tmp_pa
 def test_corrections_too_many_to_broadcast_still_find_their_earlier_pulls(spark, landing, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
     assert_same_rows(upkeep.upsert_price_versions(spark, landing), stated(landing, "upsert_price_versions"))
+
+
+def test_watchlist_series_are_shuffled_once_however_many_calendars_there_are(spark, landing, stored_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    runs.run_all_watchlists(spark, landing)
+    plans = stored_plans()
+    assert len(shuffles_of(r"\bprice#", plans)) == 1 and not shuffles_of("contrib_", plans)
+
+
+def test_stretches_of_days_unfold_to_the_daily_aggregates(spark):
+    rows = spark.range(900).selectExpr(
+        "IF(id % 7 = 0, NULL, string(id % 3)) AS ticker",
+        "IF(id % 11 = 0, NULL, date_from_unix_date(int(id * id % 61) - 30)) AS date",
+        "IF(id % 5 = 0, NULL, double(id)) AS price",
+        "id AS pulled_at",
+    )
+    expected = spark.sql("SELECT ticker, date, max_by(price, pulled_at) AS price FROM {rows} GROUP BY ALL", rows=rows)
+    assert_same_rows(latest_prices(rows), expected)
