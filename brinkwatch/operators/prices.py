@@ -97,7 +97,11 @@ def trading_calendar(prices: DataFrame, scope: str | None = None) -> DataFrame:
 
 
 def fill_prices(
-    prices: DataFrame, calendar: DataFrame | None = None, facts: DataFrame | None = None, scope: str | None = None
+    prices: DataFrame,
+    calendar: DataFrame | None = None,
+    facts: DataFrame | None = None,
+    scope: str | None = None,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Give each ticker a row for every calendar date from its first price on, carrying the last price forward.
 
@@ -111,6 +115,7 @@ def fill_prices(
             ticker, which saves shuffling the filled table for a join and again for the next window.
         scope: For series on different calendars: the column of ``calendar`` that tells them apart. ``ticker`` is then
             a struct with a field of that name, and the caller decides whether the calendars are broadcast.
+        n_tasks: How many tasks share the tickers; by default Spark decides.
     """
     if scope is None:
         calendar = F.broadcast(trading_calendar(prices) if calendar is None else calendar)
@@ -125,6 +130,8 @@ def fill_prices(
     if facts is not None:
         attached = [column for column in facts.columns if column not in ("ticker", "date")]
         events = events.unionByName(facts, allowMissingColumns=True)
+    if n_tasks:
+        events = events.repartition(n_tasks, "ticker")
 
     # A day's facts sort after its price and take its place, having inherited the price.
     order = "PARTITION BY ticker ORDER BY session, price NULLS LAST"

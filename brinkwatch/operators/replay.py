@@ -13,9 +13,9 @@ from brinkwatch.functions.dates import month_start, utc_day
 from brinkwatch.functions.sql import exprs, literal
 from brinkwatch.learning.model import Model
 from brinkwatch.operators.features import completed_features
-from brinkwatch.operators.joins import sized_for_join
+from brinkwatch.operators.joins import sized_for_join, tasks_for
 from brinkwatch.operators.news import daily_tallies, sentiment_from_tallies
-from brinkwatch.operators.prices import FACTOR_REACH, as_pulls, fill_prices, in_universe, price_factors
+from brinkwatch.operators.prices import FACTOR_REACH, as_pulls, fill_prices, in_universe, per_day, price_factors
 from brinkwatch.operators.ranking import latest_rows
 from brinkwatch.runtime import written
 from brinkwatch.settings import DEFAULTS, Settings
@@ -28,11 +28,20 @@ def _next_month(day: str) -> str:
 _KNOWN_FROM = f"{_next_month(utc_day('pulled_at'))} AS known_from"
 _SERIES = "struct(as_of, ticker AS name) AS ticker"
 
+# About how many month-ends reach back to one price, at 21 sessions a month.
+_SERIES_PER_PRICE = FACTOR_REACH // 21
+
 
 def monthly_prices(quotes: DataFrame, issuers: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The last price pulled in each month for each ticker and date, ``known_from`` the first day of the next."""
-    by_month = as_pulls(quotes).groupBy(*exprs("ticker", "date", _KNOWN_FROM))
-    return written(in_universe(by_month.agg(F.expr("max_by(price, pulled_at) AS price")), issuers, settings.start_date))
+    pulls = as_pulls(quotes).where(f"date >= {literal(settings.start_date)}").selectExpr("*", _KNOWN_FROM)
+    by_month = per_day(pulls, {"price": "max_by(price, pulled_at)"}, ["known_from"])
+    return written(in_universe(by_month, issuers, settings.start_date))
+
+
+def _series_tasks(monthly: DataFrame) -> int:
+    """How many tasks the prices need once they are copied to their month-ends."""
+    return tasks_for(monthly.sparkSession, _SERIES_PER_PRICE * monthly.count())
 
 
 def _calendars(monthly: DataFrame) -> DataFrame:
@@ -77,7 +86,7 @@ def _versions(monthly: DataFrame, month_ends: DataFrame) -> DataFrame:
     return (
         monthly.join(n_ends("known_from", "e.as_of < known_from", "first"), "known_from")
         .join(n_ends("date", f"e.reaches_to <= date OR e.n_sessions <= {FACTOR_REACH}", "out_of_reach"), "date")
-        .repartition("ticker")
+        .repartition(_series_tasks(monthly), "ticker")
         .selectExpr(
             "*",
             f"lag(first, 1, {n_month_ends}) OVER ({pulls}) AS replaced",
@@ -113,12 +122,12 @@ def month_end_scores(
     versions = _versions(monthly, month_ends)
     tallies = None if headlines is None else daily_tallies(headlines, _KNOWN_FROM)
 
-    def latest_scores(prices: DataFrame, wanted_news: DataFrame, key: str) -> DataFrame:
+    def latest_scores(prices: DataFrame, wanted_news: DataFrame, key: str, n_tasks: int | None = None) -> DataFrame:
         facts = None
         if tallies is not None:
             news = tallies.join(wanted_news, key).where("known_from <= as_of")
             facts = sentiment_from_tallies(news.selectExpr("* EXCEPT (ticker)", _SERIES))
-        filled = fill_prices(prices.selectExpr("date", "price", _SERIES), calendars, facts, scope="as_of")
+        filled = fill_prices(prices.selectExpr("date", "price", _SERIES), calendars, facts, "as_of", n_tasks)
         countries = issuers.selectExpr("ticker AS name", "country")
         factors = price_factors(filled).join(countries, F.expr("ticker.name = name"))
         scored = completed_features(factors, annual_macro, settings).selectExpr(
@@ -129,7 +138,8 @@ def month_end_scores(
     recent = _within_reach(versions, month_ends).groupBy(*exprs("as_of", "ticker", "greatest(date, reaches_to) AS day"))
     recent = recent.agg(F.expr("max_by(price, date) AS price")).withColumnRenamed("day", "date")
     last_dates = F.broadcast(month_ends.selectExpr("as_of", "last_date AS date"))
-    current = written(latest_scores(recent, last_dates, "date").join(last_dates, ["as_of", "date"], "semi"))
+    current = latest_scores(recent, last_dates, "date", _series_tasks(monthly))
+    current = written(current.join(last_dates, ["as_of", "date"], "semi"))
 
     # Only a zero divisor within reach can cost a series its last row. Those few are redone from their whole history.
     zeroed = monthly.where("price = 0").select("ticker").distinct()

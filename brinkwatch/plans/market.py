@@ -9,6 +9,7 @@ from brinkwatch.learning.logistic import training_split
 from brinkwatch.learning.model import Model, load_model
 from brinkwatch.operators.explanations import with_scores
 from brinkwatch.operators.features import configured_issuers, feature_rows
+from brinkwatch.operators.joins import tasks_for
 from brinkwatch.operators.labels import with_labels
 from brinkwatch.operators.macro import annual_from_readings
 from brinkwatch.operators.prices import daily_prices, fill_prices, price_factors
@@ -40,6 +41,11 @@ class Market:
         """The watchlists with their members and complete settings."""
         return with_defaults(self.landed.read("watchlists"), self.settings)
 
+    @cached_property
+    def n_tasks(self) -> int:
+        """How many tasks share the tickers' histories."""
+        return tasks_for(self.landed.spark, self.landed.read("daily_quotes").count())
+
     @cached_property
     def prices(self) -> DataFrame:
         """The latest pulled price of each issuer and trading day."""

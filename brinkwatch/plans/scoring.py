@@ -7,6 +7,7 @@ from brinkwatch.functions.sql import HISTORY, literal
 from brinkwatch.learning.model import load_model
 from brinkwatch.operators import explanations, replay
 from brinkwatch.operators.features import feature_rows
+from brinkwatch.operators.prices import per_day
 from brinkwatch.plans.market import Market
 from brinkwatch.runtime import written
 from brinkwatch.settings import DEFAULTS, Settings
@@ -98,7 +99,7 @@ def replay_month_end_scores(spark: SparkSession, data_dir: str, settings: Settin
     market = Market(spark, data_dir, settings)
     sources = market.issuers, market.annual_macro, market.headlines
     monthly = replay.monthly_prices(market.landed.read("daily_quotes"), market.issuers, settings)
-    prices = monthly.groupBy("ticker", "date").agg(F.expr("max_by(price, known_from) AS price"))
-    final = explanations.with_scores(feature_rows(prices, *sources, settings), market.model)
+    prices = per_day(monthly, {"price": "max_by(price, known_from)"})
+    final = explanations.with_scores(feature_rows(prices, *sources, settings, n_tasks=market.n_tasks), market.model)
     replayed = replay.month_end_scores(monthly, *sources, market.model, settings)
     return replay.restatements(replayed, final, settings.cutoff)

@@ -7,7 +7,7 @@ import pytest
 
 from brinkwatch.operators import joins
 from brinkwatch.operators.prices import latest_prices
-from brinkwatch.plans import runs, upkeep
+from brinkwatch.plans import runs, scoring, upkeep
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
@@ -99,3 +99,10 @@ def test_stretches_of_days_unfold_to_the_daily_aggregates(spark):
     )
     expected = spark.sql("SELECT ticker, date, max_by(price, pulled_at) AS price FROM {rows} GROUP BY ALL", rows=rows)
     assert_same_rows(latest_prices(rows), expected)
+
+
+def test_replayed_series_get_more_tasks_as_they_grow(spark, landing, stored_plans, monkeypatch):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_TASK", 300)
+    scoring.replay_month_end_scores(spark, landing)
+    counts = re.findall(r"ticker#\d+, (\d+)\), REPARTITION_BY_NUM", str(shuffles_of("news_sent_mean", stored_plans())))
+    assert counts and min(map(int, counts)) > 12
