@@ -16,11 +16,16 @@ from brinkwatch.settings import DEFAULTS
 
 OUTCOME_KNOWN = "fwd_ret_30d IS NOT NULL"
 
+# A thousandth of the score holds at most a million scores of nine places, however many rows share them. NaN ranks last.
+_THOUSANDTH = "floor(nanvl(level, 2e9) / 1e6)"
+
 
 def _wave_metrics(labeled: DataFrame, models: Mapping[str, Model], cutoff: float) -> DataFrame:
     scores = array(*(struct(model_name=literal(name), score=model.score()) for name, model in models.items()))
     scored = labeled.where(OUTCOME_KNOWN).selectExpr(f"{month_start('date')} AS month", "distress", f"inline({scores})")
-    metrics = classification_metrics(scored, ["model_name", "month"], cutoff=cutoff, rank_by=nine_places("score"))
+    metrics = classification_metrics(
+        scored, ["model_name", "month"], cutoff=cutoff, rank_by=nine_places("score"), range_by=_THOUSANDTH
+    )
     return metrics.selectExpr("model_name", "month", "n_rows", "n_distress", "n_flagged", "auc", "brier")
 
 

@@ -54,7 +54,7 @@ class Market:
     @cached_property
     def filled(self) -> DataFrame:
         """The prices on the shared calendar, without gaps."""
-        return fill_prices(self.prices)
+        return fill_prices(self.prices, n_tasks=self.n_tasks)
 
     @cached_property
     def factors(self) -> DataFrame:
@@ -75,7 +75,8 @@ class Market:
     @cached_property
     def features(self) -> DataFrame:
         """The feature table, with each issuer's country."""
-        return feature_rows(self.prices, self.issuers, self.annual_macro, self.headlines, self.settings)
+        sources = self.prices, self.issuers, self.annual_macro, self.headlines
+        return feature_rows(*sources, self.settings, n_tasks=self.n_tasks)
 
     @cached_property
     def labeled(self) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 
 from brinkwatch.operators import joins
 from brinkwatch.operators.prices import latest_prices
-from brinkwatch.plans import runs, scoring, upkeep
+from brinkwatch.plans import evaluation, runs, scoring, upkeep
+from brinkwatch.runtime import written
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
@@ -106,3 +107,9 @@ def test_replayed_series_get_more_tasks_as_they_grow(spark, landing, stored_plan
     scoring.replay_month_end_scores(spark, landing)
     counts = re.findall(r"ticker#\d+, (\d+)\), REPARTITION_BY_NUM", str(shuffles_of("news_sent_mean", stored_plans())))
     assert counts and min(map(int, counts)) > 12
+
+
+def test_monthly_scores_are_ranked_without_a_sampled_shuffle(spark, landing, stored_plans):
+    metrics = written(evaluation.monthly_model_metrics(spark, landing))
+    assert "rangepartitioning" not in str(shuffles_of("n_calm", stored_plans()))
+    assert_same_rows(metrics, stated(landing, "monthly_model_metrics"))
