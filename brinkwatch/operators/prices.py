@@ -82,7 +82,7 @@ def in_universe(rows: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS
 
 def daily_prices(quotes: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS.start_date) -> DataFrame:
     """The price table: ``(ticker, date, price)`` as last pulled, with nothing filled in."""
-    return in_universe(latest_pulls(as_pulls(quotes)), issuers, start_date).selectExpr("ticker", "date", "price")
+    return in_universe(latest_prices(as_pulls(quotes).where(f"date >= {literal(start_date)}")), issuers, start_date)
 
 
 def trading_calendar(prices: DataFrame, scope: str | None = None) -> DataFrame:

@@ -114,6 +114,14 @@ def merge_pulls(table: KeyedTable, pulls: DataFrame) -> None:
     table.upsert(latest_pulls(stored.unionByName(pulls)))
 
 
+def merge_latest(table: KeyedTable, latest: DataFrame) -> None:
+    """``merge_pulls`` for the result of ``latest_pulls``, which an empty table can take as it is."""
+    if table.exists():
+        merge_pulls(table, latest)
+    else:
+        table.write(latest)
+
+
 def _absorb(stored: Workspace, market: Market, since: datetime | None) -> DataFrame:
     """Merge what was pulled from ``since`` on, or everything, into the stored prices, trading days and news tallies.
 
@@ -135,7 +143,7 @@ def _absorb(stored: Workspace, market: Market, since: datetime | None) -> DataFr
         stored.news_history.upsert(tallies)
         end_of_day = "timestamp_seconds((unix_date(pulled_on) + 1) * 86400L)"
         touched = touched.union(tallies.selectExpr(*PRICE_KEY, end_of_day))
-    merge_pulls(stored.price_history, pulls)
+    merge_latest(stored.price_history, pulls)
     return touched
 
 
@@ -157,7 +165,7 @@ def refresh_features(
     if not table.exists():
         prices = daily_prices(market.landed.read("daily_quotes").where(is_old), issuers, settings.start_date)
         headlines = None if market.headlines is None else market.headlines.where(is_old)
-        table.write(feature_rows(prices, issuers, macro, headlines, settings))
+        table.write(feature_rows(prices, issuers, macro, headlines, settings, n_tasks=market.n_tasks), grouped=True)
 
     touched = _absorb(stored, market, since if stored.price_history.exists() else None)
     calendar, new_date = refresh_calendar(stored.calendar_history.read(), since)

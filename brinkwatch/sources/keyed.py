@@ -31,8 +31,11 @@ def _cores(spark: SparkSession) -> int:
 
 
 def by_hash(spark: SparkSession, key: str = "ticker") -> str:
-    """Partition by a few hash buckets of the key per core. A folder per value would mean millions of tiny files."""
-    return f"int(pmod(xxhash64({key}), {_BUCKETS_PER_CORE * _cores(spark)}))"
+    """Partition by a few hash buckets of the key per core. A folder per value would mean millions of tiny files.
+
+    The hash is that of Spark's shuffles, so after one by the key into ``tasks_for`` tasks, each holds only few buckets.
+    """
+    return f"int(pmod(hash({key}), {_BUCKETS_PER_CORE * _cores(spark)}))"
 
 
 def by_period(spark: SparkSession, day: str = "date") -> str:

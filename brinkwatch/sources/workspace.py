@@ -48,7 +48,8 @@ class Workspace:
         self.applied_pulls = self.by_day("history/applied_pulls", schemas.PULLS, ["ticker", "date", "pulled_at"])
         self.stories = self.by_ticker("history/stories", schemas.STORIES, ["ticker", "link"])
         self.unlinked_news = self.by_day("history/unlinked_news", schemas.NEWS, ["response_id", "entry_pos"])
-        self.feature_history = self.by_day("history/features", schemas.FEATURE_ROWS, ["ticker", "date"])
+        # With the date first in the key, files are in date order, and a reader of recent days skips the other pages.
+        self.feature_history = self.by_ticker("history/features", schemas.FEATURE_ROWS, ["date", "ticker"])
         self.price_history = self.by_ticker("history/prices", schemas.LIVE_PRICES, ["ticker", "date"])
         self.news_history = self.by_ticker("history/news", schemas.NEWS_TALLIES, ["ticker", "date", "pulled_on"])
         self.calendar_history = KeyedTable(spark, f"{root}/history/calendar", schemas.TRADING_DAYS, ["date"], "0")

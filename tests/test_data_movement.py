@@ -113,3 +113,9 @@ def test_monthly_scores_are_ranked_without_a_sampled_shuffle(spark, landing, sto
     metrics = written(evaluation.monthly_model_metrics(spark, landing))
     assert "rangepartitioning" not in str(shuffles_of("n_calm", stored_plans()))
     assert_same_rows(metrics, stated(landing, "monthly_model_metrics"))
+
+
+def test_the_first_feature_history_is_written_where_it_is_computed(spark, landing, tmp_path, stored_plans):
+    upkeep.refresh_features(spark, landing, tmp_path)
+    assert not shuffles_of("vol_30d", stored_plans()[:1])
+    assert_same_rows(Workspace(spark, tmp_path).feature_history.read(), stated(landing, "build_features"))
