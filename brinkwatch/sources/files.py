@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When the file was last written, in milliseconds since 1970, or ``None`` if it is missing."""
     system, location = _locate(spark, path)

@@ -1,15 +1,18 @@
 """Stored tables that are replaced as a whole: Parquet between stages, CSV and JSON for reports."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinkwatch.runtime import empty_table
+from brinkwatch.functions.sql import literal
+from brinkwatch.runtime import COMPACT, empty_table
 from brinkwatch.schemas import Schema, ddl
 from brinkwatch.sources import files
 
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": COMPACT,
     "json": {"ignoreNullFields": "false"},
     # Spark's defaults would trim text, split it at line breaks and cut times to milliseconds.
     "csv": {
@@ -26,6 +29,16 @@ _FORMAT_OPTIONS = {
 }
 
 
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A passing name for an external table, by which Spark learns of its buckets. Dropping it leaves the files."""
+    name = f"brinkwatch_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 class IncompleteTableError(RuntimeError):
     """A table was asked for that was never written, or whose write did not finish."""
 
@@ -61,6 +74,14 @@ class Table:
             **_FORMAT_OPTIONS[self.file_format],
         )
 
+    def write_by_ticker(self, rows: DataFrame, n_tasks: int) -> None:
+        """Replace a Parquet table by rows that were shuffled by ticker into ``n_tasks`` tasks, a bucket for each."""
+        n_buckets = min(n_tasks, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        writer = rows.selectExpr(*self.schema).write.bucketBy(n_buckets, "ticker")
+        with _catalog_name(self.spark) as name:
+            writer.saveAsTable(name, "parquet", "overwrite", path=files.qualified(self.spark, self.path), **COMPACT)
+        files.write_marker(self.spark, f"{self.path}/_BUCKETS", str(n_buckets))
+
     def write_absent(self) -> None:
         """Replace the table by an empty one, noting that its source was missing rather than empty."""
         self.write(empty_table(self.spark, self.schema))
@@ -74,6 +95,17 @@ class Table:
         rows = self.spark.read.load(self.path, self.file_format, ddl(self.schema), mode="FAILFAST", **options)
         return rows.selectExpr(*map(self._restored, self.schema))
 
+    def read_by_ticker(self) -> DataFrame:
+        """Like ``read``, but after ``write_by_ticker`` a window over each ticker's rows needs no shuffle."""
+        if not self.exists() or not (n_buckets := files.read_marker(self.spark, f"{self.path}/_BUCKETS")):
+            return self.read()
+        with _catalog_name(self.spark) as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({ddl(self.schema)}) USING parquet CLUSTERED BY (ticker)"
+                f" INTO {int(n_buckets)} BUCKETS LOCATION {literal(files.qualified(self.spark, self.path))}"
+            )
+            return self.spark.table(name)
+
     def is_absent(self) -> bool:
         """Whether the table's source was missing when it was written."""
         return files.exists(self.spark, f"{self.path}/_ABSENT")

@@ -10,6 +10,7 @@ from brinkwatch.learning.logistic import fit_logistic, holdout_report, score_hol
 from brinkwatch.learning.model import Model, load_model
 from brinkwatch.operators.explanations import latest_explanations, ranked_coefficients, with_scores
 from brinkwatch.operators.features import configured_issuers, feature_rows
+from brinkwatch.operators.joins import tasks_for
 from brinkwatch.operators.labels import with_labels
 from brinkwatch.operators.macro import annual_from_readings, annual_from_responses
 from brinkwatch.operators.news import news_from_feeds
@@ -159,11 +160,14 @@ class Run:
             macro = None if readings is None else annual_from_readings(readings)
         else:
             macro, news = self.stored.macro.read_optional(), self.stored.news.read_optional()
-        self.stored.features.write(feature_rows(self.stored.prices.read(), self._issuers(), macro, news, self.settings))
+        prices = self.stored.prices.read()
+        n_tasks = tasks_for(self.spark, prices.count())
+        features = feature_rows(prices, self._issuers(), macro, news, self.settings, n_tasks=n_tasks)
+        self.stored.features.write_by_ticker(features, n_tasks)
 
     def create_labels(self) -> None:
         """Replace the labelled table."""
-        features = self.stored.features.read()
+        features = self.stored.features.read_by_ticker()
         self.stored.labeled.write(with_labels(features, self.settings.horizon, self.settings.threshold))
 
     def train_model(self) -> None:
@@ -198,7 +202,7 @@ class Run:
         """Replace the whole score history of the tickers in ``features``; other tickers keep theirs."""
         scores = with_scores(features, model).selectExpr("*", f"{literal(name)} AS model_name")
         if self.stored.scores.is_covered_by(scores):
-            self.stored.scores.write(scores)
+            self.stored.scores.write(scores, grouped=True)
         else:
             self.stored.scores.upsert(scores)
 

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from brinkwatch import Settings
 from brinkwatch.operators import joins
 from brinkwatch.operators.prices import latest_prices
 from brinkwatch.plans import evaluation, runs, scoring, upkeep
@@ -12,6 +13,7 @@ from brinkwatch.runtime import written
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
+from brinkwatch.stages import Run
 from tests.support import assert_same_rows, at, day, land, stated
 
 
@@ -119,3 +121,15 @@ def test_the_first_feature_history_is_written_where_it_is_computed(spark, landin
     upkeep.refresh_features(spark, landing, tmp_path)
     assert not shuffles_of("vol_30d", stored_plans()[:1])
     assert_same_rows(Workspace(spark, tmp_path).feature_history.read(), stated(landing, "build_features"))
+
+
+def test_the_labels_stage_reads_features_by_bucket_and_leaves_no_catalog_entry(spark, landing, tmp_path, stored_plans):
+    run = Run(spark, landing, tmp_path / "it's 100% odd", Settings(use_archives=True))
+    run.ingest_prices()
+    for _ in range(2):
+        run.execute("features")
+    stored_plans()
+    run.execute("labels")
+    assert not shuffles_of("ticker", stored_plans())
+    assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("brinkwatch_")]
+    assert_same_rows(run.stored.labeled.read(), stated(landing, "create_labels"))
