@@ -133,3 +133,8 @@ def test_the_labels_stage_reads_features_by_bucket_and_leaves_no_catalog_entry(s
     assert not shuffles_of("ticker", stored_plans())
     assert not [entry for entry in spark.catalog.listTables() if entry.name.startswith("brinkwatch_")]
     assert_same_rows(run.stored.labeled.read(), stated(landing, "create_labels"))
+
+
+def test_a_resumed_run_shuffles_neither_features_nor_scores(spark, landing, stored_plans):
+    runs.resume_stopped_run(spark, landing, stop_after="features")
+    assert not shuffles_of("vol_30d", stored_plans())
