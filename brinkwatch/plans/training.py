@@ -84,8 +84,8 @@ def train_and_score(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train and store a model, score all history with the stored copy, and explain each latest score."""
-    run = Run(spark, data_dir, out_dir, settings)
-    run.stored.features.write(Market(spark, data_dir, settings).features)
+    market, run = Market(spark, data_dir, settings), Run(spark, data_dir, out_dir, settings)
+    run.stored.features.write_by_ticker(market.features, market.n_tasks)
     run.execute("labels")
     run.execute("train")
     return latest_explanations(run.stored.scores.read())

@@ -8,7 +8,7 @@ import pytest
 from brinkwatch import Settings
 from brinkwatch.operators import joins
 from brinkwatch.operators.prices import latest_prices
-from brinkwatch.plans import evaluation, runs, scoring, upkeep
+from brinkwatch.plans import evaluation, runs, scoring, training, upkeep
 from brinkwatch.runtime import written
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
@@ -138,3 +138,8 @@ def test_the_labels_stage_reads_features_by_bucket_and_leaves_no_catalog_entry(s
 def test_a_resumed_run_shuffles_neither_features_nor_scores(spark, landing, stored_plans):
     runs.resume_stopped_run(spark, landing, stop_after="features")
     assert not shuffles_of("vol_30d", stored_plans())
+
+
+def test_training_shuffles_only_the_complete_rows(spark, landing, stored_plans):
+    training.train_and_score(spark, landing)
+    assert not shuffles_of("price#.*vol_30d", stored_plans())
