@@ -9,7 +9,7 @@ from brinkwatch.operators import explanations, replay
 from brinkwatch.operators.features import feature_rows
 from brinkwatch.operators.prices import per_day
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import written
+from brinkwatch.runtime import COMPACT, written
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
@@ -37,7 +37,7 @@ def rescore_country(
     """Roll a new model out to one country, by default the home country, and leave other scores as they are."""
     market, run = Market(spark, data_dir, settings), Run(spark, data_dir, out_dir, settings)
     model = load_model(market.landed.read("risk_models"), new_model)
-    features = written(market.features)
+    features = written(market.features, **COMPACT)
     if not run.stored.scores.exists():
         run.publish_scores(features, market.model, settings.model_name)
     run.publish_scores(features.where(f"country = {literal(country or settings.default_country)}"), model, new_model)

@@ -204,7 +204,7 @@ class Run:
         if self.stored.scores.is_covered_by(scores):
             self.stored.scores.write(scores, grouped=True)
         else:
-            self.stored.scores.upsert(scores)
+            self.stored.scores.upsert(scores, grouped=True)
 
     def _issuers(self) -> DataFrame:
         return configured_issuers(self.landed.read("issuers"), self.settings)

@@ -143,3 +143,9 @@ def test_a_resumed_run_shuffles_neither_features_nor_scores(spark, landing, stor
 def test_training_shuffles_only_the_complete_rows(spark, landing, stored_plans):
     training.train_and_score(spark, landing)
     assert not shuffles_of("price#.*vol_30d", stored_plans())
+
+
+def test_replaced_histories_are_written_without_a_shuffle(spark, landing, stored_plans):
+    rescored = scoring.rescore_country(spark, landing)
+    assert not shuffles_of("vol_30d", stored_plans())
+    assert_same_rows(rescored, stated(landing, "rescore_country"))
