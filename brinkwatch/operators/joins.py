@@ -69,7 +69,7 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int | None = None) -> None:
         self.rows = rows
         self.keys = list(keys)
-        self._hot = hot_keys(rows.groupBy(*keys).count(), keys, rows_per_task)
+        self._hot = hot_keys_among(rows, keys, rows_per_task)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys; ``how`` is ``inner``, ``left``, ``semi`` or ``anti``."""

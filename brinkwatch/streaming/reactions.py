@@ -47,7 +47,7 @@ def stream_headline_next_quote(
         log.upsert(pulls)
         answerable = matches.matching(_days_around(pulls, -reach, 0))
         headlines = checkpointed(answerable.select(*_HEADLINES).union(arrived.select(*_HEADLINES)).distinct())
-        in_reach = log.matching(_days_around(headlines.selectExpr("ticker", news_day), 0, reach))
+        in_reach = checkpointed(log.matching(_days_around(headlines.selectExpr("ticker", news_day), 0, reach)))
         matches.upsert(next_quotes(headlines, in_reach, wait_hours).selectExpr("*", news_day))
 
     negative = landed.stream("headlines").where(f"published_utc IS NOT NULL AND {IS_NEGATIVE}").select(*_HEADLINES)

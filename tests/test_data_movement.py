@@ -14,6 +14,7 @@ from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
+from brinkwatch.streaming.reactions import stream_headline_next_quote
 from tests.support import assert_same_rows, at, day, land, stated
 
 
@@ -149,3 +150,15 @@ def test_replaced_histories_are_written_without_a_shuffle(spark, landing, stored
     rescored = scoring.rescore_country(spark, landing)
     assert not shuffles_of("vol_30d", stored_plans())
     assert_same_rows(rescored, stated(landing, "rescore_country"))
+
+
+def test_keys_are_not_shuffled_just_to_learn_that_none_is_hot(spark, stored_plans):
+    joins.SaltedRows(spark.range(1000), ["id"], rows_per_task=100)
+    assert not stored_plans()
+
+
+def test_the_pull_log_is_shuffled_once_when_nothing_can_be_broadcast(spark, landing, stored_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    matches = stream_headline_next_quote(spark, landing)
+    assert len([plan for plan in stored_plans() if "pull_log" in plan]) == 1
+    assert_same_rows(matches, stated(landing, "stream_headline_next_quote"))
