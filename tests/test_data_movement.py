@@ -15,7 +15,7 @@ from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
 from brinkwatch.streaming.reactions import stream_headline_next_quote
-from tests.support import assert_same_rows, at, day, land, stated
+from tests.support import assert_same_rows, at, data_files, day, land, stated
 
 
 @pytest.fixture(scope="module")
@@ -162,3 +162,11 @@ def test_the_pull_log_is_shuffled_once_when_nothing_can_be_broadcast(spark, land
     matches = stream_headline_next_quote(spark, landing)
     assert len([plan for plan in stored_plans() if "pull_log" in plan]) == 1
     assert_same_rows(matches, stated(landing, "stream_headline_next_quote"))
+
+
+def test_scores_reach_their_buckets_without_a_shuffle_or_scattered_files(spark, landing, tmp_path, stored_plans):
+    scores = scoring.score_full_series(spark, landing, tmp_path)
+    assert not shuffles_of("vol_30d", stored_plans())
+    files = data_files(tmp_path / "scores")
+    assert len(files) == len({file.parent for file in files})
+    assert_same_rows(scores, stated(landing, "score_full_series"))
