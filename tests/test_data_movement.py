@@ -8,7 +8,7 @@ import pytest
 from brinkwatch import Settings
 from brinkwatch.operators import joins
 from brinkwatch.operators.prices import latest_prices
-from brinkwatch.plans import evaluation, runs, scoring, training, upkeep
+from brinkwatch.plans import evaluation, features, runs, scoring, training, upkeep
 from brinkwatch.runtime import written
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
@@ -170,3 +170,9 @@ def test_scores_reach_their_buckets_without_a_shuffle_or_scattered_files(spark,
     files = data_files(tmp_path / "scores")
     assert len(files) == len({file.parent for file in files})
     assert_same_rows(scores, stated(landing, "score_full_series"))
+
+
+def test_labelling_does_not_shuffle_the_features(spark, landing, stored_plans):
+    labeled = features.create_labels(spark, landing)
+    assert not shuffles_of("vol_30d", stored_plans())
+    assert_same_rows(labeled, stated(landing, "create_labels"))
