@@ -111,7 +111,8 @@ def merge_news_pulls(
 def merge_pulls(table: KeyedTable, pulls: DataFrame) -> None:
     """Merge pulls into a table of latest prices. That takes a maximum, so neither order nor repetition matters."""
     stored = table.matching(pulls.select(*PRICE_KEY).distinct())
-    table.upsert(latest_pulls(stored.unionByName(pulls)))
+    # With the pulls first, the merge runs in their session, and so with the task sizes of their stream.
+    table.upsert(latest_pulls(pulls.unionByName(stored)))
 
 
 def merge_latest(table: KeyedTable, latest: DataFrame) -> None:

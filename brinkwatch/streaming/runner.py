@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brinkwatch.runtime import is_single_machine
+from brinkwatch.runtime import is_single_machine, small_tasks
 from brinkwatch.sources.workspace import Workspace
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -41,7 +41,7 @@ def run_stream(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_sized_to_machine(stream.sparkSession):
+    with _state_sized_to_machine(stream.sparkSession), small_tasks(stream.sparkSession):
         query = writer.start(checkpointLocation=f"{workspace.folder}/checkpoints/{name}")
     try:
         query.awaitTermination()

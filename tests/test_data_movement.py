@@ -15,6 +15,7 @@ from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
 from brinkwatch.streaming.reactions import stream_headline_next_quote
+from brinkwatch.streaming.runner import run_stream
 from tests.support import assert_same_rows, at, data_files, day, land, stated
 
 
@@ -176,3 +177,14 @@ def test_labelling_does_not_shuffle_the_features(spark, landing, stored_plans):
     labeled = features.create_labels(spark, landing)
     assert not shuffles_of("vol_30d", stored_plans())
     assert_same_rows(labeled, stated(landing, "create_labels"))
+
+
+def test_a_stream_gets_small_tasks_and_the_session_keeps_its_settings(spark, landing, tmp_path):
+    def sizes(session):
+        settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        return [session.conf.get(setting) for setting in settings]
+
+    before, seen = sizes(spark), []
+    quotes = Landed(spark, landing).stream("daily_quotes")
+    run_stream(quotes, Workspace(spark, tmp_path), "sizes", lambda batch, _: seen.append(sizes(batch.sparkSession)))
+    assert seen == [[str(16 << 20), str(8 << 20)]] and sizes(spark) == before
