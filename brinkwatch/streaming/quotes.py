@@ -15,7 +15,7 @@ from brinkwatch.operators.news import daily_sentiment
 from brinkwatch.operators.prices import FACTOR_REACH, as_pulls, in_universe, latest_pulls, prices_since
 from brinkwatch.operators.ranking import latest_rows
 from brinkwatch.plans.market import Market
-from brinkwatch.plans.upkeep import merge_pulls
+from brinkwatch.plans.upkeep import merge_latest, merge_pulls
 from brinkwatch.runtime import checkpointed, small_table
 from brinkwatch.schemas import DAILY_NEWS, LIVE_PRICES
 from brinkwatch.settings import DEFAULTS, Settings
@@ -76,7 +76,7 @@ def stream_latest_scores(
 
     def rescore(batch: DataFrame, _: int) -> None:
         pulls = checkpointed(latest_pulls(batch))
-        merge_pulls(price_table, pulls)
+        merge_latest(price_table, pulls)
         dates.update(dates_of(pulls))
         if not (sessions := sorted(dates)):
             return

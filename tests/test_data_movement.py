@@ -14,6 +14,7 @@ from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
+from brinkwatch.streaming.quotes import stream_latest_scores
 from brinkwatch.streaming.reactions import stream_headline_next_quote
 from brinkwatch.streaming.runner import run_stream
 from tests.support import assert_same_rows, at, data_files, day, land, stated
@@ -188,3 +189,9 @@ def test_a_stream_gets_small_tasks_and_the_session_keeps_its_settings(spark, lan
     quotes = Landed(spark, landing).stream("daily_quotes")
     run_stream(quotes, Workspace(spark, tmp_path), "sizes", lambda batch, _: seen.append(sizes(batch.sparkSession)))
     assert seen == [[str(16 << 20), str(8 << 20)]] and sizes(spark) == before
+
+
+def test_the_first_batch_of_streamed_pulls_is_reduced_once(spark, landing, stored_plans):
+    latest = stream_latest_scores(spark, landing)
+    assert len([plan for plan in stored_plans() if "max_by(volume" in plan]) == 1
+    assert_same_rows(latest, stated(landing, "stream_latest_scores"))
