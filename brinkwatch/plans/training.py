@@ -9,7 +9,7 @@ from brinkwatch.learning.moments import training_moments
 from brinkwatch.operators import splits
 from brinkwatch.operators.explanations import latest_explanations, with_scores
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import small_table, written
+from brinkwatch.runtime import COMPACT, small_table, written
 from brinkwatch.schemas import FEATURES
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.releases import Releases
@@ -139,7 +139,7 @@ def retrain_and_promote(
     release, and from then on the one that serves there.
     """
     market, releases = Market(spark, data_dir, settings), Releases(Workspace(spark, out_dir))
-    labeled, serving, incumbent = written(market.labeled), releases.serving(), settings.model_name
+    labeled, serving, incumbent = written(market.labeled, **COMPACT), releases.serving(), settings.model_name
     split = logistic.training_split(labeled, settings.train_share)
     to_beat = Model.from_rows(serving.model_rows().collect()) if serving else market.model
     models = _with_model(market.landed.read("risk_models"), RETRAINED, logistic.fit_logistic(split.train))

@@ -60,7 +60,8 @@ class Releases:
         for table, rows in ((stored.fallback_model, fallback), (stored.comparison, comparison)):
             if rows is not None:
                 table.write(rows)
-        stored.scores.write(with_scores(features, model).selectExpr("*", f"{literal(model_name)} AS model_name"))
+        scores = with_scores(features, model).selectExpr("*", f"{literal(model_name)} AS model_name")
+        stored.scores.write(scores, grouped=True)
         stored.explanations.write(latest_explanations(stored.scores.read()))
         files.write_marker(self._spark, f"{stored.folder}/{_NOTE}", f"{json.dumps(model_name)}\n")
         return Release(stored, model_name)

@@ -195,3 +195,8 @@ def test_the_first_batch_of_streamed_pulls_is_reduced_once(spark, landing, store
     latest = stream_latest_scores(spark, landing)
     assert len([plan for plan in stored_plans() if "max_by(volume" in plan]) == 1
     assert_same_rows(latest, stated(landing, "stream_latest_scores"))
+
+
+def test_a_release_publishes_its_scores_without_a_shuffle(spark, landing, stored_plans):
+    training.retrain_and_promote(spark, landing)
+    assert not shuffles_of("contrib_", stored_plans())
