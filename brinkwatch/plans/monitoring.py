@@ -8,7 +8,7 @@ from brinkwatch.operators import monitoring, peers, stress, ties, watchlists
 from brinkwatch.operators.explanations import latest_explanations
 from brinkwatch.operators.splits import chronological_split
 from brinkwatch.plans.market import Market
-from brinkwatch.runtime import written
+from brinkwatch.runtime import COMPACT, written
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
@@ -24,7 +24,7 @@ def analyst_overview(
     market, run = Market(spark, data_dir, settings), Run(spark, data_dir, out_dir, settings)
     stored = run.stored
     if not stored.scores.exists():
-        labeled = written(market.labeled)
+        labeled = written(market.labeled, **COMPACT)
         split = chronological_split(labeled, settings.train_share)
         stored.metrics.write(holdout_report(score_holdout(split.test, market.model), split.n_train, settings.cutoff))
         run.publish_scores(labeled, market.model, settings.model_name)

@@ -8,7 +8,7 @@ import pytest
 from brinkwatch import Settings
 from brinkwatch.operators import joins
 from brinkwatch.operators.prices import latest_prices
-from brinkwatch.plans import evaluation, features, runs, scoring, training, upkeep
+from brinkwatch.plans import evaluation, features, monitoring, runs, scoring, training, upkeep
 from brinkwatch.runtime import written
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
@@ -200,3 +200,8 @@ def test_the_first_batch_of_streamed_pulls_is_reduced_once(spark, landing, store
 def test_a_release_publishes_its_scores_without_a_shuffle(spark, landing, stored_plans):
     training.retrain_and_promote(spark, landing)
     assert not shuffles_of("contrib_", stored_plans())
+
+
+def test_the_overview_stores_its_scores_without_a_shuffle(spark, landing, stored_plans):
+    monitoring.analyst_overview(spark, landing)
+    assert not shuffles_of("contrib_", stored_plans())
