@@ -36,15 +36,16 @@ def feature_rows(
     settings: Settings = DEFAULTS,
     calendar: DataFrame | None = None,
     n_tasks: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """The ten features, the price and the issuer's ``country``, partitioned by ticker and in date order.
 
     A day without a match in a source has nulls. A source that is ``None`` leaves its columns in place: all null,
     except that the news count is then 0. ``calendar`` is needed when ``prices`` is only part of the price table.
-    ``n_tasks`` fixes the number of partitions.
+    ``n_tasks`` fixes the number of partitions, and ``in_place`` says that ``prices`` already lie in them.
     """
     daily_news = None if news is None else daily_sentiment(news)
-    return features_from_daily(prices, issuers, annual_macro, daily_news, settings, calendar, n_tasks)
+    return features_from_daily(prices, issuers, annual_macro, daily_news, settings, calendar, n_tasks, in_place)
 
 
 def features_from_daily(
@@ -55,9 +56,10 @@ def features_from_daily(
     settings: Settings = DEFAULTS,
     calendar: DataFrame | None = None,
     n_tasks: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """``feature_rows`` from news that is already reduced to its daily features."""
-    factors = price_factors(fill_prices(prices, calendar, facts=daily_news, n_tasks=n_tasks))
+    factors = price_factors(fill_prices(prices, calendar, facts=daily_news, n_tasks=n_tasks, in_place=in_place))
     placed = factors.join(issuers.selectExpr("ticker", "country"), "ticker", "left")
     return completed_features(placed, annual_macro, settings)
 

@@ -38,22 +38,33 @@ def as_pulls(quotes: DataFrame) -> DataFrame:
     )
 
 
-def per_day(rows: DataFrame, aggregates: Mapping[str, str], also_by: Sequence[str] = (), n_days: int = 14) -> DataFrame:
+def per_day(
+    rows: DataFrame,
+    aggregates: Mapping[str, str],
+    also_by: Sequence[str] = (),
+    n_days: int = 14,
+    n_tasks: int | None = None,
+) -> DataFrame:
     """The named ``aggregates`` of each ticker, date and value of the columns ``also_by``.
 
     Stretches of ``n_days`` are aggregated side by side in one row and unfolded after the shuffle. The key thus travels
     once per stretch, and a ticker's days stay next to each other, which lets the next shuffle compress them.
+    With ``n_tasks``, the stretches are first dealt by ticker to that many tasks, so that no daily row has to travel.
     """
     lists = (
         array(*(f"{aggregate} FILTER (WHERE _day = {day})" for day in range(n_days))) + f" AS {name}"
         for name, aggregate in aggregates.items()
     )
     picks = (f"{name}[_day] AS {name}" for name in aggregates)
-    return (
+    stretches = (
         rows.selectExpr("*", f"coalesce(pmod(unix_date(date), {n_days}), 0) AS _day")
         .groupBy("ticker", F.expr("date_sub(date, _day) AS _start"), *also_by)
         .agg(*exprs("bit_or(shiftleft(1L, _day)) AS _present", *lists))
-        .selectExpr("*", f"explode(sequence(0, {n_days - 1})) AS _day")
+    )
+    if n_tasks:
+        stretches = stretches.repartition(n_tasks, "ticker")
+    return (
+        stretches.selectExpr("*", f"explode(sequence(0, {n_days - 1})) AS _day")
         .where("getbit(_present, _day) = 1")
         .selectExpr("ticker", "date_add(_start, _day) AS date", *also_by, *picks)
     )
@@ -70,9 +81,9 @@ def latest_pulls(pulls: DataFrame) -> DataFrame:
     return per_day(pulls, aggregates, n_days=7)
 
 
-def latest_prices(pulls: DataFrame) -> DataFrame:
+def latest_prices(pulls: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Just the ticker, date and price of ``latest_pulls``."""
-    return per_day(pulls, {"price": "max_by(price, pulled_at)"})
+    return per_day(pulls, {"price": "max_by(price, pulled_at)"}, n_tasks=n_tasks)
 
 
 def in_universe(rows: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS.start_date) -> DataFrame:
@@ -80,9 +91,15 @@ def in_universe(rows: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS
     return rows.where(f"date >= {literal(start_date)}").join(issuers, "ticker", "semi")
 
 
-def daily_prices(quotes: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS.start_date) -> DataFrame:
-    """The price table: ``(ticker, date, price)`` as last pulled, with nothing filled in."""
-    return in_universe(latest_prices(as_pulls(quotes).where(f"date >= {literal(start_date)}")), issuers, start_date)
+def daily_prices(
+    quotes: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS.start_date, n_tasks: int | None = None
+) -> DataFrame:
+    """The price table: ``(ticker, date, price)`` as last pulled, with nothing filled in.
+
+    With ``n_tasks`` it comes in that many partitions by ticker, in which it also meets the issuers, however many.
+    """
+    pulls = as_pulls(quotes).where(f"date >= {literal(start_date)}")
+    return in_universe(latest_prices(pulls, n_tasks), issuers, start_date)
 
 
 def trading_calendar(prices: DataFrame, scope: str | None = None) -> DataFrame:
@@ -102,6 +119,7 @@ def fill_prices(
     facts: DataFrame | None = None,
     scope: str | None = None,
     n_tasks: int | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """Give each ticker a row for every calendar date from its first price on, carrying the last price forward.
 
@@ -116,6 +134,8 @@ def fill_prices(
         scope: For series on different calendars: the column of ``calendar`` that tells them apart. ``ticker`` is then
             a struct with a field of that name, and the caller decides whether the calendars are broadcast.
         n_tasks: How many tasks share the tickers; by default Spark decides.
+        in_place: Whether ``prices`` already lie in ``n_tasks`` partitions by ticker, so that only the facts need to be
+            shuffled. It affects only how much data moves.
     """
     if scope is None:
         calendar = F.broadcast(trading_calendar(prices) if calendar is None else calendar)
@@ -129,8 +149,11 @@ def fill_prices(
     attached = []
     if facts is not None:
         attached = [column for column in facts.columns if column not in ("ticker", "date")]
+        if in_place:
+            # A union of equally partitioned tables stays partitioned that way.
+            facts = facts.join(calendar, "date", "semi").repartition(n_tasks, "ticker")
         events = events.unionByName(facts, allowMissingColumns=True)
-    if n_tasks:
+    if n_tasks and not in_place:
         events = events.repartition(n_tasks, "ticker")
 
     # A day's facts sort after its price and take its place, having inherited the price.

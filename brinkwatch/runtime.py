@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from brinkwatch.schemas import Schema, ddl
+from brinkwatch.schemas import PRICE_FEATURES, Schema, ddl
 from brinkwatch.session import single_machine_folder
 from brinkwatch.sources import files
 
@@ -25,8 +25,11 @@ _TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisory
 # A daily row takes a few bytes in a file and over a hundred in a task's hash table or sort buffer.
 TASK_BYTES = 16 << 20
 
+# Apart from zeros, the values of these columns hardly repeat, so a dictionary only adds to their size.
+_CONTINUOUS = (*PRICE_FEATURES, *(f"contrib_{feature}" for feature in PRICE_FEATURES), "fwd_ret_30d", "score")
+
 # Parquet options for tables with a row per ticker and day.
-COMPACT = {"compression": "zstd"}
+COMPACT = {"compression": "zstd", **{f"parquet.enable.dictionary#{column}": "false" for column in _CONTINUOUS}}
 
 
 @contextmanager

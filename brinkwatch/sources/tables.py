@@ -77,7 +77,7 @@ class Table:
     def write_by_ticker(self, rows: DataFrame, n_tasks: int) -> None:
         """Replace a Parquet table by rows that were shuffled by ticker into ``n_tasks`` tasks, a bucket for each."""
         n_buckets = min(n_tasks, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-        writer = rows.selectExpr(*self.schema).write.bucketBy(n_buckets, "ticker")
+        writer = rows.selectExpr(*self.schema).write.bucketBy(n_buckets, "ticker").sortBy("ticker", "date")
         with _catalog_name(self.spark) as name:
             writer.saveAsTable(name, "parquet", "overwrite", path=files.qualified(self.spark, self.path), **COMPACT)
         files.write_marker(self.spark, f"{self.path}/_BUCKETS", str(n_buckets))
@@ -97,14 +97,19 @@ class Table:
 
     def read_by_ticker(self) -> DataFrame:
         """Like ``read``, but after ``write_by_ticker`` a window over each ticker's rows needs no shuffle."""
-        if not self.exists() or not (n_buckets := files.read_marker(self.spark, f"{self.path}/_BUCKETS")):
+        if not self.exists() or not (n_buckets := self.n_buckets()):
             return self.read()
         with _catalog_name(self.spark) as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({ddl(self.schema)}) USING parquet CLUSTERED BY (ticker)"
-                f" INTO {int(n_buckets)} BUCKETS LOCATION {literal(files.qualified(self.spark, self.path))}"
+                f" INTO {n_buckets} BUCKETS LOCATION {literal(files.qualified(self.spark, self.path))}"
             )
-            return self.spark.table(name)
+            # While its columns bear the table's name, a union does not recognise the buckets.
+            return self.spark.table(name).toDF(*self.schema)
+
+    def n_buckets(self) -> int:
+        """The number of ticker buckets that the table was written in, 0 if it has none."""
+        return int(files.read_marker(self.spark, f"{self.path}/_BUCKETS") or 0)
 
     def is_absent(self) -> bool:
         """Whether the table's source was missing when it was written."""

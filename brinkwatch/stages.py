@@ -117,7 +117,9 @@ class Run:
         if quotes is None:
             self.stored.prices.write_absent()
             return
-        self.stored.prices.write(daily_prices(quotes, self._issuers(), self.settings.start_date))
+        n_tasks = tasks_for(self.spark, quotes.count())
+        prices = daily_prices(quotes, self._issuers(), self.settings.start_date, n_tasks)
+        self.stored.prices.write_by_ticker(prices, n_tasks)
 
     def ingest_macro(self) -> None:
         """Replace the annual macro table, warning of responses that could not be used."""
@@ -160,9 +162,10 @@ class Run:
             macro = None if readings is None else annual_from_readings(readings)
         else:
             macro, news = self.stored.macro.read_optional(), self.stored.news.read_optional()
-        prices = self.stored.prices.read()
-        n_tasks = tasks_for(self.spark, prices.count())
-        features = feature_rows(prices, self._issuers(), macro, news, self.settings, n_tasks=n_tasks)
+        prices, n_buckets = self.stored.prices.read_by_ticker(), self.stored.prices.n_buckets()
+        n_tasks = n_buckets or tasks_for(self.spark, prices.count())
+        sources = prices, self._issuers(), macro, news
+        features = feature_rows(*sources, self.settings, n_tasks=n_tasks, in_place=bool(n_buckets))
         self.stored.features.write_by_ticker(features, n_tasks)
 
     def create_labels(self) -> None:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from brinkwatch import Settings
@@ -12,12 +13,13 @@ from brinkwatch.plans import evaluation, features, monitoring, runs, scoring, tr
 from brinkwatch.runtime import written
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
 from brinkwatch.sources.landed import Landed
+from brinkwatch.sources.tables import Table
 from brinkwatch.sources.workspace import Workspace
 from brinkwatch.stages import Run
 from brinkwatch.streaming.quotes import stream_latest_scores
 from brinkwatch.streaming.reactions import stream_headline_next_quote
 from brinkwatch.streaming.runner import run_stream
-from tests.support import assert_same_rows, at, data_files, day, land, stated
+from tests.support import assert_same_rows, at, copy_landed, data_files, day, land, stated
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +68,17 @@ def stored_plans(spark, monkeypatch, capsys):
     return lambda: capsys.readouterr().out.split("== Physical Plan ==")[1:]
 
 
+@pytest.fixture(params=["10m", "4k"], ids=["issuers broadcast", "issuers shuffled"])
+def many_issuers(request, spark, landing, tmp_path):
+    """The landing folder with 5,000 more made-up issuers, under a broadcast limit above or below their size."""
+    folder = tmp_path / "landing"
+    copy_landed(landing, folder, "daily_quotes", "headlines", "issuers", "macro_readings", "risk_models")
+    land(folder, "issuers", [{"ticker": f"UNQUOTED{number}"} for number in range(5000)])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    yield folder
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def shuffles_of(column, plans):
     """The partitioning of each shuffle that carries a column matching the pattern."""
     assert any(re.search(column, plan) for plan in plans)
@@ -143,6 +156,34 @@ def test_a_resumed_run_shuffles_neither_features_nor_scores(spark, landing, stor
     assert not shuffles_of("vol_30d", stored_plans())
 
 
+def test_a_resumed_run_shuffles_prices_only_as_stretches(spark, many_issuers, stored_plans):
+    summary = runs.resume_stopped_run(spark, many_issuers)
+    assert not shuffles_of(r"\bdate#.*\bprice#|\bprice#.*\bsession#", stored_plans())
+    assert_same_rows(summary, stated(many_issuers, "resume_stopped_run"))
+
+
+def test_features_are_the_same_from_prices_in_any_number_of_buckets_or_none(spark, landing, tmp_path):
+    run = Run(spark, landing, tmp_path, Settings(use_archives=True))
+    run.ingest_prices()
+    prices = written(run.stored.prices.read())
+    for n_buckets in (3, 0):
+        if n_buckets:
+            run.stored.prices.write_by_ticker(prices, n_buckets)
+        else:
+            run.stored.prices.write(prices)
+        run.build_features()
+        assert run.stored.prices.n_buckets() == n_buckets
+        assert_same_rows(run.stored.features.read(), stated(landing, "build_features"))
+
+
+def test_repeated_zeros_do_not_earn_a_continuous_column_a_dictionary(spark, tmp_path):
+    rows = spark.range(0, 9000, numPartitions=1).selectExpr("IF(id % 3 = 0, 0D, -rand(1)) AS mdd_90d", "1D AS price")
+    assert_same_rows(Table(spark, f"{tmp_path}/rows", dict(rows.dtypes)).store(rows), rows, tolerance=0)
+    (file,) = data_files(tmp_path)
+    stored = pq.read_metadata(file).row_group(0)
+    assert [stored.column(place).has_dictionary_page for place in range(2)] == [False, True]
+
+
 def test_training_shuffles_only_the_complete_rows(spark, landing, stored_plans):
     training.train_and_score(spark, landing)
     assert not shuffles_of("price#.*vol_30d", stored_plans())
