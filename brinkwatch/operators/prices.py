@@ -44,12 +44,14 @@ def per_day(
     also_by: Sequence[str] = (),
     n_days: int = 14,
     n_tasks: int | None = None,
+    issuers: DataFrame | None = None,
 ) -> DataFrame:
     """The named ``aggregates`` of each ticker, date and value of the columns ``also_by``.
 
     Stretches of ``n_days`` are aggregated side by side in one row and unfolded after the shuffle. The key thus travels
     once per stretch, and a ticker's days stay next to each other, which lets the next shuffle compress them.
     With ``n_tasks``, the stretches are first dealt by ticker to that many tasks, so that no daily row has to travel.
+    With ``issuers``, only their tickers are kept. That shuffles no daily row either, however many they are.
     """
     lists = (
         array(*(f"{aggregate} FILTER (WHERE _day = {day})" for day in range(n_days))) + f" AS {name}"
@@ -63,11 +65,15 @@ def per_day(
     )
     if n_tasks:
         stretches = stretches.repartition(n_tasks, "ticker")
-    return (
+    elif issuers is not None:
+        stretches = stretches.join(issuers, "ticker", "semi")
+    days = (
         stretches.selectExpr("*", f"explode(sequence(0, {n_days - 1})) AS _day")
         .where("getbit(_present, _day) = 1")
         .selectExpr("ticker", "date_add(_start, _day) AS date", *also_by, *picks)
     )
+    # Joined right after they are dealt, the stretches would be shuffled twice: Spark moves the join ahead of that.
+    return days.join(issuers, "ticker", "semi") if n_tasks and issuers is not None else days
 
 
 def latest_pulls(pulls: DataFrame) -> DataFrame:
@@ -81,9 +87,9 @@ def latest_pulls(pulls: DataFrame) -> DataFrame:
     return per_day(pulls, aggregates, n_days=7)
 
 
-def latest_prices(pulls: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """Just the ticker, date and price of ``latest_pulls``."""
-    return per_day(pulls, {"price": "max_by(price, pulled_at)"}, n_tasks=n_tasks)
+def latest_prices(pulls: DataFrame, n_tasks: int | None = None, issuers: DataFrame | None = None) -> DataFrame:
+    """Just the ticker, date and price of ``latest_pulls``. The other arguments are those of ``per_day``."""
+    return per_day(pulls, {"price": "max_by(price, pulled_at)"}, n_tasks=n_tasks, issuers=issuers)
 
 
 def in_universe(rows: DataFrame, issuers: DataFrame, start_date: date = DEFAULTS.start_date) -> DataFrame:
@@ -98,8 +104,7 @@ def daily_prices(
 
     With ``n_tasks`` it comes in that many partitions by ticker, in which it also meets the issuers, however many.
     """
-    pulls = as_pulls(quotes).where(f"date >= {literal(start_date)}")
-    return in_universe(latest_prices(pulls, n_tasks), issuers, start_date)
+    return latest_prices(as_pulls(quotes).where(f"date >= {literal(start_date)}"), n_tasks, issuers)
 
 
 def trading_calendar(prices: DataFrame, scope: str | None = None) -> DataFrame:
@@ -113,6 +118,12 @@ def trading_calendar(prices: DataFrame, scope: str | None = None) -> DataFrame:
     return dates.selectExpr(*scopes, "posexplode(dates) AS (session, date)", "size(dates) AS n_sessions")
 
 
+def quoted_calendar(quotes: DataFrame, issuers: DataFrame, start_date: date, n_tasks: int) -> DataFrame:
+    """The ``trading_calendar`` of ``daily_prices``, for which a ticker's days travel only as the bits of longs."""
+    pulls = as_pulls(quotes).where(f"date >= {literal(start_date)}")
+    return trading_calendar(per_day(pulls, {}, n_days=64, n_tasks=n_tasks, issuers=issuers))
+
+
 def fill_prices(
     prices: DataFrame,
     calendar: DataFrame | None = None,

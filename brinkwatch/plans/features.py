@@ -75,7 +75,7 @@ def create_labels(
 ) -> DataFrame:
     """Store the features, then label each stored row by how far its price went on to fall."""
     market, run = Market(spark, data_dir, settings), Run(spark, data_dir, out_dir, settings)
-    run.stored.features.write_by_ticker(market.features, market.n_tasks)
+    market.store_features(run.stored.features)
     run.create_labels()
     return run.stored.labeled.read()
 

@@ -12,11 +12,12 @@ from brinkwatch.operators.features import configured_issuers, feature_rows
 from brinkwatch.operators.joins import tasks_for
 from brinkwatch.operators.labels import with_labels
 from brinkwatch.operators.macro import annual_from_readings
-from brinkwatch.operators.prices import daily_prices, fill_prices, price_factors
+from brinkwatch.operators.prices import daily_prices, fill_prices, price_factors, quoted_calendar
 from brinkwatch.operators.splits import Split, chronological_split
 from brinkwatch.operators.watchlists import with_defaults
 from brinkwatch.settings import DEFAULTS, Settings
 from brinkwatch.sources.landed import Landed
+from brinkwatch.sources.tables import Table
 
 
 class Market:
@@ -93,6 +94,13 @@ class Market:
         """The labelled rows with the model's scores and contributions."""
         return with_scores(self.labeled, self.model)
 
+    def store_features(self, table: Table) -> None:
+        """Replace ``table`` by the ``features`` in ticker buckets, shuffling prices only as stretches of days."""
+        quoted = self.landed.read("daily_quotes"), self.issuers, self.settings.start_date, self.n_tasks
+        sources = daily_prices(*quoted), self.issuers, self.annual_macro, self.headlines
+        features = feature_rows(*sources, self.settings, quoted_calendar(*quoted), self.n_tasks, in_place=True)
+        table.write_by_ticker(features, self.n_tasks)
+
     def split(self) -> Split:
         """Compute the chronological split, which may be empty."""
         return chronological_split(self.labeled, self.settings.train_share)

@@ -22,7 +22,7 @@ def score_full_series(
     """Score and explain every issuer and day, and publish the histories and the latest snapshot."""
     run = Run(spark, data_dir, out_dir, settings, landed_model=settings.model_name)
     market = Market(spark, data_dir, settings)
-    run.stored.features.write_by_ticker(market.features, market.n_tasks)
+    market.store_features(run.stored.features)
     run.execute("score")
     return run.stored.scores.read().drop("model_name")
 

@@ -85,7 +85,7 @@ def train_and_score(
 ) -> DataFrame:
     """Train and store a model, score all history with the stored copy, and explain each latest score."""
     market, run = Market(spark, data_dir, settings), Run(spark, data_dir, out_dir, settings)
-    run.stored.features.write_by_ticker(market.features, market.n_tasks)
+    market.store_features(run.stored.features)
     run.execute("labels")
     run.execute("train")
     return latest_explanations(run.stored.scores.read())

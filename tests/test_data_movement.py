@@ -8,7 +8,7 @@ import pytest
 
 from brinkwatch import Settings
 from brinkwatch.operators import joins
-from brinkwatch.operators.prices import latest_prices
+from brinkwatch.operators.prices import daily_prices, latest_prices, quoted_calendar, trading_calendar
 from brinkwatch.plans import evaluation, features, monitoring, runs, scoring, training, upkeep
 from brinkwatch.runtime import written
 from brinkwatch.schemas import FEATURES, INDICATOR_CODES
@@ -221,6 +221,30 @@ def test_labelling_does_not_shuffle_the_features(spark, landing, stored_plans):
     assert_same_rows(labeled, stated(landing, "create_labels"))
 
 
+def test_labelling_shuffles_prices_and_their_dates_only_as_stretches(spark, many_issuers, stored_plans):
+    labeled = features.create_labels(spark, many_issuers)
+    assert not shuffles_of(r"\bdate#.*\bprice#|\bprice#.*\bsession#|\[ticker#\d+, date#\d+\]", stored_plans())
+    assert_same_rows(labeled, stated(many_issuers, "create_labels"))
+
+
+def test_daily_prices_are_not_shuffled_to_meet_the_issuers(spark, many_issuers, stored_plans):
+    built = features.build_features(spark, many_issuers)
+    assert len(shuffles_of(r"\bdate#.*\bprice#|\[ticker#\d+, date#\d+\]", stored_plans())) == 1
+    assert_same_rows(built, stated(many_issuers, "build_features"))
+
+
+def test_the_calendar_of_the_quotes_is_that_of_the_price_table(spark):
+    quotes = spark.range(600).selectExpr(
+        "IF(id % 7 = 0, NULL, string(id % 3)) AS ticker",
+        "IF(id % 11 = 0, NULL, date_add(DATE '2020-01-01', int(id % 450) - 50)) AS trade_date",
+        "IF(id % 5 = 0, NULL, double(id)) AS adj_close",
+        "id AS volume",
+        "timestamp_seconds(id) AS pulled_at",
+    )
+    sources = quotes, spark.range(4).selectExpr("string(id % 2) AS ticker"), day(0)
+    assert_same_rows(quoted_calendar(*sources, n_tasks=3), trading_calendar(daily_prices(*sources)))
+
+
 def test_a_stream_gets_small_tasks_and_the_session_keeps_its_settings(spark, landing, tmp_path):
     def sizes(session):
         settings = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
